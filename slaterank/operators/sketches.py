@@ -63,12 +63,11 @@ def heavy_values(table: DataFrame, column: str, share: float) -> DataFrame:
         F.count("*").alias("n_rows"),
         F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS sketch"),
     )
-    merged = partial.agg(
+    # Grouped by a constant, because combining no sketches at all is an error.
+    merged = partial.groupBy(F.lit(column)).agg(
         *summed("n_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
-    listed = merged.where("n_rows > 0").selectExpr(
-        "n_rows", f"inline(approx_top_k_estimate(sketch, {most_listed}))"
-    )
+    listed = merged.selectExpr("n_rows", f"inline(approx_top_k_estimate(sketch, {most_listed}))")
     heavy = listed.where(F.col("count") >= 0.9 * share * F.col("n_rows"))
     return heavy.selectExpr("string(item) AS key_value", "count AS approx_rows")
 

@@ -114,7 +114,8 @@ class StoredTable:
         if self._schema is None:
             return reader.load([commit.path for commit in commits])
         rows = reader.schema(self._schema).load([commit.path for commit in commits])
-        return rows.select(*self._schema.names, "commit")
+        # A partitioned table without rows has no files, and so no commit column.
+        return rows.select(*self._schema.names, *{"commit"}.intersection(rows.columns))
 
     def _write(self, rows: DataFrame, extent: str, tag: str) -> None:
         if not _TAG.fullmatch(tag):

@@ -1,9 +1,11 @@
 """Comparing Spark results with DuckDB statements and with plain Python rows."""
 
 import math
+from itertools import groupby
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from slaterank.sources.feeds import FEEDS
@@ -27,6 +29,11 @@ def query(folder: str, statement: str) -> list[tuple]:
         return connection.execute(statement).fetchall()
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan; after an action, as adaptive execution finally ran it."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     """Same column names, same scalar types, and the same rows in any order."""
     with connect(folder) as connection:
@@ -45,6 +52,20 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         assert _close(got, wanted, tolerance), f"got {got}, expected {wanted}"
 
 
+def assert_ranked(rows, score: str) -> None:
+    """``rank_no`` counts each display's rows from 1, by the score descending and then by ad id."""
+    ordered = sorted(rows, key=lambda row: (row.display_id, -row[score], row.ad_id))
+    for _, display in groupby(ordered, key=lambda row: row.display_id):
+        ranks = [row.rank_no for row in display]
+        assert ranks == list(range(1, len(ranks) + 1))
+
+
+def share_of_pairs_won(scored: list[tuple[float, bool]]) -> float:
+    """How often a clicked row outscores an unclicked one, ties counting half."""
+    clicked, others = (np.array([s for s, click in scored if click == kind]) for kind in (True, False))
+    return float(np.mean(np.sign(clicked[:, None] - others) + 1) / 2)
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())
