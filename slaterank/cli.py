@@ -28,7 +28,7 @@ from slaterank.plans import (
     steps,
 )
 from slaterank.session import build_session
-from slaterank.sources.scratch import clear_scratch
+from slaterank.sources.scratch import temporary_scratch
 from slaterank.streaming import counts, serving, users
 
 Job = Callable[..., DataFrame]
@@ -68,13 +68,15 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.partition("\n")[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("folder", help="the folder that holds the input files or tables")
         for option in _options(job):
             if dataclasses.is_dataclass(option.default):
                 for field in dataclasses.fields(option.default):
-                    _add_option(command, field.name, field.type, getattr(option.default, field.name))
+                    default = getattr(option.default, field.name)
+                    _add_option(command, field.name, field.type, default)
             else:
                 _add_option(command, option.name, option.annotation, option.default)
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder")
@@ -108,13 +110,11 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     arguments = parser.parse_args(argv)
-    with build_session(arguments.master) as spark:
+    with build_session(arguments.master) as spark, temporary_scratch(spark):
         try:
             run(spark, arguments)
         except (ValueError, FileNotFoundError) as error:
             parser.exit(2, f"slaterank: {error}\n")
-        finally:
-            clear_scratch(spark)
 
 
 def _options(job: Job) -> list[inspect.Parameter]:

@@ -16,7 +16,7 @@ from slaterank.sources.scratch import materialize
 
 
 def contest_entries(impressions: DataFrame) -> DataFrame:
-    """The distinct ads of each display with two or more, exactly one of which was clicked (``won``)."""
+    """The distinct ads of each display that has several, of which exactly one ``won`` a click."""
     entries = impressions.groupBy("display_id", "ad_id").agg(F.max(is_click()).alias("won"))
     contests = (
         entries.groupBy("display_id")
@@ -27,7 +27,7 @@ def contest_entries(impressions: DataFrame) -> DataFrame:
 
 
 def choice_strengths(entries: DataFrame, iterations: int = 10) -> DataFrame:
-    """Each contesting ad's ``n_contests``, ``n_wins`` and ``strength``, starting from strength 1."""
+    """Each contesting ad's ``n_contests``, ``n_wins`` and ``strength``, which starts at 1."""
     check_at_least("iterations", iterations, 1)
     entries = materialize(entries)
     rated = entries.withColumn("strength", F.lit(1.0))

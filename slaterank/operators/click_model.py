@@ -1,8 +1,8 @@
 """Logistic models of the chance that an impression is clicked.
 
-Ads, campaigns and users are too many to have a coefficient each. Instead each enters through its
-*lift*: the log ratio of the clicks it got to those expected from the sizes of its displays. Lifts
-are plain aggregates, and a regression on a dozen of them learns how far to trust each.
+Ads, documents and campaigns are too many to have a coefficient each. Instead each enters through
+its *lift*: the log ratio of the clicks it got to those expected from the sizes of its displays.
+Lifts are plain aggregates, and a regression on ten numbers per impression learns to weigh them.
 """
 
 import math
@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slaterank.functions.rates import is_click, limit_probability, summed
+from slaterank.functions.rates import is_click, limit_probability
 from slaterank.functions.sampling import is_drawn
 from slaterank.operators.joins import lookup
 from slaterank.operators.profiles import ATTRIBUTES, display_context
@@ -27,11 +27,8 @@ WEIGHING_SHARE = 0.25
 
 _LIFT_PRIOR_CLICKS = 3.0
 _AD_GROUPS = [("ad_id",), *[(name,) for name in ATTRIBUTES]]
-_CONTEXT_GROUPS = [
-    ("platform", "advertiser_id"),
-    ("country", "advertiser_id"),
-    ("uuid", "advertiser_id"),
-]
+_CONTEXT = ("platform", "country")
+_CONTEXT_GROUPS = [("advertiser_id", name) for name in _CONTEXT]
 
 
 @dataclass(frozen=True)
@@ -61,13 +58,14 @@ def fit_logistic(impressions: DataFrame, features: Sequence[str]) -> LogisticMod
         return LogisticModel(log_odds, dict.fromkeys(features, 0.0))
     vectors = examples.select("label", array_to_vector(F.array(*features)).alias("features"))
     fitted = LogisticRegression(regParam=0.001, tol=1e-5).fit(vectors)
-    return LogisticModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
+    return LogisticModel(fitted.intercept, weights)
 
 
 def with_display_context(impressions: DataFrame, events: DataFrame) -> DataFrame:
-    """Add each impression's ``display_size`` and its display's user, platform and country."""
+    """Add each impression's ``display_size`` and its display's platform and country."""
     sizes = impressions.groupBy("display_id").agg(F.count("*").alias("display_size"))
-    context = display_context(events, "uuid", "platform", "country")
+    context = display_context(events, *_CONTEXT)
     return lookup(impressions, sizes.join(context, "display_id", "left"), "display_id")
 
 
@@ -78,18 +76,14 @@ def click_probabilities(
 
     Both come from ``with_display_context``; ``train`` is read several times.
     """
-    history = train.where(~is_for_weighing(seed)).select(
-        "*", is_click().cast("int").alias("n_clicks"), (1 / F.col("display_size")).alias("expected")
+    history = train.where(~is_for_weighing(seed)).groupBy("ad_id", *_CONTEXT)
+    totals = history.agg(
+        F.count_if(is_click()).alias("n_clicks"), F.sum(1 / F.col("display_size")).alias("expected")
     )
-    ad_totals = history.groupBy("ad_id").agg(*summed("n_clicks", "expected"))
-    ads = materialize(ad_totals.join(profiles, "ad_id", "full"))
-    ad_lifts = {group: _lifts(ads, group) for group in _AD_GROUPS}
-    ads = materialize(_with_lifts(ads.select("ad_id", *ATTRIBUTES), ad_lifts))
-
-    context_columns = sorted({name for group in _CONTEXT_GROUPS for name in group})
-    by_context = lookup(history, ads, "ad_id").groupBy(*context_columns)
-    contexts = materialize(by_context.agg(*summed("n_clicks", "expected")))
-    context_lifts = {group: _lifts(contexts, group) for group in _CONTEXT_GROUPS}
+    totals = materialize(totals.join(profiles, "ad_id", "full"))
+    ad_lifts = {group: _lifts(totals, group) for group in _AD_GROUPS}
+    ads = materialize(_with_lifts(totals.select("ad_id", *ATTRIBUTES).distinct(), ad_lifts))
+    context_lifts = {group: _lifts(totals, group) for group in _CONTEXT_GROUPS}
 
     lifts = [_lift_name(group) for group in _AD_GROUPS + _CONTEXT_GROUPS]
     sizes = {"log_size": F.log("display_size"), "inverse_size": 1 / F.col("display_size")}

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from slaterank.operators.joins import lookup
 from slaterank.operators.ordering import top_k
-from slaterank.parameters import NEIGHBOURS, check_at_least
+from slaterank.parameters import NEIGHBOURS, SCORE_DECIMALS, check_at_least
 from slaterank.sources.scratch import materialize
 
 HEAVY_ABOVE = 256  # distinct ads clicked
 _MAX_HEAVY_USERS = 63  # bits of a positive bigint
 _ROWS_PER_LANE = 256
-_COSINE_DECIMALS = 9
 
 
 def co_click_neighbours(
@@ -50,7 +49,7 @@ def co_click_neighbours(
         )
 
     pairs = pairs.withColumn("cosine", F.col("n_shared") / F.col("scale"))
-    best = top_k(pairs, ["ad_id"], [F.round("cosine", _COSINE_DECIMALS).desc(), "neighbour_id"], n)
+    best = top_k(pairs, ["ad_id"], [F.round("cosine", SCORE_DECIMALS).desc(), "neighbour_id"], n)
     return best.select("ad_id", "rank_no", "neighbour_id", "n_shared", "cosine")
 
 

@@ -71,6 +71,9 @@ class Factors:
     @classmethod
     def from_table(cls, table: DataFrame, rank: int) -> "Factors":
         """The inverse of ``as_table``, to score with stored vectors."""
+        first = table.first()
+        if first and len(first.factors) != rank:
+            raise ValueError(f"the stored vectors have rank {len(first.factors)}, not {rank}")
         users = table.where("kind = 'user'").selectExpr("entity AS uuid", "n_ratings", "factors")
         ads = table.where("kind = 'ad'")
         ads = ads.selectExpr("try_cast(entity AS bigint) AS ad_id", "n_ratings", "factors")
@@ -136,7 +139,7 @@ def solve_vectors(
 
 
 def by_component(vectors: DataFrame, key: str) -> DataFrame:
-    """Vectors as flat rows, for stores without arrays: ``component``, from 1, and its ``weight``."""
+    """Vectors as flat rows, for stores without arrays: ``component``, from 1, and ``weight``."""
     flat = vectors.select(key, "n_ratings", F.posexplode("factors").alias("position", "weight"))
     return flat.select(key, (F.col("position") + 1).alias("component"), "weight", "n_ratings")
 
@@ -212,7 +215,7 @@ def _fit_in_blocks(
         numItemBlocks=n_blocks,
     ).fit(matrix.selectExpr("user_no", "ad_no", f"{rating} AS rating"))
     return [
-        side.join(fitted.select("id", F.col("features").cast("array<double>").alias("factors")), "id")
+        side.join(fitted.selectExpr("id", "cast(features AS array<double>) AS factors"), "id")
         for side, fitted in ((users, model.userFactors), (ads, model.itemFactors))
     ]
 

@@ -36,7 +36,9 @@ def ad_components(ads: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK)
     return _relabel(anchored, "component", components)
 
 
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
+) -> DataFrame:
     """Label each ``node`` on the edges ``(a, b)`` with one node of its ``component``.
 
     In each pass every node merges into its neighbour of lowest hash, which shrinks any graph by a

@@ -1,9 +1,9 @@
-"""Joins that stay balanced when one key dominates, and ways to put results together."""
+"""Putting tables together, in ways that stay balanced when one key dominates."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,28 +15,17 @@ def lookup(
     Spark broadcasts the table only if its size allows, and otherwise shuffles both sides. In that
     case adaptive execution splits the partition of a dominant key over many tasks, but only if
     the join has shuffles of its own: it gives up when a side is already partitioned by the key,
-    as any aggregate by that key is, or when the next step reuses the join's partitioning. A
-    null-safe comparison partitions by a derived expression, which rules out both.
+    as any aggregate by that key is, or when the next step reuses the join's partitioning.
+    Comparing one key null-safely partitions by a derived expression, which rules out both.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     aliases = {key: f"_lookup_{key}" for key in keys}
     known = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    same_keys = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    comparisons = [f"{key} {'<=>' if key == keys[-1] else '='} {aliases[key]}" for key in keys]
+    same_keys = F.expr(" AND ".join(comparisons))
     return rows.join(known.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. Columns that a frame lacks are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
-
-
-def side_by_side(*summaries: DataFrame) -> DataFrame:
-    """One row with the columns of several one-row frames."""
-    rows = stack(summaries)
-    return rows.agg(*[F.max(name).alias(name) for name in rows.columns])
-
-
-def one_row(spark: SparkSession, values: Sequence, schema: str) -> DataFrame:
-    """A frame that holds the given figures."""
-    row = F.struct(*map(F.lit, values)).cast(f"struct<{schema}>")
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(row)))

@@ -13,20 +13,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slaterank.functions.rates import is_click, log_loss, rows_and_clicks, summed
-from slaterank.operators.joins import lookup, one_row
+from slaterank.operators.joins import lookup
 from slaterank.operators.ordering import with_totals_before
 from slaterank.operators.ranking import ranking_order, top_positions
+from slaterank.operators.summaries import aggregate_cases, one_row
 from slaterank.parameters import CUTOFF, SEED, check_at_least, check_share
 from slaterank.sources.scratch import materialize
 
 _SCORE_SLICES = 4096
 
 
-def with_hit_numbers(positions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``hit_no`` to ``top_positions``: j at the j-th hit, and 0 at other positions."""
+def number_hits(positions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Reduce ``top_positions`` to the rows that metrics need, with ``hit_no``: j at the j-th hit.
+
+    A few rows with ``hit_no`` 0 remain, so that a ranking without hits is still there to count.
+    """
     ranking = Window.partitionBy("display_id", *by).orderBy(*ranking_order())
     first_of_ad = ~F.lag("ad_id").over(ranking).eqNullSafe(F.col("ad_id"))
-    flagged = positions.withColumn("_hit", (F.col("click") & first_of_ad).cast("int"))
+    needed = positions.where("click OR rank_no = 1")
+    flagged = needed.withColumn("_hit", (F.col("click") & first_of_ad).cast("int"))
     hits_so_far = F.sum("_hit").over(ranking.rowsBetween(Window.unboundedPreceding, 0))
     return flagged.withColumn("hit_no", F.col("_hit") * hits_so_far).drop("_hit")
 
@@ -56,7 +61,7 @@ def average_precision(
         is_click().alias("click"),
         F.posexplode(lanes).alias("lane", "score"),
     ).where(F.col("score").isNotNull())
-    positions = with_hit_numbers(top_positions(rows, k, by=["lane"]), by=["lane"])
+    positions = number_hits(top_positions(rows, k, by=["lane"]), by=["lane"])
 
     divisor = f"greatest(count_if(lane = {len(scorings)}), 1)"
     return positions.groupBy("display_id", *keep).agg(
@@ -82,15 +87,11 @@ def compare_scorings(
     """One row per scoring, even over no displays: its key in ``label``, ``n_displays`` and MAP."""
     names = {key: f"ap_{i}" for i, key in enumerate(scorings)}
     precisions = average_precision(scored, k, scorings={names[key]: scorings[key] for key in names})
-    results = [
-        F.struct(
-            F.lit(key).alias(label),
-            F.count(name).alias("n_displays"),
-            F.avg(name).alias(f"map_at_{k}"),
-        )
+    means = {
+        key: [F.count(name).alias("n_displays"), F.avg(name).alias(f"map_at_{k}")]
         for key, name in names.items()
-    ]
-    return precisions.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    }
+    return aggregate_cases(precisions, label, means)
 
 
 def first_hits(scored: DataFrame) -> DataFrame:
@@ -112,24 +113,24 @@ def metrics_by_cutoff(scored: DataFrame, max_k: int = CUTOFF) -> DataFrame:
         .groupBy("display_id")
         .agg(F.count("*").alias("n_clicks"), F.count_distinct("ad_id").alias("n_clicked_ads"))
     )
-    # Every metric is a sum over hits. The first position of each display is kept to count it.
-    positions = with_hit_numbers(top_positions(scored, max_k)).where("hit_no > 0 OR rank_no = 1")
+    positions = number_hits(top_positions(scored, max_k))
     ideal_gains = np.cumsum(1 / np.log2(np.arange(max_k) + 2)).tolist()
     hits = positions.join(clicks, "display_id", "left").withColumn("ideal", F.lit(ideal_gains))
 
-    def means(k: int) -> Column:
-        terms = {
+    def means(k: int) -> list[Column]:
+        worth_of_a_hit = {
             "map_at_k": f"hit_no / rank_no / least({k}, n_clicks)",
             "mrr": "if(hit_no = 1, 1 / rank_no, 0)",
             "ndcg": f"1 / log2(rank_no + 1) / ideal[int(least({k}, n_clicked_ads)) - 1]",
             "hit_rate": "if(hit_no = 1, 1, 0)",
         }
-        mean = f"sum(if(hit_no > 0 AND rank_no <= {k}, {{}}, 0)) / count_if(rank_no = 1)"
-        columns = [F.expr(mean.format(term)).alias(name) for name, term in terms.items()]
-        return F.struct(F.lit(k).alias("k"), *columns)
+        is_hit, n_displays = f"hit_no > 0 AND rank_no <= {k}", "count_if(rank_no = 1)"
+        return [
+            F.expr(f"sum(if({is_hit}, {worth}, 0)) / {n_displays}").alias(name)
+            for name, worth in worth_of_a_hit.items()
+        ]
 
-    cutoffs = F.array(*[means(k) for k in range(1, max_k + 1)])
-    return hits.agg(cutoffs.alias("cutoffs")).select(F.inline("cutoffs"))
+    return aggregate_cases(hits, "k", {k: means(k) for k in range(1, max_k + 1)})
 
 
 def auc_and_log_loss(scored_counts: DataFrame) -> DataFrame:
@@ -153,24 +154,24 @@ def auc_and_log_loss(scored_counts: DataFrame) -> DataFrame:
 
 
 def bootstrap_interval(
-    precisions: DataFrame,
-    k: int = CUTOFF,
+    displays: DataFrame,
+    column: str,
     *,
     resamples: int = 1000,
     confidence: float = 0.95,
     seed: int = SEED,
 ) -> DataFrame:
-    """MAP with a percentile interval from resampling the displays with replacement.
+    """The mean of a per-display ``column``, and its interval from resampling with replacement.
 
-    A resample's mean depends only on how often each AP value is drawn. So Spark counts the displays
-    per value, and the resamples are multinomial draws from those counts. Values are pooled to six
-    decimals, which leaves at most 1,000,001 of them for any number of displays.
+    A resample's mean depends only on how often each value is drawn. So Spark counts the displays
+    per value, and the resamples are multinomial draws from those counts. Values lie between -1 and
+    1 and are pooled to five decimals, which leaves at most 200,001 for any number of displays.
     """
     check_at_least("resamples", resamples, 1)
     check_share("confidence", confidence)
-    pools = precisions.groupBy(F.floor(F.col("ap") * 1_000_000))
-    pooled = pools.agg(F.avg("ap").alias("ap"), F.count("*").alias("n"))
-    histogram = sorted((row.ap, row.n) for row in pooled.collect())
+    pools = displays.groupBy(F.floor(F.col(column) * 100_000))
+    pooled = pools.agg(F.avg(column).alias("value"), F.count("*").alias("n"))
+    histogram = sorted((row.value, row.n) for row in pooled.collect())
     n_displays = sum(n for _, n in histogram)
     mean = low = high = None
     if histogram:
@@ -181,5 +182,5 @@ def bootstrap_interval(
         tail = (1 - confidence) / 2
         low, high = (np.quantile(sums, [tail, 1 - tail]) / n_displays).tolist()
         mean = float(shares @ values)
-    schema = f"n_displays bigint, map_at_{k} double, ci_low double, ci_high double"
-    return one_row(precisions.sparkSession, (n_displays, mean, low, high), schema)
+    schema = f"n_displays bigint, {column} double, ci_low double, ci_high double"
+    return one_row(displays.sparkSession, (n_displays, mean, low, high), schema)

@@ -15,12 +15,10 @@ from slaterank.operators.joins import lookup
 from slaterank.operators.ordering import top_k
 from slaterank.operators.profiles import ATTRIBUTES
 from slaterank.parameters import NEIGHBOURS, check_at_least
+from slaterank.session import task_count
 
-# Borrowed scores are means, whose last bits depend on the order of summation. Ranking by scores
-# of this many decimals keeps equal means tied.
-SCORE_DECIMALS = 9
-
-_SET_KEY = ["attribute_set", *ATTRIBUTES]
+# The hash only speeds up sorting, which mostly goes by the first column. The rest is exact.
+_SET_KEY = ["set_hash", "attribute_set", *ATTRIBUTES]
 _SIZES = range(1, len(ATTRIBUTES) + 1)
 
 
@@ -90,7 +88,7 @@ def mean_of_neighbours(neighbours: DataFrame, scores: DataFrame) -> DataFrame:
     return (
         with_neighbour_score(neighbours, scores)
         .groupBy("ad_id")
-        .agg(F.avg("neighbour_score").alias("score"), F.count("*").cast("int").alias("n_neighbours"))
+        .agg(F.avg("neighbour_score").alias("score"), F.expr("int(count(*)) AS n_neighbours"))
     )
 
 
@@ -119,14 +117,17 @@ def _attribute_sets(profiles: DataFrame) -> DataFrame:
     """One row per ad and set of its non-null attributes.
 
     ``attribute_set`` has a bit per attribute. The values of attributes outside the set are 0.
+    The profiles are spread out first, as their partitions were sized for a 31st of the rows.
     """
     bits = {name: 2**i for i, name in enumerate(ATTRIBUTES)}
     missing = " + ".join(f"if({name} IS NULL, {bit}, 0)" for name, bit in bits.items())
     values = [f"if(attribute_set & {bit} > 0, {name}, 0) AS {name}" for name, bit in bits.items()]
     return (
-        profiles.withColumn("attribute_set", F.expr(f"explode(sequence(1, {sum(bits.values())}))"))
+        profiles.repartition(task_count(profiles.sparkSession), "ad_id")
+        .withColumn("attribute_set", F.expr(f"explode(sequence(1, {sum(bits.values())}))"))
         .where(f"attribute_set & ({missing}) = 0")
         .selectExpr("ad_id", "attribute_set", *values)
+        .withColumn("set_hash", F.hash(*_SET_KEY[1:]))
     )
 
 

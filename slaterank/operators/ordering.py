@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slaterank.parameters import SEED, check_at_least
+from slaterank.session import shuffle_partitions
 from slaterank.sources.scratch import materialize
 
 # Bounds the tables of cut points and of carried totals, which are broadcast.
@@ -93,7 +94,7 @@ def _slice_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Co
     an odd slice are all tied and need not meet, so ``_spread`` scatters them. That way even a flood
     of identical rows is shared among tasks.
     """
-    n_slices = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    n_slices = min(shuffle_partitions(rows.sparkSession), MAX_SLICES)
     place = F.struct(*[column.alias(f"part_{i}") for i, column in enumerate(order)])
     placed = rows.withColumn("_place", place)
     cuts = _cut_points(placed.select(*keys, "_place"), keys, n_slices)
@@ -106,9 +107,10 @@ def _slice_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Co
         sliced = sliced.withColumn("_below", step)
 
     on_cut = F.expr("get(_cuts, _below) <=> _place")
+    number = 2 * F.col("_below") + on_cut.cast("int")
     return sliced.select(
         *rows.columns,
-        F.when(F.col("_cuts").isNotNull(), 2 * F.col("_below") + on_cut.cast("int")).alias("_slice"),
+        F.when(F.col("_cuts").isNotNull(), number).alias("_slice"),
         F.when(on_cut, F.spark_partition_id()).otherwise(0).alias("_spread"),
     )
 
@@ -122,5 +124,6 @@ def _cut_points(places: DataFrame, keys: Sequence[str], n_slices: int) -> DataFr
     nth = F.row_number().over(Window.partitionBy(*keys).orderBy("_place"))
     sample = places.sample(fraction=fraction, seed=SEED).withColumn("_nth", nth)
     chosen = sample.where(F.col("_nth") % _SAMPLES_PER_SLICE == 0)
+    cuts = chosen.groupBy(*keys).agg(F.sort_array(F.collect_set("_place")).alias("_cuts"))
     # Stored, so that every reader and every retried task sees the same sample.
-    return materialize(chosen.groupBy(*keys).agg(F.sort_array(F.collect_set("_place")).alias("_cuts")))
+    return materialize(cuts)

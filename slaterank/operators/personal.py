@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slaterank.operators.ctr import clicked_rows
 from slaterank.operators.joins import lookup
-from slaterank.operators.profiles import attribute_values, display_context
+from slaterank.operators.profiles import ATTRIBUTES, display_context
 
 
 def with_user(impressions: DataFrame, events: DataFrame) -> DataFrame:
@@ -17,21 +17,23 @@ def with_user(impressions: DataFrame, events: DataFrame) -> DataFrame:
     return lookup(impressions, display_context(events, "uuid"), "display_id")
 
 
-def with_affinity(candidates: DataFrame, history: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add ``affinity``: the ad's attribute matches with all distinct ads that its user clicked.
+def affinities(candidates: DataFrame, history: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each ad's ``affinity``: its attribute matches with all distinct ads that its user clicked.
 
     That equals the sum, over the ad's attribute values, of how many clicked ads have the value.
-    ``candidates`` holds each pair of display and ad once, and is read twice.
+    ``candidates`` holds each pair of display and ad once. Only those two columns are kept.
     """
-    taste = ["uuid", "attribute_name", "attribute_value"]
-    clicked_ads = clicked_rows(history).select("uuid", "ad_id").distinct()
-    tastes = attribute_values(lookup(clicked_ads, profiles, "ad_id")).groupBy(*taste).count()
 
-    slot = ["display_id", "ad_id"]
-    values = attribute_values(lookup(candidates.select(*slot, "uuid"), profiles, "ad_id"))
-    matched = lookup(values, tastes, taste, "inner")
-    affinities = matched.groupBy(*slot).agg(F.sum("count").alias("affinity"))
-    return candidates.join(affinities, slot, "left").fillna({"affinity": 0})
+    def by_attribute(rows: DataFrame) -> DataFrame:
+        values = F.posexplode(F.array(*ATTRIBUTES)).alias("attribute", "value")
+        return lookup(rows, profiles, "ad_id").select(*rows.columns, values)
+
+    taste = ["value", "attribute", "uuid"]
+    clicked_ads = clicked_rows(history).select("uuid", "ad_id").distinct()
+    tastes = by_attribute(clicked_ads).groupBy(*taste).count()
+    matched = lookup(by_attribute(candidates), tastes, taste)
+    affinity = F.zeroifnull(F.sum("count")).alias("affinity")
+    return matched.groupBy("display_id", "ad_id").agg(affinity)
 
 
 def with_familiarity(

@@ -60,7 +60,7 @@ def fit_beta_prior(counts: DataFrame) -> Prior:
         best = _maximize(likelihood, -widest_odds, widest_odds)
         return likelihood(best) - _log_rising_factorials(totals, strength), *divide(best)
 
-    # For a fixed strength there is a single peak. Across strengths there may be more, so scan first.
+    # For a fixed strength there is one peak. Across strengths there may be more, so scan first.
     grid = np.linspace(math.log(2 * LOWEST), math.log(2 * HIGHEST), 29)
     peak = int(np.argmax([best_division(point)[0] for point in grid]))
     low, high = grid[max(peak - 1, 0)], grid[min(peak + 1, len(grid) - 1)]

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slaterank.functions.csv_text import is_integer_column, typed_field
+from slaterank.operators.summaries import aggregate_cases
 from slaterank.sources.feeds import CsvLines
 
 
@@ -20,23 +21,17 @@ def preview(rows: DataFrame, n: int = 10) -> DataFrame:
     return rows.orderBy(*[F.asc_nulls_last(name) for name in rows.columns]).limit(n)
 
 
-def named_figures(summary: DataFrame, label: str) -> DataFrame:
-    """Turn a row of counts into one row each: the column's name in ``label``, its value in ``n``."""
-    return summary.unpivot([], summary.columns, label, "n")
-
-
 def profile_columns(table: DataFrame) -> DataFrame:
     """Rows, nulls and distinct values of every column, from one scan."""
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
+    profiles = {
+        name: [
             F.count("*").alias("n_rows"),
             F.count_if(F.col(name).isNull()).alias("n_null"),
             count_values(name).alias("n_distinct"),
-        )
+        ]
         for name in table.columns
-    ]
-    return table.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    }
+    return aggregate_cases(table, "column_name", profiles)
 
 
 def account_for_lines(csv: CsvLines) -> DataFrame:
@@ -46,11 +41,12 @@ def account_for_lines(csv: CsvLines) -> DataFrame:
         csv.field(name).isNotNull() & typed_field(name, csv.field(name)).isNull()
         for name in filter(is_integer_column, csv.columns)
     )
+    damaged = reduce(or_, lost_integers, F.lit(False))
     return csv.split().agg(
         F.count("*").alias("n_lines"),
         F.count_if("skipped").alias("n_skipped"),
         F.count_if(surplus < 0).alias("n_short"),
         F.count_if(surplus > 0).alias("n_long"),
         F.count_if(surplus == 0).alias("n_records"),
-        F.count_if((surplus == 0) & reduce(or_, lost_integers, F.lit(False))).alias("n_bad_integers"),
+        F.count_if((surplus == 0) & damaged).alias("n_bad_integers"),
     )

@@ -43,7 +43,7 @@ def with_click_flag(impressions: DataFrame) -> DataFrame:
 def top_positions(
     scored: DataFrame, k: int = CUTOFF, *, descending: bool = True, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The first ``k`` rows of each display, with ``rank_no``. A repeated ad takes a place each time.
+    """The first ``k`` rows of each display, with ``rank_no``. Each repeat of an ad takes a place.
 
     With ``by``, a display is ranked once for each value of those columns.
     """
@@ -51,7 +51,7 @@ def top_positions(
 
 
 def with_relevance(positions: DataFrame) -> DataFrame:
-    """Add ``relevant`` to ``top_positions``: whether any row of the ad in its display is a click."""
+    """Add ``relevant`` to ``top_positions``: whether the ad has any click in that display."""
     same_ad = Window.partitionBy("display_id", "ad_id")
     return positions.withColumn("relevant", F.max("click").over(same_ad))
 
@@ -75,4 +75,5 @@ def nest_items(impressions: DataFrame) -> DataFrame:
     work on flat rows and never need it.
     """
     items = F.sort_array(F.collect_list(F.struct("ad_id", "clicked")))
-    return impressions.groupBy("display_id").agg(F.count("*").alias("n_items"), items.alias("items"))
+    displays = impressions.groupBy("display_id")
+    return displays.agg(F.count("*").alias("n_items"), items.alias("items"))

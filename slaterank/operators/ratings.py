@@ -23,7 +23,7 @@ def distinct_users(rows: DataFrame) -> DataFrame:
 
 
 def index_users(rows: DataFrame, start: int = 0) -> DataFrame:
-    """The dictionary from each distinct ``uuid`` to a dense ``user_idx``, counted from ``start``."""
+    """The dictionary from each distinct ``uuid`` to a dense ``user_idx``, from ``start`` on."""
     return with_dense_index(distinct_users(rows), "uuid", "user_idx", start)
 
 

@@ -1,4 +1,4 @@
-"""Estimates from one scan and summaries of fixed size, where exact answers would shuffle the log."""
+"""Estimates from summaries of fixed size, where exact answers would shuffle the whole log."""
 
 import math
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from slaterank.functions.rates import summed
 from slaterank.operators.joins import lookup
 from slaterank.operators.ratings import viewers
+from slaterank.operators.summaries import aggregate_cases
 
 # 2**14 registers: at most 16 kB per sketch, and a standard error of 0.8%.
 _HLL_BITS = 14
@@ -29,9 +30,11 @@ def estimate_distinct(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     partial = _in_merge_groups(table).agg(
         F.count("*").alias("n_rows"), *[distinct_sketch(name).alias(name) for name in columns]
     )
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in columns]
-    totals = partial.agg(*summed("n_rows"), *estimates)
-    return totals.unpivot("n_rows", list(columns), "column_name", "approx_distinct")
+    totals = {
+        name: [*summed("n_rows"), _merged_estimate(name).alias("approx_distinct")]
+        for name in columns
+    }
+    return aggregate_cases(partial, "column_name", totals)
 
 
 def reach_sketches(impressions: DataFrame, events: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -40,14 +43,14 @@ def reach_sketches(impressions: DataFrame, events: DataFrame, by: Sequence[str])
     Users are sketched per display first, so a display with many events still joins as one row.
     """
     audiences = viewers(events).groupBy("display_id").agg(distinct_sketch("uuid").alias("users"))
-    reached = lookup(impressions.select("display_id", *by).distinct(), audiences, "display_id", "inner")
+    shown = impressions.select("display_id", *by).distinct()
+    reached = lookup(shown, audiences, "display_id", "inner")
     return reached.groupBy(*by).agg(F.hll_union_agg("users").alias("users"))
 
 
 def estimate_reach(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
     """Merge ``reach_sketches`` into coarser groups, such as a period, and give ``approx_users``."""
-    users = F.hll_sketch_estimate(F.hll_union_agg("users"))
-    return sketches.groupBy(*by).agg(users.alias("approx_users"))
+    return sketches.groupBy(*by).agg(_merged_estimate("users").alias("approx_users"))
 
 
 def heavy_values(table: DataFrame, column: str, share: float) -> DataFrame:
@@ -73,7 +76,7 @@ def heavy_values(table: DataFrame, column: str, share: float) -> DataFrame:
 
 
 def estimate_quantiles(measures: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Per column (``measure``) and ``pct``: the row count ``n`` and an ``approx_value`` that occurs.
+    """Per column (``measure``) and ``pct``: the row count ``n`` and an actual ``approx_value``.
 
     Its position among the sorted values is off by at most one in ten thousand.
     """
@@ -90,6 +93,10 @@ def estimate_quantiles(measures: DataFrame, percents: Sequence[int]) -> DataFram
     return quantiles.select("measure", "n", F.explode(by_percent).alias("pct", "approx_value"))
 
 
+def _merged_estimate(sketches: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+
+
 def _in_merge_groups(table: DataFrame) -> GroupedData:
     """Group by input partition, coarsely, so that no one task merges every partition's sketch."""
     return table.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")

@@ -66,6 +66,15 @@ def labelled_sets(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train, validation
 
 
+def with_display_day(impressions: DataFrame) -> DataFrame:
+    """Replace ``shown_at`` by ``shown_day``, the date of the display's earliest row.
+
+    Splitting by that day keeps displays whole. Displays without any time are left out.
+    """
+    days = impressions.groupBy("display_id").agg(F.to_date(F.min("shown_at")).alias("shown_day"))
+    return lookup(impressions.drop("shown_at"), days.dropna(), "display_id", "inner")
+
+
 def keep_displays(rows: DataFrame, displays: DataFrame) -> DataFrame:
     """The rows whose display occurs in ``displays``."""
     return lookup(rows, displays.select("display_id").distinct(), "display_id", "left_semi")

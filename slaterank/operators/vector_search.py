@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slaterank.functions.vectors import as_lists, as_matrix
+from slaterank.functions.vectors import as_lists, as_matrix, dot
 from slaterank.operators.joins import lookup
 from slaterank.operators.ordering import top_k
+from slaterank.session import concurrently
 from slaterank.sources.scratch import materialize
 
 MAX_CELLS = 4096  # bounds the cell summaries that every task receives
+_MAX_LEADERS = 2048
 _MAX_ITEMS_PER_CHUNK = 50_000
 _VISITS_PER_LANE = 20_000
 _MATRIX_ENTRIES = 2**21  # of any one matrix in a task
@@ -83,19 +85,31 @@ def top_products(
 
 
 def _build_cells(items: DataFrame, rank: int) -> tuple[DataFrame, _Cells]:
-    """Gather the items around a sample of themselves, so that cells are small where items are dense."""
+    """Gather the items around a sample of themselves, so that cells are small where items abound.
+
+    Cell 0 takes the longest vectors of any direction, if some stand out. They answer most queries,
+    and would loosen the bound of any other cell that they joined.
+    """
     n_items = items.count()
-    n_cells = min(math.isqrt(n_items) + 1, MAX_CELLS)
-    sample = items.orderBy(F.xxhash64("item_id")).limit(n_cells).collect()
-    directions, lengths = _polar(np.array([row.vector for row in sample] or [[0.0] * rank]))
+    n_cells = min(math.isqrt(n_items) // 2 + 1, MAX_CELLS)
+    measured = items.withColumn("length", F.sqrt(dot("vector", "vector", rank)))
+    longest_items = measured.orderBy(F.desc("length")).limit(min(n_items // 16, _MAX_LEADERS) + 1)
+    sample, (usual_length,) = concurrently(
+        items.sparkSession,
+        items.orderBy(F.xxhash64("item_id")).limit(n_cells).collect,
+        longest_items.agg(F.min("length") * (1 + _TIE)).first,
+    )
+    directions, lengths = _polar(np.array([[0.0] * rank] + [row.vector for row in sample]))
 
     @F.arrow_udf("cell int, angle double, length double")
     def place(vectors: pa.Array) -> pa.Array:
         own_directions, own_lengths = _polar(as_matrix(vectors, rank))
         cell = np.empty(len(vectors), np.int32)
         for block in _blocks(len(vectors), len(lengths)):
-            length_gaps = np.log(own_lengths[block, None]) - np.log(lengths)
-            cell[block] = np.argmax(2 * own_directions[block] @ directions.T - length_gaps**2, axis=1)
+            length_gaps = np.log(own_lengths[block, None]) - np.log(lengths[1:])
+            closeness = 2 * own_directions[block] @ directions[1:].T - length_gaps**2
+            cell[block] = 1 + np.argmax(closeness, axis=1)
+        cell[own_lengths > usual_length] = 0
         angles = _angles(np.sum(own_directions * directions[cell], axis=1))
         return pa.StructArray.from_arrays([cell, angles, own_lengths], ["cell", "angle", "length"])
 
@@ -127,7 +141,9 @@ def _choose(cells: _Cells, rule: Callable[..., np.ndarray], parameter: str) -> C
 
 def _most_promising(cells: _Cells, vectors: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The likeliest cells, until one chunk of each adds up to twice the items wanted."""
-    order = np.argsort(-(vectors @ cells.directions.T) * cells.longest, axis=1)
+    promise = vectors @ cells.directions.T * cells.longest
+    promise[:, 0] = np.inf
+    order = np.argsort(-promise, axis=1)
     sizes = (cells.n_items / cells.n_chunks)[order]
     chosen = np.empty(order.shape, bool)
     np.put_along_axis(chosen, order, np.cumsum(sizes, axis=1) - sizes < 2 * wanted[:, None], axis=1)
@@ -146,10 +162,11 @@ def _visit(visits: DataFrame, items: DataFrame, rank: int) -> DataFrame:
     """For each visit, the chunk's ``wanted`` best items, as far as they score above the floor."""
     chunk = ["cell", "chunk"]
     lanes = visits.groupBy(*chunk).agg(F.ceil(F.count("*") / _VISITS_PER_LANE).alias("n_lanes"))
-    visitors = lookup(visits.select(*chunk, "query_id", "vector", "wanted", "floor"), lanes, chunk)
-    visitors = visitors.withColumn("lane", F.pmod(F.xxhash64("query_id"), F.col("n_lanes")))
-    hosts = lookup(items, lanes, chunk, "inner")
-    hosts = hosts.withColumn("lane", F.expr("explode(sequence(0L, n_lanes - 1))"))
+    own_lane = F.pmod(F.xxhash64("query_id"), F.col("n_lanes")).alias("lane")
+    every_lane = F.expr("explode(sequence(0L, n_lanes - 1))").alias("lane")
+    requests = ["query_id", "vector", "wanted", "floor"]
+    visitors = lookup(visits, lanes, chunk).select(*chunk, own_lane, *requests)
+    hosts = lookup(items, lanes, chunk, "inner").select(*chunk, every_lane, "item_id", "vector")
 
     def multiply(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         queries, candidates = queries.sort_by("wanted"), candidates.sort_by("item_id")
@@ -164,10 +181,8 @@ def _visit(visits: DataFrame, items: DataFrame, rank: int) -> DataFrame:
         return pa.concat_tables(found)
 
     id_type = visits.schema["query_id"].dataType.simpleString()
-    left_groups, right_groups = (s.drop("n_lanes").groupBy(*chunk, "lane") for s in (visitors, hosts))
-    return left_groups.cogroup(right_groups).applyInArrow(
-        multiply, f"query_id {id_type}, item_id bigint, score double"
-    )
+    meetings = visitors.groupBy(*chunk, "lane").cogroup(hosts.groupBy(*chunk, "lane"))
+    return meetings.applyInArrow(multiply, f"query_id {id_type}, item_id bigint, score double")
 
 
 def _row_maxima(

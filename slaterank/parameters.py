@@ -6,6 +6,10 @@ REG = 10  # unclicked impressions added to every ad before its rate is taken
 CUTOFF = 12  # positions of a ranking that count
 NEIGHBOURS = 10  # similar ads consulted or listed per ad
 
+# The last bits of a sum or mean depend on the order in which it was added up. Comparing such
+# values at this many decimals keeps equal ones tied.
+SCORE_DECIMALS = 9
+
 
 def check_share(name: str, value: float) -> None:
     if not 0 <= value <= 1:

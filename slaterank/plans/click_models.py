@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from slaterank.operators.choice import choice_strengths, contest_entries
 from slaterank.operators.click_model import click_probabilities, with_display_context
 from slaterank.operators.ctr import ad_counts
-from slaterank.operators.joins import one_row
 from slaterank.operators.prior import fit_beta_prior
 from slaterank.operators.ranking import rank_all_ads
 from slaterank.operators.splitting import Split, labelled_sets
+from slaterank.operators.summaries import one_row
 from slaterank.plans.inputs import CLICK_COLUMNS, Tables
 from slaterank.sources.scratch import materialize
 
 
 def click_model_scores(spark: SparkSession, folder: str, *, split: Split = Split()) -> DataFrame:
-    """Rank each held-out display's ads by a click probability from the ad, its attributes and context."""
+    """Rank held-out displays by click probabilities learned from ads, attributes and context."""
     tables = Tables(spark, folder)
     impressions = split.sample(tables.impressions()).select(*CLICK_COLUMNS)
     in_context = with_display_context(impressions, tables.events())
@@ -31,7 +31,7 @@ def ad_choice_strengths(spark: SparkSession, folder: str, *, iterations: int = 1
 
 
 def fit_ctr_prior(spark: SparkSession, folder: str) -> DataFrame:
-    """How strongly (``alpha + beta``) and toward what rate (``prior_mean``) to smooth ads' rates."""
+    """How strongly (``alpha + beta``) and toward what rate (``prior_mean``) to smooth rates."""
     prior = fit_beta_prior(ad_counts(Tables(spark, folder).impressions()))
     fitted = one_row(spark, prior, "n_ads bigint, alpha double, beta double")
     return fitted.withColumn("prior_mean", F.expr("alpha / (alpha + beta)"))

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from slaterank.functions.rates import click_rate, rows_and_clicks, summed
 from slaterank.operators import ctr
-from slaterank.operators.ordering import top_k
+from slaterank.operators.ordering import top_k, with_totals_before
 from slaterank.operators.personal import with_familiarity, with_user
 from slaterank.operators.profiles import ATTRIBUTES, display_context
 from slaterank.parameters import REG
 from slaterank.plans.inputs import Tables
-from slaterank.sources.scratch import output_folder
+from slaterank.sources.scratch import materialize, output_folder
 from slaterank.sources.stored import publish
 
 
@@ -53,8 +53,9 @@ def context_ctr(spark: SparkSession, folder: str) -> DataFrame:
     )
     counts = ["n_displays", "n_rows", "n_clicks"]
     grain = F.lit(["both", "platform", "country", "total"])[F.grouping_id()]
-    totals = cells.cube(*context).agg(grain.alias("grain"), *summed(*counts)).fillna("(all)", context)
-    return totals.select("grain", *context, *counts, click_rate().alias("click_rate"))
+    totals = cells.cube(*context).agg(grain.alias("grain"), *summed(*counts))
+    named = totals.fillna("(all)", context)
+    return named.select("grain", *context, *counts, click_rate().alias("click_rate"))
 
 
 def top_ads_per_publisher(
@@ -69,7 +70,7 @@ def top_ads_per_publisher(
 
 
 def point_in_time_ctr(spark: SparkSession, folder: str, *, reg: float = REG) -> DataFrame:
-    """Give each timed impression the rate its ad had just before: a feature free of later clicks."""
+    """Give each timed impression the rate its ad had just before, untouched by later clicks."""
     return ctr.with_prior_ctr(Tables(spark, folder).impressions(), reg).drop("shown_at")
 
 
@@ -86,3 +87,17 @@ def prior_view_ctr(spark: SparkSession, folder: str) -> DataFrame:
     views, documents = tables.table("page_views"), tables.table("documents_meta")
     groups = with_familiarity(timed, views, tables.profiles(), documents).groupBy("familiarity")
     return groups.agg(*rows_and_clicks()).withColumn("click_rate", click_rate())
+
+
+def ad_fatigue(spark: SparkSession, folder: str, *, pool_from: int = 10) -> DataFrame:
+    """Click rates by how often the user had been shown the same ad before: do ads wear out?
+
+    The last row pools all impressions with ``pool_from`` or more earlier showings. Impressions
+    without a time or a known user are left out.
+    """
+    tables = Tables(spark, folder)
+    timed = with_user(tables.impressions().where("shown_at IS NOT NULL"), tables.events())
+    known = materialize(timed.where("uuid IS NOT NULL").drop("display_id"))
+    counted = with_totals_before(known, ["ad_id", "uuid"], [F.col("shown_at")], {"n": F.lit(1)})
+    groups = counted.groupBy(F.least("n", F.lit(pool_from)).alias("n_seen_before"))
+    return groups.agg(*rows_and_clicks()).withColumn("click_rate", click_rate())

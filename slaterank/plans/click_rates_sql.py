@@ -14,7 +14,9 @@ _POOLS = "pools AS ({})".format(
 )
 
 WARM_AD_RATES = sql.statement(
-    sql.IMPRESSIONS, sql.RATES, "SELECT *, n_clicks / n_rows AS raw_ctr FROM rates WHERE n_clicks > 0"
+    sql.IMPRESSIONS,
+    sql.RATES,
+    "SELECT *, n_clicks / n_rows AS raw_ctr FROM rates WHERE n_clicks > 0",
 )
 
 WARM_PROFILES = sql.statement(
@@ -31,7 +33,8 @@ CONTEXT_RATES = sql.statement(
     sql.IMPRESSIONS,
     sql.CONTEXT,
     """placed AS (
-        SELECT display_id, click, coalesce(platform, '(none)') AS p, coalesce(country, '(none)') AS c,
+        SELECT display_id, click,
+               coalesce(platform, '(none)') AS p, coalesce(country, '(none)') AS c,
                unnest(['both', 'platform', 'country', 'total']) AS grain
         FROM impressions LEFT JOIN context USING (display_id))""",
     """SELECT grain, if(grain IN ('both', 'platform'), p, '(all)') AS platform,
@@ -46,7 +49,8 @@ BEST_ADS_PER_PUBLISHER = sql.statement(
     sql.RATES,
     sql.PROFILES,
     """SELECT publisher_id,
-              row_number() OVER (PARTITION BY publisher_id ORDER BY ctr DESC, ad_id)::INT AS rank_no,
+              row_number() OVER (PARTITION BY publisher_id ORDER BY ctr DESC, ad_id)::INT
+                  AS rank_no,
               ad_id, n_rows, ctr
        FROM rates JOIN profiles USING (ad_id)
        WHERE n_clicks > 0 AND publisher_id IS NOT NULL QUALIFY rank_no <= 10""",
@@ -70,7 +74,8 @@ BACKOFF_SCORES = sql.statement(
     "offers AS (SELECT ad_id, 0 AS width, 'ad' AS basis, ctr AS score FROM rates WHERE n_clicks > 0"
     + "".join(
         f""" UNION ALL SELECT ad_id, {width}, '{name.removesuffix("_id")}', ctr FROM profiles
-             JOIN pools ON attribute_name = '{name}' AND attribute_value = {name} AND n_clicks > 0"""
+             JOIN pools ON attribute_name = '{name}' AND attribute_value = {name}
+             WHERE n_clicks > 0"""
         for width, name in enumerate(ATTRIBUTES, 1)
     )
     + """ UNION ALL SELECT ad_id, 6, 'none', 0
@@ -97,3 +102,15 @@ RATES_BY_FAMILIARITY = sql.statement(
               n_clicks / n_rows AS click_rate
        FROM classed GROUP BY familiarity""",
 )
+
+RATES_BY_EARLIER_SHOWINGS = sql.statement(
+    sql.IMPRESSIONS,
+    sql.CONTEXT,
+    """counted AS (
+        SELECT click, rank() OVER (PARTITION BY uuid, ad_id ORDER BY shown_at) - 1 AS n
+        FROM impressions JOIN context USING (display_id)
+        WHERE uuid IS NOT NULL AND shown_at IS NOT NULL)""",
+    """SELECT least(n, 10) AS n_seen_before, count(*) AS n_rows,
+              count(*) FILTER (click) AS n_clicks, n_clicks / n_rows AS click_rate
+       FROM counted GROUP BY 1""",
+)

@@ -25,13 +25,13 @@ def metrics_by_cutoff(
     spark: SparkSession, folder: str, *, split: Split = Split(), reg: float = REG, k: int = CUTOFF
 ) -> DataFrame:
     """MAP, mean reciprocal rank, NDCG and hit rate at every cut-off from 1 to ``k``."""
-    return metrics.metrics_by_cutoff(Tables(spark, folder).scored_validation(split, reg), k)
+    return metrics.metrics_by_cutoff(_stored_validation(Tables(spark, folder), split, reg), k)
 
 
 def map_by_segment(
     spark: SparkSession, folder: str, *, split: Split = Split(), reg: float = REG, k: int = CUTOFF
 ) -> DataFrame:
-    """MAP by display ``size``, by ``platform``, and by whether none, some or all ads are ``cold``."""
+    """MAP by display ``size``, by ``platform``, and by how many of the ads are ``cold``."""
     tables = Tables(spark, folder)
     scored = _stored_validation(tables, split, reg)
     n_rows, n_cold = F.count("*"), F.count_if(F.col("score") == 0)
@@ -53,7 +53,7 @@ def map_by_segment(
 def score_calibration(
     spark: SparkSession, folder: str, *, split: Split = Split(), reg: float = REG, bands: int = 20
 ) -> DataFrame:
-    """Compare scores with held-out click rates in equal bands: can they be read as probabilities?"""
+    """Compare scores with held-out click rates in equal bands: are they true probabilities?"""
     check_at_least("bands", bands, 1)
     ads = _held_out_counts(Tables(spark, folder), split, reg)
     # Multiplying before dividing keeps a score on a band's lower edge, such as 3/20, in that band.
@@ -83,9 +83,10 @@ def map_bootstrap_interval(
     confidence: float = 0.95,
 ) -> DataFrame:
     """MAP with a confidence interval, from resampling the held-out displays."""
-    precisions = metrics.average_precision(Tables(spark, folder).scored_validation(split, reg), k)
+    scored, name = Tables(spark, folder).scored_validation(split, reg), f"map_at_{k}"
+    precisions = metrics.average_precision(scored, k).withColumnRenamed("ap", name)
     return metrics.bootstrap_interval(
-        precisions, k, resamples=resamples, confidence=confidence, seed=split.seed
+        precisions, name, resamples=resamples, confidence=confidence, seed=split.seed
     )
 
 

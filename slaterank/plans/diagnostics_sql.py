@@ -25,14 +25,16 @@ MAP_BY_SEGMENT = sql.statement(
     sql.CTR_RANKING,
     sql.CONTEXT,
     """segments AS (
-        SELECT 'size' AS facet, if(n_rows > 12, '13+', n_rows::VARCHAR) AS segment, ap FROM precisions
+        SELECT 'size' AS facet, if(n_rows > 12, '13+', n_rows::VARCHAR) AS segment, ap
+        FROM precisions
         UNION ALL
         SELECT 'platform', coalesce(platform, '(none)'), ap
         FROM precisions LEFT JOIN context USING (display_id)
         UNION ALL
         SELECT 'cold', CASE n_cold WHEN 0 THEN 'none' WHEN n_rows THEN 'all' ELSE 'some' END, ap
         FROM precisions)""",
-    "SELECT facet, segment, count(*) AS n_displays, avg(ap) AS map_at_12 FROM segments GROUP BY ALL",
+    """SELECT facet, segment, count(*) AS n_displays, avg(ap) AS map_at_12
+       FROM segments GROUP BY ALL""",
 )
 
 CALIBRATION_BANDS = sql.statement(
@@ -48,7 +50,8 @@ AUC_AND_LOG_LOSS = sql.statement(
     sql.CTR_RANKING,
     """ranked AS (
         SELECT click, least(greatest(score, 0.000001), 0.999999) AS q,
-               rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2 AS mid_rank
+               rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2
+                   AS mid_rank
         FROM scored)""",
     """SELECT count(*) FILTER (click) AS n_clicks, count(*) FILTER (NOT click) AS n_others,
               (sum(mid_rank) FILTER (click) - n_clicks * (n_clicks + 1) / 2)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from slaterank.functions.rates import smoothed_ctr
 from slaterank.operators import sketches
 from slaterank.operators.ctr import ad_counts
-from slaterank.operators.joins import lookup, stack
+from slaterank.operators.joins import lookup
+from slaterank.operators.summaries import labelled
 from slaterank.parameters import REG
 from slaterank.plans.inputs import Tables
 from slaterank.sources.scratch import output_folder
@@ -29,12 +30,11 @@ _KEY_COLUMNS = {
 def approx_input_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the numbers of distinct users, displays and ads, from one scan of each log."""
     tables = Tables(spark, folder)
-    return stack(
-        sketches.estimate_distinct(tables.table(name), columns).select(
-            F.lit(name).alias("table_name"), "column_name", "n_rows", "approx_distinct"
-        )
+    estimates = {
+        name: sketches.estimate_distinct(tables.table(name), columns)
         for name, columns in _PROFILED_COLUMNS.items()
-    )
+    }
+    return labelled("table_name", estimates)
 
 
 def approx_advertiser_reach(
@@ -46,9 +46,9 @@ def approx_advertiser_reach(
     them with ``sketches.estimate_reach``, without reading the logs again.
     """
     tables = Tables(spark, folder)
-    timed = tables.impressions().where("shown_at IS NOT NULL")
+    dated = tables.impressions().withColumn("shown_day", F.to_date("shown_at"))
     advertisers = tables.ads().select("ad_id", "advertiser_id").dropna()
-    shown = lookup(timed, advertisers, "ad_id", "inner").withColumn("shown_day", F.to_date("shown_at"))
+    shown = lookup(dated.where("shown_at IS NOT NULL"), advertisers, "ad_id", "inner")
     daily = sketches.reach_sketches(shown, tables.events(), ["advertiser_id", "shown_day"])
     stored = publish(daily, output_folder(spark, output), "advertiser_reach")
     periods = stored.withColumn("period", F.expr("explode(array(string(shown_day), 'all'))"))
@@ -62,20 +62,21 @@ def approx_ad_quantiles(
     reg: float = REG,
     percents: Sequence[int] = (10, 25, 50, 75, 90, 99),
 ) -> DataFrame:
-    """Estimate percentiles of the ads' ``rows``, ``clicks`` and ``ctr``: the tail that needs smoothing."""
+    """Estimate percentiles of the ads' ``rows``, ``clicks`` and ``ctr``, to see the long tail."""
     measures = ad_counts(Tables(spark, folder).impressions()).select(
-        F.col("n_rows").alias("rows"), F.col("n_clicks").alias("clicks"), smoothed_ctr(reg).alias("ctr")
+        F.col("n_rows").alias("rows"),
+        F.col("n_clicks").alias("clicks"),
+        smoothed_ctr(reg).alias("ctr"),
     )
     quantiles = sketches.estimate_quantiles(measures, percents)
     return quantiles.select("measure", "pct", F.col("n").alias("n_ads"), "approx_value")
 
 
 def approx_heavy_keys(spark: SparkSession, folder: str, *, share: float = 0.005) -> DataFrame:
-    """The ads, users and pages that hold ``share`` of their log, such as house ads and placeholders."""
+    """The ads, users and pages that hold ``share`` of their log, such as placeholder ids."""
     tables = Tables(spark, folder)
-    return stack(
-        sketches.heavy_values(tables.table(table), column, share).select(
-            F.lit(name).alias("key_name"), "*"
-        )
+    heavy = {
+        name: sketches.heavy_values(tables.table(table), column, share)
         for name, (table, column) in _KEY_COLUMNS.items()
-    )
+    }
+    return labelled("key_name", heavy)

@@ -1,4 +1,4 @@
-"""From a click log to the quality of each scorer: split, learn, rank the held-out displays, measure."""
+"""From a click log to the quality of each scorer: split, learn, rank and measure."""
 
 from functools import partial
 
@@ -13,13 +13,27 @@ from slaterank.operators.factorization import (
     fit_factors,
     training_error,
 )
-from slaterank.operators.joins import lookup, side_by_side, stack
-from slaterank.operators.metrics import average_precision, compare_scorings, mean_average_precision
-from slaterank.operators.neighbours import SCORE_DECIMALS, with_borrowed_scores
+from slaterank.operators.joins import lookup, stack
+from slaterank.operators.metrics import (
+    average_precision,
+    bootstrap_interval,
+    compare_scorings,
+    mean_average_precision,
+)
+from slaterank.operators.neighbours import with_borrowed_scores
 from slaterank.operators.ranking import ranked_lists, score_impressions, top_positions
 from slaterank.operators.ratings import rating_counts
 from slaterank.operators.splitting import Split, keep_displays, labelled_sets
-from slaterank.parameters import CUTOFF, HOLDOUT, NEIGHBOURS, REG, SEED, check_at_least
+from slaterank.operators.summaries import side_by_side
+from slaterank.parameters import (
+    CUTOFF,
+    HOLDOUT,
+    NEIGHBOURS,
+    REG,
+    SCORE_DECIMALS,
+    SEED,
+    check_at_least,
+)
 from slaterank.plans.console import PREVIEW_ROWS, Console
 from slaterank.plans.inputs import Delivery, Tables
 from slaterank.session import concurrently
@@ -123,6 +137,29 @@ def evaluate_als(
     return console.report("Factorization ranking", result.select(*columns))
 
 
+def evaluate_on_delivery(
+    spark: SparkSession,
+    folder: str,
+    *,
+    delivery: str | None = None,
+    scores: str | None = None,
+    reg: float = REG,
+    k: int = CUTOFF,
+) -> DataFrame:
+    """How well the scores in service ranked a later delivery, now that its clicks are known.
+
+    Unlike a random split, this feels ads start and stop: ``unscored_share`` is the share of rows
+    whose ad has no score. ``delivery`` and ``scores`` are as for ``rank_new_displays``.
+    """
+    ad_scores = Tables(spark, folder).serving_scores(scores, reg).select("ad_id", "score")
+    delivered = Delivery(spark, delivery or folder).impressions()
+    rows = materialize(lookup(delivered, ad_scores, "ad_id"))
+    return side_by_side(
+        mean_average_precision(average_precision(rows.fillna({"score": 0.0}), k), k),
+        rows.agg(F.avg(F.col("score").isNull().cast("int")).alias("unscored_share")),
+    )
+
+
 def compare_ctr_and_neighbours(
     spark: SparkSession,
     folder: str,
@@ -133,13 +170,8 @@ def compare_ctr_and_neighbours(
     n: int = NEIGHBOURS,
 ) -> DataFrame:
     """Whether the similar-ad fallback helps: MAP with and without, and displays won and lost."""
-    tables = Tables(spark, folder)
-    impressions = tables.impressions()
-    validation = materialize(split.validation(impressions).drop("shown_at"))
-    scored = _score_with_fallback(split.train(impressions), validation, tables.profiles(), reg, n)
-    scorings = {"plain": F.col("plain_score"), "fallback": F.col("score")}
-    gain = F.col("fallback") - F.col("plain")
-    return average_precision(scored, k, scorings=scorings).agg(
+    gain = F.col("gain")
+    return _precisions_with_and_without_fallback(Tables(spark, folder), split, reg, k, n).agg(
         F.count("*").alias("n_displays"),
         F.avg("plain").alias("map_plain"),
         F.avg("fallback").alias("map_fallback"),
@@ -148,6 +180,25 @@ def compare_ctr_and_neighbours(
     )
 
 
+def fallback_gain_interval(
+    spark: SparkSession,
+    folder: str,
+    *,
+    split: Split = Split(),
+    reg: float = REG,
+    k: int = CUTOFF,
+    n: int = NEIGHBOURS,
+    confidence: float = 0.95,
+) -> DataFrame:
+    """The fallback's ``gain`` in MAP with a confidence interval: is it more than chance?
+
+    Resampling each display's own difference cancels the noise that both rankings share, so this is
+    far tighter than comparing their separate intervals.
+    """
+    gains = _precisions_with_and_without_fallback(Tables(spark, folder), split, reg, k, n)
+    return bootstrap_interval(gains, "gain", confidence=confidence, seed=split.seed)
+
+
 def scorer_leaderboard(
     spark: SparkSession,
     folder: str,
@@ -237,7 +288,7 @@ def _first_rankings(scored: DataFrame, k: int, descending: bool) -> DataFrame:
 def _score_with_fallback(
     train: DataFrame, validation: DataFrame, profiles: DataFrame, reg: float, n: int
 ) -> DataFrame:
-    """Validation rows with their ``exact_score``, and the scores to rank by with and without fallback."""
+    """Validation rows with their ``exact_score``, and ``score`` and ``plain_score`` to rank by."""
     own_scores = materialize(ctr_scores(train, reg))
     scores = with_borrowed_scores(own_scores, profiles, n, needed=validation)
     comparable = F.round("score", SCORE_DECIMALS)
@@ -250,6 +301,18 @@ def _score_with_fallback(
     return lookup(validation, variants, "ad_id").fillna(0.0, variants.columns[1:])
 
 
+def _precisions_with_and_without_fallback(
+    tables: Tables, split: Split, reg: float, k: int, n: int
+) -> DataFrame:
+    """Each held-out display's AP as ``plain`` and ``fallback``, and the ``gain`` between them."""
+    impressions = tables.impressions()
+    validation = materialize(split.validation(impressions).drop("shown_at"))
+    scored = _score_with_fallback(split.train(impressions), validation, tables.profiles(), reg, n)
+    scorings = {"plain": F.col("plain_score"), "fallback": F.col("score")}
+    precisions = average_precision(scored, k, scorings=scorings)
+    return precisions.withColumn("gain", F.col("fallback") - F.col("plain"))
+
+
 def _scores_of_all_scorers(
     tables: Tables, train: DataFrame, needed: DataFrame, reg: float, n: int, als: AlsSettings
 ) -> DataFrame:

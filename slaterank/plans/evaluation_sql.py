@@ -4,7 +4,8 @@ from slaterank.plans import inputs_sql as sql
 from slaterank.sources import feeds
 
 _WITH_AND_WITHOUT_FALLBACK = f"""{sql.TRAIN_RATES}, {sql.CANDIDATES},
-borrowed AS (SELECT ad_id, avg(neighbour_ctr) AS lent FROM candidates WHERE rank_no <= 10 GROUP BY 1),
+borrowed AS (
+    SELECT ad_id, avg(neighbour_ctr) AS lent FROM candidates WHERE rank_no <= 10 GROUP BY ad_id),
 scored AS (
     SELECT variant, display_id, ad_id, click,
            coalesce(if(variant = 'fallback', lent, NULL), ctr, 0) AS exact, round(exact, 9) AS score
@@ -36,13 +37,31 @@ MAP_WITH_FALLBACK = sql.statement(
        FROM precisions""",
 )
 
-FALLBACK_WINS_AND_LOSSES = sql.statement(
+MAP_ON_DELIVERY = sql.statement(
+    sql.IMPRESSIONS,
+    sql.RATES,
+    f"""scored AS (
+        SELECT 0 AS variant, display_id, ad_id, coalesce(clicked = 1, false) AS click,
+               coalesce(ctr, 0) AS score
+        FROM {sql.typed(feeds.CLICKS)} LEFT JOIN rates USING (ad_id)
+        WHERE display_id IS NOT NULL AND ad_id IS NOT NULL)""",
+    sql.PRECISIONS,
+    """SELECT count(*) AS n_displays, avg(ap) AS map_at_12,
+              sum(n_cold) / sum(n_rows) AS unscored_share
+       FROM precisions""",
+)
+
+FALLBACK_GAINS = sql.statement(
     sql.IMPRESSIONS,
     sql.PROFILES,
     _WITH_AND_WITHOUT_FALLBACK,
-    """SELECT count(*) AS n_displays, avg(p.ap) AS map_plain, avg(f.ap) AS map_fallback,
-              count(*) FILTER (f.ap - p.ap > 1e-9) AS n_better,
-              count(*) FILTER (p.ap - f.ap > 1e-9) AS n_worse
+    """SELECT p.ap AS plain, f.ap AS fallback, f.ap - p.ap AS gain
        FROM precisions p JOIN precisions f USING (display_id)
        WHERE p.variant = 'plain' AND f.variant = 'fallback'""",
 )
+
+FALLBACK_WINS_AND_LOSSES = f"""
+    SELECT count(*) AS n_displays, avg(plain) AS map_plain, avg(fallback) AS map_fallback,
+           count(*) FILTER (gain > 1e-9) AS n_better, count(*) FILTER (gain < -1e-9) AS n_worse
+    FROM ({FALLBACK_GAINS})
+"""

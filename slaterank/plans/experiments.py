@@ -14,8 +14,9 @@ from slaterank.operators.ctr import ad_counts, ad_counts_where
 from slaterank.operators.joins import lookup
 from slaterank.operators.metrics import average_precision, compare_scorings, mean_average_precision
 from slaterank.operators.ranking import score_impressions
-from slaterank.operators.splitting import Split, labelled_sets
-from slaterank.parameters import CUTOFF, HOLDOUT, REG, SEED, check_at_least
+from slaterank.operators.splitting import Split, labelled_sets, with_display_day
+from slaterank.operators.summaries import aggregate_cases
+from slaterank.parameters import CUTOFF, HOLDOUT, REG, SCORE_DECIMALS, SEED, check_at_least
 from slaterank.plans.inputs import CLICK_COLUMNS, Tables
 from slaterank.sources.scratch import materialize
 
@@ -23,7 +24,7 @@ from slaterank.sources.scratch import materialize
 def ranking_baselines(
     spark: SparkSession, folder: str, *, split: Split = Split(), reg: float = REG, k: int = CUTOFF
 ) -> DataFrame:
-    """Set the MAP of ``ctr`` against popularity, against no model, and against knowing the clicks."""
+    """Set the MAP of ``ctr`` against popularity, no model at all, and knowing the clicks."""
     impressions = Tables(spark, folder).impressions().select(*CLICK_COLUMNS)
     validation = split.validation(impressions)
     slot = ["display_id", "ad_id"]
@@ -47,12 +48,12 @@ def smoothing_sweep(
     regs: Sequence[int] = (0, 1, 2, 5, 10, 20, 50, 100),
     k: int = CUTOFF,
 ) -> DataFrame:
-    """MAP for each amount of smoothing. ``is_best`` marks the highest, or the least among equals."""
+    """MAP for each amount of smoothing. ``is_best`` marks the highest; ties go to the least."""
     impressions = Tables(spark, folder).impressions()
     rows = lookup(split.validation(impressions), ad_counts(split.train(impressions)), "ad_id")
     results = compare_scorings(rows, {reg: smoothed_ctr(reg) for reg in regs}, "reg", k)
     # The window holds one row per value of reg.
-    best_first = Window.orderBy(F.round(f"map_at_{k}", 9).desc(), "reg")
+    best_first = Window.orderBy(F.round(f"map_at_{k}", SCORE_DECIMALS).desc(), "reg")
     return results.withColumn("is_best", F.row_number().over(best_first) == 1)
 
 
@@ -67,14 +68,11 @@ def sample_fraction_curve(
     k: int = CUTOFF,
 ) -> DataFrame:
     """MAP when only a share of the displays is used, to choose how small a ``fraction`` will do."""
-    # The samples are nested, so the smallest one that holds a display stands for all that do.
-    smallest = F.coalesce(
-        *[F.when(Split(p / 100, holdout, seed).is_sampled(), p) for p in sorted(percents)]
-    )
-    impressions = Tables(spark, folder).impressions().select(*CLICK_COLUMNS, smallest.alias("smallest"))
+    flags = {f"in_{p}": Split(p / 100, holdout, seed).is_sampled() for p in percents}
+    impressions = Tables(spark, folder).impressions().select(*CLICK_COLUMNS).withColumns(flags)
     widest = Split(max(percents) / 100, holdout, seed)
     train, validation = labelled_sets(materialize(widest.label(impressions)))
-    within = {percent: F.col("smallest") <= percent for percent in percents}
+    within = {percent: F.col(f"in_{percent}") for percent in percents}
 
     counts = ad_counts_where(train, {str(percent): within[percent] for percent in percents})
     scorings = {
@@ -82,13 +80,10 @@ def sample_fraction_curve(
     }
     results = compare_scorings(lookup(validation, counts, "ad_id"), scorings, "sample_percent", k)
 
-    sizes = [
-        F.struct(F.lit(percent).alias("sample_percent"), F.count_if(inside).alias("n_train"))
-        for percent, inside in within.items()
-    ]
-    train_displays = train.select("display_id", "smallest").distinct()
-    train_sizes = train_displays.agg(F.array(*sizes).alias("sizes")).select(F.inline("sizes"))
-    return train_sizes.join(results, "sample_percent").withColumnRenamed("n_displays", "n_validation")
+    sizes = {percent: [F.count_if(inside).alias("n_train")] for percent, inside in within.items()}
+    train_displays = train.select("display_id", *flags).distinct()
+    curve = aggregate_cases(train_displays, "sample_percent", sizes).join(results, "sample_percent")
+    return curve.withColumnRenamed("n_displays", "n_validation")
 
 
 def cross_validate_ctr(
@@ -118,10 +113,7 @@ def daily_backtest(
 
     A display belongs to the day of its earliest row. ``cold_share`` is the share of rows scoring 0.
     """
-    impressions = Tables(spark, folder).impressions()
-    days = impressions.groupBy("display_id").agg(F.to_date(F.min("shown_at")).alias("shown_day"))
-    dated = lookup(impressions.select(*CLICK_COLUMNS), days.dropna(), "display_id", "inner")
-    dated = materialize(dated)
+    dated = materialize(with_display_day(Tables(spark, folder).impressions()))
 
     # An ad has one row per day here, so the window over its days is small.
     earlier_days = (
@@ -137,3 +129,36 @@ def daily_backtest(
     cold_share = F.expr("sum(if(score = 0, n_rows, 0)) / sum(n_rows) AS cold_share")
     cold = scores.groupBy("shown_day").agg(cold_share)
     return mean_average_precision(precisions, k, by=["shown_day"]).join(cold, "shown_day")
+
+
+def recency_sweep(
+    spark: SparkSession,
+    folder: str,
+    *,
+    half_lives: Sequence[int] = (1, 3, 7, 30),
+    last_days: int = 2,
+    reg: float = REG,
+    k: int = CUTOFF,
+) -> DataFrame:
+    """How fast to forget: MAP on the log's last days when older impressions weigh less and less.
+
+    The rates come from all days before those. An impression's weight halves every
+    ``half_life_days`` that it lies before the latest of these days.
+    """
+    check_at_least("half_lives", min(half_lives), 1)
+    check_at_least("last_days", last_days, 1)
+    dated = materialize(with_display_day(Tables(spark, folder).impressions()))
+    last_day = F.lit(dated.agg(F.max("shown_day")).first()[0])
+    aged = dated.withColumn("age", F.date_diff(last_day, "shown_day") - last_days)
+
+    weighted_counts, rates = [], {}
+    for days in half_lives:
+        weight = F.pow(F.lit(0.5), F.col("age") / days)
+        weighted_counts.append(F.sum(weight).alias(f"rows_{days}"))
+        weighted_counts.append(F.sum(F.when(is_click(), weight)).alias(f"clicks_{days}"))
+        rate = smoothed_ctr(reg, f"clicks_{days}", f"rows_{days}")
+        rates[f"score_{days}"] = F.round(rate, SCORE_DECIMALS)
+    scores = aged.where("age >= 0").groupBy("ad_id").agg(*weighted_counts).withColumns(rates)
+    recent = lookup(aged.where("age < 0"), scores, "ad_id")
+    scorings = {days: F.zeroifnull(f"score_{days}") for days in half_lives}
+    return compare_scorings(recent, scorings, "half_life_days", k)

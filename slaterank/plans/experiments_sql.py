@@ -15,7 +15,8 @@ MAP_OF_BASELINES = sql.statement(
         SELECT variant, display_id, ad_id, click,
                coalesce(CASE variant WHEN 'ctr' THEN ctr WHEN 'most_clicked' THEN n_clicks
                             WHEN 'most_shown' THEN n_rows
-                            WHEN 'hindsight' THEN max(click::INT) OVER (PARTITION BY display_id, ad_id)
+                            WHEN 'hindsight'
+                                THEN max(click::INT) OVER (PARTITION BY display_id, ad_id)
                         END, 0) AS score
         FROM (SELECT *, unnest({_SCORERS}) AS variant FROM impressions WHERE held_out)
         LEFT JOIN rates USING (ad_id))""",
@@ -30,14 +31,15 @@ MAP_BY_SMOOTHING = sql.statement(
     sql.TRAIN_RATES,
     f"variants AS (SELECT unnest({_REGS}) AS variant)",
     f"""scored AS (
-        SELECT variant, display_id, ad_id, click, coalesce(n_clicks / (n_rows + variant), 0) AS score
+        SELECT variant, display_id, ad_id, click,
+               coalesce(n_clicks / (n_rows + variant), 0) AS score
         FROM (SELECT *, unnest({_REGS}) AS variant FROM impressions WHERE held_out)
         LEFT JOIN rates USING (ad_id))""",
     sql.PRECISIONS,
     _MEANS,
     """SELECT variant AS reg, n_displays, map_at_12,
-              variant = (SELECT variant FROM means ORDER BY round(map_at_12, 9) DESC, variant LIMIT 1)
-                  AS is_best
+              variant = (SELECT variant FROM means
+                         ORDER BY round(map_at_12, 9) DESC, variant LIMIT 1) AS is_best
        FROM means""",
 )
 
@@ -68,9 +70,11 @@ MAP_BY_FOLD = sql.statement(
         SELECT other AS variant, ad_id, count(*) FILTER (click) / (count(*) + 10) AS ctr
         FROM (SELECT *, unnest(range(5)) AS other FROM folded) f WHERE other <> f.variant
         GROUP BY other, ad_id)""",
-    "scored AS (SELECT *, coalesce(ctr, 0) AS score FROM folded LEFT JOIN rates USING (variant, ad_id))",
+    """scored AS (
+        SELECT *, coalesce(ctr, 0) AS score FROM folded LEFT JOIN rates USING (variant, ad_id))""",
     sql.PRECISIONS,
-    "SELECT variant AS fold, count(*) AS n_displays, avg(ap) AS map_at_12 FROM precisions GROUP BY 1",
+    """SELECT variant AS fold, count(*) AS n_displays, avg(ap) AS map_at_12
+       FROM precisions GROUP BY 1""",
 )
 
 MAP_WITH_DAILY_RETRAINING = sql.statement(
@@ -82,9 +86,31 @@ MAP_WITH_DAILY_RETRAINING = sql.statement(
         SELECT today.variant, ad_id, count(*) FILTER (click) / (count(*) + 10) AS ctr
         FROM (SELECT DISTINCT variant FROM dated) today JOIN dated ON dated.variant < today.variant
         GROUP BY today.variant, ad_id)""",
-    "scored AS (SELECT *, coalesce(ctr, 0) AS score FROM dated LEFT JOIN rates USING (variant, ad_id))",
+    """scored AS (
+        SELECT *, coalesce(ctr, 0) AS score FROM dated LEFT JOIN rates USING (variant, ad_id))""",
     sql.PRECISIONS,
     """SELECT variant AS shown_day, count(*) AS n_displays, avg(ap) AS map_at_12,
               sum(n_cold) / sum(n_rows) AS cold_share
        FROM precisions GROUP BY 1""",
 )
+
+_HALF_LIVES = "[1, 3, 7, 30]"
+MAP_BY_HALF_LIFE = sql.statement(
+    sql.IMPRESSIONS,
+    f"variants AS (SELECT unnest({_HALF_LIVES}) AS variant)",
+    """dated AS (
+        SELECT *, (min(shown_at) OVER (PARTITION BY display_id))::DATE AS day FROM impressions)""",
+    f"""aged AS (
+        SELECT *, (SELECT max(day) FROM dated) - day - 2 AS age, unnest({_HALF_LIVES}) AS variant
+        FROM dated)""",
+    """rates AS (
+        SELECT variant, ad_id, sum(weight * click::INT) / (sum(weight) + 10) AS ctr
+        FROM (SELECT *, pow(2, -age / variant) AS weight FROM aged WHERE age >= 0)
+        GROUP BY variant, ad_id)""",
+    """scored AS (
+        SELECT *, round(coalesce(ctr, 0), 9) AS score
+        FROM aged LEFT JOIN rates USING (variant, ad_id) WHERE age < 0)""",
+    sql.PRECISIONS,
+    _MEANS,
+    "SELECT variant AS half_life_days, n_displays, map_at_12 FROM means",
+)

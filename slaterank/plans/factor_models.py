@@ -11,26 +11,31 @@ from slaterank.functions.vectors import unit_vector
 from slaterank.operators.factorization import (
     AlsSettings,
     Factors,
+    by_component,
     completed_rating_means,
     fit_factors,
     predict,
+    solve_vectors,
     training_error,
     with_prediction,
 )
-from slaterank.operators.joins import lookup, side_by_side, stack
+from slaterank.operators.joins import lookup, stack
 from slaterank.operators.metrics import average_precision, mean_average_precision
 from slaterank.operators.profiles import display_context
 from slaterank.operators.ranking import rank_all_ads, score_impressions
 from slaterank.operators.ratings import rating_counts, shown_pairs, unobserved
 from slaterank.operators.splitting import Split
+from slaterank.operators.summaries import side_by_side
 from slaterank.operators.vector_search import top_products
 from slaterank.parameters import CUTOFF, NEIGHBOURS
-from slaterank.plans.inputs import CLICK_COLUMNS, Tables
+from slaterank.plans.inputs import CLICK_COLUMNS, Delivery, Tables
 from slaterank.session import concurrently
 from slaterank.sources.scratch import materialize, output_folder
-from slaterank.sources.stored import publish
+from slaterank.sources.stored import StoredTable, publish
 
+# Searches prune better among short vectors; scoring given pairs can afford longer ones.
 IMPLICIT = AlsSettings(implicit=True, reg_param=0.1, alpha=5.0)
+WIDE_IMPLICIT = AlsSettings(rank=10, implicit=True, reg_param=0.3, alpha=10.0)
 
 
 def als_factors(
@@ -64,6 +69,24 @@ def als_predict_pairs(
     return predict(unobserved(shown, ratings), fit_factors(ratings, als))
 
 
+def fold_in_new_users(
+    spark: SparkSession, folder: str, *, model: str | None = None, als: AlsSettings = AlsSettings()
+) -> DataFrame:
+    """Vectors for the raw delivery's clickers whom the model does not know, without refitting it.
+
+    ``model`` is the path of a published ``als_factors``, and ``als`` the settings it was fitted
+    with. Without it, the model is first fitted to the typed log. Unknown ads are ignored.
+    """
+    if model:
+        factors = Factors.from_table(StoredTable(spark, model).read(), als.rank)
+    else:
+        factors = fit_factors(Tables(spark, folder).ratings(), als)
+    delivery = Delivery(spark, folder)
+    ratings = rating_counts(delivery.impressions(), delivery.events())
+    of_new_users = lookup(ratings, factors.users.select("uuid"), "uuid", "left_anti")
+    return by_component(solve_vectors(of_new_users, factors.ads, "uuid", als), "uuid")
+
+
 def als_parameter_search(
     spark: SparkSession,
     folder: str,
@@ -90,11 +113,12 @@ def als_parameter_search(
         tried = [F.lit(rank).alias("n_factors"), F.lit(reg_param).alias("reg_param")]
         return materialize(figures.select(*tried, "n_displays", "train_rmse", f"map_at_{k}"))
 
-    return stack(concurrently(spark, *[partial(trial, *pair) for pair in product(ranks, reg_params)]))
+    trials = [partial(trial, *settings) for settings in product(ranks, reg_params)]
+    return stack(concurrently(spark, *trials))
 
 
 def implicit_personal_ranking(
-    spark: SparkSession, folder: str, *, split: Split = Split(), als: AlsSettings = IMPLICIT
+    spark: SparkSession, folder: str, *, split: Split = Split(), als: AlsSettings = WIDE_IMPLICIT
 ) -> DataFrame:
     """Rank each held-out display's ads by the predicted preference of the display's own user.
 
@@ -122,7 +146,7 @@ def recommend_ads(
     als: AlsSettings = IMPLICIT,
     n: int = 10,
 ) -> DataFrame:
-    """For every user with a training click, the ``n`` best predicted ads that they have not clicked.
+    """For every user with a training click, the ``n`` best predicted ads not yet clicked.
 
     Use ``holdout=0`` to learn from the whole log.
     """

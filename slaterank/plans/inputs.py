@@ -11,6 +11,7 @@ from slaterank.operators.ratings import rating_counts
 from slaterank.operators.splitting import Split, usable_impressions
 from slaterank.sources import feeds
 from slaterank.sources.scratch import materialize
+from slaterank.sources.stored import StoredTable
 from slaterank.sources.tables import read_table
 
 CLICK_COLUMNS = ("display_id", "ad_id", "clicked")
@@ -44,6 +45,12 @@ class Tables:
         impressions = split.train(self.impressions()) if split else self.impressions()
         return materialize(rating_counts(impressions, self.events()))
 
+    def serving_scores(self, published: str | None, reg: float) -> DataFrame:
+        """The score table at the path ``published``, or else the whole log's smoothed rates."""
+        if published is None:
+            return ctr_scores(self.impressions(), reg)
+        return StoredTable(self.spark, published).read().withColumnRenamed("ctr", "score")
+
     def scored_validation(self, split: Split, reg: float) -> DataFrame:
         """The validation impressions, with their ad's training click-through rate as ``score``."""
         impressions = self.impressions()

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from slaterank.functions.rates import smoothed_ctr, summed
 from slaterank.operators.ctr import ad_counts
-from slaterank.operators.joins import side_by_side, stack
+from slaterank.operators.joins import stack
 from slaterank.operators.profiles import upsert_catalogue
+from slaterank.operators.summaries import side_by_side
 from slaterank.parameters import REG
 from slaterank.plans.inputs import CLICK_COLUMNS, VIEWER_COLUMNS, Delivery, Tables
 from slaterank.session import concurrently
@@ -26,7 +27,9 @@ def load_click_log(spark: SparkSession, folder: str, *, output: str | None = Non
     return _load_columns(Delivery(spark, folder), feeds.CLICKS, CLICK_COLUMNS, output)
 
 
-def load_display_events(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+def load_display_events(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Store who saw each display as the typed table ``display_events``, and return its rows.
 
     User ids are kept exactly as written. Malformed lines go to ``quarantine``.
@@ -117,7 +120,9 @@ def _load_columns(
     return stored
 
 
-def _store(rows: DataFrame, lines: feeds.CsvLines, feed: feeds.Feed, output: str) -> list[DataFrame]:
+def _store(
+    rows: DataFrame, lines: feeds.CsvLines, feed: feeds.Feed, output: str
+) -> list[DataFrame]:
     """Publish a feed's rows and its malformed lines, and return both as stored."""
     return concurrently(
         rows.sparkSession,

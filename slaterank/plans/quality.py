@@ -1,17 +1,13 @@
 """What the inputs hold, and where they break the assumptions that the scorers make."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slaterank.functions.rates import rows_and_clicks, summed
 from slaterank.operators.ctr import clicked_rows
 from slaterank.operators.joins import lookup, stack
-from slaterank.operators.profiling import (
-    account_for_lines,
-    count_values,
-    named_figures,
-    profile_columns,
-)
+from slaterank.operators.profiling import account_for_lines, count_values, profile_columns
+from slaterank.operators.summaries import labelled, named_figures
 from slaterank.plans.console import Console
 from slaterank.plans.inputs import Delivery, Tables
 from slaterank.sources import feeds
@@ -31,7 +27,7 @@ def profile_inputs(spark: SparkSession, folder: str, *, quiet: bool = False) ->
     console.preview("Page views", views)
     console.preview("Clicks", clicks)
 
-    def distinct(*columns: str) -> list:
+    def distinct(*columns: str) -> list[Column]:
         return [count_values(name).alias(f"distinct_{name}") for name in columns]
 
     summaries = {
@@ -39,11 +35,8 @@ def profile_inputs(spark: SparkSession, folder: str, *, quiet: bool = False) ->
         "clicks": clicks.agg(*distinct("display_id", "ad_id")),
         "events": events.agg(*distinct("display_id")),
     }
-    figures = stack(
-        named_figures(summary, "metric").select(F.lit(name).alias("input_name"), "*")
-        for name, summary in summaries.items()
-    )
-    return console.report("Inputs", figures)
+    figures = {name: named_figures(summary, "metric") for name, summary in summaries.items()}
+    return console.report("Inputs", labelled("input_name", figures))
 
 
 def csv_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,19 +45,14 @@ def csv_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     ``n_bad_integers`` counts the records in which a filled integer field is null once typed.
     """
     delivery = Delivery(spark, folder)
-    return stack(
-        account_for_lines(delivery.feed(feed)).select(F.lit(feed.line_table).alias("table_name"), "*")
-        for feed in feeds.FEEDS
-    )
+    accounts = {feed.line_table: account_for_lines(delivery.feed(feed)) for feed in feeds.FEEDS}
+    return labelled("table_name", accounts)
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, nulls and exact distinct values of each column of the typed tables; null is a value."""
     tables = Tables(spark, folder)
-    return stack(
-        profile_columns(tables.table(name)).select(F.lit(name).alias("table_name"), "*")
-        for name in SCHEMAS
-    )
+    return labelled("table_name", {name: profile_columns(tables.table(name)) for name in SCHEMAS})
 
 
 def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,8 +98,9 @@ def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def display_shapes(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the displays by their numbers of rows and clicks, which bound what a ranking can reach."""
-    slots = Tables(spark, folder).impressions().groupBy("display_id", "ad_id").agg(*rows_and_clicks())
+    """Count displays by their numbers of rows and clicks, which bound what rankings can reach."""
+    impressions = Tables(spark, folder).impressions()
+    slots = impressions.groupBy("display_id", "ad_id").agg(*rows_and_clicks())
     displays = slots.groupBy("display_id").agg(
         *summed("n_rows", "n_clicks"), F.count("*").alias("n_ads")
     )

@@ -66,7 +66,8 @@ INTEGRITY_BREACHES = """
     UNION ALL SELECT 'ads_not_in_catalogue', count(ad_id)
         FROM (SELECT ad_id FROM ad_impressions EXCEPT SELECT ad_id FROM promoted_content)
     UNION ALL SELECT 'documents_without_meta', count(document_id)
-        FROM (SELECT document_id FROM promoted_content EXCEPT SELECT document_id FROM documents_meta)
+        FROM (SELECT document_id FROM promoted_content
+              EXCEPT SELECT document_id FROM documents_meta)
 """
 
 DISPLAY_SHAPES = sql.statement(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slaterank.operators.ctr import clicked_rows, ctr_scores
-from slaterank.operators.personal import with_affinity, with_user
+from slaterank.operators.personal import affinities, with_user
 from slaterank.operators.ranking import (
     nest_items,
     rank_all_ads,
@@ -46,20 +46,22 @@ def rank_new_displays(
     folder: str,
     *,
     delivery: str | None = None,
+    scores: str | None = None,
     reg: float = REG,
     k: int = CUTOFF,
     output: str | None = None,
 ) -> DataFrame:
     """Rank newly delivered displays by historical rates, and publish ``rankings`` as headed CSV.
 
-    ``folder`` holds the history. The click file, which needs no labels, lies in ``delivery`` or else
-    in the same folder. ``ad_ids`` lists a display's first ``k`` ads, separated by spaces.
+    ``folder`` holds the history. The click file, which needs no labels, lies in ``delivery`` or
+    else in the same folder. ``scores`` may name a published score table to rank by instead.
+    ``ad_ids`` lists a display's first ``k`` ads, separated by spaces.
     """
-    scores = ctr_scores(Tables(spark, folder).impressions(), reg)
     new = Delivery(spark, delivery or folder).feed(feeds.CLICKS).typed("display_id", "ad_id")
-    lists = ranked_lists(top_positions(score_impressions(usable_impressions(new), scores), k))
-    as_text = F.array_join(F.col("ad_ids").cast("array<string>"), " ")
-    return publish(lists.withColumn("ad_ids", as_text), output_folder(spark, output), "rankings", "csv")
+    ad_scores = Tables(spark, folder).serving_scores(scores, reg)
+    lists = ranked_lists(top_positions(score_impressions(usable_impressions(new), ad_scores), k))
+    as_text = lists.withColumn("ad_ids", F.array_join(F.col("ad_ids").cast("array<string>"), " "))
+    return publish(as_text, output_folder(spark, output), "rankings", "csv")
 
 
 def user_affinity_ranking(
@@ -74,7 +76,7 @@ def user_affinity_ranking(
     train = split.train(impressions)
     shown = split.validation(impressions).select("display_id", "ad_id").distinct()
     history = with_user(clicked_rows(train), events)
-    candidates = with_affinity(with_user(shown, events), history, tables.profiles())
+    candidates = affinities(with_user(shown, events), history, tables.profiles())
     scored = score_impressions(candidates, ctr_scores(train, reg))
     ordered = scored.select("display_id", "ad_id", "affinity", F.col("score").alias("ctr"))
     return rank_all_ads(ordered, "affinity", "ctr")

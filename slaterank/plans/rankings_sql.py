@@ -5,7 +5,7 @@ from slaterank.plans import inputs_sql as sql
 NESTED_DISPLAYS = sql.statement(
     sql.IMPRESSIONS,
     """SELECT display_id, count(*) AS n_items,
-              list({'ad_id': ad_id, 'clicked': clicked} ORDER BY ad_id, clicked NULLS FIRST) AS items
+              list(struct_pack(ad_id, clicked) ORDER BY ad_id, clicked NULLS FIRST) AS items
        FROM impressions GROUP BY display_id""",
 )
 
@@ -37,6 +37,7 @@ AFFINITY_RANKING = sql.statement(
         GROUP BY s.display_id, s.ad_id)""",
     """SELECT display_id, ad_id, affinity, coalesce(r.ctr, 0) AS ctr,
               row_number() OVER (PARTITION BY display_id
-                                 ORDER BY affinity DESC, coalesce(r.ctr, 0) DESC, ad_id)::INT AS rank_no
+                                 ORDER BY affinity DESC, coalesce(r.ctr, 0) DESC, ad_id)::INT
+                  AS rank_no
        FROM affinities LEFT JOIN rates r USING (ad_id)""",
 )

@@ -25,7 +25,7 @@ def click_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unobserved_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per ad, how many users have not clicked it, and for how many a model could predict a rating."""
+    """Per ad, how many users have not clicked it, and for how many a model has a prediction."""
     tables = Tables(spark, folder)
     impressions = tables.impressions()
     users = ratings.distinct_users(keep_displays(tables.events(), impressions))

@@ -20,5 +20,6 @@ GRID_COUNTS = sql.statement(
               (SELECT count(DISTINCT uuid) FROM users) - n_clickers AS n_unobserved,
               if(n_ratings = 0, 0, (SELECT count(DISTINCT uuid) FROM ratings) - n_clickers)
                   AS n_predictable
-       FROM (SELECT DISTINCT ad_id FROM impressions) LEFT JOIN ratings USING (ad_id) GROUP BY ad_id""",
+       FROM (SELECT DISTINCT ad_id FROM impressions) LEFT JOIN ratings USING (ad_id)
+       GROUP BY ad_id""",
 )

@@ -1,4 +1,4 @@
-"""Ads that are alike, by their attributes, their clickers or their links, and the scores they lend."""
+"""Ads that are alike, by attributes, clickers or links, and the scores they lend each other."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,7 @@ from slaterank.functions.rates import smoothed_ctr, summed
 from slaterank.operators import co_clicks, graph, neighbours
 from slaterank.operators.ctr import ad_counts, clicked_rows, ctr_scores
 from slaterank.operators.joins import lookup
+from slaterank.operators.summaries import aggregate_cases
 from slaterank.parameters import NEIGHBOURS, REG
 from slaterank.plans.inputs import Tables
 from slaterank.sources.scratch import materialize, output_folder
@@ -18,7 +19,7 @@ from slaterank.sources.stored import publish
 def nearest_ads(
     spark: SparkSession, folder: str, *, reg: float = REG, n: int = NEIGHBOURS
 ) -> DataFrame:
-    """For each cold catalogue ad, the ``n`` warm ads that share most attributes, with their rates."""
+    """For each cold catalogue ad, the ``n`` warm ads that share most attributes, with rates."""
     tables = Tables(spark, folder)
     scores = materialize(ctr_scores(tables.impressions(), reg))
     nearest = neighbours.nearest_ads(*neighbours.cold_and_warm(tables.profiles(), scores), n)
@@ -62,27 +63,26 @@ def neighbour_count_sweep(
     tables = Tables(spark, folder)
     scores = materialize(ctr_scores(tables.impressions(), reg))
     _, warm = neighbours.cold_and_warm(tables.profiles(), scores)
-    nearest = neighbours.with_neighbour_score(neighbours.nearest_ads(warm, warm, max(counts)), scores)
+    nearest = neighbours.nearest_ads(warm, warm, max(counts))
+    nearest = neighbours.with_neighbour_score(nearest, scores)
     estimates = nearest.groupBy("ad_id").agg(
         *[F.expr(f"avg(if(rank_no <= {n}, neighbour_score, NULL)) AS from_{n}") for n in counts]
     )
-    results = [
-        F.struct(
-            F.lit(n).alias("n_neighbours"),
+    errors = {
+        n: [
             F.count("*").alias("n_ads"),
             F.expr(f"avg(abs(from_{n} - score))").alias("mae"),
             F.expr(f"sqrt(avg(pow(from_{n} - score, 2)))").alias("rmse"),
-        )
+        ]
         for n in counts
-    ]
-    errors = estimates.join(scores, "ad_id").agg(F.array(*results).alias("results"))
-    return errors.select(F.inline("results"))
+    }
+    return aggregate_cases(estimates.join(scores, "ad_id"), "n_neighbours", errors)
 
 
 def co_click_neighbours(
     spark: SparkSession, folder: str, *, n: int = NEIGHBOURS, min_shared: int = 2
 ) -> DataFrame:
-    """For each ad, the ``n`` ads most clicked by the same users, by the cosine of their clickers."""
+    """For each ad, the ``n`` ads most clicked by the same users, by cosine."""
     return co_clicks.co_click_neighbours(Tables(spark, folder).ratings(), n, min_shared)
 
 

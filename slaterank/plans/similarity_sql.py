@@ -5,13 +5,15 @@ from slaterank.plans import inputs_sql as sql
 _CANDIDATES = ", ".join([sql.IMPRESSIONS, sql.RATES, sql.PROFILES, sql.CANDIDATES])
 
 _LINKS = """links AS (
-    SELECT a.ad_id, b.ad_id AS other FROM promoted_content a JOIN promoted_content b USING (document_id)
+    SELECT a.ad_id, b.ad_id AS other
+    FROM promoted_content a JOIN promoted_content b USING (document_id)
     UNION
     SELECT a.ad_id, b.ad_id FROM promoted_content a JOIN promoted_content b USING (campaign_id))"""
 
 NEAREST_ADS = sql.statement(
     _CANDIDATES,
-    "SELECT ad_id, rank_no, neighbour_id, n_matches, neighbour_ctr FROM candidates WHERE rank_no <= 10",
+    """SELECT ad_id, rank_no, neighbour_id, n_matches, neighbour_ctr
+       FROM candidates WHERE rank_no <= 10""",
 )
 
 NEAREST_ADS_WITHOUT_RATES = f"SELECT * EXCLUDE (neighbour_ctr) FROM ({NEAREST_ADS})"
@@ -20,12 +22,14 @@ OWN_AND_BORROWED_SCORES = sql.statement(
     _CANDIDATES,
     """SELECT ad_id, ctr AS score, 0 AS n_neighbours FROM rates WHERE n_clicks > 0
        UNION ALL
-       SELECT ad_id, avg(neighbour_ctr), count(*)::INT FROM candidates WHERE rank_no <= 10 GROUP BY 1""",
+       SELECT ad_id, avg(neighbour_ctr), count(*)::INT
+       FROM candidates WHERE rank_no <= 10 GROUP BY ad_id""",
 )
 
+_PER_NUMBER = ", ".join(f"count(*) FILTER (n_matches = {m}) AS n_match_{m}" for m in range(1, 6))
 MATCH_COUNTS = sql.statement(
     _CANDIDATES,
-    f"""SELECT ad_id, {", ".join(f"count(*) FILTER (n_matches = {m}) AS n_match_{m}" for m in range(1, 6))}
+    f"""SELECT ad_id, {_PER_NUMBER}
         FROM profiles LEFT JOIN candidates USING (ad_id)
         WHERE ad_id NOT IN (SELECT ad_id FROM rates WHERE n_clicks > 0) GROUP BY ad_id""",
 )
@@ -38,12 +42,15 @@ ERRORS_BY_NEIGHBOUR_COUNT = sql.statement(
     "counts AS (SELECT unnest([1, 3, 5, 10, 20]) AS n_neighbours)",
     f"""pairs AS (
         SELECT a.ad_id, a.ctr AS own, b.ctr AS theirs,
-               row_number() OVER (PARTITION BY a.ad_id ORDER BY {sql.MATCHES} DESC, b.ad_id) AS rank_no
+               row_number() OVER (PARTITION BY a.ad_id ORDER BY {sql.MATCHES} DESC, b.ad_id)
+                   AS rank_no
         FROM warm a JOIN warm b ON a.ad_id <> b.ad_id AND {sql.MATCHES} > 0)""",
     """errors AS (
-        SELECT n_neighbours, avg(theirs) - own AS miss FROM pairs JOIN counts ON rank_no <= n_neighbours
+        SELECT n_neighbours, avg(theirs) - own AS miss
+        FROM pairs JOIN counts ON rank_no <= n_neighbours
         GROUP BY n_neighbours, ad_id, own)""",
-    """SELECT n_neighbours, count(miss) AS n_ads, avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse
+    """SELECT n_neighbours, count(miss) AS n_ads, avg(abs(miss)) AS mae,
+              sqrt(avg(miss * miss)) AS rmse
        FROM counts LEFT JOIN errors USING (n_neighbours) GROUP BY n_neighbours""",
 )
 
@@ -51,14 +58,16 @@ CO_CLICK_NEIGHBOURS = sql.statement(
     sql.IMPRESSIONS,
     sql.RATINGS,
     """clickers AS (
-        SELECT *, count(*) OVER (PARTITION BY ad_id) AS n FROM (SELECT DISTINCT uuid, ad_id FROM ratings))""",
+        SELECT *, count(*) OVER (PARTITION BY ad_id) AS n
+        FROM (SELECT DISTINCT uuid, ad_id FROM ratings))""",
     """pairs AS (
-        SELECT a.ad_id, b.ad_id AS neighbour_id, count(*) AS n_shared, n_shared / sqrt(a.n * b.n) AS cosine
+        SELECT a.ad_id, b.ad_id AS neighbour_id, count(*) AS n_shared,
+               n_shared / sqrt(a.n * b.n) AS cosine
         FROM clickers a JOIN clickers b ON a.uuid = b.uuid AND a.ad_id <> b.ad_id
         GROUP BY a.ad_id, b.ad_id, a.n, b.n HAVING count(*) >= 2)""",
     """SELECT ad_id,
-              row_number() OVER (PARTITION BY ad_id ORDER BY round(cosine, 9) DESC, neighbour_id)::INT
-                  AS rank_no,
+              row_number() OVER (PARTITION BY ad_id
+                                 ORDER BY round(cosine, 9) DESC, neighbour_id)::INT AS rank_no,
               neighbour_id, n_shared, cosine
        FROM pairs QUALIFY rank_no <= 10""",
 )
@@ -84,7 +93,8 @@ PROPAGATED_SCORES = sql.statement(
     sql.RATES,
     _LINKS,
     """steps(ad_id, hops, score) AS (
-        SELECT ad_id, 0, ctr FROM (FROM rates WHERE n_clicks > 0) FULL JOIN promoted_content USING (ad_id)
+        SELECT ad_id, 0, ctr
+        FROM (FROM rates WHERE n_clicks > 0) FULL JOIN promoted_content USING (ad_id)
         UNION ALL
         SELECT s.ad_id, s.hops + 1, avg(t.score)
         FROM steps s JOIN links USING (ad_id) JOIN steps t ON t.ad_id = other

@@ -26,7 +26,7 @@ def sample_displays(
 def split_by_display(
     spark: SparkSession, folder: str, *, split: Split = Split(), output: str | None = None
 ) -> DataFrame:
-    """Store the impressions as ``split_impressions``, with a folder for each set, and return them."""
+    """Store and return the impressions as ``split_impressions``, with a folder for each set."""
     path = files.join(output_folder(spark, output), "split_impressions")
     table = StoredTable(spark, path, partition_by=["split_name"])
     table.replace(split.label(Tables(spark, folder).impressions().select(*CLICK_COLUMNS)))
@@ -34,15 +34,17 @@ def split_by_display(
 
 
 def split_summary(spark: SparkSession, folder: str, *, split: Split = Split()) -> DataFrame:
-    """The size and click rate of each set, and how many of its ads and users the other set lacks."""
+    """Each set's size and click rate, and how many of its ads and users the other set lacks."""
     tables = Tables(spark, folder)
     sampled = split.sample(tables.impressions())
-    displays = materialize(sampled.groupBy("display_id").agg(*rows_and_clicks()).select("*", split.name()))
+    displays = sampled.groupBy("display_id").agg(*rows_and_clicks())
+    displays = materialize(displays.select("*", split.name()))
     sizes = displays.groupBy("split_name").agg(
         F.count("*").alias("n_displays"), *summed("n_rows", "n_clicks")
     )
     ads = _members(sampled.select("ad_id", split.name()), "ad_id", "n_ads")
-    users = _members(lookup(viewers(tables.events()), displays, "display_id", "inner"), "uuid", "n_users")
+    seen_by = lookup(viewers(tables.events()), displays, "display_id", "inner")
+    users = _members(seen_by, "uuid", "n_users")
 
     figures = stack([sizes, ads, users])
     totals = figures.groupBy("split_name").agg(*summed(*figures.columns[1:]))

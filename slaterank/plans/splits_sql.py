@@ -2,7 +2,8 @@
 
 from slaterank.plans import inputs_sql as sql
 
-_LABELLED = "labelled AS (SELECT *, if(held_out, 'validation', 'train') AS split_name FROM impressions)"
+_LABELLED = """labelled AS (
+    SELECT *, if(held_out, 'validation', 'train') AS split_name FROM impressions)"""
 
 SAMPLED_DISPLAYS = """
     SELECT display_id,
@@ -26,7 +27,8 @@ SPLIT_SUMMARY = sql.statement(
         SELECT split_name, count(*) OVER (PARTITION BY ad_id) AS n_sets
         FROM (SELECT DISTINCT split_name, ad_id FROM labelled))""",
     """SELECT split_name, count(DISTINCT display_id) AS n_displays, count(DISTINCT ad_id) AS n_ads,
-              count(*) AS n_rows, count(*) FILTER (click) AS n_clicks, n_clicks / n_rows AS click_rate,
+              count(*) AS n_rows, count(*) FILTER (click) AS n_clicks,
+              n_clicks / n_rows AS click_rate,
               (SELECT count(*) FROM users WHERE split_name = l.split_name) AS n_users,
               (SELECT count(*) FROM ads WHERE split_name = l.split_name AND n_sets = 1)
                   AS n_ads_only_here,
@@ -40,6 +42,7 @@ COLD_ADS = sql.statement(
     """SELECT ad_id, count(*) FILTER (NOT held_out) AS n_train_rows,
               count(*) FILTER (held_out) AS n_validation_rows,
               count(*) FILTER (held_out AND click) AS n_validation_clicks
-       FROM impressions WHERE ad_id NOT IN (SELECT ad_id FROM impressions WHERE click AND NOT held_out)
+       FROM impressions
+       WHERE ad_id NOT IN (SELECT ad_id FROM impressions WHERE click AND NOT held_out)
        GROUP BY ad_id""",
 )

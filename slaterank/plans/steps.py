@@ -52,7 +52,9 @@ def typed_documents_meta(spark: SparkSession, folder: str) -> DataFrame:
 # Profiling
 
 
-def preview(spark: SparkSession, folder: str, *, table: str = "page_views", n: int = 10) -> DataFrame:
+def preview(
+    spark: SparkSession, folder: str, *, table: str = "page_views", n: int = 10
+) -> DataFrame:
     """The first ``n`` rows of a typed table, in the order of its columns."""
     return profiling.preview(Tables(spark, folder).table(table), n)
 
@@ -66,7 +68,8 @@ def distinct_count(
     spark: SparkSession, folder: str, *, table: str = "page_views", column: str = "uuid"
 ) -> DataFrame:
     """The exact number of distinct values of a column, null being one."""
-    return Tables(spark, folder).table(table).agg(profiling.count_values(column).alias("n_distinct"))
+    n_distinct = profiling.count_values(column).alias("n_distinct")
+    return Tables(spark, folder).table(table).agg(n_distinct)
 
 
 def distinct_keys(
@@ -159,7 +162,12 @@ def ad_similarity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def neighbour_mean_ctr(
-    spark: SparkSession, folder: str, *, split: Split = Split(), reg: float = REG, n: int = NEIGHBOURS
+    spark: SparkSession,
+    folder: str,
+    *,
+    split: Split = Split(),
+    reg: float = REG,
+    n: int = NEIGHBOURS,
 ) -> DataFrame:
     """The score that each ad without a training click borrows from its neighbours."""
     scores = materialize(smoothed_ctr(spark, folder, split=split, reg=reg))
@@ -173,7 +181,8 @@ def neighbour_mean_ctr(
 def encode_users(spark: SparkSession, folder: str) -> DataFrame:
     """The events that name a user, with the user's number in place of the text id."""
     events = Tables(spark, folder).events()
-    return ratings.encode_users(events, ratings.index_users(events)).select("display_id", "user_idx")
+    encoded = ratings.encode_users(events, ratings.index_users(events))
+    return encoded.select("display_id", "user_idx")
 
 
 def user_ad_clicks(spark: SparkSession, folder: str, *, split: Split = Split()) -> DataFrame:

@@ -29,7 +29,9 @@ IMPRESSIONS_WITHOUT_USER = sql.statement(
        WHERE uuid IS NULL""",
 )
 
-CLICKS = sql.statement(sql.IMPRESSIONS, "SELECT display_id, ad_id, clicked FROM impressions WHERE click")
+CLICKS = sql.statement(
+    sql.IMPRESSIONS, "SELECT display_id, ad_id, clicked FROM impressions WHERE click"
+)
 
 _TRAIN_RATES = f"{sql.IMPRESSIONS}, {sql.TRAIN_RATES}"
 VIEWS_PER_AD = sql.statement(_TRAIN_RATES, "SELECT ad_id, n_rows FROM rates")
@@ -44,7 +46,8 @@ MATCHES_WITH_WINNERS = sql.statement(
     sql.IMPRESSIONS,
     sql.PROFILES,
     """pairs AS (
-        SELECT DISTINCT ad_id, min(ad_id) FILTER (click) OVER (PARTITION BY display_id) AS neighbour_id
+        SELECT DISTINCT ad_id,
+               min(ad_id) FILTER (click) OVER (PARTITION BY display_id) AS neighbour_id
         FROM impressions)""",
     f"""SELECT p.ad_id, neighbour_id, {sql.MATCHES} AS n_matches
         FROM pairs p LEFT JOIN profiles a ON a.ad_id = p.ad_id

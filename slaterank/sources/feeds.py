@@ -74,9 +74,8 @@ class CsvLines:
         """Every line, with the flag ``skipped`` and its array of ``fields``."""
         line = F.col("line")
         skipped = (F.trim(line) == "") | (line == self.header)
-        # Generating the array keeps the optimizer from repeating the split in every filter.
-        fields = F.explode(F.array(split_fields(line)))
-        return self.lines.select("*", skipped.alias("skipped"), fields.alias("fields"))
+        fields = _computed_once(split_fields(line).alias("fields"))
+        return self.lines.select("*", skipped.alias("skipped"), fields)
 
     def field(self, name: str) -> Column:
         """The named field of a row of ``split()``, as text; null if it is empty."""
@@ -92,7 +91,8 @@ class CsvLines:
     def typed(self, *names: str, with_line_no: bool = False) -> DataFrame:
         """The named columns of every record, or all columns, typed."""
         columns = [typed_field(n, self.field(n)).alias(n) for n in names or self.columns]
-        return self._record_lines().select(*(["line_no"] if with_line_no else []), *columns)
+        numbering = ["line_no"] if with_line_no else []
+        return self._record_lines().select(*numbering, _computed_once(*columns))
 
     def malformed(self) -> DataFrame:
         """The lines with too few or too many fields, unchanged."""
@@ -120,7 +120,7 @@ def read_feed(spark: SparkSession, folder: str, feed: Feed) -> CsvLines:
     path = files.join(folder, f"{feed.line_table}.parquet")
     if files.exists(spark, path):
         return CsvLines(spark.read.schema(LINE_SCHEMA).parquet(path), feed.header)
-    raise FileNotFoundError(f"{folder} holds neither {feed.file_name} nor {feed.line_table}.parquet")
+    raise FileNotFoundError(f"{folder} has neither {feed.file_name} nor {feed.line_table}.parquet")
 
 
 def read_csv(spark: SparkSession, path: str, header_if_empty: str = "") -> CsvLines:
@@ -146,12 +146,18 @@ def stream_feed(
     path = files.join(folder, feed.file_name)
     if files.exists(spark, path):
         text = reader.text(files.watch_pattern(folder, feed.file_name))
-        lines = text.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+        lines = text.selectExpr("_metadata.file_path AS file", "value AS line")
         return CsvLines(lines, _first_line(spark, path) or feed.header)
     pattern = files.watch_pattern(folder, f"{feed.line_table}.parquet")
     return CsvLines(reader.schema(LINE_SCHEMA).parquet(pattern), feed.header)
 
 
+def _computed_once(*columns: Column) -> Column:
+    """The same columns, from a generator: the optimizer copies plain ones into every filter."""
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def _first_line(spark: SparkSession, path: str) -> str | None:
-    first = spark.read.text(path).where(F.trim("value") != "").first()
+    beginnings = spark.read.text(path).where("_metadata.file_block_start = 0")
+    first = beginnings.where(F.trim("value") != "").first()
     return first.value if first else None

@@ -2,30 +2,38 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slaterank.session import is_local
 from slaterank.sources import files
 
-# This process's own folder inside the shared one.
-_RUN_FOLDER = f"slaterank-{uuid.uuid4().hex}"
+
+def _unique_name(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex}"
+
+
+_current_subfolder = ContextVar("scratch subfolder", default=_unique_name("slaterank"))
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only local mode can do without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
+    if not folder and not is_local(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="slaterank-"))
-    return context.getCheckpointDir()
+    if not context.getCheckpointDir():
+        # Spark's own iterative algorithms look here.
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="slaterank-"))
+    return folder or context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this process's part of the shared folder."""
-    return files.join(shared_folder(spark), _RUN_FOLDER, f"{label}-{uuid.uuid4().hex}")
+    """An unused path under the shared folder."""
+    return files.join(shared_folder(spark), _current_subfolder.get(), _unique_name(label))
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -46,10 +54,19 @@ def materialize(df: DataFrame, session: SparkSession | None = None) -> DataFrame
     return session.read.schema(df.schema).parquet(path)
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove the folder that this process made for its intermediate results.
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the block's intermediate results in a new subfolder, and remove that one afterwards.
 
-    DataFrames that jobs have returned may read from it, so call this after their last use.
+    DataFrames made in the block may read from it, so use them before the block ends. Outside such
+    a block, intermediate results stay until the shared folder is cleaned.
     """
-    file_system, location = files.locate(spark, files.join(shared_folder(spark), _RUN_FOLDER))
-    file_system.delete(location, True)
+    subfolder = _unique_name("slaterank")
+    file_system, location = files.locate(spark, files.join(shared_folder(spark), subfolder))
+    file_system.mkdirs(location)
+    token = _current_subfolder.set(subfolder)
+    try:
+        yield
+    finally:
+        _current_subfolder.reset(token)
+        file_system.delete(location, True)

@@ -122,7 +122,8 @@ class StoredTable:
             raise ValueError(f"a tag may hold letters, digits, '_', '.' and '-' only, got {tag!r}")
         number = max((commit.number for commit in self._attempts()), default=0) + 1
         writer = rows.write.format(self._format).partitionBy(*self._partition_by)
-        writer.option("header", True).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.option("header", True)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(files.join(self.path, f"commit={number:010d}-{extent}-{tag}"))
         self._schema = rows.schema
 

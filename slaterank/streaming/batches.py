@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slaterank.sources import files
-from slaterank.sources.scratch import materialize
+from slaterank.sources.scratch import materialize, temporary_scratch
 from slaterank.sources.stored import StoredTable
 
 
 @dataclass(frozen=True)
 class Pace:
-    """``every``, such as ``"1 minute"``, keeps the job running; otherwise it stops when caught up."""
+    """With ``every``, such as ``"1 minute"``, a job keeps running instead of stopping when idle."""
 
     files_per_batch: int | None = None
     every: str | None = None
@@ -45,7 +45,8 @@ def run_batches(
     def on_batch(rows: DataFrame, number: int) -> None:
         # Handlers read a batch several times, and in the caller's session, because the stream's
         # own may have adaptive execution switched off.
-        handle(Batch(materialize(rows, stream.sparkSession), number))
+        with temporary_scratch(stream.sparkSession):
+            handle(Batch(materialize(rows, stream.sparkSession), number))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (

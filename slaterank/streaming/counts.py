@@ -1,7 +1,6 @@
 """Running counts of impressions, clicks, views and users."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slaterank.functions.rates import click_rate, rows_and_clicks, smoothed_ctr
 from slaterank.operators.ctr import ad_counts
@@ -38,7 +37,7 @@ def stream_ad_ctr(
 def stream_hourly_campaign_ctr(
     spark: SparkSession, folder: str, *, pace: Pace = Pace(), output: str | None = None
 ) -> DataFrame:
-    """Keep each campaign's click rate per UTC hour in ``campaign_hours``; late rows revise theirs."""
+    """Keep each campaign's counts per UTC hour in ``campaign_hours``; late rows revise theirs."""
     output = output_folder(spark, output)
     hours = StoredTable(
         spark,
@@ -46,7 +45,8 @@ def stream_hourly_campaign_ctr(
         key=["shown_day", "shown_hour", "campaign_id"],
         schema="shown_day date, shown_hour int, campaign_id bigint, n_rows bigint, n_clicks bigint",
     )
-    campaigns = read_table(spark, folder, "promoted_content").select("ad_id", "campaign_id").dropna()
+    ads = read_table(spark, folder, "promoted_content")
+    campaigns = ads.select("ad_id", "campaign_id").dropna()
 
     def count(batch: Batch) -> None:
         ad_hours = batch.rows.groupBy("shown_day", "shown_hour", "ad_id").agg(*rows_and_clicks())

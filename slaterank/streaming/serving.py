@@ -11,15 +11,16 @@ from slaterank.functions.rates import is_click, summed
 from slaterank.operators.ctr import clicked_rows, ctr_scores
 from slaterank.operators.factorization import AlsSettings, completed_rating_means, fit_factors
 from slaterank.operators.joins import lookup, stack
-from slaterank.operators.metrics import with_hit_numbers
+from slaterank.operators.metrics import number_hits
 from slaterank.operators.ranking import score_impressions, top_positions, with_click_flag
 from slaterank.operators.ratings import rating_counts, viewers
 from slaterank.operators.splitting import Split, usable_impressions
 from slaterank.parameters import CUTOFF, REG, check_at_least
+from slaterank.plans.inputs import Tables
 from slaterank.sources import feeds, files
 from slaterank.sources.scratch import materialize, output_folder
 from slaterank.sources.stored import StoredTable
-from slaterank.sources.tables import read_table, stream_table
+from slaterank.sources.tables import stream_table
 from slaterank.streaming.batches import Batch, Pace, accumulate, run_batches
 
 _POSITION = ["display_id", "rank_no", "ad_id", "score"]
@@ -30,6 +31,7 @@ def stream_rank_displays(
     spark: SparkSession,
     folder: str,
     *,
+    scores: str | None = None,
     reg: float = REG,
     k: int = CUTOFF,
     pace: Pace = Pace(),
@@ -37,15 +39,15 @@ def stream_rank_displays(
 ) -> DataFrame:
     """Keep the first ``k`` ads of each display in ``rankings`` as its raw click lines arrive.
 
-    The scores are the typed log's click-through rates, stored when the job first starts.
+    The scores are the published table ``scores``, or else the typed log's click-through rates, as
+    they were when the job first started.
     """
     output = output_folder(spark, output)
-    history = usable_impressions(read_table(spark, folder, "ad_impressions"))
-    scores = _freeze(ctr_scores(history, reg), output)
+    frozen = _freeze(Tables(spark, folder).serving_scores(scores, reg), output)
     rankings = _ranking_table(spark, output, _RANKING_SCHEMA)
 
     def rank(batch: Batch) -> None:
-        _revise(rankings, score_impressions(batch.rows, scores), k, batch)
+        _revise(rankings, score_impressions(batch.rows, frozen), k, batch)
 
     lines = feeds.stream_feed(spark, folder, feeds.CLICKS, pace.files_per_batch)
     run_batches(usable_impressions(lines.typed("display_id", "ad_id")), rank, output, pace)
@@ -68,8 +70,7 @@ def stream_daily_map(
     is then taken out of ``daily_precision`` and the new one put in.
     """
     output = output_folder(spark, output)
-    history = usable_impressions(read_table(spark, folder, "ad_impressions"))
-    scores = _freeze(ctr_scores(split.train(history), reg), output)
+    scores = _freeze(ctr_scores(split.train(Tables(spark, folder).impressions()), reg), output)
     rankings = _ranking_table(spark, output, _RANKING_SCHEMA)
     # Precisions are decimals, so that taking one out again leaves no residue in a day's sum.
     displays = StoredTable(
@@ -172,7 +173,9 @@ def _precisions(new_rows: DataFrame, known: DataFrame, positions: DataFrame, k:
     """The day and precision of the displays that have new rows, beside their old values."""
     old = known.selectExpr("*", "shown_day AS was_day", "ap AS was_ap")
     new = new_rows.select(
-        "display_id", is_click().cast("bigint").alias("n_clicks"), F.to_date("shown_at").alias("shown_day")
+        "display_id",
+        is_click().cast("bigint").alias("n_clicks"),
+        F.to_date("shown_at").alias("shown_day"),
     )
     totals = stack([old, new]).groupBy("display_id").agg(
         *summed("n_clicks"),
@@ -180,7 +183,7 @@ def _precisions(new_rows: DataFrame, known: DataFrame, positions: DataFrame, k:
         F.max("was_day").alias("old_day"),
         F.max("was_ap").alias("old_ap"),
     )
-    hits = with_hit_numbers(positions).groupBy("display_id")
+    hits = number_hits(positions).groupBy("display_id")
     sums = hits.agg(F.expr("sum(hit_no / rank_no) AS precision_sum"))
     ap = F.expr(f"precision_sum / greatest(least(n_clicks, {k}), 1)").cast("decimal(18, 17)")
     return totals.join(sums, "display_id").withColumn("ap", ap).drop("precision_sum")

@@ -62,7 +62,8 @@ def assert_ranked(rows, score: str) -> None:
 
 def share_of_pairs_won(scored: list[tuple[float, bool]]) -> float:
     """How often a clicked row outscores an unclicked one, ties counting half."""
-    clicked, others = (np.array([s for s, click in scored if click == kind]) for kind in (True, False))
+    clicked = np.array([score for score, click in scored if click])
+    others = np.array([score for score, click in scored if not click])
     return float(np.mean(np.sign(clicked[:, None] - others) + 1) / 2)
 
 

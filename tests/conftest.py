@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from slaterank.session import build_session
-from slaterank.sources.scratch import clear_scratch
+from slaterank.sources.scratch import temporary_scratch
 from tests.builders import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -15,13 +15,15 @@ pytest.register_assert_rewrite("tests.compare")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # No result may depend on the zone. This one skips an hour within the awkward tables' days.
+        "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
-    yield session
-    clear_scratch(session)
+    with temporary_scratch(session):
+        yield session
 
 
 @pytest.fixture

@@ -38,6 +38,7 @@ CASES = {
     evaluation.evaluate_ctr: evaluation_sql.MAP_IN_BOTH_DIRECTIONS,
     evaluation.evaluate_neighbours: evaluation_sql.MAP_WITH_FALLBACK,
     evaluation.compare_ctr_and_neighbours: evaluation_sql.FALLBACK_WINS_AND_LOSSES,
+    evaluation.evaluate_on_delivery: evaluation_sql.MAP_ON_DELIVERY,
     loading.load_click_log: loading_sql.TYPED_CLICKS,
     loading.load_display_events: loading_sql.TYPED_VIEWERS,
     loading.load_ad_profiles: loading_sql.DELIVERED_PROFILES,
@@ -61,6 +62,7 @@ CASES = {
     click_rates.point_in_time_ctr: click_rates_sql.PRIOR_RATES,
     click_rates.backoff_scores: click_rates_sql.BACKOFF_SCORES,
     click_rates.prior_view_ctr: click_rates_sql.RATES_BY_FAMILIARITY,
+    click_rates.ad_fatigue: click_rates_sql.RATES_BY_EARLIER_SHOWINGS,
     rankings.display_items: rankings_sql.NESTED_DISPLAYS,
     rankings.rank_displays: rankings_sql.HELD_OUT_POSITIONS,
     rankings.rank_new_displays: rankings_sql.NEW_RANKINGS,
@@ -75,6 +77,7 @@ CASES = {
     experiments.sample_fraction_curve: experiments_sql.MAP_BY_SAMPLE_SIZE,
     experiments.cross_validate_ctr: experiments_sql.MAP_BY_FOLD,
     experiments.daily_backtest: experiments_sql.MAP_WITH_DAILY_RETRAINING,
+    experiments.recency_sweep: experiments_sql.MAP_BY_HALF_LIFE,
     similarity.nearest_ads: similarity_sql.NEAREST_ADS,
     similarity.approx_nearest_ads: similarity_sql.NEAREST_ADS_WITHOUT_RATES,
     similarity.neighbour_scores: similarity_sql.OWN_AND_BORROWED_SCORES,

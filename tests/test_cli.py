@@ -37,7 +37,8 @@ def test_the_evaluation_runs_from_a_real_csv_file(spark, small, tmp_path, capsys
     lines = query(small, "SELECT line FROM click_lines ORDER BY line_no")
     (tmp_path / feeds.CLICKS.file_name).write_text("\n".join(line for (line,) in lines), "utf-8")
     saved = str(tmp_path / "result")
-    cli.run(spark, parse("evaluate_ctr", str(tmp_path), "--fraction", "1", "--reg", "10", "--save", saved))
+    options = ["--fraction", "1", "--reg", "10", "--save", saved]
+    cli.run(spark, parse("evaluate_ctr", str(tmp_path), *options))
     assert_matches_sql(spark.read.parquet(saved), small, evaluation_sql.MAP_IN_BOTH_DIRECTIONS)
     printed = capsys.readouterr().out
     assert printed.count("map_at_12") == 1 and "seconds" in printed

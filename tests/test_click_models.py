@@ -9,6 +9,10 @@ from tests.builders import awkward_tables, frame, write_tables
 from tests.compare import assert_ranked, assert_same_rows, query
 
 
+def log_loss(probability, click):
+    return -math.log(probability if click else 1 - probability)
+
+
 def test_the_click_model_beats_the_overall_rate_on_held_out_rows(spark, medium):
     select = "SELECT display_id, ad_id, click, held_out FROM impressions"
     impressions = query(medium, inputs_sql.statement(inputs_sql.IMPRESSIONS, select))
@@ -19,8 +23,8 @@ def test_the_click_model_beats_the_overall_rate_on_held_out_rows(spark, medium):
     assert_same_rows([row[:2] for row in rows], dict(validation))
     assert_ranked(rows, "probability")
     chances = {row[:2]: row.probability for row in rows}
-    loss = -sum(math.log(chances[slot] if click else 1 - chances[slot]) for slot, click in validation)
-    assert loss < 0.95 * -sum(math.log(rate if click else 1 - rate) for _, click in validation)
+    model_loss = sum(log_loss(chances[slot], click) for slot, click in validation)
+    assert model_loss < 0.95 * sum(log_loss(rate, click) for _, click in validation)
 
 
 def test_held_out_labels_do_not_affect_the_click_model(spark, awkward, tmp_path):
@@ -70,14 +74,16 @@ def test_no_other_prior_is_more_likely(spark, counts):
     assert prior.n_ads == len(counts)
     everywhere = np.geomspace(LOWEST, HIGHEST, 40)
     nearby = np.geomspace(0.98, 1.02, 21)
-    alphas, betas = (np.clip([*everywhere, *value * nearby], LOWEST, HIGHEST) for value in prior[1:])
+    alphas = np.clip([*everywhere, *prior.alpha * nearby], LOWEST, HIGHEST)
+    betas = np.clip([*everywhere, *prior.beta * nearby], LOWEST, HIGHEST)
     best = max(log_likelihood(counts, alpha, beta) for alpha in alphas for beta in betas)
     assert log_likelihood(counts, prior.alpha, prior.beta) >= best - 1e-6
 
 
 @pytest.mark.parametrize("clicked, n_ads", [([], 0), ([0, None], 2), ([1, 1], 2)])
 def test_there_is_no_prior_without_both_labels(spark, tmp_path, clicked, n_ads):
-    folder = write_tables(tmp_path, ad_impressions=[(1, ad, label) for ad, label in enumerate(clicked)])
+    rows = [(1, ad, label) for ad, label in enumerate(clicked)]
+    folder = write_tables(tmp_path, ad_impressions=rows)
     assert click_models.fit_ctr_prior(spark, folder).collect() == [(n_ads, None, None, None)]
 
 
@@ -85,10 +91,12 @@ def test_the_leaderboard_agrees_with_the_single_scorers(spark, awkward):
     board = {row.scorer: row for row in evaluation.scorer_leaderboard(spark, awkward).collect()}
     ((n_displays, plain, fallback, _, _),) = query(awkward, evaluation_sql.FALLBACK_WINS_AND_LOSSES)
     assert {row.n_displays for row in board.values()} == {n_displays}
-    assert (board["ctr"].map_at_12, board["neighbours"].map_at_12) == pytest.approx((plain, fallback))
+    assert board["ctr"].map_at_12 == pytest.approx(plain)
+    assert board["neighbours"].map_at_12 == pytest.approx(fallback)
     scored = query(awkward, steps_sql.SCORED_IMPRESSIONS)
     assert board["ctr"].row_coverage == pytest.approx(np.mean([row[3] > 0 for row in scored]))
-    assert 0 < board["als"].ad_coverage <= board["ctr"].ad_coverage < board["neighbours"].ad_coverage
+    coverage = {scorer: row.ad_coverage for scorer, row in board.items()}
+    assert 0 < coverage["als"] <= coverage["ctr"] < coverage["neighbours"]
 
 
 def test_the_blend_keeps_up_with_the_best_scorer(spark, medium):

@@ -26,6 +26,10 @@ def rows(spark, configure):
     )
 
 
+def by_id(result):
+    return result.toArrow().sort_by("id").to_pydict()
+
+
 def largest_share_of_a_task(result):
     sizes = result.withColumn("task", F.spark_partition_id()).toArrow()["task"].value_counts()
     return max(sizes.field("counts").to_pylist()) / N_ROWS
@@ -48,7 +52,8 @@ def test_a_lookup_in_an_aggregate_splits_the_dominant_key(rows, configure):
 
 def test_null_keys_match_nothing(spark):
     left = frame(spark, "a int, b int", [(1, 1), (1, None), (None, None), (0, 0)])
-    table = frame(spark, "a int, b int, found string", [(1, 1, "x"), (1, None, "y"), (None, None, "z")])
+    entries = [(1, 1, "x"), (1, None, "y"), (None, None, "z")]
+    table = frame(spark, "a int, b int, found string", entries)
     expected = [(1, 1, "x"), (1, None, None), (None, None, None), (0, 0, None)]
     assert_same_rows(lookup(left, table, ["a", "b"]).collect(), expected)
 
@@ -64,20 +69,21 @@ def test_totals_before_equal_a_plain_window_even_for_floods_of_ties(rows, time):
     totals = with_totals_before(rows, ["key"], [F.col("time")], {"before": F.col("id")})
     earlier = Window.partitionBy("key").orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
     expected = rows.withColumn("before", F.zeroifnull(F.sum("id").over(earlier)))
-    assert totals.toArrow().sort_by("id").to_pydict() == expected.toArrow().sort_by("id").to_pydict()
+    assert by_id(totals) == by_id(expected)
     assert largest_share_of_a_task(totals) < 0.15
 
 
 def test_ranks_equal_a_plain_window(rows):
     order = [-(F.col("time") % 7).cast("double"), F.col("id")]
     ranked = with_rank(rows, ["key"], order)
-    expected = rows.withColumn("rank_no", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
-    assert ranked.toArrow().sort_by("id").to_pydict() == expected.toArrow().sort_by("id").to_pydict()
+    whole_group = Window.partitionBy("key").orderBy(*order)
+    assert by_id(ranked) == by_id(rows.withColumn("rank_no", F.row_number().over(whole_group)))
     assert largest_share_of_a_task(ranked) < 0.15
 
 
 def test_a_dense_index_has_no_gaps_and_ignores_partitioning(rows):
-    one, other = (with_dense_index(rows.select("id").repartition(n), "id", "index", 5) for n in (3, 11))
+    keys = rows.select("id")
+    one, other = (with_dense_index(keys.repartition(n), "id", "index", 5) for n in (3, 11))
     numbers = dict(one.collect())
     assert sorted(numbers.values()) == list(range(5, N_ROWS + 5))
     assert dict(other.collect()) == numbers

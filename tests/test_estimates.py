@@ -63,7 +63,8 @@ def test_heavy_keys(spark, folder):
         ("user", "uuid FROM display_events"),
         ("page", "document_id::VARCHAR FROM page_views"),
     ]:
-        exact = Counter(value for (value,) in query(folder, f"SELECT {source}") if value is not None)
+        exact = Counter(value for (value,) in query(folder, f"SELECT {source}"))
+        del exact[None]
         listed = {row.key_value: row.approx_rows for row in rows if row.key_name == name}
         assert set(listed) >= {value for value, n in exact.items() if n >= 0.005 * exact.total()}
         for value, estimate in listed.items():

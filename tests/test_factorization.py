@@ -32,7 +32,7 @@ def rmse(counts, users, ads):
 def grid_means(counts, users, ads):
     """Each ad's mean over the whole user-by-ad grid."""
     return {
-        ad: np.mean([r for user in users for r in [1] * counts[user, ad] or [users[user] @ ads[ad]]])
+        ad: np.mean([r for u in users for r in [1] * counts[u, ad] or [users[u] @ ads[ad]]])
         for ad in ads
     }
 
@@ -47,7 +47,8 @@ def trained(spark, awkward):
 @pytest.mark.parametrize("implicit", [False, True], ids=["explicit", "implicit"])
 def test_user_vectors_minimize_their_loss(spark, awkward, implicit, ratings_per_block):
     settings = AlsSettings(rank=3, iterations=2, reg_param=0.05, implicit=implicit, alpha=4.0)
-    fitted = factorization.fit_factors(Tables(spark, awkward).ratings(), settings, ratings_per_block)
+    ratings = Tables(spark, awkward).ratings()
+    fitted = factorization.fit_factors(ratings, settings, ratings_per_block)
     counts, (users, ads) = rating_counts(awkward), vectors(fitted.as_table())
     assert (set(users), set(ads)) == tuple(map(set, zip(*counts)))
     matrix = np.array(list(ads.values()))
@@ -55,7 +56,8 @@ def test_user_vectors_minimize_their_loss(spark, awkward, implicit, ratings_per_
         own = np.array([counts[user, ad] for ad in ads])
         weights = 1 + 4 * np.log2(1 + own) if implicit else own
         ridge = 0.05 * (np.count_nonzero(own) if implicit else own.sum())
-        best = np.linalg.solve(matrix.T * weights @ matrix + ridge * np.eye(3), matrix.T * weights @ (own > 0))
+        weighted = matrix.T * weights
+        best = np.linalg.solve(weighted @ matrix + ridge * np.eye(3), weighted @ (own > 0))
         assert vector == pytest.approx(best, abs=1e-4)
 
 
@@ -80,6 +82,27 @@ def test_published_scores_are_the_grid_means_of_the_published_vectors(spark, awk
         assert row.n_predicted == sum((user, row.ad_id) not in counts for user in users)
 
 
+def test_new_users_are_folded_into_the_published_model(spark, small, tmp_path):
+    users, ads = vectors(factor_models.als_factors(spark, small, output=str(tmp_path)))
+    clicks, events = inputs_sql.typed(feeds.CLICKS), inputs_sql.typed(feeds.EVENTS)
+    statement = f"""SELECT uuid, ad_id FROM {clicks} JOIN {events} USING (display_id)
+                    WHERE clicked = 1"""
+    clicked, expected = defaultdict(list), []
+    for user, ad in query(small, statement):
+        if user is not None and user not in users and ad in ads:
+            clicked[user].append(ads[ad])
+    for user, rows in clicked.items():
+        matrix, n = np.array(rows), len(rows)
+        vector = np.linalg.solve(matrix.T @ matrix + 0.01 * n * np.eye(5), matrix.sum(axis=0))
+        expected += [(user, i, weight, n) for i, weight in enumerate(vector.tolist(), 1)]
+
+    model = str(tmp_path / "als_factors")
+    assert expected
+    assert_same_rows(factor_models.fold_in_new_users(spark, small, model=model).collect(), expected)
+    with pytest.raises(ValueError, match="rank 5"):
+        factor_models.fold_in_new_users(spark, small, model=model, als=AlsSettings(rank=3))
+
+
 def test_held_out_pairs_are_predicted_where_both_sides_are_known(spark, awkward, trained):
     counts, users, ads = trained
     select = "SELECT DISTINCT uuid, ad_id FROM impressions JOIN display_events USING (display_id)"
@@ -118,7 +141,8 @@ def test_parameter_search_measures_the_ranking_of_each_model(spark, awkward, tra
         "SELECT count(*), avg(ap) FROM precisions",
     )
     ((n_displays, expected_map),) = query(awkward, statement)
-    results = {row[:2]: row[2:] for row in factor_models.als_parameter_search(spark, awkward).collect()}
+    rows = factor_models.als_parameter_search(spark, awkward).collect()
+    results = {row[:2]: row[2:] for row in rows}
     assert set(results) == {(5, 0.01), (5, 0.1), (10, 0.01), (10, 0.1)}
     assert results[5, 0.01] == pytest.approx((n_displays, rmse(*trained), expected_map), abs=1e-4)
     assert all(results[rank, 0.01][1] < results[rank, 0.1][1] < 0.2 for rank in (5, 10))
@@ -127,7 +151,8 @@ def test_parameter_search_measures_the_ranking_of_each_model(spark, awkward, tra
 def test_the_whole_job_learns_from_the_raw_training_clicks(spark, awkward, capsys):
     statement = inputs_sql.statement(
         inputs_sql.impressions(inputs_sql.typed(feeds.CLICKS)),
-        f"""SELECT count(DISTINCT display_id) FILTER (held_out), count(uuid) FILTER (click AND NOT held_out)
+        f"""SELECT count(DISTINCT display_id) FILTER (held_out),
+                   count(uuid) FILTER (click AND NOT held_out)
             FROM impressions LEFT JOIN {inputs_sql.typed(feeds.EVENTS)} USING (display_id)""",
     )
     result = evaluation.evaluate_als(spark, awkward).first()
@@ -143,12 +168,14 @@ def test_personal_scores_favour_the_ads_that_get_clicked(spark, medium):
         "seen AS (FROM impressions LEFT JOIN context USING (display_id))",
         "learned AS (FROM seen WHERE click AND NOT held_out AND uuid IS NOT NULL)",
         """SELECT display_id, ad_id, bool_or(click),
-                  coalesce(uuid IN (SELECT uuid FROM learned) AND ad_id IN (SELECT ad_id FROM learned), false)
+                  coalesce(uuid IN (SELECT uuid FROM learned)
+                           AND ad_id IN (SELECT ad_id FROM learned), false)
            FROM seen WHERE held_out GROUP BY display_id, ad_id, uuid""",
     )
     truth = {row[:2]: row[2:] for row in query(medium, statement)}
     rows = factor_models.implicit_personal_ranking(spark, medium).collect()
-    assert_same_rows([row[:3] for row in rows], [(*slot, known) for slot, (_, known) in truth.items()])
+    expected = [(*slot, known) for slot, (_, known) in truth.items()]
+    assert_same_rows([row[:3] for row in rows], expected)
     assert all(row.known or row.score == 0 for row in rows)
     assert_ranked(rows, "score")
     assert share_of_pairs_won([(row.score, truth[row[:2]][0]) for row in rows if row.known]) > 0.55
@@ -166,7 +193,8 @@ def test_recommendations_are_new_to_the_user_and_foresee_clicks(spark, medium):
         assert all(one.score >= next_one.score for one, next_one in zip(rows, rows[1:]))
     recommended = {(user, row.ad_id) for user, rows in lists.items() for row in rows}
     assert len(recommended) == 10 * len(users) and not recommended & set(rated)
-    later = {(u, ad) for u, ad in set(rating_counts(medium)) - set(rated) if u in users and ad in ads}
+    held_out = set(rating_counts(medium)) - set(rated)
+    later = {(user, ad) for user, ad in held_out if user in users and ad in ads}
     assert len(later & recommended) / len(later) > 5 * 10 / len(ads)
 
 
@@ -178,7 +206,8 @@ def test_similar_ads_are_the_closest_and_share_users(spark, small):
     cosines = matrix @ matrix.T
     for i, row in enumerate(rows):
         listed = [cosines[i, place[ad]] for ad in row.neighbour_ids]
-        assert listed == pytest.approx(sorted(np.delete(cosines[i], i), reverse=True)[:10], abs=1e-7)
+        best = sorted(np.delete(cosines[i], i), reverse=True)[:10]
+        assert listed == pytest.approx(best, abs=1e-7)
         assert len(set(row.neighbour_ids) - {row.ad_id}) == 10
 
     clicked = defaultdict(lambda: np.zeros(len(rows)))
@@ -195,6 +224,7 @@ def test_similar_ads_are_the_closest_and_share_users(spark, small):
         factor_models.als_factors,
         factor_models.als_ad_scores,
         factor_models.als_predict_pairs,
+        factor_models.fold_in_new_users,
         factor_models.implicit_personal_ranking,
         factor_models.recommend_ads,
         factor_models.similar_ads_by_factors,

@@ -11,6 +11,7 @@ from slaterank.plans import (
     quality,
     rankings,
     rankings_sql,
+    similarity,
     splits,
 )
 from slaterank.sources import feeds
@@ -26,7 +27,8 @@ def clicks(*lines):
 
 def test_a_rerun_leaves_the_same_table_and_quarantine(spark, tmp_path):
     # The malformed lines are made up for the test.
-    folder = write_tables(tmp_path / "in", click_lines=clicks("1,2,1", " 1,2 ", "1,2,1", "1,2,3,4", ""))
+    lines = clicks("1,2,1", " 1,2 ", "1,2,1", "1,2,3,4", "")
+    folder = write_tables(tmp_path / "in", click_lines=lines)
     output = str(tmp_path / "out")
     for _ in range(2):
         assert loading.load_click_log(spark, folder, output=output).collect() == [(1, 2, 1)] * 2
@@ -37,7 +39,7 @@ def test_a_rerun_leaves_the_same_table_and_quarantine(spark, tmp_path):
 def test_loaded_tables_feed_the_other_jobs(spark, awkward, tmp_path):
     stored = loading.load_delivery(spark, awkward, output=str(tmp_path)).collect()
     profile = quality.column_profile(spark, str(tmp_path)).collect()
-    assert {(r.table_name, r.n_rows) for r in profile} == {(r.table_name, r.n_stored) for r in stored}
+    assert {(row.table_name, row.n_rows) for row in profile} == {row[:2] for row in stored}
 
 
 def test_merging_an_export_again_changes_no_attribute(spark, awkward, tmp_path):
@@ -56,7 +58,8 @@ def test_a_delivery_counts_once_through_stops_and_repeats(spark, awkward, tmp_pa
 
 
 def test_later_deliveries_add_up_without_the_history(spark, tmp_path):
-    first = write_tables(tmp_path / "first", ad_impressions=[(1, 7, 1)], click_lines=clicks("2,7,0"))
+    history = [(1, 7, 1)]
+    first = write_tables(tmp_path / "first", ad_impressions=history, click_lines=clicks("2,7,0"))
     second = tmp_path / "second"
     second.mkdir()
     (second / feeds.CLICKS.file_name).write_text(f"{feeds.CLICKS.header}\n3,7,1\n4,7,1\n3,8,0\n")
@@ -86,3 +89,18 @@ def test_rankings_are_written_as_headed_csv(spark, awkward, tmp_path):
     assert {lines[0] for lines in written} == {"display_id,ad_ids"}
     expected = [f"{display},{ads}" for display, ads in query(awkward, rankings_sql.NEW_RANKINGS)]
     assert sorted(line for lines in written for line in lines[1:]) == sorted(expected)
+
+
+def test_new_displays_can_be_ranked_by_any_published_scores(spark, tmp_path):
+    folder = write_tables(
+        tmp_path / "in",
+        ad_impressions=[(1, 7, 1), (2, 7, 1), (3, 8, 1)],
+        promoted_content=[(7, 70), (9, 70)],
+        click_lines=clicks("5,9,", "5,8,", "5,7,"),
+    )
+    output = str(tmp_path / "out")
+    orders = {click_rates.ad_ctr_scores: "7 8 9", similarity.neighbour_scores: "7 9 8"}
+    for job, order in orders.items():
+        job(spark, folder, output=output)
+        ranked = rankings.rank_new_displays(spark, folder, scores=f"{output}/{job.__name__}")
+        assert ranked.collect() == [(5, order)]

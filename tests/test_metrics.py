@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slaterank.operators import metrics
-from slaterank.plans import diagnostics, steps_sql
+from slaterank.plans import diagnostics, evaluation, evaluation_sql, steps_sql
 from tests.builders import frame
 from tests.compare import query
 
@@ -80,19 +80,28 @@ def test_a_display_without_scores_is_left_out_of_that_scoring_only(spark):
 
 
 def test_tied_scores_count_half_in_the_area_under_the_curve(spark):
-    counts = frame(spark, "score double, n_rows bigint, n_clicks bigint", [(0.0, 3, 1), (0.5, 2, 1)])
+    levels = [(0.0, 3, 1), (0.5, 2, 1)]
+    counts = frame(spark, "score double, n_rows bigint, n_clicks bigint", levels)
     result = metrics.auc_and_log_loss(counts).first()
     assert result.auc == pytest.approx((1 + 2 + 0.5) / 6)
     assert result.log_loss == pytest.approx(-math.log(1e-6 * 0.999999**2 * 0.25) / 5)
 
 
-def test_bootstrap_interval_agrees_with_the_normal_approximation(spark, medium):
-    precisions = [ap for _, ap in query(medium, steps_sql.AVERAGE_PRECISION)]
-    mean, error = statistics.mean(precisions), statistics.stdev(precisions) / len(precisions) ** 0.5
-    result = diagnostics.map_bootstrap_interval(spark, medium).first()
-    assert (result.n_displays, result.map_at_12) == (len(precisions), pytest.approx(mean))
-    assert result.ci_low == pytest.approx(mean - 1.96 * error, abs=0.3 * error)
-    assert result.ci_high == pytest.approx(mean + 1.96 * error, abs=0.3 * error)
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        (diagnostics.map_bootstrap_interval, steps_sql.AVERAGE_PRECISION),
+        (evaluation.fallback_gain_interval, evaluation_sql.FALLBACK_GAINS),
+    ],
+    ids=["MAP", "gain"],
+)
+def test_bootstrap_intervals_agree_with_the_normal_approximation(spark, medium, job, statement):
+    values = [row[-1] for row in query(medium, statement)]
+    expected, error = statistics.mean(values), statistics.stdev(values) / math.sqrt(len(values))
+    n_displays, mean, low, high = job(spark, medium).first()
+    assert (n_displays, mean) == (len(values), pytest.approx(expected))
+    assert low == pytest.approx(expected - 1.96 * error, abs=0.3 * error)
+    assert high == pytest.approx(expected + 1.96 * error, abs=0.3 * error)
 
 
 def test_bootstrap_interval_of_nothing_is_null(spark, empty):

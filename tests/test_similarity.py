@@ -23,16 +23,18 @@ def matches(one, other):
 def profiles():
     """Attributes that imply nothing about each other, with 0 as a common value."""
     rng = random.Random(1)
-    return [(ad, *[rng.choice([None, 0, 0, 1, 2, 3]) for _ in ATTRIBUTES]) for ad in range(-20, 200)]
+    values = [None, 0, 0, 1, 2, 3]
+    return [(ad, *[rng.choice(values) for _ in ATTRIBUTES]) for ad in range(-20, 200)]
 
 
 @pytest.mark.parametrize("n", [1, 10])
 def test_nearest_ads(spark, profiles, n):
     targets, candidates, expected = profiles[:120], profiles[60:], []
     for target in targets:
-        others = sorted((-matches(target, other), other[0]) for other in candidates if other != target)
+        others = sorted((-matches(target, ad), ad[0]) for ad in candidates if ad != target)
         expected += [(target[0], no, ad, -m) for no, (m, ad) in enumerate(others[:n], 1) if m]
-    nearest = neighbours.nearest_ads(frame(spark, PROFILE, targets), frame(spark, PROFILE, candidates), n)
+    frames = frame(spark, PROFILE, targets), frame(spark, PROFILE, candidates)
+    nearest = neighbours.nearest_ads(*frames, n)
     assert_same_rows(nearest.collect(), expected)
 
 
@@ -41,16 +43,20 @@ def test_match_counts(spark, profiles):
     for target in targets:
         counts = Counter(matches(target, other) for other in candidates)
         expected.append((target[0], *[counts[m] for m in range(1, 6)]))
-    actual = neighbours.match_counts(frame(spark, PROFILE, targets), frame(spark, PROFILE, candidates))
+    frames = frame(spark, PROFILE, targets), frame(spark, PROFILE, candidates)
+    actual = neighbours.match_counts(*frames)
     assert_same_rows(actual.collect(), expected)
 
 
 def test_a_publisher_with_every_ad_is_not_paired_up(spark):
     ads = spark.range(40_000).selectExpr(
-        "id AS ad_id", *[f"bigint(NULL) AS {name}" for name in ATTRIBUTES[:-1]], "1L AS publisher_id"
+        "id AS ad_id",
+        *[f"bigint(NULL) AS {name}" for name in ATTRIBUTES[:-1]],
+        "1L AS publisher_id",
     )
     nearest = neighbours.nearest_ads(ads.where("ad_id >= 20000"), ads.where("ad_id < 20000"), 3)
-    assert dict(nearest.groupBy("neighbour_id").count().collect()) == dict.fromkeys(range(3), 20_000)
+    times_chosen = dict(nearest.groupBy("neighbour_id").count().collect())
+    assert times_chosen == dict.fromkeys(range(3), 20_000)
 
 
 @pytest.mark.parametrize("heavy_above, min_shared", [(1000, 2), (20, 2), (1, 2), (20, 1), (3, 3)])
@@ -58,7 +64,7 @@ def test_co_clicks_are_exact_whoever_counts_as_heavy(spark, monkeypatch, heavy_a
     monkeypatch.setattr(co_clicks, "_ROWS_PER_LANE", 16)
     rng = random.Random(2)
     sizes = [140, 100, 90, 30] + [rng.randint(1, 6) for _ in range(100)]
-    rows = [(f"user{user}", ad) for user, size in enumerate(sizes) for ad in rng.sample(range(150), size)]
+    rows = [(f"user{i}", ad) for i, size in enumerate(sizes) for ad in rng.sample(range(150), size)]
     clickers, expected = defaultdict(set), []
     for user, ad in rows:
         clickers[ad].add(user)
@@ -71,7 +77,8 @@ def test_co_clicks_are_exact_whoever_counts_as_heavy(spark, monkeypatch, heavy_a
         found.sort(key=lambda pair: (-round(pair[2], 9), pair[0]))
         expected += [(ad, no, *pair) for no, pair in enumerate(found[:4], 1)]
     clicks = frame(spark, "uuid string, ad_id bigint", rows)
-    assert_same_rows(co_clicks.co_click_neighbours(clicks, 4, min_shared, heavy_above).collect(), expected)
+    actual = co_clicks.co_click_neighbours(clicks, 4, min_shared, heavy_above)
+    assert_same_rows(actual.collect(), expected)
 
 
 def test_two_users_who_click_everything_are_not_paired_up(spark):

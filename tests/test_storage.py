@@ -1,11 +1,12 @@
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
+from slaterank.session import concurrently
 from slaterank.sources import scratch, stored
 from slaterank.sources.stored import StoredTable
 from tests.builders import frame
@@ -30,7 +31,7 @@ def test_a_reader_keeps_its_version_when_the_table_is_replaced(spark, tmp_path):
 def test_a_failed_write_leaves_the_old_table_and_can_be_retried(spark, tmp_path):
     table, rows = table_at(spark, tmp_path), frame(spark, SCHEMA, [(1, "old")])
     table.replace(rows)
-    failing = spark.range(9).withColumn("value", F.when(F.col("id") < 8, "x").otherwise(F.raise_error("stop")))
+    failing = spark.range(9).selectExpr("id", "if(id < 8, 'x', raise_error('stop')) AS value")
     with pytest.raises(PySparkException):
         table.add(failing, "second")
     assert table.read().collect() == [(1, "old")]
@@ -58,7 +59,13 @@ def test_a_tag_is_written_once(spark, tmp_path):
 def test_an_upsert_supersedes_all_rows_of_its_keys_also_across_merges(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "MAX_COMMITS_TO_MERGE", 3)
     table, expected = table_at(spark, tmp_path, key=["id"]), []
-    writes = [[(1, "a"), (1, "b"), (2, "a")], [(1, "c")], [(3, "d"), (1, "e"), (1, "f")], [], [(2, "g")]]
+    writes = [
+        [(1, "a"), (1, "b"), (2, "a")],
+        [(1, "c")],
+        [(3, "d"), (1, "e"), (1, "f")],
+        [],
+        [(2, "g")],
+    ]
     for number, rows in enumerate(writes):
         table.add(frame(spark, SCHEMA, rows), f"write_{number}")
         expected = [row for row in expected if row[0] not in dict(rows)] + rows
@@ -82,6 +89,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in result.inputFiles())
 
 
+def test_temporary_scratch_removes_its_own_results_only(spark):
+    def on_disk(result):
+        return any(Path(urlparse(path).path).exists() for path in result.inputFiles())
+
+    kept = scratch.materialize(spark.range(10))
+    with scratch.temporary_scratch(spark):
+        (temporary,) = concurrently(spark, lambda: scratch.materialize(kept))
+        assert on_disk(temporary)
+    assert on_disk(kept) and not on_disk(temporary)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host.example:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -19,7 +19,10 @@ CASES = {
     counts.stream_ad_ctr: (counts_sql.AD_RATES, ["ad_impressions"]),
     counts.stream_hourly_campaign_ctr: (counts_sql.HOURLY_CAMPAIGN_RATES, ["ad_impressions"]),
     counts.stream_load_page_views: (counts_sql.DAILY_VIEWS, ["view_lines"]),
-    users.stream_click_attribution: (users_sql.ATTRIBUTED_CLICKS, ["ad_impressions", "display_events"]),
+    users.stream_click_attribution: (
+        users_sql.ATTRIBUTED_CLICKS,
+        ["ad_impressions", "display_events"],
+    ),
     serving.stream_rank_displays: (serving_sql.NEW_POSITIONS, ["click_lines"]),
 }
 
@@ -83,11 +86,14 @@ def test_daily_map_revises_precisions_and_days(landing, awkward, monkeypatch):
     # For a while, this row puts its display on a day that no display belongs to in the end.
     straggler = (HUGE_DISPLAY, 7, 1, START + timedelta(days=30))
     first = [row for row in validation[::2] if row[0] != HUGE_DISPLAY]
-    landing.deliver(ad_impressions=[row for row in rows if row[0] not in held_out] + first + [straggler])
-    assert straggler[3].date() in dict(row[:2] for row in landing.run(serving.stream_daily_map).collect())
+    train = [row for row in rows if row[0] not in held_out]
+    landing.deliver(ad_impressions=[*train, *first, straggler])
+    days = [row.shown_day for row in landing.run(serving.stream_daily_map).collect()]
+    assert straggler[3].date() in days
 
     crash_after_each_write(monkeypatch)
-    landing.deliver(ad_impressions=validation[1::2] + [row for row in validation[::2] if row[0] == HUGE_DISPLAY])
+    withheld = [row for row in validation[::2] if row[0] == HUGE_DISPLAY]
+    landing.deliver(ad_impressions=validation[1::2] + withheld)
     assert_matches_sql(landing.run(serving.stream_daily_map), landing.folder, serving_sql.DAILY_MAP)
 
 
@@ -95,7 +101,10 @@ def test_csv_files_are_ingested_and_quarantined_as_they_arrive(landing):
     inbox = landing.path / feeds.VIEWS.file_name
     inbox.mkdir(parents=True)
     # Made-up views, and a line that is cut short on purpose.
-    deliveries = [["a,1,2024-03-18 00:00:01.000,mobile,", "a,1"], ["a,2,2024-03-18 09:00:00.000,,", ",3,,,"]]
+    deliveries = [
+        ["a,1,2024-03-18 00:00:01.000,mobile,", "a,1"],
+        ["a,2,2024-03-18 09:00:00.000,,", ",3,,,"],
+    ]
     for number, lines in enumerate(deliveries):
         (inbox / f"{number}.csv").write_text("\n".join([feeds.VIEWS.header, *lines]))
         days = landing.run(counts.stream_load_page_views)
@@ -112,14 +121,15 @@ def test_user_numbers_are_dense_and_never_change(landing, monkeypatch):
 
     crash_after_each_write(monkeypatch)
     landing.deliver(event_lines=lines[10:])
-    after = sorted(landing.run(users.stream_user_dictionary).collect(), key=lambda row: row.user_idx)
+    after = landing.run(users.stream_user_dictionary).orderBy("user_idx").collect()
     known = {row[1] for row in events} - {None}
     delivered = query(landing.folder, f"SELECT uuid FROM {inputs_sql.records(feeds.EVENTS)}")
     new = {user for (user,) in delivered} - known - {None}
     assert before < set(after)
     assert [row.user_idx for row in after] == list(range(len(known | new)))
-    assert {(row.uuid, row.is_new) for row in after[: len(known)]} == {(user, False) for user in known}
-    assert {(row.uuid, row.is_new) for row in after[len(known) :]} == {(user, True) for user in new}
+    assert [row.is_new for row in after] == [False] * len(known) + [True] * len(new)
+    assert {row.uuid for row in after if not row.is_new} == known
+    assert {row.uuid for row in after if row.is_new} == new
 
 
 def test_new_displays_get_the_refitted_model_and_old_ones_keep_theirs(landing, spark, monkeypatch):
@@ -137,6 +147,7 @@ def test_new_displays_get_the_refitted_model_and_old_ones_keep_theirs(landing, s
     expected = []
     for display in {row[0] for row in rows}:
         model_no = int(all(row[0] != display for row in early))
-        ads = sorted((-models[model_no].get(row[1], 0.0), row[1]) for row in rows if row[0] == display)
+        shown = [row[1] for row in rows if row[0] == display]
+        ads = sorted((-models[model_no].get(ad, 0.0), ad) for ad in shown)
         expected += [(display, no, ad, -s, model_no) for no, (s, ad) in enumerate(ads[:12], 1)]
     assert_same_rows(landing.run(serving.stream_refit_and_rank).collect(), expected, 1e-4)

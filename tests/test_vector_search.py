@@ -13,7 +13,9 @@ def unit(vectors):
 
 ITEMS = {
     "of equal length": lambda rng: unit(rng.normal(size=(900, RANK))),
-    "of very unequal length": lambda rng: rng.normal(size=(900, RANK)) * rng.lognormal(0, 2, (900, 1)),
+    "of very unequal length": lambda rng: (
+        rng.normal(size=(900, RANK)) * rng.lognormal(0, 2, (900, 1))
+    ),
     "all on one side": lambda rng: rng.random((300, RANK)),
     "mostly copies and zeros": lambda rng: np.vstack(
         [np.ones((600, RANK)), np.zeros((400, RANK)), rng.normal(size=(100, RANK))]
@@ -31,7 +33,8 @@ def test_search_finds_the_same_scores_as_trying_every_item(spark, monkeypatch, k
     scores = queries @ items.T
     # Each query may not have its best item, the first one nearly nothing, and the second nothing.
     excluded = {(query, int(best)) for query, best in enumerate(scores.argmax(axis=1))}
-    excluded |= {(0, item) for item in range(2, len(items))} | {(1, item) for item in range(len(items))}
+    excluded |= {(0, item) for item in range(2, len(items))}
+    excluded |= {(1, item) for item in range(len(items))}
 
     found = vector_search.top_products(
         frame(spark, "query_id bigint, vector array<double>", enumerate(queries)),
