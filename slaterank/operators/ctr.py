@@ -26,6 +26,13 @@ def ad_counts(impressions: DataFrame) -> DataFrame:
     return impressions.groupBy("ad_id").agg(*rows_and_clicks())
 
 
+def ad_counts_without(impressions: DataFrame, part: DataFrame) -> DataFrame:
+    """Each ad's counts among the ``impressions`` that are not in ``part``, a subset of them."""
+    taken = ad_counts(part).selectExpr("ad_id", "-n_rows AS n_rows", "-n_clicks AS n_clicks")
+    both = ad_counts(impressions).unionByName(taken)
+    return both.groupBy("ad_id").agg(*summed("n_rows", "n_clicks"))
+
+
 def ad_counts_where(impressions: DataFrame, parts: Mapping[str, Column]) -> DataFrame:
     """Per ad, ``n_<part>_rows`` and ``n_<part>_clicks`` among the rows that meet each condition."""
     counts = []
@@ -46,9 +53,13 @@ def clicked_ad_rates(impressions: DataFrame, reg: float = REG) -> DataFrame:
     return ad_counts(impressions).where("n_clicks > 0").withColumn("ctr", smoothed_ctr(reg))
 
 
-def ctr_scores(impressions: DataFrame, reg: float = REG) -> DataFrame:
+def scores_from_counts(counts: DataFrame, reg: float = REG) -> DataFrame:
     """Score each warm ad by its smoothed click-through rate."""
-    return clicked_ad_rates(impressions, reg).select("ad_id", F.col("ctr").alias("score"))
+    return counts.where("n_clicks > 0").select("ad_id", smoothed_ctr(reg).alias("score"))
+
+
+def ctr_scores(impressions: DataFrame, reg: float = REG) -> DataFrame:
+    return scores_from_counts(ad_counts(impressions), reg)
 
 
 def attribute_rates(ads: DataFrame, reg: float = REG) -> DataFrame:

@@ -23,6 +23,7 @@ from slaterank.sources.scratch import materialize
 # Spark's ALS keeps a block of ratings in one task's memory, and never divides a user or an ad.
 RATINGS_PER_BLOCK = 5_000_000
 _MIN_RATINGS_PER_BLOCK = 30_000
+_MAX_BLOCKS = 1000  # each of its tasks keeps a buffer per pair of blocks
 _MAX_INDEX = 2**31 - 1
 
 # How strongly repeated clicks on one ad speak for it, as implicit feedback.
@@ -88,21 +89,23 @@ def fit_factors(
     """Fit user and ad vectors. The users' are solved last, so they are optimal given the ads'.
 
     Spark's ALS does the work where it can. It cannot if one user or ad has more ratings than a
-    block holds, or if there are too many for its 32-bit ids. Then the same iteration runs as joins
-    and aggregations, which is slower but spreads a dominant ad over all tasks.
+    block holds, or if the matrix outgrows its blocks or its 32-bit ids. Then the same iteration
+    runs as joins and aggregations, which is slower but spreads a dominant ad over all tasks.
     """
     spark = ratings.sparkSession
     (users, user_sizes), (ads, ad_sizes) = concurrently(
         spark, partial(_index, ratings, "uuid"), partial(_index, ratings, "ad_id")
     )
-    if not user_sizes.n_ratings:
+    total = user_sizes.n_ratings
+    n_blocks = math.ceil(max(total / ratings_per_block, min(total / _MIN_RATINGS_PER_BLOCK, 8)))
+    fits_in_blocks = n_blocks <= _MAX_BLOCKS and all(
+        side.largest <= ratings_per_block and side.n <= _MAX_INDEX
+        for side in (user_sizes, ad_sizes)
+    )
+    if not total:
         no_factors = F.lit(None).cast("array<double>")
         vectors = [side.withColumn("factors", no_factors) for side in (users, ads)]
-    elif all(s.largest <= ratings_per_block and s.n <= _MAX_INDEX for s in (user_sizes, ad_sizes)):
-        n_blocks = max(
-            math.ceil(user_sizes.n_ratings / ratings_per_block),
-            min(math.ceil(user_sizes.n_ratings / _MIN_RATINGS_PER_BLOCK), 8),
-        )
+    elif fits_in_blocks:
         vectors = _fit_in_blocks(ratings, users, ads, settings, n_blocks)
     else:
         vectors = _fit_by_joins(ratings, users, settings)

@@ -28,7 +28,7 @@ def affinities(candidates: DataFrame, history: DataFrame, profiles: DataFrame) -
         values = F.posexplode(F.array(*ATTRIBUTES)).alias("attribute", "value")
         return lookup(rows, profiles, "ad_id").select(*rows.columns, values)
 
-    taste = ["value", "attribute", "uuid"]
+    taste = ["uuid", "attribute", "value"]
     clicked_ads = clicked_rows(history).select("uuid", "ad_id").distinct()
     tastes = by_attribute(clicked_ads).groupBy(*taste).count()
     matched = lookup(by_attribute(candidates), tastes, taste)

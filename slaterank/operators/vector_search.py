@@ -190,11 +190,12 @@ def _row_maxima(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and value of each row's ``wanted`` largest entries that exceed its floor."""
     most = min(int(wanted.max()), scores.shape[1])
-    columns = np.argpartition(-scores, most - 1, axis=1)[:, :most]
-    values = np.take_along_axis(scores, columns, axis=1)
+    rows = np.flatnonzero(scores.max(axis=1, initial=-np.inf) > floors)
+    columns = np.argpartition(-scores[rows], most - 1, axis=1)[:, :most]
+    values = scores[rows[:, None], columns]
     places = np.argsort(np.argsort(-values, axis=1), axis=1)
-    kept = (places < wanted[:, None]) & (values > floors[:, None])
-    return np.nonzero(kept)[0], columns[kept], values[kept]
+    kept = (places < wanted[rows, None]) & (values > floors[rows, None])
+    return rows[np.nonzero(kept)[0]], columns[kept], values[kept]
 
 
 def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

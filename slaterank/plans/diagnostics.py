@@ -91,7 +91,7 @@ def map_bootstrap_interval(
 
 
 def _stored_validation(tables: Tables, split: Split, reg: float) -> DataFrame:
-    return materialize(tables.scored_validation(split, reg).drop("shown_at"))
+    return materialize(tables.scored_validation(split, reg))
 
 
 def _held_out_counts(tables: Tables, split: Split, reg: float) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slaterank.operators.click_model import fit_logistic, is_for_weighing
-from slaterank.operators.ctr import ctr_scores
+from slaterank.operators.ctr import ctr_scores, scores_from_counts
 from slaterank.operators.factorization import (
     AlsSettings,
     completed_rating_means,
@@ -95,7 +95,7 @@ def evaluate_neighbours(
         partial(_delivered_sets, delivery, Split(fraction, holdout, seed)),
         lambda: materialize(delivery.profiles()),
     )
-    scored = materialize(_score_with_fallback(train, validation, profiles, reg, n))
+    scored = materialize(_score_with_fallback(validation, ctr_scores(train, reg), profiles, n))
     console.preview("Ranked displays", _first_rankings(scored, k, descending))
 
     scorings = {name: _directed(name, descending) for name in ("score", "plain_score")}
@@ -286,11 +286,10 @@ def _first_rankings(scored: DataFrame, k: int, descending: bool) -> DataFrame:
 
 
 def _score_with_fallback(
-    train: DataFrame, validation: DataFrame, profiles: DataFrame, reg: float, n: int
+    validation: DataFrame, own_scores: DataFrame, profiles: DataFrame, n: int
 ) -> DataFrame:
     """Validation rows with their ``exact_score``, and ``score`` and ``plain_score`` to rank by."""
-    own_scores = materialize(ctr_scores(train, reg))
-    scores = with_borrowed_scores(own_scores, profiles, n, needed=validation)
+    scores = with_borrowed_scores(materialize(own_scores), profiles, n, needed=validation)
     comparable = F.round("score", SCORE_DECIMALS)
     variants = scores.select(
         "ad_id",
@@ -305,9 +304,8 @@ def _precisions_with_and_without_fallback(
     tables: Tables, split: Split, reg: float, k: int, n: int
 ) -> DataFrame:
     """Each held-out display's AP as ``plain`` and ``fallback``, and the ``gain`` between them."""
-    impressions = tables.impressions()
-    validation = materialize(split.validation(impressions).drop("shown_at"))
-    scored = _score_with_fallback(split.train(impressions), validation, tables.profiles(), reg, n)
+    counts, validation = tables.counts_and_validation(split)
+    scored = _score_with_fallback(validation, scores_from_counts(counts, reg), tables.profiles(), n)
     scorings = {"plain": F.col("plain_score"), "fallback": F.col("score")}
     precisions = average_precision(scored, k, scorings=scorings)
     return precisions.withColumn("gain", F.col("fallback") - F.col("plain"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slaterank.functions.rates import is_click, rows_and_clicks, smoothed_ctr
 from slaterank.functions.sampling import fold_number
-from slaterank.operators.ctr import ad_counts, ad_counts_where
+from slaterank.operators.ctr import ad_counts_where
 from slaterank.operators.joins import lookup
 from slaterank.operators.metrics import average_precision, compare_scorings, mean_average_precision
 from slaterank.operators.ranking import score_impressions
@@ -25,11 +25,10 @@ def ranking_baselines(
     spark: SparkSession, folder: str, *, split: Split = Split(), reg: float = REG, k: int = CUTOFF
 ) -> DataFrame:
     """Set the MAP of ``ctr`` against popularity, no model at all, and knowing the clicks."""
-    impressions = Tables(spark, folder).impressions().select(*CLICK_COLUMNS)
-    validation = split.validation(impressions)
+    counts, validation = Tables(spark, folder).counts_and_validation(split)
     slot = ["display_id", "ad_id"]
     clicked = validation.where(is_click()).select(*slot, F.lit(1).alias("won")).distinct()
-    rows = lookup(lookup(validation, ad_counts(split.train(impressions)), "ad_id"), clicked, slot)
+    rows = lookup(lookup(validation, counts, "ad_id"), clicked, slot)
     scorings = {
         "ctr": smoothed_ctr(reg),
         "most_clicked": F.zeroifnull("n_clicks"),
@@ -49,8 +48,8 @@ def smoothing_sweep(
     k: int = CUTOFF,
 ) -> DataFrame:
     """MAP for each amount of smoothing. ``is_best`` marks the highest; ties go to the least."""
-    impressions = Tables(spark, folder).impressions()
-    rows = lookup(split.validation(impressions), ad_counts(split.train(impressions)), "ad_id")
+    counts, validation = Tables(spark, folder).counts_and_validation(split)
+    rows = lookup(validation, counts, "ad_id")
     results = compare_scorings(rows, {reg: smoothed_ctr(reg) for reg in regs}, "reg", k)
     # The window holds one row per value of reg.
     best_first = Window.orderBy(F.round(f"map_at_{k}", SCORE_DECIMALS).desc(), "reg")

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slaterank.operators.ctr import ctr_scores
+from slaterank.operators.ctr import ad_counts_without, ctr_scores, scores_from_counts
 from slaterank.operators.profiles import ad_profiles, first_record_per_key
 from slaterank.operators.ranking import score_impressions
 from slaterank.operators.ratings import rating_counts
@@ -51,11 +51,20 @@ class Tables:
             return ctr_scores(self.impressions(), reg)
         return StoredTable(self.spark, published).read().withColumnRenamed("ctr", "score")
 
+    def counts_and_validation(self, split: Split) -> tuple[DataFrame, DataFrame]:
+        """Each ad's training counts, and the materialized validation impressions.
+
+        Hashing a display id costs several times more than reading its row. So the log is hashed
+        once, to set the validation rows aside, and the training counts are all counts less theirs.
+        """
+        impressions = self.impressions().select(*CLICK_COLUMNS)
+        validation = materialize(split.validation(impressions))
+        return ad_counts_without(split.sample(impressions), validation), validation
+
     def scored_validation(self, split: Split, reg: float) -> DataFrame:
         """The validation impressions, with their ad's training click-through rate as ``score``."""
-        impressions = self.impressions()
-        scores = ctr_scores(split.train(impressions), reg)
-        return score_impressions(split.validation(impressions), scores)
+        counts, validation = self.counts_and_validation(split)
+        return score_impressions(validation, scores_from_counts(counts, reg))
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slaterank.operators.ctr import clicked_rows, ctr_scores
+from slaterank.operators.ctr import clicked_rows, scores_from_counts
 from slaterank.operators.personal import affinities, with_user
 from slaterank.operators.ranking import (
     nest_items,
@@ -72,11 +72,10 @@ def user_affinity_ranking(
     ``affinity`` adds up an ad's attribute matches with those ads. Its training ``ctr`` breaks ties.
     """
     tables = Tables(spark, folder)
-    impressions, events = tables.impressions(), tables.events()
-    train = split.train(impressions)
-    shown = split.validation(impressions).select("display_id", "ad_id").distinct()
-    history = with_user(clicked_rows(train), events)
-    candidates = affinities(with_user(shown, events), history, tables.profiles())
-    scored = score_impressions(candidates, ctr_scores(train, reg))
+    (counts, validation), events = tables.counts_and_validation(split), tables.events()
+    shown = with_user(validation.select("display_id", "ad_id").distinct(), events)
+    history = with_user(split.train(clicked_rows(tables.impressions())), events)
+    candidates = affinities(shown, history, tables.profiles())
+    scored = score_impressions(candidates, scores_from_counts(counts, reg))
     ordered = scored.select("display_id", "ad_id", "affinity", F.col("score").alias("ctr"))
     return rank_all_ads(ordered, "affinity", "ctr")

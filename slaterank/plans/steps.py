@@ -249,7 +249,7 @@ def score_impressions(
     spark: SparkSession, folder: str, *, split: Split = Split(), reg: float = REG
 ) -> DataFrame:
     """The validation impressions with their ad's click-through score, which is 0 for a cold ad."""
-    return Tables(spark, folder).scored_validation(split, reg).select(*CLICK_COLUMNS, "score")
+    return Tables(spark, folder).scored_validation(split, reg)
 
 
 def top_k_per_display(

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from slaterank.functions.csv_text import split_fields, typed_field
 from slaterank.sources import files
-from slaterank.sources.tables import stream_reader
 
 LINE_SCHEMA = "line_no bigint, line string"
 
@@ -72,10 +71,8 @@ class CsvLines:
 
     def split(self) -> DataFrame:
         """Every line, with the flag ``skipped`` and its array of ``fields``."""
-        line = F.col("line")
-        skipped = (F.trim(line) == "") | (line == self.header)
-        fields = _computed_once(split_fields(line).alias("fields"))
-        return self.lines.select("*", skipped.alias("skipped"), fields)
+        fields = _computed_once(split_fields(F.col("line")).alias("fields"))
+        return self.lines.select("*", self._is_skipped().alias("skipped"), fields)
 
     def field(self, name: str) -> Column:
         """The named field of a row of ``split()``, as text; null if it is empty."""
@@ -102,9 +99,12 @@ class CsvLines:
     def fingerprint(self) -> str:
         """A name for this content, whatever its path, line order or division into files."""
         hashes = F.sum(F.xxhash64("line").cast("decimal(38, 0)"))
-        n_lines, total = self.lines.agg(F.count("*"), hashes).first()
+        n_lines, total = self.lines.where(~self._is_skipped()).agg(F.count("*"), hashes).first()
         return f"{n_lines}-{int(total or 0) % 2**64:016x}"
 
+    def _is_skipped(self) -> Column:
+        return (F.trim("line") == "") | (F.col("line") == self.header)
+
     def _record_lines(self) -> DataFrame:
         return self.split().where(~F.col("skipped") & (F.size("fields") == len(self.columns)))
 
@@ -114,13 +114,10 @@ def read_feed(spark: SparkSession, folder: str, feed: Feed) -> CsvLines:
 
     A file's own header says where its columns are, so it may order them freely and have more.
     """
-    path = files.join(folder, feed.file_name)
-    if files.exists(spark, path):
-        return read_csv(spark, path, feed.header)
-    path = files.join(folder, f"{feed.line_table}.parquet")
-    if files.exists(spark, path):
-        return CsvLines(spark.read.schema(LINE_SCHEMA).parquet(path), feed.header)
-    raise FileNotFoundError(f"{folder} has neither {feed.file_name} nor {feed.line_table}.parquet")
+    name = _delivered_as(spark, folder, feed)
+    if name == feed.file_name:
+        return read_csv(spark, files.join(folder, name), feed.header)
+    return CsvLines(spark.read.schema(LINE_SCHEMA).parquet(files.join(folder, name)), feed.header)
 
 
 def read_csv(spark: SparkSession, path: str, header_if_empty: str = "") -> CsvLines:
@@ -138,18 +135,19 @@ def read_csv(spark: SparkSession, path: str, header_if_empty: str = "") -> CsvLi
     return CsvLines(lines, _first_line(spark, path) or header_if_empty)
 
 
-def stream_feed(
-    spark: SparkSession, folder: str, feed: Feed, files_per_batch: int | None = None
-) -> CsvLines:
+def stream_feed(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int) -> CsvLines:
     """Stream the CSV files that arrive in the folder of the feed's name, or else its line table."""
-    reader = stream_reader(spark, files_per_batch)
-    path = files.join(folder, feed.file_name)
-    if files.exists(spark, path):
-        text = reader.text(files.watch_pattern(folder, feed.file_name))
-        lines = text.selectExpr("_metadata.file_path AS file", "value AS line")
-        return CsvLines(lines, _first_line(spark, path) or feed.header)
-    pattern = files.watch_pattern(folder, f"{feed.line_table}.parquet")
-    return CsvLines(reader.schema(LINE_SCHEMA).parquet(pattern), feed.header)
+    name = _delivered_as(spark, folder, feed)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    arriving = files.watch_pattern(folder, name)
+    if name == feed.file_name:
+        lines = reader.text(arriving).selectExpr("_metadata.file_path AS file", "value AS line")
+        return CsvLines(lines, _first_line(spark, files.join(folder, name)) or feed.header)
+    return CsvLines(reader.schema(LINE_SCHEMA).parquet(arriving), feed.header)
+
+
+def _delivered_as(spark: SparkSession, folder: str, feed: Feed) -> str:
+    return files.first_present(spark, folder, feed.file_name, f"{feed.line_table}.parquet")
 
 
 def _computed_once(*columns: Column) -> Column:

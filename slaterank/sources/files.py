@@ -20,6 +20,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def first_present(spark: SparkSession, folder: str, *names: str) -> str:
+    """The first of the names that exists in the folder."""
+    for name in names:
+        if exists(spark, join(folder, name)):
+            return name
+    raise FileNotFoundError(f"{folder} has no {' and no '.join(names)}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     file_system, location = locate(spark, folder)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from slaterank.operators.joins import lookup
 from slaterank.sources import files
 
 # A keyed table is written whole again once a read would have to merge more commits than this.
@@ -102,7 +103,7 @@ class StoredTable:
             return stored
         lowest, highest = rows.agg(F.min(on[0]), F.max(on[0])).first()
         nearby = stored.where(F.col(on[0]).between(lowest, highest))
-        return nearby.join(rows.select(*on).distinct(), on, "left_semi")
+        return lookup(nearby, rows.select(*on).distinct(), on, "left_semi")
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         if not commits and self._schema is None:

@@ -5,7 +5,6 @@ may be null and any row may come twice. The first column of each catalogue is it
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from slaterank.sources import files
 from slaterank.sources.stored import StoredTable
@@ -28,23 +27,17 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, or else the table that a loading job stored under ``name``."""
-    path = files.join(folder, f"{name}.parquet")
-    if files.exists(spark, path):
+    path = files.join(folder, files.first_present(spark, folder, f"{name}.parquet", name))
+    if path.endswith(".parquet"):
         return spark.read.schema(SCHEMAS[name]).parquet(path)
-    stored = StoredTable(spark, files.join(folder, name), schema=SCHEMAS[name])
+    stored = StoredTable(spark, path, schema=SCHEMAS[name])
     if not stored.exists():
-        raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor a stored table {name}")
+        raise FileNotFoundError(f"no load of {path} has completed")
     return stored.read()
 
 
-def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
-def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """The rows of the files that are in, or arrive in, ``<name>.parquet``."""
-    reader = stream_reader(spark, files_per_batch).schema(SCHEMAS[name])
-    return reader.parquet(files.watch_pattern(folder, f"{name}.parquet"))
+    arriving = files.watch_pattern(folder, files.first_present(spark, folder, f"{name}.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(arriving)

@@ -19,7 +19,7 @@ from slaterank.sources.stored import StoredTable
 class Pace:
     """With ``every``, such as ``"1 minute"``, a job keeps running instead of stopping when idle."""
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
     every: str | None = None
 
 

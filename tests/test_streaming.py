@@ -78,6 +78,11 @@ def test_a_table_in_one_file_is_one_batch(spark, request, job, folder):
     assert_matches_sql(job(spark, folder), folder, statement)
 
 
+def test_a_missing_input_is_an_error_rather_than_an_idle_stream(landing):
+    with pytest.raises(FileNotFoundError, match="ad_impressions"):
+        landing.run(counts.stream_ad_ctr)
+
+
 def test_daily_map_revises_precisions_and_days(landing, awkward, monkeypatch):
     select = "SELECT DISTINCT display_id FROM impressions WHERE held_out"
     held_out = {d for (d,) in query(awkward, inputs_sql.statement(inputs_sql.IMPRESSIONS, select))}
