@@ -81,6 +81,9 @@ def build_parser() -> argparse.ArgumentParser:
                 _add_option(command, option.name, option.annotation, option.default)
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder")
         command.add_argument("--master", help="the Spark master, unless spark-submit gives one")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
     return parser
 
 
@@ -110,7 +113,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     arguments = parser.parse_args(argv)
-    with build_session(arguments.master) as spark, temporary_scratch(spark):
+    settings = dict(setting.partition("=")[::2] for setting in arguments.conf)
+    with build_session(arguments.master, settings) as spark, temporary_scratch(spark):
         try:
             run(spark, arguments)
         except (ValueError, FileNotFoundError) as error:

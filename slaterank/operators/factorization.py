@@ -194,8 +194,8 @@ def _index(ratings: DataFrame, key: str) -> tuple[DataFrame, Row]:
     """The users or ads, with their ``n_ratings`` and a dense ``id``, and the sizes of that side."""
     totals = ratings.groupBy(key).agg(*summed("n_ratings"))
     indexed = materialize(with_dense_index(totals, key, "id"))
-    sizes = [F.count("*").alias("n"), F.max("n_ratings").alias("largest"), *summed("n_ratings")]
-    return indexed, indexed.agg(*sizes).first()
+    largest = F.zeroifnull(F.max("n_ratings")).alias("largest")
+    return indexed, indexed.agg(F.count("*").alias("n"), largest, *summed("n_ratings")).first()
 
 
 def _fit_in_blocks(

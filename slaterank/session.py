@@ -9,43 +9,51 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings. Adaptive execution is what sizes shuffles, chooses
-# broadcasts from measured sizes and splits the join partitions of dominant keys.
+# Results never depend on the settings in this module. Adaptive execution is what sizes shuffles,
+# chooses broadcasts from measured sizes and splits the join partitions of dominant keys.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The narrow rows of one key compress so well that the default would be some 40 million rows.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Loops and sweeps run the same stages again and again; let them share compiled code.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 # Inputs that suit one machine are small enough for Spark's defaults to leave most cores idle.
 LOCAL_SETTINGS = {
-    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.buffer.pageSize": "2m",
+}
+
+# These cannot be changed once the session has started.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings; ``master`` defaults to that of spark-submit."""
-    builder = SparkSession.builder.appName("slaterank").config(map=RECOMMENDED_SETTINGS)
+    """Start a session, with the recommended value for each setting that nobody else has set."""
+    builder = SparkSession.builder.appName("slaterank")
     if master:
-        builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
-    return builder.config(map=dict(settings or {})).getOrCreate()
+        builder = builder.master(master)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    defaults = RECOMMENDED_SETTINGS | (LOCAL_SETTINGS if is_local(context.master) else {})
+    for key, value in defaults.items():
+        if not context.getConf().contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def is_local(master: str) -> bool:

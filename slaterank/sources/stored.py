@@ -1,9 +1,12 @@
 """Parquet tables that jobs replace or add to, safely across stops and reruns.
 
-Every write goes to a new numbered subfolder, a *commit*, and counts only once Spark has left its
+Every write goes to a new subfolder, a *commit*, and counts only once Spark has left its
 ``_SUCCESS`` marker there. So readers see the table before or after a write, never in between, and
 nothing is overwritten or deleted. A write may carry a tag, such as a batch or delivery id; writing
 a tag again does nothing. A table has one writer at a time.
+
+A commit's name, ``commit=<number>-from<first>-<key columns>-<tag>``, is all the bookkeeping there
+is. The commit takes the place of those numbered ``first`` and above.
 """
 
 import re
@@ -17,25 +20,25 @@ from pyspark.sql.types import StructType
 from slaterank.operators.joins import lookup
 from slaterank.sources import files
 
-# A keyed table is written whole again once a read would have to merge more commits than this.
-MAX_COMMITS_TO_MERGE = 16
+COMMITS_PER_MERGE = 16
 
-_COMMIT_NAME = re.compile(r"commit=([0-9]+)-(whole|part)-(.*)")
+_COMMIT_NAME = re.compile(r"commit=([0-9]+)-from([0-9]+)-([\w.]*)-(.*)")
 _TAG = re.compile(r"[A-Za-z0-9_.-]*")
 
 
 class _Commit(NamedTuple):
     number: int
-    whole: bool
+    first: int
+    key: list[str]
     tag: str
-    path: str
+    name: str
 
 
 class StoredTable:
     """The table at ``path``.
 
-    With a ``key``, added rows supersede all earlier rows of their key (an upsert); without one
-    they are appended. With a ``schema``, the table reads as empty before its first write.
+    If the writer gives a ``key``, added rows supersede all earlier rows of their key (an upsert);
+    otherwise they are appended. With a ``schema``, the table reads as empty before its first write.
     """
 
     def __init__(
@@ -60,37 +63,26 @@ class StoredTable:
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has completed."""
-        return bool(self._tagged(tag))
+        return bool(tag and self._tagged(tag))
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the table's whole content."""
-        if not (tag and self.has(tag)):
-            self._write(rows, "whole", tag)
+        if not self.has(tag):
+            self._write(rows, tag, first=0)
 
     def add(self, rows: DataFrame, tag: str) -> None:
         """Upsert or append ``rows``, once per tag."""
-        if self.has(tag):
-            return
-        self._write(rows, "part", tag)
-        if self.key and len(self._current_commits()) > MAX_COMMITS_TO_MERGE:
-            self.replace(self.read().repartitionByRange(*self.key))
+        if not self.has(tag):
+            self._write(rows, tag)
+        self._merge_recent_commits()
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        commits = self._current_commits()
-        if not self.key or len(commits) < 2:
-            return self._scan(commits).drop("commit")
-        # The oldest commit is usually the bulk of the table, so it stays out of the window.
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
-        changes = self._scan(commits[1:])
-        if len(commits) > 2:
-            changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        untouched = self._scan(commits[:1]).join(changes.select(*self.key), self.key, "left_anti")
-        return changes.drop("_age").unionByName(untouched).drop("commit")
+        return self._combine(self._current_commits())
 
     def read_tag(self, tag: str) -> DataFrame:
         """The rows of the write with this tag."""
-        return self._scan(self._tagged(tag)).drop("commit")
+        return self._combine(self._tagged(tag))
 
     def read_matching(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The stored rows whose key, or whose columns ``on``, also occur in ``rows``.
@@ -105,6 +97,30 @@ class StoredTable:
         nearby = stored.where(F.col(on[0]).between(lowest, highest))
         return lookup(nearby, rows.select(*on).distinct(), on, "left_semi")
 
+    def _merge_recent_commits(self) -> None:
+        """Merge the newest commits whenever enough of them stand for about as many writes each.
+
+        Over n writes, a row is rewritten about log n times and a read opens about log n folders.
+        """
+        while len(recent := self._current_commits()[-COMMITS_PER_MERGE:]) == COMMITS_PER_MERGE:
+            oldest, *_, newest = (commit.number - commit.first + 1 for commit in recent)
+            if oldest >= 2 * newest:
+                return
+            merged = self._combine(recent)
+            in_key_order = merged.repartitionByRange(*self.key) if self.key else merged
+            self._write(in_key_order, tag="", first=recent[0].first)
+
+    def _combine(self, commits: list[_Commit]) -> DataFrame:
+        if len(commits) < 2 or not commits[-1].key:
+            return self._scan(commits).drop("commit")
+        # The oldest commit is usually the bulk of the table, so it stays out of the window.
+        key, changes = commits[-1].key, self._scan(commits[1:])
+        untouched = self._scan(commits[:1]).join(changes.select(*key), key, "left_anti")
+        if len(commits) > 2:
+            age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("commit")))
+            changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+        return changes.unionByName(untouched).drop("commit")
+
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         if not commits and self._schema is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
@@ -112,44 +128,45 @@ class StoredTable:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
             return self.spark.range(0).select(*nulls).where(F.lit(False))
         reader = self.spark.read.format(self._format).options(basePath=self.path, header=True)
+        paths = [files.join(self.path, commit.name) for commit in commits]
         if self._schema is None:
-            return reader.load([commit.path for commit in commits])
-        rows = reader.schema(self._schema).load([commit.path for commit in commits])
+            return reader.load(paths)
+        rows = reader.schema(self._schema).load(paths)
         # A partitioned table without rows has no files, and so no commit column.
         return rows.select(*self._schema.names, *{"commit"}.intersection(rows.columns))
 
-    def _write(self, rows: DataFrame, extent: str, tag: str) -> None:
+    def _write(self, rows: DataFrame, tag: str, first: int | None = None) -> None:
         if not _TAG.fullmatch(tag):
             raise ValueError(f"a tag may hold letters, digits, '_', '.' and '-' only, got {tag!r}")
         number = max((commit.number for commit in self._attempts()), default=0) + 1
+        first = number if first is None else first
+        name = f"commit={number:010d}-from{first}-{'.'.join(self.key)}-{tag}"
         writer = rows.write.format(self._format).partitionBy(*self._partition_by)
         writer.option("header", True)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(files.join(self.path, f"commit={number:010d}-{extent}-{tag}"))
+        writer.save(files.join(self.path, name))
         self._schema = rows.schema
 
     def _attempts(self) -> list[_Commit]:
         """Every commit folder, oldest first, those of stopped writes included."""
         matches = map(_COMMIT_NAME.fullmatch, files.list_names(self.spark, self.path))
         return [
-            _Commit(int(match[1]), match[2] == "whole", match[3], files.join(self.path, match[0]))
-            for match in matches
-            if match
+            _Commit(int(match[1]), int(match[2]), re.findall(r"\w+", match[3]), match[4], match[0])
+            for match in filter(None, matches)
         ]
 
     def _is_complete(self, commit: _Commit) -> bool:
-        return files.exists(self.spark, files.join(commit.path, "_SUCCESS"))
+        return files.exists(self.spark, files.join(self.path, commit.name, "_SUCCESS"))
 
     def _tagged(self, tag: str) -> list[_Commit]:
         return [c for c in self._attempts() if c.tag == tag and self._is_complete(c)]
 
     def _current_commits(self) -> list[_Commit]:
-        """The newest whole commit and the parts added since."""
+        """The complete commits whose place no later one has taken, oldest first."""
         commits = []
-        for commit in filter(self._is_complete, reversed(self._attempts())):
-            commits.insert(0, commit)
-            if commit.whole:
-                break
+        for commit in reversed(self._attempts()):
+            if (not commits or commit.number < commits[0].first) and self._is_complete(commit):
+                commits.insert(0, commit)
         return commits
 
 

@@ -11,8 +11,8 @@ def crash_after_each_write(monkeypatch) -> None:
     """Let every write to a stored table complete, and then stop the job that made it."""
     write = StoredTable._write
 
-    def write_and_crash(*arguments):
-        write(*arguments)
+    def write_and_crash(*arguments, **options):
+        write(*arguments, **options)
         raise Crash("stopped by the test")
 
     monkeypatch.setattr(StoredTable, "_write", write_and_crash)

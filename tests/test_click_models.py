@@ -107,6 +107,15 @@ def test_the_blend_keeps_up_with_the_best_scorer(spark, medium):
     assert blend.map_at_12 > max(row.map_at_12 for row in results.values()) - 0.005
 
 
+def test_the_blend_learns_to_trust_the_scorer_that_is_right(spark, tmp_path):
+    # The higher id always wins, so only a learned weight can beat the order of the ids.
+    rows = [(display, ad, int(ad == 3)) for display in range(200) for ad in (1, 2, 3)]
+    rows += [(None, 1, 1), (5, None, 1), (5, 1, None), (5, 1, 2)]
+    results = evaluation.blend_scorers(spark, write_tables(tmp_path, ad_impressions=rows)).collect()
+    expected = {"ctr": 1, "neighbours": 1, "als": 1 / 3, "blend": 1}
+    assert {row.scorer: row.map_at_12 for row in results} == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("job", [evaluation.scorer_leaderboard, evaluation.blend_scorers])
 def test_every_scorer_has_a_row_even_without_displays(spark, empty, job):
     rows = job(spark, empty).collect()

@@ -11,6 +11,7 @@ from slaterank.plans import evaluation, factor_models, inputs_sql, steps, steps_
 from slaterank.plans.inputs import Tables
 from slaterank.sources import feeds
 from slaterank.sources.stored import StoredTable
+from tests.builders import awkward_tables, write_tables
 from tests.compare import assert_ranked, assert_same_rows, query, share_of_pairs_won
 
 
@@ -82,13 +83,16 @@ def test_published_scores_are_the_grid_means_of_the_published_vectors(spark, awk
         assert row.n_predicted == sum((user, row.ad_id) not in counts for user in users)
 
 
-def test_new_users_are_folded_into_the_published_model(spark, small, tmp_path):
-    users, ads = vectors(factor_models.als_factors(spark, small, output=str(tmp_path)))
+def test_new_users_are_folded_into_the_published_model(spark, tmp_path):
+    tables = awkward_tables()
+    del tables["display_events"][40:]
+    folder = write_tables(tmp_path / "in", **tables)
+    users, ads = vectors(factor_models.als_factors(spark, folder, output=str(tmp_path)))
     clicks, events = inputs_sql.typed(feeds.CLICKS), inputs_sql.typed(feeds.EVENTS)
     statement = f"""SELECT uuid, ad_id FROM {clicks} JOIN {events} USING (display_id)
                     WHERE clicked = 1"""
     clicked, expected = defaultdict(list), []
-    for user, ad in query(small, statement):
+    for user, ad in query(folder, statement):
         if user is not None and user not in users and ad in ads:
             clicked[user].append(ads[ad])
     for user, rows in clicked.items():
@@ -98,9 +102,10 @@ def test_new_users_are_folded_into_the_published_model(spark, small, tmp_path):
 
     model = str(tmp_path / "als_factors")
     assert expected
-    assert_same_rows(factor_models.fold_in_new_users(spark, small, model=model).collect(), expected)
+    folded = factor_models.fold_in_new_users(spark, folder, model=model)
+    assert_same_rows(folded.collect(), expected)
     with pytest.raises(ValueError, match="rank 5"):
-        factor_models.fold_in_new_users(spark, small, model=model, als=AlsSettings(rank=3))
+        factor_models.fold_in_new_users(spark, folder, model=model, als=AlsSettings(rank=3))
 
 
 def test_held_out_pairs_are_predicted_where_both_sides_are_known(spark, awkward, trained):
@@ -161,7 +166,8 @@ def test_the_whole_job_learns_from_the_raw_training_clicks(spark, awkward, capsy
     assert capsys.readouterr().out.count("]|") == 10
 
 
-def test_personal_scores_favour_the_ads_that_get_clicked(spark, medium):
+def checked_personal_scores(spark, folder):
+    """The known rows' scores and labels, after checking the rows against the log."""
     statement = inputs_sql.statement(
         inputs_sql.IMPRESSIONS,
         inputs_sql.CONTEXT,
@@ -172,13 +178,31 @@ def test_personal_scores_favour_the_ads_that_get_clicked(spark, medium):
                            AND ad_id IN (SELECT ad_id FROM learned), false)
            FROM seen WHERE held_out GROUP BY display_id, ad_id, uuid""",
     )
-    truth = {row[:2]: row[2:] for row in query(medium, statement)}
-    rows = factor_models.implicit_personal_ranking(spark, medium).collect()
+    truth = {row[:2]: row[2:] for row in query(folder, statement)}
+    rows = factor_models.implicit_personal_ranking(spark, folder).collect()
     expected = [(*slot, known) for slot, (_, known) in truth.items()]
     assert_same_rows([row[:3] for row in rows], expected)
     assert all(row.known or row.score == 0 for row in rows)
     assert_ranked(rows, "score")
-    assert share_of_pairs_won([(row.score, truth[row[:2]][0]) for row in rows if row.known]) > 0.55
+    return [(row.score, truth[row[:2]][0]) for row in rows if row.known]
+
+
+def test_personal_rankings_cover_every_held_out_ad_once(spark, awkward):
+    assert checked_personal_scores(spark, awkward)
+
+
+def test_personal_scores_favour_the_ads_that_get_clicked(spark, medium):
+    assert share_of_pairs_won(checked_personal_scores(spark, medium)) > 0.55
+
+
+def test_recommendations_are_the_best_of_all_unclicked_ads(spark, awkward):
+    rated = rating_counts(awkward, inputs_sql.TRAIN_RATINGS)
+    users, ads = vectors(steps.als_fit(spark, awkward, als=factor_models.IMPLICIT))
+    expected = []
+    for user, vector in users.items():
+        scores = sorted((-float(vector @ ads[ad]), ad) for ad in ads if (user, ad) not in rated)
+        expected += [(user, no, ad, -score) for no, (score, ad) in enumerate(scores[:10], 1)]
+    assert_same_rows(factor_models.recommend_ads(spark, awkward).collect(), expected, 1e-4)
 
 
 def test_recommendations_are_new_to_the_user_and_foresee_clicks(spark, medium):
@@ -198,8 +222,10 @@ def test_recommendations_are_new_to_the_user_and_foresee_clicks(spark, medium):
     assert len(later & recommended) / len(later) > 5 * 10 / len(ads)
 
 
-def test_similar_ads_are_the_closest_and_share_users(spark, small):
-    rows = factor_models.similar_ads_by_factors(spark, small).collect()
+@pytest.mark.parametrize("folder", ["small", "awkward"])
+def test_similar_ads_are_the_closest_and_share_users(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    rows = factor_models.similar_ads_by_factors(spark, folder).collect()
     place = {row.ad_id: i for i, row in enumerate(rows)}
     matrix = np.array([row.factors for row in rows])
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -211,7 +237,7 @@ def test_similar_ads_are_the_closest_and_share_users(spark, small):
         assert len(set(row.neighbour_ids) - {row.ad_id}) == 10
 
     clicked = defaultdict(lambda: np.zeros(len(rows)))
-    for user, ad in rating_counts(small):
+    for user, ad in rating_counts(folder):
         clicked[user][place[ad]] = 1
     together = sum(np.outer(ads, ads) for ads in clicked.values()) > 0
     different = ~np.eye(len(rows), dtype=bool)

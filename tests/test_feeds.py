@@ -1,7 +1,9 @@
 """Reading raw CSV. The corrupted lines here are made up for the tests."""
 
 import gzip
+import random
 from datetime import datetime
+from itertools import batched
 
 import pytest
 
@@ -60,6 +62,15 @@ def test_quotes_wrap_commas_and_text_is_kept_whole(spark):
     assert_same_rows(csv.records().collect(), [("1,2", " padded "), (None, ","), ("é", long)])
 
 
+def test_any_fields_survive_a_trip_through_a_line(spark):
+    rng = random.Random(6)
+    alphabet = "ab, ,\t\\'#é\u2028\U0001f600"
+    fields = ["".join(rng.choices(alphabet, k=rng.randrange(6))) for _ in range(6000)]
+    written = [f'"{text}"' if "," in text or rng.random() < 0.3 else text for text in fields]
+    csv = lines_of(spark, "one,two,three", *map(",".join, batched(written, 3)))
+    assert [text or "" for record in csv.records().collect() for text in record] == fields
+
+
 def test_a_file_is_read_by_its_own_header(spark, tmp_path):
     text = '﻿clicked,"note",ad_id,display_id\r\n1,"a,b",10,5\r\n0,11,5\r\n'
     (tmp_path / feeds.CLICKS.file_name).write_bytes(text.encode())

@@ -104,5 +104,14 @@ def test_bootstrap_intervals_agree_with_the_normal_approximation(spark, medium,
     assert high == pytest.approx(expected + 1.96 * error, abs=0.3 * error)
 
 
+def test_bootstrap_interval_agrees_with_really_resampling_the_displays(spark, awkward):
+    values = sorted(ap for _, ap in query(awkward, steps_sql.AVERAGE_PRECISION))
+    rng = random.Random(8)
+    means = [statistics.fmean(rng.choices(values, k=len(values))) for _ in range(10_000)]
+    low, *_, high = statistics.quantiles(means, n=40)
+    result = diagnostics.map_bootstrap_interval(spark, awkward, resamples=10_000).first()
+    assert (result.ci_low, result.ci_high) == pytest.approx((low, high), abs=0.05 * (high - low))
+
+
 def test_bootstrap_interval_of_nothing_is_null(spark, empty):
     assert diagnostics.map_bootstrap_interval(spark, empty).collect() == [(0, None, None, None)]

@@ -43,7 +43,7 @@ def test_files_without_their_marker_are_not_read(spark, tmp_path):
     table = table_at(spark, tmp_path, schema=SCHEMA)
     writer = frame(spark, SCHEMA, [(1, "half")]).write
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(f"{table.path}/commit=0000000001-part-first")
+    writer.parquet(f"{table.path}/commit=0000000001-from1--first")
     assert not table.has("first") and table.read().isEmpty()
 
 
@@ -57,7 +57,7 @@ def test_a_tag_is_written_once(spark, tmp_path):
 
 
 def test_an_upsert_supersedes_all_rows_of_its_keys_also_across_merges(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_COMMITS_TO_MERGE", 3)
+    monkeypatch.setattr(stored, "COMMITS_PER_MERGE", 4)
     table, expected = table_at(spark, tmp_path, key=["id"]), []
     writes = [
         [(1, "a"), (1, "b"), (2, "a")],
@@ -69,11 +69,22 @@ def test_an_upsert_supersedes_all_rows_of_its_keys_also_across_merges(spark, tmp
     for number, rows in enumerate(writes):
         table.add(frame(spark, SCHEMA, rows), f"write_{number}")
         expected = [row for row in expected if row[0] not in dict(rows)] + rows
-        assert_same_rows(table.read().collect(), expected)
+        assert_same_rows(table_at(spark, tmp_path).read().collect(), expected)
     assert table.has("write_0")
     assert not any("write_0" in path for path in table.read().inputFiles())
 
 
+def test_merging_keeps_reads_short_without_rewriting_old_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "COMMITS_PER_MERGE", 3)
+    table, folders = table_at(spark, tmp_path), []
+    for number in range(12):
+        table.add(spark.range(number, number + 1, numPartitions=1), f"write_{number}")
+        folders.append({Path(path).parent.name for path in table.read().inputFiles()})
+    assert sorted(row.id for row in table.read().collect()) == list(range(12))
+    assert [len(read) for read in folders] == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2]
+    assert folders[8] < folders[11]
+
+
 def test_matching_rows_are_found_with_a_range_pushed_into_the_scan(spark, tmp_path):
     table = table_at(spark, tmp_path, key=["id"])
     table.replace(spark.range(100))
