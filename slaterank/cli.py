@@ -53,6 +53,26 @@ _JOB_MODULES = (
     steps,
 )
 
+# Options that many jobs share. The others are explained by their job's description.
+_OPTION_HELP = {
+    "fraction": "share of the displays to use",
+    "holdout": "share of the used displays to validate on",
+    "seed": "seed of the hashes that draw displays",
+    "reg": "unclicked impressions added to every ad's rate",
+    "k": "positions of a ranking that count",
+    "n": "how many to consult or list",
+    "descending": "put the highest score first",
+    "quiet": "skip the previews and the elapsed time",
+    "rank": "length of the user and ad vectors",
+    "iterations": "passes of the fit",
+    "reg_param": "penalty on a vector's squared length, per rating",
+    "implicit": "also take unclicked pairs as weak negatives",
+    "alpha": "extra weight of a click in the implicit model",
+    "factor_seed": "seed of the starting vectors",
+    "files_per_batch": "most files of one input in a batch",
+    "every": "keep running, with a batch at this interval, such as '1 minute'",
+}
+
 
 def jobs() -> dict[str, Job]:
     return {
@@ -103,7 +123,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job, and save its result as Parquet or print its first rows."""
     options = job_options(arguments)
     result = arguments.job(spark, arguments.folder, **options)
-    prints_its_own_result = "quiet" in options
+    prints_its_own_result = options.get("quiet") is False
     if arguments.save:
         result.write.parquet(arguments.save)
     elif not prints_its_own_result:
@@ -127,7 +147,8 @@ def _options(job: Job) -> list[inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, annotation, default) -> None:
-    flag, help_text = "--" + name.replace("_", "-"), "default: %(default)s"
+    flag = "--" + name.replace("_", "-")
+    help_text = f"{_OPTION_HELP.get(name, '')} (default: %(default)s)"
     if name == "output":
         # Scratch folders do not outlive a command, so tables must go somewhere that does.
         command.add_argument(flag, required=True, help="the folder for the job's stored tables")

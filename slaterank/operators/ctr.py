@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slaterank.functions.rates import is_click, rows_and_clicks, smoothed_ctr, summed
-from slaterank.operators.joins import lookup
+from slaterank.operators.joins import lookup, stack
 from slaterank.operators.ordering import with_totals_before
 from slaterank.operators.profiles import ATTRIBUTES, attribute_values
 from slaterank.operators.splitting import TRAIN, VALIDATION, Split
@@ -28,9 +28,11 @@ def ad_counts(impressions: DataFrame) -> DataFrame:
 
 def ad_counts_without(impressions: DataFrame, part: DataFrame) -> DataFrame:
     """Each ad's counts among the ``impressions`` that are not in ``part``, a subset of them."""
-    taken = ad_counts(part).selectExpr("ad_id", "-n_rows AS n_rows", "-n_clicks AS n_clicks")
-    both = ad_counts(impressions).unionByName(taken)
-    return both.groupBy("ad_id").agg(*summed("n_rows", "n_clicks"))
+    signed = stack([impressions.withColumn("sign", F.lit(1)), part.withColumn("sign", F.lit(-1))])
+    return signed.groupBy("ad_id").agg(
+        F.sum("sign").alias("n_rows"),
+        F.sum(F.col("sign") * is_click().cast("int")).alias("n_clicks"),
+    )
 
 
 def ad_counts_where(impressions: DataFrame, parts: Mapping[str, Column]) -> DataFrame:

@@ -26,6 +26,6 @@ class Console:
         if self._quiet:
             return result
         result = materialize(result)
-        self.preview(title, result)
+        self.preview(title, result.orderBy(*result.columns))
         print(f"Elapsed: {time.monotonic() - self._started:.1f} seconds")
         return result

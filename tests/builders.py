@@ -47,7 +47,9 @@ def add_file(folder: Path, name: str, rows) -> None:
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     number = len(list(table.iterdir()))
-    pq.write_table(arrow_table(_SCHEMAS[name], rows), table / f"part-{number}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(arrow_table(_SCHEMAS[name], rows), table / ".arriving")
+    (table / ".arriving").rename(table / f"part-{number}.parquet")
 
 
 def numbered(*lines: str) -> list[tuple[int, str]]:

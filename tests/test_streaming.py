@@ -1,5 +1,7 @@
 """The streams, fed shuffled rows in several deliveries, against the batch result over all rows."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -78,6 +80,28 @@ def test_a_table_in_one_file_is_one_batch(spark, request, job, folder):
     assert_matches_sql(job(spark, folder), folder, statement)
 
 
+def test_a_running_stream_picks_up_new_files(landing, spark):
+    def wait_for(n_rows):
+        table = StoredTable(spark, f"{landing.output}/ad_ctr")
+        deadline = time.monotonic() + 120
+        while not (table.exists() and table.read().first().n_rows == n_rows):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    landing.deliver(ad_impressions=[(1, 7, 1)])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(landing.run, counts.stream_ad_ctr, pace=Pace(every="1 second"))
+        try:
+            wait_for(1)
+            landing.deliver(ad_impressions=[(2, 7, 0)])
+            wait_for(2)
+        finally:
+            for stream in spark.streams.active:
+                stream.processAllAvailable()
+                stream.stop()
+        assert running.result().collect() == [(7, 2, 1, 1 / 12)]
+
+
 def test_a_missing_input_is_an_error_rather_than_an_idle_stream(landing):
     with pytest.raises(FileNotFoundError, match="ad_impressions"):
         landing.run(counts.stream_ad_ctr)
