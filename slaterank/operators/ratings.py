@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from slaterank.functions.rates import summed
 from slaterank.operators.ctr import clicked_rows
-from slaterank.operators.joins import lookup
-from slaterank.operators.ordering import with_dense_index
+from slaterank.operators.joins import lookup, stack
+from slaterank.operators.ordering import with_dense_index, with_rank
+from slaterank.sources.scratch import materialize
 
 
 def viewers(events: DataFrame) -> DataFrame:
@@ -66,6 +67,25 @@ def unobserved(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     return pairs.join(ratings.select("uuid", "ad_id"), ["uuid", "ad_id"], "left_anti")
 
 
+def grid_runs(encoded_ratings: DataFrame, ads: DataFrame, n_users: int) -> DataFrame:
+    """Every cell of the grid of ``n_users`` numbered users by ``ads``, in linear space.
+
+    A row gives the ``n_ratings`` of one ad by each user from ``first_user_idx`` to
+    ``last_user_idx``: either one user who rated it, or a whole run of users who did not.
+    """
+    edges = ads.selectExpr("ad_id", f"explode(array(-1L, {n_users}L)) AS user_idx")
+    posts = materialize(stack([encoded_ratings.select("ad_id", "user_idx", "n_ratings"), edges]))
+    # Each rater, and each edge of the grid, starts the run after it and ends the one before it.
+    ends = with_rank(posts, ["ad_id"], [F.col("user_idx")]).selectExpr(
+        "ad_id",
+        "stack(2, rank_no, user_idx + 1, NULL, rank_no - 1, NULL, user_idx - 1) AS (run, a, b)",
+    )
+    runs = ends.groupBy("ad_id", "run").agg(F.max("a").alias("a"), F.max("b").alias("b"))
+    unrated = runs.where("a <= b").selectExpr("ad_id", "a", "b", "0L")
+    rated = posts.where("n_ratings > 0").select("ad_id", "user_idx", "user_idx", "n_ratings")
+    return unrated.union(rated).toDF("ad_id", "first_user_idx", "last_user_idx", "n_ratings")
+
+
 def grid_counts(users: DataFrame, ads: DataFrame, ratings: DataFrame) -> DataFrame:
     """Size each ad's column of the grid of all ``users`` by all ``ads``, without building it.
 

@@ -49,7 +49,8 @@ def top_products(
 
     ``queries`` has ``query_id`` and ``vector``, ``items`` has a bigint ``item_id`` and ``vector``,
     and ``excluded`` has distinct pairs of both ids. All three are read more than once. Returns
-    ``query_id``, ``item_id``, ``score`` and ``rank_no``.
+    ``query_id``, ``item_id``, ``score`` and ``rank_no``. Of items tied for the last place, any
+    may be returned.
     """
     items, cells = _build_cells(items, rank)
     n_chunks = F.expr(f"array({', '.join(map(str, cells.n_chunks))})")[F.col("cell")]
@@ -67,11 +68,13 @@ def top_products(
     queries = queries.select("query_id", "vector", (F.zeroifnull("count") + k).alias("wanted"))
     queries = materialize(queries.withColumn("first", _choose(cells, _most_promising, "wanted")))
 
+    # First pass: one chunk of each promising cell.
     no_floor = F.lit(-math.inf)
     visits = queries.withColumn("cell", F.explode("first"))
     visits = visits.withColumns({"chunk": own_chunk, "floor": no_floor})
     first_finds = materialize(best(allowed(_visit(visits, items, rank))))
 
+    # Second pass: every other chunk that could still improve on the k-th find.
     floors = first_finds.where(F.col("rank_no") == k).select("query_id", "score")
     queries = queries.join(floors, "query_id", "left")
     queries = queries.withColumn("floor", F.coalesce("score", no_floor))

@@ -191,6 +191,18 @@ def user_ad_clicks(spark: SparkSession, folder: str, *, split: Split = Split())
     return ratings.rating_counts(split.train(tables.impressions()), tables.events())
 
 
+def user_ad_grid(spark: SparkSession, folder: str, *, split: Split = Split()) -> DataFrame:
+    """The whole training matrix, zeros included, with each run of non-raters as one row.
+
+    Its users are those of the training displays, numbered from 0 among themselves.
+    """
+    tables = Tables(spark, folder)
+    dictionary = materialize(ratings.index_users(keep_displays(spark, folder, split=split)))
+    encoded = ratings.encode_users(user_ad_clicks(spark, folder, split=split), dictionary)
+    ads = split.train(tables.impressions()).select("ad_id").distinct()
+    return ratings.grid_runs(encoded, ads, dictionary.count())
+
+
 def unobserved_pairs(spark: SparkSession, folder: str, *, split: Split = Split()) -> DataFrame:
     """The pairs of a user and an ad that training displays showed, but that have no rating."""
     tables = Tables(spark, folder)

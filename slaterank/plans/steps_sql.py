@@ -69,6 +69,20 @@ TRAINING_RATING_COUNTS = sql.statement(
     sql.TRAIN_RATINGS,
     "SELECT uuid, ad_id, count(*) AS n_ratings FROM ratings GROUP BY uuid, ad_id",
 )
+# Builds every cell of the grid, and then finds the runs in it.
+GRID_RUNS = sql.statement(
+    sql.IMPRESSIONS,
+    f"""users AS (
+        SELECT uuid, row_number() OVER (ORDER BY left(md5(uuid), 3), uuid) - 1 AS user_idx
+        FROM (SELECT DISTINCT uuid FROM ({TRAINING_EVENTS}) WHERE uuid IS NOT NULL))""",
+    f"""cells AS (
+        SELECT ad_id, user_idx, coalesce(n_ratings, 0) AS n,
+               count(n_ratings) OVER (PARTITION BY ad_id ORDER BY user_idx) AS raters_so_far
+        FROM (FROM users, (SELECT DISTINCT ad_id FROM impressions WHERE NOT held_out))
+        LEFT JOIN ({TRAINING_RATING_COUNTS}) USING (uuid, ad_id))""",
+    """SELECT ad_id, min(user_idx) AS first_user_idx, max(user_idx) AS last_user_idx, n AS n_ratings
+       FROM cells GROUP BY ad_id, raters_so_far, n""",
+)
 SHOWN_BUT_UNRATED = sql.statement(
     sql.IMPRESSIONS,
     """SELECT uuid, ad_id FROM impressions JOIN display_events USING (display_id)

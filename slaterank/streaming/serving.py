@@ -132,19 +132,24 @@ def stream_refit_and_rank(
     rankings = _ranking_table(spark, output, f"{_RANKING_SCHEMA}, model_no int")
 
     def refit(batch: Batch) -> None:
-        ratings = materialize(rating_counts(log.read(), log.read()))
+        logged = log.read()
+        ratings = materialize(rating_counts(clicked_rows(logged), viewers(logged)))
         scores = completed_rating_means(ratings, fit_factors(ratings, als))
         models.add(scores.selectExpr(f"{batch.number} AS model_no", "ad_id", "score"), batch.tag)
 
-    def serve(batch: Batch) -> None:
-        if batch.number and (batch.number - 1) % refit_every == 0 and not models.has(batch.tag):
-            refit(batch)
+    def with_model_no(shown: DataFrame) -> DataFrame:
         newest = models.read().agg(F.max("model_no")).first()[0] or 0
-        shown = usable_impressions(batch.rows)
         met = rankings.read_matching(shown).where("rank_no = 1").select("display_id", "model_no")
-        shown = materialize(lookup(shown, met, "display_id").fillna({"model_no": newest}))
-        in_use = models.read().where(F.col("model_no") >= shown.agg(F.min("model_no")).first()[0])
-        _revise(rankings, score_impressions(shown, in_use, on=["model_no", "ad_id"]), k, batch)
+        return materialize(lookup(shown, met, "display_id").fillna({"model_no": newest}))
+
+    def serve(batch: Batch) -> None:
+        refit_is_due = batch.number > 0 and (batch.number - 1) % refit_every == 0
+        if refit_is_due and not models.has(batch.tag):
+            refit(batch)
+        shown = with_model_no(usable_impressions(batch.rows))
+        oldest_in_use = shown.agg(F.min("model_no")).first()[0]
+        scores = models.read().where(F.col("model_no") >= oldest_in_use)
+        _revise(rankings, score_impressions(shown, scores, on=["model_no", "ad_id"]), k, batch)
         log.add(stack([clicked_rows(batch.rows), viewers(batch.rows)]), batch.tag)
 
     run_batches(both, serve, output, pace)
@@ -171,17 +176,16 @@ def _revise(rankings: StoredTable, scored: DataFrame, k: int, batch: Batch) -> N
 
 def _precisions(new_rows: DataFrame, known: DataFrame, positions: DataFrame, k: int) -> DataFrame:
     """The day and precision of the displays that have new rows, beside their old values."""
-    old = known.selectExpr("*", "shown_day AS was_day", "ap AS was_ap")
+    old = known.withColumns({"old_day": F.col("shown_day"), "old_ap": F.col("ap")})
     new = new_rows.select(
         "display_id",
         is_click().cast("bigint").alias("n_clicks"),
         F.to_date("shown_at").alias("shown_day"),
     )
-    totals = stack([old, new]).groupBy("display_id").agg(
+    by_display = stack([old, new]).groupBy("display_id")
+    totals = by_display.agg(
         *summed("n_clicks"),
-        F.min("shown_day").alias("shown_day"),
-        F.max("was_day").alias("old_day"),
-        F.max("was_ap").alias("old_ap"),
+        *[F.min(name).alias(name) for name in ("shown_day", "old_day", "old_ap")],
     )
     hits = number_hits(positions).groupBy("display_id")
     sums = hits.agg(F.expr("sum(hit_no / rank_no) AS precision_sum"))

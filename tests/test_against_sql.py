@@ -113,6 +113,7 @@ CASES = {
     steps.neighbour_mean_ctr: steps_sql.BORROWED_SCORES,
     steps.encode_users: steps_sql.ENCODED_EVENTS,
     steps.user_ad_clicks: steps_sql.TRAINING_RATING_COUNTS,
+    steps.user_ad_grid: steps_sql.GRID_RUNS,
     steps.unobserved_pairs: steps_sql.SHOWN_BUT_UNRATED,
     steps.score_impressions: steps_sql.SCORED_IMPRESSIONS,
     steps.top_k_per_display: steps_sql.RANKED_LISTS,
