@@ -4,6 +4,7 @@ The links themselves are never listed, since a large campaign has quadratically
 here works on per-document and per-campaign aggregates.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import count
 
@@ -14,15 +15,16 @@ from pyspark.sql import functions as F
 from slaterank.operators.joins import lookup, stack
 from slaterank.sources.scratch import materialize
 
-# A graph that has been contracted to this many edges is finished in one task.
-MAX_EDGES_PER_TASK = 200_000
+# A remainder of the graph that has shrunk to this many rows is finished in one task.
+MAX_ROWS_PER_TASK = 200_000
+_USUAL_HOPS = 5
 
 # The groups through which ads are linked, and their signs: adding the first two counts an ad
 # that shares both twice, and the third takes it out again.
 _LINK_GROUPS = ((["document_id"], 1), (["campaign_id"], 1), (["document_id", "campaign_id"], -1))
 
 
-def ad_components(ads: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def ad_components(ads: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
     """Each ``ad_id`` with a ``component`` that is equal exactly for ads joined by a chain of links.
 
     Each document and each campaign is first contracted to its lowest ad.
@@ -31,14 +33,12 @@ def ad_components(ads: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK)
     for group, head in (("document_id", "a"), ("campaign_id", "b")):
         headed = lookup(headed, ads.groupBy(group).agg(F.min("ad_id").alias(head)), group)
     headed = materialize(headed.select("ad_id", "a", "b"))
-    components = connected_components(headed, max_edges_per_task)
+    components = connected_components(headed, max_rows_per_task)
     anchored = headed.select("ad_id", F.coalesce("a", "b", "ad_id").alias("component"))
     return _relabel(anchored, "component", components)
 
 
-def connected_components(
-    edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
-) -> DataFrame:
+def connected_components(edges: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
     """Label each ``node`` on the edges ``(a, b)`` with one node of its ``component``.
 
     In each pass every node merges into its neighbour of lowest hash, which shrinks any graph by a
@@ -47,7 +47,7 @@ def connected_components(
     """
     edges = materialize(_distinct_edges(edges))
     passes = []
-    while edges.count() > max_edges_per_task:
+    while edges.count() > max_rows_per_task:
         salt = len(passes)
         lower_end = f"if(xxhash64({salt}, a) < xxhash64({salt}, b), a, b)"
         offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
@@ -62,21 +62,29 @@ def connected_components(
     return labels
 
 
-def propagate_scores(scores: DataFrame, ads: DataFrame) -> DataFrame:
+def propagate_scores(
+    scores: DataFrame, ads: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TASK
+) -> DataFrame:
     """Spread ``scores`` over the catalogue ``ads``, breadth first, as far as links reach.
 
     Scored ads have ``hops`` 0. Any other ad gets the mean score of the distinct linked ads that are
-    one hop closer. Each hop is one pass over the ads not yet reached.
+    one hop closer. Each hop is one pass over the ads not yet reached. Where unusually long chains
+    keep that going although few ads are left, one task follows them to their ends.
     """
     scores = materialize(scores.select("ad_id", "score"))
     reached = [scores.withColumn("hops", F.lit(0))]
     state = ads.select("ad_id", "document_id", "campaign_id").join(scores, "ad_id", "left")
     for hops in count(1):
         state = materialize(_spread_one_hop(state))
-        frontier = state.where("score IS NOT NULL")
-        if frontier.isEmpty():
-            return stack(reached).select("ad_id", "hops", "score")
-        reached.append(frontier.select("ad_id", "score", F.lit(hops).alias("hops")))
+        n_left, n_reached = state.agg(F.count("*"), F.count("score")).first()
+        if not n_reached:
+            break
+        reached.append(state.where("score IS NOT NULL").withColumn("hops", F.lit(hops)))
+        if hops >= _USUAL_HOPS and n_left <= max_rows_per_task:
+            rest = state.repartition(1).mapInArrow(_spread, "ad_id bigint, hops int, score double")
+            reached.append(rest.withColumn("hops", F.col("hops") + hops))
+            break
+    return stack(part.select("ad_id", "hops", "score") for part in reached)
 
 
 def _spread_one_hop(state: DataFrame) -> DataFrame:
@@ -94,6 +102,36 @@ def _spread_one_hop(state: DataFrame) -> DataFrame:
     return waiting.withColumn("score", F.try_divide(total, n_linked)).select(*state.columns)
 
 
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeat ``_spread_one_hop`` in memory, with a batch of newly reached ads per hop."""
+    groups_of, waiting, frontier = defaultdict(dict), defaultdict(set), {}
+    for ad in (row for batch in batches for row in batch.to_pylist()):
+        if ad["score"] is not None:
+            frontier[ad["ad_id"]] = ad["score"]
+        for keys, sign in _LINK_GROUPS:
+            if None not in (group := (*keys, *map(ad.get, keys))):
+                groups_of[ad["ad_id"]][group] = sign
+                waiting[group].add(ad["ad_id"])
+
+    for hops in count(1):
+        totals, sizes = Counter(), Counter()
+        for ad, score in frontier.items():
+            for group in groups_of.pop(ad):
+                totals[group] += score
+                sizes[group] += 1
+        frontier = {
+            ad: sum(sign * totals[group] for group, sign in groups_of[ad].items())
+            / sum(sign * sizes[group] for group, sign in groups_of[ad].items())
+            for touched in sizes
+            for ad in waiting.pop(touched, ())
+            if ad in groups_of
+        }
+        if not frontier:
+            return
+        columns = [list(frontier), pa.array([hops] * len(frontier), "int32"), [*frontier.values()]]
+        yield pa.record_batch(columns, ["ad_id", "hops", "score"])
+
+
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 

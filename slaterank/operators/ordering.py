@@ -67,6 +67,7 @@ def with_totals_before(
     else:
         sliced = rows.withColumns({"_slice": slices, "_spread": F.lit(0)})
 
+    # This window sees one row per slice, so it is small even when there are no keys to divide it.
     earlier_slices = (
         Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -13,7 +13,7 @@ from slaterank.sources.feeds import CsvLines
 
 def count_values(column: str) -> Column:
     """Aggregate: the exact number of distinct values, null being one of them if it occurs."""
-    return F.count_distinct(column) + F.least(F.count_if(F.col(column).isNull()), F.lit(1))
+    return F.expr(f"count(DISTINCT `{column}`) + least(count_if(`{column}` IS NULL), 1)")
 
 
 def preview(rows: DataFrame, n: int = 10) -> DataFrame:
@@ -26,7 +26,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
     profiles = {
         name: [
             F.count("*").alias("n_rows"),
-            F.count_if(F.col(name).isNull()).alias("n_null"),
+            F.expr(f"count_if(`{name}` IS NULL) AS n_null"),
             count_values(name).alias("n_distinct"),
         ]
         for name in table.columns
@@ -42,11 +42,12 @@ def account_for_lines(csv: CsvLines) -> DataFrame:
         for name in filter(is_integer_column, csv.columns)
     )
     damaged = reduce(or_, lost_integers, F.lit(False))
-    return csv.split().agg(
-        F.count("*").alias("n_lines"),
-        F.count_if("skipped").alias("n_skipped"),
-        F.count_if(surplus < 0).alias("n_short"),
-        F.count_if(surplus > 0).alias("n_long"),
-        F.count_if(surplus == 0).alias("n_records"),
-        F.count_if((surplus == 0) & damaged).alias("n_bad_integers"),
+    lines = csv.split().select("skipped", surplus.alias("surplus"), damaged.alias("damaged"))
+    return lines.selectExpr(
+        "count(*) AS n_lines",
+        "count_if(skipped) AS n_skipped",
+        "count_if(surplus < 0) AS n_short",
+        "count_if(surplus > 0) AS n_long",
+        "count_if(surplus = 0) AS n_records",
+        "count_if(surplus = 0 AND damaged) AS n_bad_integers",
     )
