@@ -14,33 +14,46 @@ from slaterank.operators.joins import lookup
 from slaterank.parameters import check_at_least
 from slaterank.sources.scratch import materialize
 
+_ADS_PER_ROW = 32
 
-def contest_entries(impressions: DataFrame) -> DataFrame:
-    """The distinct ads of each display that has several, of which exactly one ``won`` a click."""
+
+def contests(impressions: DataFrame) -> DataFrame:
+    """The displays with several distinct ``ads`` of which exactly one, the ``winner``, was clicked.
+
+    Every iteration shuffles this table, so it is packed: a contest is one row, or several if it is
+    large.
+    """
     entries = impressions.groupBy("display_id", "ad_id").agg(F.max(is_click()).alias("won"))
-    contests = (
-        entries.groupBy("display_id")
-        .agg(F.count("*").alias("n_ads"), F.count_if("won").alias("n_winners"))
-        .where("n_ads >= 2 AND n_winners = 1")
+    displays = entries.groupBy("display_id").agg(
+        F.count("*").alias("n_ads"),
+        F.count_if("won").alias("n_winners"),
+        F.max_by("ad_id", "won").alias("winner"),
     )
-    return lookup(entries, contests.select("display_id"), "display_id", "inner")
+    decided = lookup(entries, displays.where("n_ads >= 2 AND n_winners = 1"), "display_id", "inner")
+    row_no = F.pmod(F.xxhash64("ad_id"), F.ceil(F.col("n_ads") / _ADS_PER_ROW))
+    rows = decided.groupBy("display_id", "winner", row_no.alias("row_no"))
+    return rows.agg(F.collect_list("ad_id").alias("ads")).drop("row_no")
 
 
-def choice_strengths(entries: DataFrame, iterations: int = 10) -> DataFrame:
-    """Each contesting ad's ``n_contests``, ``n_wins`` and ``strength``, which starts at 1."""
+def choice_strengths(contested: DataFrame, iterations: int = 10) -> DataFrame:
+    """From ``contests``: each ad's ``n_contests``, ``n_wins`` and ``strength``, at first 1."""
     check_at_least("iterations", iterations, 1)
-    entries = materialize(entries)
+    contested, each_ad = materialize(contested), F.explode("ads").alias("ad_id")
+    entries = contested.select("display_id", each_ad)
     rated = entries.withColumn("strength", F.lit(1.0))
     for _ in range(iterations):
         fields = rated.groupBy("display_id").agg(F.sum("strength").alias("field_strength"))
-        strengths = materialize(
-            lookup(entries, fields, "display_id")
+        totals = (
+            lookup(contested, fields, "display_id")
+            .select("winner", "field_strength", each_ad)
             .groupBy("ad_id")
             .agg(
                 F.count("*").alias("n_contests"),
-                F.count_if("won").alias("n_wins"),
-                F.expr("(count_if(won) + 1) / (1 + sum(1 / field_strength)) AS strength"),
+                F.count_if(F.col("ad_id") == F.col("winner")).alias("n_wins"),
+                F.sum(1 / F.col("field_strength")).alias("exposure"),
             )
         )
+        updated = totals.withColumn("strength", F.expr("(n_wins + 1) / (exposure + 1)"))
+        strengths = materialize(updated.drop("exposure"))
         rated = lookup(entries, strengths.select("ad_id", "strength"), "ad_id")
     return strengths

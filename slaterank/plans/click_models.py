@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slaterank.operators.choice import choice_strengths, contest_entries
+from slaterank.operators.choice import choice_strengths, contests
 from slaterank.operators.click_model import click_probabilities, with_display_context
 from slaterank.operators.ctr import ad_counts
 from slaterank.operators.prior import fit_beta_prior
@@ -27,7 +27,7 @@ def click_model_scores(spark: SparkSession, folder: str, *, split: Split = Split
 
 def ad_choice_strengths(spark: SparkSession, folder: str, *, iterations: int = 10) -> DataFrame:
     """Score ads by how often they win a display, given how many and how strong their rivals are."""
-    return choice_strengths(contest_entries(Tables(spark, folder).impressions()), iterations)
+    return choice_strengths(contests(Tables(spark, folder).impressions()), iterations)
 
 
 def fit_ctr_prior(spark: SparkSession, folder: str) -> DataFrame:
