@@ -56,11 +56,12 @@ def clicked_ad_rates(impressions: DataFrame, reg: float = REG) -> DataFrame:
 
 
 def scores_from_counts(counts: DataFrame, reg: float = REG) -> DataFrame:
-    """Score each warm ad by its smoothed click-through rate."""
+    """Turn ``ad_counts`` into a score for each warm ad: its smoothed click-through rate."""
     return counts.where("n_clicks > 0").select("ad_id", smoothed_ctr(reg).alias("score"))
 
 
 def ctr_scores(impressions: DataFrame, reg: float = REG) -> DataFrame:
+    """Score each warm ad by its smoothed click-through rate."""
     return scores_from_counts(ad_counts(impressions), reg)
 
 
