@@ -4,27 +4,28 @@ The links themselves are never listed, since a large campaign has quadratically
 here works on per-document and per-campaign aggregates.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slaterank.operators.joins import lookup, stack
 from slaterank.sources.scratch import materialize
 
-# A remainder of the graph that has shrunk to this many rows is finished in one task.
-MAX_ROWS_PER_TASK = 200_000
-_USUAL_HOPS = 5
+# Under one order of the nodes a star collapses in two passes, but only a new order is sure to keep
+# shortening a chain.
+_PASSES_PER_ORDER = 4
 
 # The groups through which ads are linked, and their signs: adding the first two counts an ad
 # that shares both twice, and the third takes it out again.
-_LINK_GROUPS = ((["document_id"], 1), (["campaign_id"], 1), (["document_id", "campaign_id"], -1))
+_LINK_GROUPS = """inline(filter(array(
+    struct(document_id, NULL AS campaign_id, 1 AS sign, document_id IS NOT NULL AS known),
+    struct(NULL AS document_id, campaign_id, 1 AS sign, campaign_id IS NOT NULL AS known),
+    struct(document_id, campaign_id, -1 AS sign,
+        document_id IS NOT NULL AND campaign_id IS NOT NULL AS known)), link -> link.known))"""
 
 
-def ad_components(ads: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+def ad_components(ads: DataFrame) -> DataFrame:
     """Each ``ad_id`` with a ``component`` that is equal exactly for ads joined by a chain of links.
 
     Each document and each campaign is first contracted to its lowest ad.
@@ -33,126 +34,68 @@ def ad_components(ads: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TASK) ->
     for group, head in (("document_id", "a"), ("campaign_id", "b")):
         headed = lookup(headed, ads.groupBy(group).agg(F.min("ad_id").alias(head)), group)
     headed = materialize(headed.select("ad_id", "a", "b"))
-    components = connected_components(headed, max_rows_per_task)
     anchored = headed.select("ad_id", F.coalesce("a", "b", "ad_id").alias("component"))
-    return _relabel(anchored, "component", components)
+    return relabel(anchored, "component", connected_components(headed))
 
 
-def connected_components(edges: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` on the edges ``(a, b)`` with one node of its ``component``.
 
-    In each pass every node merges into its neighbour of lowest hash, which shrinks any graph by a
-    constant share on average. Even a long chain thus takes logarithmically many passes (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    In each pass every node merges into its neighbour of lowest hash, until no edge is left. That
+    shrinks any graph by a constant share on average, so even a long chain takes logarithmically many
+    passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges = materialize(_distinct_edges(edges))
     passes = []
-    while edges.count() > max_rows_per_task:
-        salt = len(passes)
+    while not (edges := materialize(_distinct_edges(edges))).isEmpty():
+        salt = len(passes) // _PASSES_PER_ORDER
         lower_end = f"if(xxhash64({salt}, a) < xxhash64({salt}, b), a, b)"
         offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
         best_offer = F.expr(f"min_by(offer, xxhash64({salt}, offer)) AS component")
         merges = materialize(offers.groupBy("node").agg(best_offer))
         passes.append(merges)
-        edges = materialize(_distinct_edges(_relabel(_relabel(edges, "a", merges), "b", merges)))
+        edges = relabel(relabel(edges, "a", merges), "b", merges)
 
-    labels = edges.repartition(1).mapInArrow(_union_find, "node bigint, component bigint")
+    labels = edges.toDF("node", "component")
     for merges in reversed(passes):
-        labels = materialize(_relabel(merges, "component", labels))
+        labels = relabel(merges, "component", labels)
     return labels
 
 
-def propagate_scores(
-    scores: DataFrame, ads: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TASK
-) -> DataFrame:
+def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their component, where they have one."""
+    relabelled = lookup(rows, labels.selectExpr(f"node AS {column}", "component AS _label"), column)
+    return relabelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+
+
+def propagate_scores(scores: DataFrame, ads: DataFrame) -> DataFrame:
     """Spread ``scores`` over the catalogue ``ads``, breadth first, as far as links reach.
 
     Scored ads have ``hops`` 0. Any other ad gets the mean score of the distinct linked ads that are
-    one hop closer. Each hop is one pass over the ads not yet reached. Where unusually long chains
-    keep that going although few ads are left, one task follows them to their ends.
+    one hop closer. A hop looks up the groups of the ads reached last, and writes only the ads that
+    it newly reaches. Ads that no chain leads to are thus never matched or written again.
     """
     scores = materialize(scores.select("ad_id", "score"))
-    reached = [scores.withColumn("hops", F.lit(0))]
-    state = ads.select("ad_id", "document_id", "campaign_id").join(scores, "ad_id", "left")
-    for hops in count(1):
-        state = materialize(_spread_one_hop(state))
-        n_left, n_reached = state.agg(F.count("*"), F.count("score")).first()
-        if not n_reached:
-            break
-        reached.append(state.where("score IS NOT NULL").withColumn("hops", F.lit(hops)))
-        if hops >= _USUAL_HOPS and n_left <= max_rows_per_task:
-            rest = state.repartition(1).mapInArrow(_spread, "ad_id bigint, hops int, score double")
-            reached.append(rest.withColumn("hops", F.col("hops") + hops))
-            break
-    return stack(part.select("ad_id", "hops", "score") for part in reached)
-
-
-def _spread_one_hop(state: DataFrame) -> DataFrame:
-    """The unscored ads of ``state``, with the mean of the scored ads linked to them, if any."""
-    frontier = state.where("score IS NOT NULL")
-    waiting = state.where("score IS NULL").drop("score")
-    total = n_linked = F.lit(0)
-    for i, (keys, sign) in enumerate(_LINK_GROUPS):
-        sums = frontier.groupBy(*keys).agg(
-            F.sum("score").alias(f"total_{i}"), F.count("*").alias(f"n_{i}")
-        )
-        waiting = lookup(waiting, sums, keys)
-        total += sign * F.zeroifnull(f"total_{i}")
-        n_linked += sign * F.zeroifnull(f"n_{i}")
-    return waiting.withColumn("score", F.try_divide(total, n_linked)).select(*state.columns)
-
-
-def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeat ``_spread_one_hop`` in memory, with a batch of newly reached ads per hop."""
-    groups_of, waiting, frontier = defaultdict(dict), defaultdict(set), {}
-    for ad in (row for batch in batches for row in batch.to_pylist()):
-        if ad["score"] is not None:
-            frontier[ad["ad_id"]] = ad["score"]
-        for keys, sign in _LINK_GROUPS:
-            if None not in (group := (*keys, *map(ad.get, keys))):
-                groups_of[ad["ad_id"]][group] = sign
-                waiting[group].add(ad["ad_id"])
+    links = ads.selectExpr("ad_id", _LINK_GROUPS).selectExpr(
+        "ad_id", "struct(document_id, campaign_id) AS link", "sign"
+    )
+    links = materialize(links.join(scores, "ad_id", "left"))
+    waiting = links.where("score IS NULL").drop("score")
 
+    reached, frontier = [scores.withColumn("hops", F.lit(0))], links.where("score IS NOT NULL")
     for hops in count(1):
-        totals, sizes = Counter(), Counter()
-        for ad, score in frontier.items():
-            for group in groups_of.pop(ad):
-                totals[group] += score
-                sizes[group] += 1
-        frontier = {
-            ad: sum(sign * totals[group] for group, sign in groups_of[ad].items())
-            / sum(sign * sizes[group] for group, sign in groups_of[ad].items())
-            for touched in sizes
-            for ad in waiting.pop(touched, ())
-            if ad in groups_of
-        }
-        if not frontier:
-            return
-        columns = [list(frontier), pa.array([hops] * len(frontier), "int32"), [*frontier.values()]]
-        yield pa.record_batch(columns, ["ad_id", "hops", "score"])
+        offers = frontier.groupBy("link").agg(F.sum("score").alias("total"), F.count("*").alias("n"))
+        # An ad linked to the frontier is new unless one of the last two hops has reached it.
+        newcomers = materialize(
+            lookup(waiting, offers, "link", "inner")
+            .groupBy("ad_id")
+            .agg(F.expr("sum(sign * total) / sum(sign * n) AS score"))
+            .join(stack(reached[-2:]), "ad_id", "left_anti")
+        )
+        if newcomers.isEmpty():
+            return stack(reached).select("ad_id", "hops", "score")
+        reached.append(newcomers.withColumn("hops", F.lit(hops)))
+        frontier = waiting.join(newcomers, "ad_id")
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their component, where they have one."""
-    relabelled = lookup(rows, labels.selectExpr(f"node AS {column}", "component AS _label"), column)
-    return relabelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(b)] = root(a)
-    if parents:
-        yield pa.record_batch({"node": list(parents), "component": list(map(root, parents))})

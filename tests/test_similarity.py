@@ -87,12 +87,11 @@ def test_two_users_who_click_everything_are_not_paired_up(spark):
     assert dict(counts.collect()) == {0: 49_999, 1: 49_999, 2: 2}
 
 
-@pytest.mark.parametrize("max_rows_per_task", [40, 10_000])
-def test_components_of_a_long_chain_a_star_and_loners(spark, max_rows_per_task):
+def test_components_of_a_long_chain_a_star_and_loners(spark):
     chain = [(ad, ad // 2, (ad + 1) // 2) for ad in range(400)]
     star = [(ad, ad, 1000) for ad in range(1000, 1200)] + [(1200, 1100, None)]
     rest = [(2000, None, None), (2001, None, None), (2002, 5000, None), (2003, None, 5000)]
-    labelled = graph.ad_components(frame(spark, AD, chain + star + rest), max_rows_per_task)
+    labelled = graph.ad_components(frame(spark, AD, chain + star + rest))
     members = defaultdict(list)
     for ad, component in sorted(labelled.collect()):
         members[component].append(ad)
@@ -109,8 +108,8 @@ def test_scores_spread_hop_by_hop_and_a_double_link_counts_once(spark):
     assert_same_rows(graph.propagate_scores(scores, frame(spark, AD, ads)).collect(), expected)
 
 
-@pytest.mark.parametrize("n_ads, max_rows_per_task", [(100, 0), (100, 1000), (3000, 5000)])
-def test_scores_follow_a_long_tangled_chain_to_its_end(spark, n_ads, max_rows_per_task):
+@pytest.mark.parametrize("n_ads", [100, 3000])
+def test_scores_follow_a_long_tangled_chain_to_its_end(spark, n_ads):
     rng = random.Random(9)
     # Two parallel chains, with random ads that cross between them.
     ads = [(ad, ad // 20 * 2 + ad % 2, (ad + 10) // 20 * 2 + ad % 2) for ad in range(n_ads)]
@@ -128,5 +127,5 @@ def test_scores_follow_a_long_tangled_chain_to_its_end(spark, n_ads, max_rows_pe
         frontier = {ad: sum(values) / len(values) for ad, values in lent.items()}
     assert expected[-1][1] >= n_ads / 12
 
-    spread = graph.propagate_scores(scores, frame(spark, AD, ads), max_rows_per_task)
+    spread = graph.propagate_scores(scores, frame(spark, AD, ads))
     assert_same_rows(spread.collect(), expected.values())
