@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slaterank.sources.scratch import materialize
+
+ROWS_PER_LANE = 256
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left"
@@ -26,6 +30,23 @@ def lookup(
     return rows.join(known.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join for keys that may have many rows on both sides. ``left`` is read twice.
+
+    Adaptive execution goes by input size and would not notice a small key with a large output. So
+    the left rows of a large key are dealt into lanes for different tasks, and its right rows are
+    copied to each lane.
+    """
+    lanes = left.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("_lanes"))
+    lanes = materialize(lanes.where("_lanes > 1"))
+    n_lanes = F.coalesce("_lanes", F.lit(1))
+    own_lane = F.pmod(F.xxhash64(*left.columns), n_lanes)
+    every_lane = F.explode(F.sequence(F.lit(0), n_lanes - 1))
+    dealt = lookup(left, lanes, keys).withColumn("_lane", own_lane).drop("_lanes")
+    copied = lookup(right, lanes, keys).withColumn("_lane", every_lane).drop("_lanes")
+    return lookup(dealt, copied, [*keys, "_lane"], "inner").drop("_lane")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. Columns that a frame lacks are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -1,6 +1,7 @@
 """Ordering within groups, without sending any group to a single task."""
 
 from collections.abc import Mapping, Sequence
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from slaterank.sources.scratch import materialize
 MAX_SLICES = 16384
 _SAMPLES_PER_SLICE = 32
 
+_POSITION_BITS_PER_SLICE = 16
+_RUNNING = {"sum": (F.sum, add), "min": (F.min, F.least), "max": (F.max, F.greatest)}
+
 
 def top_k(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
@@ -44,6 +48,29 @@ def with_dense_index(rows: DataFrame, key: str, name: str, start: int = 0) -> Da
     return numbered.withColumn(name, F.col(name) + start)
 
 
+def with_running(
+    rows: DataFrame, keys: Sequence[str], position: str, function: str, value: str
+) -> DataFrame:
+    """Add ``running``: the sum, min or max of ``value`` over the group's rows up to this position.
+
+    Keys must not be null. Positions are integers that only a few rows of a group share. One window
+    runs within slices of 65,536 positions and one over the slices' results, so no task sees much of
+    even the largest group. ``rows`` is read twice.
+    """
+    aggregate, combine = _RUNNING[function]
+    sliced = rows.withColumn("_slice", F.shiftright(position, _POSITION_BITS_PER_SLICE))
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(aggregate(value).alias("_result"))
+        .select(*keys, "_slice", aggregate("_result").over(earlier).alias("_carried"))
+        .where("_carried IS NOT NULL")
+    )
+    within = aggregate(value).over(Window.partitionBy(*keys, "_slice").orderBy(position))
+    running = F.coalesce(combine(within, F.col("_carried")), within).alias("running")
+    return sliced.join(carried, [*keys, "_slice"], "left").select(*rows.columns, running)
+
+
 def with_totals_before(
     rows: DataFrame,
     keys: Sequence[str],

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slaterank.functions.rates import summed
 from slaterank.operators.ctr import clicked_rows
-from slaterank.operators.joins import lookup, stack
+from slaterank.operators.joins import lookup, pair_up, stack
 from slaterank.operators.ordering import with_dense_index, with_rank
 from slaterank.sources.scratch import materialize
 
@@ -36,7 +36,7 @@ def encode_users(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
 def attribute_clicks(impressions: DataFrame, events: DataFrame) -> DataFrame:
     """One row per rating: ``display_id``, ``ad_id`` and ``uuid``."""
     clicks = clicked_rows(impressions).select("display_id", "ad_id")
-    return lookup(clicks, viewers(events), "display_id", "inner")
+    return pair_up(clicks, viewers(events), ["display_id"])
 
 
 def rating_counts(impressions: DataFrame, events: DataFrame) -> DataFrame:
@@ -46,11 +46,10 @@ def rating_counts(impressions: DataFrame, events: DataFrame) -> DataFrame:
     """
     clicks = clicked_rows(impressions).groupBy("display_id", "ad_id")
     seen_by = viewers(events).groupBy("display_id", "uuid")
-    matched = lookup(
+    matched = pair_up(
         clicks.agg(F.count("*").alias("n_clicks")),
         seen_by.agg(F.count("*").alias("n_events")),
-        "display_id",
-        "inner",
+        ["display_id"],
     )
     return matched.groupBy("uuid", "ad_id").agg(F.expr("sum(n_clicks * n_events) AS n_ratings"))
 
@@ -58,7 +57,7 @@ def rating_counts(impressions: DataFrame, events: DataFrame) -> DataFrame:
 def shown_pairs(impressions: DataFrame, events: DataFrame) -> DataFrame:
     """The distinct pairs of a user and an ad that was shown to that user."""
     shown = impressions.select("display_id", "ad_id").distinct()
-    matched = lookup(shown, viewers(events).distinct(), "display_id", "inner")
+    matched = pair_up(viewers(events).distinct(), shown, ["display_id"])
     return matched.select("uuid", "ad_id").distinct()
 
 

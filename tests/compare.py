@@ -8,19 +8,15 @@ import duckdb
 import numpy as np
 from pyspark.sql import DataFrame
 
-from slaterank.sources.feeds import FEEDS
-
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()
-    for name in [name for feed in FEEDS for name in (feed.typed_table, feed.line_table)]:
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            source = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM '{source}'")
+    for path in Path(folder).glob("*.parquet"):
+        source = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{source}'")
     return connection
 
 

@@ -4,8 +4,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from slaterank.operators.joins import lookup
-from slaterank.operators.ordering import top_k, with_dense_index, with_rank, with_totals_before
+from slaterank.operators.joins import lookup, pair_up
+from slaterank.operators.ordering import (
+    top_k,
+    with_dense_index,
+    with_rank,
+    with_running,
+    with_totals_before,
+)
 from tests.builders import frame
 from tests.compare import assert_same_rows, executed_plan
 
@@ -50,6 +56,25 @@ def test_a_lookup_in_an_aggregate_splits_the_dominant_key(rows, configure):
     assert "skew=true" in executed_plan(regrouped)
 
 
+def test_a_small_key_with_a_large_output_is_paired_up_in_lanes(rows):
+    left = rows.where("id < 6000").selectExpr("id", "id % 1 AS key")
+    right = rows.where("id < 10").selectExpr("id AS other", "id % 1 AS key")
+    pairs = pair_up(left, right, ["key"])
+    assert pairs.count() == pairs.distinct().count() == N_ROWS
+    assert largest_share_of_a_task(pairs) < 0.2
+
+
+@pytest.mark.parametrize("function", ["sum", "min", "max"])
+def test_running_aggregates_equal_a_plain_window(rows, function):
+    rows = rows.selectExpr("id", "key", "(id - 9000) * 100 AS at", "nullif(time, 7) AS value")
+    running = with_running(rows, ["key"], "at", function, "value")
+    expected = rows.selectExpr(
+        "*", f"{function}(value) OVER (PARTITION BY key ORDER BY at) running"
+    )
+    assert by_id(running) == by_id(expected)
+    assert largest_share_of_a_task(running) < 0.15
+
+
 def test_null_keys_match_nothing(spark):
     left = frame(spark, "a int, b int", [(1, 1), (1, None), (None, None), (0, 0)])
     entries = [(1, 1, "x"), (1, None, "y"), (None, None, "z")]
