@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from slaterank.session import is_local
 from slaterank.sources import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _unique_name(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex}"
@@ -50,10 +52,27 @@ def materialize(df: DataFrame, session: SparkSession | None = None) -> DataFrame
     """
     session = session or df.sparkSession
     path = scratch_path(session, "step")
-    df.write.parquet(path)
+    with _freeing_shuffles(df.sparkSession):
+        df.write.parquet(path)
     return session.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop an action's shuffle files when it ends, not at some later garbage collection.
+
+    Of overlapping blocks, only one that found the setting off turns it off again.
+    """
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
+    if was_off:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Put the block's intermediate results in a new subfolder, and remove that one afterwards.
