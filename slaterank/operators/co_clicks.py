@@ -1,130 +1,165 @@
 """Similar ads by common clickers.
 
-Counting common clickers means pairing up each user's ads, which is hopeless for a placeholder id or
-a robot that clicks most of the catalogue. Such *heavy* users still count in full, but their ads are
-never paired. Each ad records its heavy clickers as bits of one number, and:
+Pairing up all of a user's ads is hopeless for a placeholder id or a robot that clicks most of the
+catalogue. So each user's ads are listed by rising number of clickers, which is the order in which
+they can be close to another ad, and an ad reads its users' lists only as far as it must:
 
-- two ads that an ordinary user brings together add the bits they have in common;
-- ads that have only heavy users in common are found through their bit sets. Among the ads with the
-  same set, those with the fewest clickers are the closest to any other ad, so a few stand for all.
+1. It reads the first page of each, which for most users is the whole list. That gives it
+   neighbours, and with the last of them a cosine to beat.
+2. It reads on in a longer list only while an upper bound on the cosine can still beat that.
+
+Users whose lists were not read to the end still count in full, through bit sets. Ads with equal
+sets of clickers search only once. The work is quadratic only where the bound cannot tell ads apart:
+among ads whose clickers are mostly very active users, each ad with another mix of them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slaterank.operators.joins import lookup
-from slaterank.operators.ordering import top_k
+from slaterank.operators.ordering import top_k, with_rank
 from slaterank.parameters import NEIGHBOURS, SCORE_DECIMALS, check_at_least
 from slaterank.sources.scratch import materialize
 
-HEAVY_ABOVE = 256  # distinct ads clicked
-_MAX_HEAVY_USERS = 63  # bits of a positive bigint
-_ROWS_PER_LANE = 256
+PAGE = 256  # ads of a user's list that are read together
 
 
 def co_click_neighbours(
-    clickers: DataFrame, n: int = NEIGHBOURS, min_shared: int = 2, heavy_above: int = HEAVY_ABOVE
+    clickers: DataFrame, n: int = NEIGHBOURS, min_shared: int = 2, page: int = PAGE
 ) -> DataFrame:
     """Each ad's ``n`` closest ads by the cosine of their sets of clickers.
 
     ``clickers`` holds distinct pairs of ``uuid`` and ``ad_id`` and should be materialized. Ads need
-    ``min_shared`` common clickers to be neighbours. ``heavy_above`` affects the cost only.
+    ``min_shared`` common clickers to be neighbours. ``page`` affects the cost only.
     """
     check_at_least("min_shared", min_shared, 1)
-    clickers = clickers.select("uuid", "ad_id", _heavy_bit(clickers, heavy_above).alias("bit"))
-    ads = materialize(
-        clickers.groupBy("ad_id")
-        .agg(F.count("*").alias("n_clickers"), F.bit_or("bit").alias("heavy"))
-        .where(F.col("n_clickers") >= min_shared)
+    check_at_least("page", page, 1)
+    wanted = n + 1  # an ad also finds itself
+    ads = materialize(_clicker_sets(clickers).where(F.col("n_clickers") >= min_shared))
+    lists = materialize(_user_lists(clickers, top_k(ads, ["clicker_set"], ["ad_id"], wanted), page))
+    bit_sets = materialize(_bit_sets(lists))
+
+    def closest(pairs: DataFrame) -> DataFrame:
+        qualifying = pairs.where(F.col("n_shared") >= min_shared)
+        return top_k(qualifying, ["clicker_set"], _closest_first(), wanted)
+
+    readers = lists.where("searches")
+    first_pages = _candidates(readers.withColumn("n_pages", F.lit(1)), lists)
+    best = materialize(closest(_with_all_shared(first_pages, bit_sets)))
+    readers = _reading_on(lists, bit_sets, best, wanted, min_shared)
+    further = _candidates(readers, lists, first_page=1)
+    # A pair that is found twice may lack its users with short lists the second time.
+    both = (
+        _with_all_shared(further, bit_sets)
+        .unionByName(best.drop("rank_no"))
+        .groupBy("clicker_set", "neighbour_id", "scale")
+        .agg(F.max("n_shared").alias("n_shared"))
     )
-    pairs = _pairs_of_ordinary_users(clickers.where("bit = 0").drop("bit"), ads, min_shared)
-
-    heavily_clicked = ads.where(F.bit_count("heavy") >= min_shared)
-    if not heavily_clicked.isEmpty():
-        # A pair that is found both ways has its full count on the ordinary side.
-        pairs = (
-            pairs.unionByName(_pairs_of_heavy_users(heavily_clicked, n, min_shared))
-            .groupBy("ad_id", "neighbour_id", "scale")
-            .agg(F.max("n_shared").alias("n_shared"))
-        )
-
-    pairs = pairs.withColumn("cosine", F.col("n_shared") / F.col("scale"))
-    best = top_k(pairs, ["ad_id"], [F.round("cosine", SCORE_DECIMALS).desc(), "neighbour_id"], n)
-    return best.select("ad_id", "rank_no", "neighbour_id", "n_shared", "cosine")
-
-
-def _heavy_bit(clickers: DataFrame, heavy_above: int) -> Column:
-    """A power of two for each of the most active users, and 0 for everyone else."""
-    activity = clickers.groupBy("uuid").count().where(F.col("count") > heavy_above)
-    heaviest = activity.orderBy(F.desc("count"), "uuid").limit(_MAX_HEAVY_USERS).collect()
-    bit = F.when(F.lit(False), 0)
-    for position, user in enumerate(heaviest):
-        bit = bit.when(F.col("uuid") == user.uuid, 2**position)
-    return bit.otherwise(0).cast("bigint")
-
-
-def _pairs_of_ordinary_users(clickers: DataFrame, ads: DataFrame, min_shared: int) -> DataFrame:
-    """The qualifying pairs that share an ordinary user, in both directions."""
-    clicked = lookup(clickers, ads, "ad_id", "inner")
-    pairs = (
-        _pair_up(clicked, _as_neighbours(clicked), "uuid")
-        .where("ad_id < neighbour_id")
-        .groupBy("ad_id", "neighbour_id", _scale(), _heavy_shared().alias("n_heavy"))
-        .count()
-        .withColumn("n_shared", F.col("count") + F.col("n_heavy"))
-        .where(F.col("n_shared") >= min_shared)
+    found = lookup(ads, closest(both), "clicker_set", "inner").where("ad_id != neighbour_id")
+    return top_k(found, ["ad_id"], _closest_first(), n).selectExpr(
+        "ad_id", "rank_no", "neighbour_id", "n_shared", "n_shared / scale AS cosine"
     )
-    both_ways = "array(struct(ad_id, neighbour_id), struct(neighbour_id ad_id, ad_id neighbour_id))"
-    return pairs.selectExpr(f"inline({both_ways})", "scale", "n_shared")
 
 
-def _pairs_of_heavy_users(ads: DataFrame, n: int, min_shared: int) -> DataFrame:
-    """Each ad's best neighbours, were heavy users its only common clickers with them."""
-    # One more than asked for at each step, because an ad may find itself.
-    standing_in = top_k(ads, ["heavy"], ["n_clickers", "ad_id"], n + 1)
-    bit_sets = ads.select("heavy").distinct()
-    # Two sets meet once, at their highest common bit: that of their least active common user.
-    met = _pair_up(
-        _by_bit(bit_sets, min_shared), _as_neighbours(_by_bit(standing_in, min_shared)), "position"
-    ).where("shiftright(heavy & their_heavy, position) = 1")
-    met = met.withColumn("n_shared", _heavy_shared()).where(F.col("n_shared") >= min_shared)
-    closeness = F.expr("n_shared * n_shared / their_n_clickers")
-    best = top_k(met, ["heavy"], [closeness.desc(), "neighbour_id"], n + 1)
-    pairs = lookup(ads, best, "heavy", "inner").where("ad_id != neighbour_id")
-    return pairs.select("ad_id", "neighbour_id", _scale(), "n_shared")
+def _clicker_sets(clickers: DataFrame) -> DataFrame:
+    """Each ad's ``n_clickers``, and a 128-bit fingerprint of who they are."""
+    halves = [f"bit_xor(xxhash64({half}, uuid)) AS half_{half}" for half in range(2)]
+    return clickers.groupBy("ad_id").agg(
+        F.count("*").alias("n_clickers"), F.expr(f"({', '.join(halves)}) AS clicker_set")
+    )
 
 
-def _by_bit(rows: DataFrame, min_shared: int) -> DataFrame:
-    """One row per ``position`` of a bit that could be the highest of ``min_shared`` common ones."""
-    positions = rows.withColumn("position", F.expr(f"explode(sequence(0, {_MAX_HEAVY_USERS - 1}))"))
-    lower_bits = "bit_count(heavy & (shiftleft(1L, position) - 1))"
-    return positions.where(f"getbit(heavy, position) = 1 AND {lower_bits} >= {min_shared - 1}")
+def _user_lists(clickers: DataFrame, ads: DataFrame, page: int) -> DataFrame:
+    """Each user's ads with their ``page``. The first ad of each clicker set ``searches`` for all.
+
+    Users with more than one page have a ``user_no``, lowest for the most active.
+    """
+    entries = lookup(clickers.select("uuid", "ad_id"), ads, "ad_id", "inner")
+    entries = materialize(entries.withColumn("searches", F.col("rank_no") == 1).drop("rank_no"))
+    long_lists = entries.groupBy("uuid").count().where(F.col("count") > page)
+    users = long_lists.orderBy(F.desc("count"), "uuid")
+    numbered = materialize(users.select("uuid", F.monotonically_increasing_id().alias("user_no")))
+    placed = with_rank(entries, ["uuid"], [F.col("n_clickers"), F.col("ad_id")])
+    paged = placed.withColumn("page", F.expr(f"(rank_no - 1) DIV {page}")).drop("rank_no")
+    return lookup(paged, numbered, "uuid")
 
 
-def _pair_up(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Join on ``key``, dealing the left rows of a large key into lanes for different tasks.
+def _bit_sets(lists: DataFrame) -> DataFrame:
+    """Each ad's numbered users, as the ``bits`` of each ``word`` of 64 users that has any."""
+    words = lists.where("user_no IS NOT NULL").groupBy("ad_id", F.expr("user_no DIV 64 AS word"))
+    return words.agg(F.expr("bit_or(shiftleft(1L, int(user_no % 64))) AS bits"))
 
-    Adaptive execution goes by input size and would not notice a small key with a large output.
+
+def _candidates(readers: DataFrame, lists: DataFrame, first_page: int = 0) -> DataFrame:
+    """The ads that each reader finds on the pages below its ``n_pages``.
+
+    ``n_shared`` counts only the users with a single page.
     """
-    lanes = left.groupBy(key).agg(F.ceil(F.count("*") / _ROWS_PER_LANE).alias("n_lanes"))
-    lanes = lanes.where("n_lanes > 1")
-    n_lanes = F.coalesce("n_lanes", F.lit(1))
-    own_lane = F.pmod(F.xxhash64(*left.columns), n_lanes)
-    every_lane = F.explode(F.sequence(F.lit(0), n_lanes - 1))
-    dealt = lookup(left, lanes, key).withColumn("lane", own_lane).drop("n_lanes")
-    copied = lookup(right, lanes, key).withColumn("lane", every_lane).drop("n_lanes")
-    return dealt.join(copied.hint("merge"), [key, "lane"])
-
-
-def _as_neighbours(ads: DataFrame) -> DataFrame:
-    return ads.withColumnsRenamed(
-        {"ad_id": "neighbour_id", "n_clickers": "their_n_clickers", "heavy": "their_heavy"}
+    pages = readers.withColumn("page", F.expr(f"explode(sequence({first_page}, n_pages - 1))"))
+    listed = lists.selectExpr("uuid", "page", "ad_id AS neighbour_id", "n_clickers AS n_theirs")
+    scale = F.expr("sqrt(double(n_clickers) * n_theirs) AS scale")
+    # Spark's size estimate misses the growth in the join, so it must not choose a broadcast.
+    return (
+        lookup(pages, listed.hint("merge"), ["uuid", "page"], "inner")
+        .groupBy("clicker_set", "ad_id", "neighbour_id", scale)
+        .agg(F.count_if(F.col("user_no").isNull()).alias("n_shared"))
     )
 
 
-def _heavy_shared() -> Column:
-    return F.expr("bigint(bit_count(heavy & their_heavy))")
+def _with_all_shared(pairs: DataFrame, bit_sets: DataFrame) -> DataFrame:
+    """Add the numbered users to ``n_shared``, going through the words of the ad that has fewer."""
+    n_words = bit_sets.groupBy("ad_id").count()
+    sized = lookup(pairs, n_words.toDF("ad_id", "own_words"), "ad_id")
+    sized = lookup(sized, n_words.toDF("neighbour_id", "their_words"), "neighbour_id")
+    oriented = sized.selectExpr(
+        *pairs.columns,
+        "CASE own_words < their_words WHEN true THEN ad_id WHEN false THEN neighbour_id END AS one",
+        "if(own_words < their_words, neighbour_id, ad_id) AS other",
+    )
+    words = lookup(oriented, bit_sets.toDF("one", "word", "bits"), "one")
+    words = lookup(words, bit_sets.toDF("other", "word", "other_bits"), ["other", "word"])
+    n_shared = F.expr("max(n_shared) + zeroifnull(sum(bit_count(bits & other_bits))) AS n_shared")
+    return words.groupBy("clicker_set", "neighbour_id", "scale").agg(n_shared)
+
+
+def _reading_on(
+    lists: DataFrame, bit_sets: DataFrame, best: DataFrame, wanted: int, min_shared: int
+) -> DataFrame:
+    """The entries of searching ads in lists worth reading further, with the ``n_pages`` to read.
+
+    An ad not yet met shares only numbered users. It is looked for in the list of the least active
+    of them, so it shares at most those that are as active. Lists are checked at pages 1, 2, 4 and
+    so on, by the first ad there.
+    """
+    entries = lists.where("user_no IS NOT NULL")
+    heads = entries.where("bit_count(page) = 1").groupBy("uuid", "page")
+    heads = heads.agg(F.min(F.struct("n_clickers", "ad_id", "page")).alias("head")).drop("page")
+    earlier = Window.partitionBy("ad_id").orderBy("word").rowsBetween(Window.unboundedPreceding, -1)
+    words = bit_sets.withColumn("n_earlier", F.zeroifnull(F.sum(F.bit_count("bits")).over(earlier)))
+    to_beat = best.where(F.col("rank_no") == wanted).select(
+        "clicker_set", F.struct(*_closest_first()).alias("to_beat")
+    )
+    at_most = F.expr("n_earlier + bit_count(shiftleft(bits, int(63 - user_no % 64)))")
+    readers = (
+        entries.where("searches")
+        .withColumn("word", F.expr("user_no DIV 64"))
+        .join(words, ["ad_id", "word"])
+        .withColumn("n_shared", at_most)
+        .where(F.col("n_shared") >= min_shared)
+    )
+    at_best = {
+        "neighbour_id": F.col("head.ad_id"),
+        "scale": F.expr("sqrt(double(n_clickers) * head.n_clickers)"),
+    }
+    return (
+        lookup(lookup(readers, to_beat, "clicker_set"), heads, "uuid", "inner")
+        .withColumns(at_best)
+        .where(F.col("to_beat").isNull() | (F.struct(*_closest_first()) < F.col("to_beat")))
+        .groupBy("uuid", "user_no", "ad_id", "clicker_set", "n_clickers")
+        .agg((2 * F.max("head.page")).alias("n_pages"))
+    )
 
 
-def _scale() -> Column:
-    return F.expr("sqrt(double(n_clickers) * their_n_clickers) AS scale")
+def _closest_first() -> list[Column]:
+    distance = -F.round(F.col("n_shared") / F.col("scale"), SCORE_DECIMALS)
+    return [distance.alias("distance"), F.col("neighbour_id")]

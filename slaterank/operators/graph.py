@@ -42,8 +42,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` on the edges ``(a, b)`` with one node of its ``component``.
 
     In each pass every node merges into its neighbour of lowest hash, until no edge is left. That
-    shrinks any graph by a constant share on average, so even a long chain takes logarithmically many
-    passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    shrinks any graph by a constant share on average, so even a long chain takes logarithmically
+    many passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     passes = []
     while not (edges := materialize(_distinct_edges(edges))).isEmpty():
@@ -83,7 +83,9 @@ def propagate_scores(scores: DataFrame, ads: DataFrame) -> DataFrame:
 
     reached, frontier = [scores.withColumn("hops", F.lit(0))], links.where("score IS NOT NULL")
     for hops in count(1):
-        offers = frontier.groupBy("link").agg(F.sum("score").alias("total"), F.count("*").alias("n"))
+        offers = frontier.groupBy("link").agg(
+            F.sum("score").alias("total"), F.count("*").alias("n")
+        )
         # An ad linked to the frontier is new unless one of the last two hops has reached it.
         newcomers = materialize(
             lookup(waiting, offers, "link", "inner")

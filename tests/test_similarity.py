@@ -12,6 +12,7 @@ from tests.builders import frame
 from tests.compare import assert_same_rows
 
 PROFILE = ", ".join(f"{name} bigint" for name in ("ad_id", *ATTRIBUTES))
+CLICK = "uuid string, ad_id bigint"
 AD = "ad_id bigint, document_id bigint, campaign_id bigint"
 
 
@@ -59,12 +60,7 @@ def test_a_publisher_with_every_ad_is_not_paired_up(spark):
     assert times_chosen == dict.fromkeys(range(3), 20_000)
 
 
-@pytest.mark.parametrize("heavy_above, min_shared", [(1000, 2), (20, 2), (1, 2), (20, 1), (3, 3)])
-def test_co_clicks_are_exact_whoever_counts_as_heavy(spark, monkeypatch, heavy_above, min_shared):
-    monkeypatch.setattr(co_clicks, "_ROWS_PER_LANE", 16)
-    rng = random.Random(2)
-    sizes = [140, 100, 90, 30] + [rng.randint(1, 6) for _ in range(100)]
-    rows = [(f"user{i}", ad) for i, size in enumerate(sizes) for ad in rng.sample(range(150), size)]
+def co_clicks_by_all_pairs(rows, n, min_shared):
     clickers, expected = defaultdict(set), []
     for user, ad in rows:
         clickers[ad].add(user)
@@ -75,10 +71,34 @@ def test_co_clicks_are_exact_whoever_counts_as_heavy(spark, monkeypatch, heavy_a
             if other != ad and len(own & theirs) >= min_shared
         ]
         found.sort(key=lambda pair: (-round(pair[2], 9), pair[0]))
-        expected += [(ad, no, *pair) for no, pair in enumerate(found[:4], 1)]
-    clicks = frame(spark, "uuid string, ad_id bigint", rows)
-    actual = co_clicks.co_click_neighbours(clicks, 4, min_shared, heavy_above)
-    assert_same_rows(actual.collect(), expected)
+        expected += [(ad, no, *pair) for no, pair in enumerate(found[:n], 1)]
+    return expected
+
+
+@pytest.mark.parametrize("page, min_shared", [(1000, 2), (20, 2), (1, 2), (20, 1), (3, 3)])
+def test_co_clicks_are_exact_however_little_is_read_at_first(spark, page, min_shared):
+    rng = random.Random(2)
+    sizes = [140, 100, 90, 30] + [rng.randint(1, 6) for _ in range(100)]
+    rows = [(f"user{i}", ad) for i, size in enumerate(sizes) for ad in rng.sample(range(150), size)]
+    actual = co_clicks.co_click_neighbours(frame(spark, CLICK, rows), 4, min_shared, page)
+    assert_same_rows(actual.collect(), co_clicks_by_all_pairs(rows, 4, min_shared))
+
+
+def test_a_hundred_overlapping_robots_add_a_bounded_number_of_candidates(spark, monkeypatch):
+    counted, complete = [], co_clicks._with_all_shared
+
+    def count_and_complete(pairs, bit_sets):
+        counted.append(pairs.count())
+        return complete(pairs, bit_sets)
+
+    monkeypatch.setattr(co_clicks, "_with_all_shared", count_and_complete)
+    rng, n_ads, page = random.Random(3), 2000, 4
+    # Each robot has some 80 ads, so pairing them up would give an ad about 300 candidates.
+    rows = [(f"robot{robot}", ad) for ad in range(n_ads) for robot in rng.sample(range(100), 4)]
+    rows += [(f"fan{ad // 4}-{fan}", ad) for ad in range(n_ads) for fan in range(5)]
+    actual = co_clicks.co_click_neighbours(frame(spark, CLICK, rows), n=3, page=page)
+    assert_same_rows(actual.collect(), co_clicks_by_all_pairs(rows, 3, 2))
+    assert sum(counted) <= n_ads * 5 * page
 
 
 def test_two_users_who_click_everything_are_not_paired_up(spark):
