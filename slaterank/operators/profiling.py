@@ -1,5 +1,6 @@
 """Exact descriptions of tables and of raw CSV lines."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -7,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slaterank.functions.csv_text import is_integer_column, typed_field
+from slaterank.operators.joins import stack
 from slaterank.operators.summaries import aggregate_cases
 from slaterank.sources.feeds import CsvLines
+from slaterank.sources.scratch import materialize
 
 
 def count_values(column: str) -> Column:
@@ -34,15 +37,49 @@ def profile_columns(table: DataFrame) -> DataFrame:
     return aggregate_cases(table, "column_name", profiles)
 
 
+def drift(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each column, how the values of the ``new`` rows differ from those of the ``old``.
+
+    ``n_new_values`` and ``n_gone_values`` count the values that only one side has, and
+    ``new_share`` is the share of new rows with such a value. ``distance`` is the total variation
+    distance between the two distributions. Null is one value, and empty text counts as null.
+    """
+    as_text = [F.nullif(F.col(name).cast("string"), F.lit("")).alias(name) for name in columns]
+    sides = {False: old, True: new}
+    both = stack(rows.select(*as_text, F.lit(side).alias("is_new")) for side, rows in sides.items())
+    counts = materialize(
+        both.unpivot("is_new", list(columns), "name", "value")
+        .groupBy("name", "value")
+        .agg(F.expr("count_if(NOT is_new) AS n_old"), F.expr("count_if(is_new) AS n_new"))
+        .groupBy("name", "n_old", "n_new")
+        .count()
+    )
+    sizes = [F.zeroifnull(F.sum(F.col(side) * F.col("count"))) for side in ("n_old", "n_new")]
+    all_old, all_new = counts.where(F.col("name") == columns[0]).agg(*sizes).first()
+    old_share, new_share = f"try_divide(n_old, {all_old})", f"try_divide(n_new, {all_new})"
+
+    def figures(name: str) -> list[Column]:
+        def total(per_value: str) -> Column:
+            return F.sum(F.when(F.col("name") == name, F.expr(per_value) * F.col("count")))
+
+        return [
+            F.zeroifnull(total("int(n_old = 0)")).alias("n_new_values"),
+            F.zeroifnull(total("int(n_new = 0)")).alias("n_gone_values"),
+            total(f"int(n_old = 0) * {new_share}").alias("new_share"),
+            total(f"abs({old_share} - {new_share}) / 2").alias("distance"),
+        ]
+
+    return aggregate_cases(counts, "column_name", {name: figures(name) for name in columns})
+
+
 def account_for_lines(csv: CsvLines) -> DataFrame:
     """One row that counts what becomes of the lines, and the records that typing damages."""
-    surplus = F.when(~F.col("skipped"), F.size("fields") - len(csv.columns))
     lost_integers = (
         csv.field(name).isNotNull() & typed_field(name, csv.field(name)).isNull()
         for name in filter(is_integer_column, csv.columns)
     )
     damaged = reduce(or_, lost_integers, F.lit(False))
-    lines = csv.split().select("skipped", surplus.alias("surplus"), damaged.alias("damaged"))
+    lines = csv.split().select("skipped", csv.surplus().alias("surplus"), damaged.alias("damaged"))
     return lines.selectExpr(
         "count(*) AS n_lines",
         "count_if(skipped) AS n_skipped",

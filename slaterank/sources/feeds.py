@@ -10,15 +10,19 @@ different records, and it cannot hand back the lines that it drops.
 """
 
 import csv
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slaterank.functions.csv_text import split_fields, typed_field
+from slaterank.operators.joins import lookup
 from slaterank.sources import files
+from slaterank.sources.scratch import materialize
 
 LINE_SCHEMA = "line_no bigint, line string"
+MAX_HEADERS = 16  # different ones among the files that are read together
 
 
 @dataclass(frozen=True)
@@ -60,14 +64,25 @@ FEEDS = (CLICKS, EVENTS, VIEWS, ADS, DOCUMENTS)
 
 @dataclass(frozen=True)
 class CsvLines:
-    """The lines of a feed, in a batch or streaming DataFrame, and the header they follow."""
+    """The lines of a feed and the header they follow.
+
+    Where some follow ``other_headers``, each line names its own in the column ``header``.
+    """
 
     lines: DataFrame
     header: str
+    other_headers: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
-        return next(csv.reader([self.header]))
+        """The columns that all headers have."""
+        others = [_names(header) for header in self.other_headers]
+        return [name for name in _names(self.header) if all(name in names for names in others)]
+
+    def surplus(self) -> Column:
+        """How many fields a row of ``split()`` has beyond its header's; null if it is skipped."""
+        expected = self._by_header(lambda header: len(_names(header)))
+        return F.when(~F.col("skipped"), F.size("fields") - expected)
 
     def split(self) -> DataFrame:
         """Every line, with the flag ``skipped`` and its array of ``fields``."""
@@ -76,9 +91,13 @@ class CsvLines:
 
     def field(self, name: str) -> Column:
         """The named field of a row of ``split()``, as text; null if it is empty."""
-        if name not in self.columns:
-            raise ValueError(f"the header {self.header!r} has no column {name!r}")
-        return F.nullif(F.get("fields", self.columns.index(name)), F.lit(""))
+
+        def position(header: str) -> int:
+            if name not in _names(header):
+                raise ValueError(f"the header {header!r} has no column {name!r}")
+            return _names(header).index(name)
+
+        return F.nullif(F.get("fields", self._by_header(position)), F.lit(""))
 
     def records(self, *names: str) -> DataFrame:
         """The named columns of every record, or all columns, as text."""
@@ -93,20 +112,38 @@ class CsvLines:
 
     def malformed(self) -> DataFrame:
         """The lines with too few or too many fields, unchanged."""
-        wrong = ~F.col("skipped") & (F.size("fields") != len(self.columns))
-        return self.split().where(wrong).select(*self.lines.columns)
+        return self.split().where(self.surplus() != 0).select("line_no", "line")
 
     def fingerprint(self) -> str:
         """A name for this content, whatever its path, line order or division into files."""
-        hashes = F.sum(F.xxhash64("line").cast("decimal(38, 0)"))
-        n_lines, total = self.lines.where(~self._is_skipped()).agg(F.count("*"), hashes).first()
-        return f"{n_lines}-{int(total or 0) % 2**64:016x}"
+        return fingerprint(self.lines.where(~self._is_skipped()).select("line"))
+
+    def _by_header(self, value: Callable[[str], object]) -> Column:
+        result = F.lit(value(self.header))
+        for header in self.other_headers:
+            result = F.when(F.col("header") == header, value(header)).otherwise(result)
+        return result
 
     def _is_skipped(self) -> Column:
-        return (F.trim("line") == "") | (F.col("line") == self.header)
+        return (F.trim("line") == "") | (F.col("line") == self._by_header(str))
 
     def _record_lines(self) -> DataFrame:
-        return self.split().where(~F.col("skipped") & (F.size("fields") == len(self.columns)))
+        return self.split().where(self.surplus() == 0)
+
+
+@dataclass(frozen=True)
+class ArrivingFeed:
+    """A feed as a ``stream``, and the function that gives the lines of each of its batches."""
+
+    stream: DataFrame
+    lines_of: Callable[[DataFrame], CsvLines]
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A name for these rows, whatever their order."""
+    hashes = F.xxhash64(*[F.expr(f"coalesce(string({name}), '')") for name in rows.columns])
+    n_rows, total = rows.agg(F.count("*"), F.sum(hashes.cast("decimal(38, 0)"))).first()
+    return f"{n_rows}-{int(total or 0) % 2**64:016x}"
 
 
 def read_feed(spark: SparkSession, folder: str, feed: Feed) -> CsvLines:
@@ -120,8 +157,8 @@ def read_feed(spark: SparkSession, folder: str, feed: Feed) -> CsvLines:
     return CsvLines(spark.read.schema(LINE_SCHEMA).parquet(files.join(folder, name)), feed.header)
 
 
-def read_csv(spark: SparkSession, path: str, header_if_empty: str = "") -> CsvLines:
-    """Read a headed CSV file, or a folder of files that share one header.
+def read_csv(spark: SparkSession, path: str | list[str], header_if_empty: str = "") -> CsvLines:
+    """Read headed CSV files or folders of them, each file by its own header.
 
     Counting lines would cost a pass over the data, so ``line_no`` is a struct that merely sorts in
     file order.
@@ -131,19 +168,44 @@ def read_csv(spark: SparkSession, path: str, header_if_empty: str = "") -> CsvLi
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
-    lines = spark.read.text(path).select(line_no.alias("line_no"), F.col("value").alias("line"))
-    return CsvLines(lines, _first_line(spark, path) or header_if_empty)
-
-
-def stream_feed(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int) -> CsvLines:
-    """Stream the CSV files that arrive in the folder of the feed's name, or else its line table."""
+    text, columns = spark.read.text(path), [line_no.alias("line_no"), F.col("value").alias("line")]
+    lines = text.select(*columns)
+    beginnings = text.where("_metadata.file_block_start = 0 AND trim(value) != ''").select(*columns)
+    if len(text.inputFiles()) < 2:
+        first = beginnings.first()
+        return CsvLines(lines, first.line if first else header_if_empty)
+
+    first_line = F.min_by("line", "line_no.row").alias("header")
+    by_file = materialize(beginnings.groupBy("line_no.file").agg(first_line))
+    distinct = by_file.select("header").distinct().limit(MAX_HEADERS + 1).collect()
+    header, *others = sorted(row.header for row in distinct) or [header_if_empty]
+    if others:
+        lines = lookup(lines.select("*", "line_no.file"), by_file, "file").drop("file")
+    csv_lines = CsvLines(lines, header, tuple(others))
+    if len(distinct) > MAX_HEADERS or (others and not csv_lines.columns):
+        raise ValueError(f"the files do not look like one feed: {header!r}, {others[0]!r}")
+    return csv_lines
+
+
+def stream_feed(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int) -> ArrivingFeed:
+    """Stream the CSV files that arrive in the folder of the feed's name, or else its line table.
+
+    Of CSV files only the paths are streamed, so that a batch reads each file by its own header.
+    """
     name = _delivered_as(spark, folder, feed)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     arriving = files.watch_pattern(folder, name)
-    if name == feed.file_name:
-        lines = reader.text(arriving).selectExpr("_metadata.file_path AS file", "value AS line")
-        return CsvLines(lines, _first_line(spark, files.join(folder, name)) or feed.header)
-    return CsvLines(reader.schema(LINE_SCHEMA).parquet(arriving), feed.header)
+    if name != feed.file_name:
+        lines = reader.schema(LINE_SCHEMA).parquet(arriving)
+        return ArrivingFeed(lines, lambda batch: CsvLines(batch, feed.header))
+
+    def read_files(batch: DataFrame) -> CsvLines:
+        paths = [files.literal_pattern(row.path) for row in batch.collect()]
+        return read_csv(spark, paths, feed.header)
+
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    arrivals = reader.format("binaryFile").schema(listing).load(arriving)
+    return ArrivingFeed(arrivals.select("path"), read_files)
 
 
 def _delivered_as(spark: SparkSession, folder: str, feed: Feed) -> str:
@@ -155,7 +217,5 @@ def _computed_once(*columns: Column) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
-def _first_line(spark: SparkSession, path: str) -> str | None:
-    beginnings = spark.read.text(path).where("_metadata.file_block_start = 0")
-    first = beginnings.where(F.trim("value") != "").first()
-    return first.value if first else None
+def _names(header: str) -> list[str]:
+    return next(csv.reader([header]))

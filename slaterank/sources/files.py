@@ -25,7 +25,7 @@ def first_present(spark: SparkSession, folder: str, *names: str) -> str:
     for name in names:
         if exists(spark, join(folder, name)):
             return name
-    raise FileNotFoundError(f"{folder} has no {' and no '.join(names)}")
+    raise FileNotFoundError(f"{folder} has no {' and no '.join(dict.fromkeys(names))}")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -36,6 +36,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def literal_pattern(path: str) -> str:
+    """A glob that matches just ``path``, whatever characters it has."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(path))
+
+
 def watch_pattern(folder: str, name: str) -> str:
     """A glob that matches just ``name``. File streams refuse a single file but accept a glob."""
-    return join(re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(folder)), "{" + name + "}")
+    return join(literal_pattern(folder), "{" + name + "}")

@@ -34,25 +34,31 @@ class Batch:
 
 
 def run_batches(
+    job: str,
     stream: DataFrame,
     handle: Callable[[Batch], None],
     output: str,
     pace: Pace,
+    *,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     output_mode: str = "append",
 ) -> None:
-    """Pass each batch of ``stream`` to ``handle``, and record the progress under ``output``."""
+    """Pass what ``prepare`` makes of each batch of ``stream`` to ``handle``.
+
+    The progress is recorded under the name of the ``job``, so that jobs can share an ``output``.
+    """
 
     def on_batch(rows: DataFrame, number: int) -> None:
         # Handlers read a batch several times, and in the caller's session, because the stream's
         # own may have adaptive execution switched off.
         with temporary_scratch(stream.sparkSession):
-            handle(Batch(materialize(rows, stream.sparkSession), number))
+            handle(Batch(materialize(prepare(rows), stream.sparkSession), number))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(on_batch)
         .outputMode(output_mode)
-        .option("checkpointLocation", files.join(output, "progress"))
+        .option("checkpointLocation", files.join(output, "progress", job))
         .trigger(**trigger)
         .start()
     )

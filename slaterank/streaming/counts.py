@@ -30,7 +30,11 @@ def stream_ad_ctr(
     impressions = stream_table(spark, folder, "ad_impressions", pace.files_per_batch)
     rates = ad_counts(usable_impressions(impressions)).withColumn("ctr", smoothed_ctr(reg))
     table = StoredTable(spark, files.join(output, "ad_ctr"), key=["ad_id"], schema=rates.schema)
-    run_batches(rates, lambda batch: table.add(batch.rows, batch.tag), output, pace, "update")
+
+    def upsert(batch: Batch) -> None:
+        table.add(batch.rows, batch.tag)
+
+    run_batches("ad_ctr", rates, upsert, output, pace, output_mode="update")
     return table.read()
 
 
@@ -55,7 +59,7 @@ def stream_hourly_campaign_ctr(
     impressions = stream_table(spark, folder, "ad_impressions", pace.files_per_batch)
     timed = usable_impressions(impressions).where("shown_at IS NOT NULL")
     hour = ["to_date(shown_at) AS shown_day", "hour(shown_at) AS shown_hour"]
-    run_batches(timed.selectExpr("ad_id", "clicked", *hour), count, output, pace)
+    run_batches("campaign_hours", timed.selectExpr("ad_id", "clicked", *hour), count, output, pace)
     return hours.read().select(
         *["campaign_id", "shown_day", "shown_hour", "n_rows", "n_clicks"],
         click_rate().alias("click_rate"),
@@ -85,9 +89,9 @@ def stream_load_page_views(
     arriving = feeds.stream_feed(spark, folder, feeds.VIEWS, pace.files_per_batch)
 
     def ingest(batch: Batch) -> None:
-        lines = feeds.CsvLines(batch.rows, arriving.header)
+        lines = arriving.lines_of(batch.rows)
         quarantine.add(lines.malformed(), batch.tag)
-        views.add(lines.typed(), batch.tag)
+        views.add(lines.typed(*feeds.VIEWS.columns), batch.tag)
         # An empty field is read as null, so the empty string is free to stand for no user.
         visits = views.read_tag(batch.tag).selectExpr(
             "coalesce(string(to_date(viewed_at)), 'unknown') AS view_day",
@@ -101,5 +105,5 @@ def stream_load_page_views(
         ]
         accumulate(days, stack(increments), batch.tag)
 
-    run_batches(arriving.lines, ingest, output, pace)
+    run_batches("page_views", arriving.stream, ingest, output, pace)
     return days.read()

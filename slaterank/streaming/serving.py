@@ -37,20 +37,23 @@ def stream_rank_displays(
     pace: Pace = Pace(),
     output: str | None = None,
 ) -> DataFrame:
-    """Keep the first ``k`` ads of each display in ``rankings`` as its raw click lines arrive.
+    """Keep the first ``k`` ads of each display in ``live_rankings`` as its raw lines arrive.
 
     The scores are the published table ``scores``, or else the typed log's click-through rates, as
     they were when the job first started.
     """
     output = output_folder(spark, output)
-    frozen = _freeze(Tables(spark, folder).serving_scores(scores, reg), output)
-    rankings = _ranking_table(spark, output, _RANKING_SCHEMA)
+    frozen = _freeze(Tables(spark, folder).serving_scores(scores, reg), output, "live_scores")
+    rankings = _ranking_table(spark, output, "live_rankings")
+    clicks = feeds.stream_feed(spark, folder, feeds.CLICKS, pace.files_per_batch)
+
+    def parse(arrivals: DataFrame) -> DataFrame:
+        return usable_impressions(clicks.lines_of(arrivals).typed("display_id", "ad_id"))
 
     def rank(batch: Batch) -> None:
         _revise(rankings, score_impressions(batch.rows, frozen), k, batch)
 
-    lines = feeds.stream_feed(spark, folder, feeds.CLICKS, pace.files_per_batch)
-    run_batches(usable_impressions(lines.typed("display_id", "ad_id")), rank, output, pace)
+    run_batches("live_rankings", clicks.stream, rank, output, pace, prepare=parse)
     return rankings.read().select(*_POSITION)
 
 
@@ -70,8 +73,9 @@ def stream_daily_map(
     is then taken out of ``daily_precision`` and the new one put in.
     """
     output = output_folder(spark, output)
-    scores = _freeze(ctr_scores(split.train(Tables(spark, folder).impressions()), reg), output)
-    rankings = _ranking_table(spark, output, _RANKING_SCHEMA)
+    train = split.train(Tables(spark, folder).impressions())
+    scores = _freeze(ctr_scores(train, reg), output, "training_scores")
+    rankings = _ranking_table(spark, output, "held_out_rankings")
     # Precisions are decimals, so that taking one out again leaves no residue in a day's sum.
     displays = StoredTable(
         spark,
@@ -98,7 +102,8 @@ def stream_daily_map(
         accumulate(days, changes.where("shown_day IS NOT NULL"), batch.tag)
 
     impressions = stream_table(spark, folder, "ad_impressions", pace.files_per_batch)
-    run_batches(split.validation(usable_impressions(impressions)), measure, output, pace)
+    held_out = split.validation(usable_impressions(impressions))
+    run_batches("daily_map", held_out, measure, output, pace)
     mean = f"double(ap_sum) / n_displays AS map_at_{k}"
     return days.read().where("n_displays > 0").selectExpr("shown_day", "n_displays", mean)
 
@@ -129,7 +134,7 @@ def stream_refit_and_rank(
     models = StoredTable(
         spark, files.join(output, "model_scores"), schema="model_no int, ad_id bigint, score double"
     )
-    rankings = _ranking_table(spark, output, f"{_RANKING_SCHEMA}, model_no int")
+    rankings = _ranking_table(spark, output, "refitted_rankings", "model_no int")
 
     def refit(batch: Batch) -> None:
         logged = log.read()
@@ -152,19 +157,20 @@ def stream_refit_and_rank(
         _revise(rankings, score_impressions(shown, scores, on=["model_no", "ad_id"]), k, batch)
         log.add(stack([clicked_rows(batch.rows), viewers(batch.rows)]), batch.tag)
 
-    run_batches(both, serve, output, pace)
+    run_batches("refitted_rankings", both, serve, output, pace)
     return rankings.read().select(*_POSITION, "model_no")
 
 
-def _freeze(scores: DataFrame, output: str) -> DataFrame:
+def _freeze(scores: DataFrame, output: str, name: str) -> DataFrame:
     """Store ``scores`` on the first start, and return the stored ones on every start."""
-    table = StoredTable(scores.sparkSession, files.join(output, "scores"))
+    table = StoredTable(scores.sparkSession, files.join(output, name))
     table.replace(scores, tag="frozen")
     return table.read()
 
 
-def _ranking_table(spark: SparkSession, output: str, schema: str) -> StoredTable:
-    return StoredTable(spark, files.join(output, "rankings"), key=["display_id"], schema=schema)
+def _ranking_table(spark: SparkSession, output: str, name: str, *more_columns: str) -> StoredTable:
+    schema = ", ".join([_RANKING_SCHEMA, *more_columns])
+    return StoredTable(spark, files.join(output, name), key=["display_id"], schema=schema)
 
 
 def _revise(rankings: StoredTable, scored: DataFrame, k: int, batch: Batch) -> None:

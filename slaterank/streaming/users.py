@@ -1,10 +1,10 @@
 """Keeping the rating matrix and its user dictionary current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slaterank.operators.ctr import clicked_rows
-from slaterank.operators.joins import lookup, stack
+from slaterank.operators.joins import pair_up, stack
 from slaterank.operators.ratings import distinct_users, index_users
 from slaterank.sources import feeds, files
 from slaterank.sources.scratch import materialize, output_folder
@@ -12,6 +12,8 @@ from slaterank.sources.stored import StoredTable
 from slaterank.sources.tables import read_table, stream_table
 from slaterank.streaming.batches import Batch, Pace, run_batches
 
+_USER_BUCKETS = 4096
+
 
 def stream_click_attribution(
     spark: SparkSession, folder: str, *, pace: Pace = Pace(), output: str | None = None
@@ -47,7 +49,7 @@ def stream_click_attribution(
         ratings.add(pairs, batch.tag)
         arrivals.add(new, batch.tag)
 
-    run_batches(both, attribute, output, pace)
+    run_batches("click_attribution", both, attribute, output, pace)
     return ratings.read()
 
 
@@ -57,22 +59,39 @@ def stream_user_dictionary(
     """Give the new users of arriving raw events the next free numbers in ``user_dictionary``.
 
     The dictionary starts with the users of the typed events. A number, once given, never changes.
+    Its files are sorted by a hash ``bucket`` of the user, so a batch skips the buckets that it has
+    no users in, and the next free number is kept in ``user_count``.
     """
     output = output_folder(spark, output)
     dictionary = StoredTable(spark, files.join(output, "user_dictionary"))
-    if not dictionary.exists():
-        known = index_users(read_table(spark, folder, "display_events"))
-        dictionary.replace(known.withColumn("is_new", F.lit(False)))
+    counter = StoredTable(spark, files.join(output, "user_count"), schema="n_users bigint")
+    events = feeds.stream_feed(spark, folder, feeds.EVENTS, pace.files_per_batch)
+
+    def register(users: DataFrame, is_new: bool, tag: str) -> None:
+        if counter.has(tag):
+            return
+        start = sum(row.n_users for row in counter.read().collect())
+        numbered = index_users(materialize(distinct_users(users)), start)
+        entries = numbered.withColumns({"is_new": F.lit(is_new), "bucket": _bucket()})
+        dictionary.add(entries.sortWithinPartitions("bucket"), tag)
+        counter.replace(dictionary.read_tag(tag).selectExpr(f"{start} + count(*) AS n_users"), tag)
+
+    def parse(arrivals: DataFrame) -> DataFrame:
+        return distinct_users(events.lines_of(arrivals).records("uuid"))
 
     def extend(batch: Batch) -> None:
-        known = dictionary.read_matching(batch.rows, on=["uuid"])
-        new = materialize(distinct_users(batch.rows).join(known, "uuid", "left_anti"))
-        numbered = index_users(new, start=dictionary.read().count())
-        dictionary.add(numbered.withColumn("is_new", F.lit(True)), batch.tag)
+        (buckets,) = batch.rows.agg(F.collect_set(_bucket())).first()
+        nearby = dictionary.read().where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        register(batch.rows.join(nearby, "uuid", "left_anti"), True, batch.tag)
 
-    events = feeds.stream_feed(spark, folder, feeds.EVENTS, pace.files_per_batch)
-    run_batches(events.records("uuid"), extend, output, pace)
-    return dictionary.read()
+    if not counter.exists():
+        register(read_table(spark, folder, "display_events"), False, "start")
+    run_batches("user_dictionary", events.stream, extend, output, pace, prepare=parse)
+    return dictionary.read().drop("bucket")
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash("uuid"), F.lit(_USER_BUCKETS))
 
 
 def _match(clicks_among: DataFrame, events_among: DataFrame) -> DataFrame:
@@ -90,5 +109,5 @@ def _match(clicks_among: DataFrame, events_among: DataFrame) -> DataFrame:
         f"explode(sequence({hour} - 1, {hour} + 1)) AS hour",
     )
     close = "logged_at BETWEEN shown_at - INTERVAL 1 HOUR AND shown_at + INTERVAL 1 HOUR"
-    pairs = lookup(clicks, events, ["display_id", "hour"], "inner").where(close)
+    pairs = pair_up(clicks, events, ["display_id", "hour"]).where(close)
     return pairs.select("display_id", "ad_id", "uuid", "shown_day")

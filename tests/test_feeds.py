@@ -86,6 +86,21 @@ def test_a_feed_may_be_a_folder_of_plain_and_compressed_files(spark, tmp_path):
     assert_same_rows(impressions.collect(), [(1, 10, 1), (2, 11, 0)])
 
 
+def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "200"})
+    parts = tmp_path / feeds.CLICKS.file_name
+    parts.mkdir()
+    (parts / "a.csv").write_text(f"{feeds.CLICKS.header}\n1,10,1\n")
+    (parts / "b.csv").write_text("\nad_id,note,display_id,clicked\n" + "20,x,2,0\n" * 50 + "3,30,0")
+    delivery = Delivery(spark, str(tmp_path))
+    assert_same_rows(delivery.impressions().collect(), [(1, 10, 1)] + [(2, 20, 0)] * 50)
+    assert [row.line for row in delivery.feed(feeds.CLICKS).malformed().collect()] == ["3,30,0"]
+
+    (parts / "c.csv").write_text("4,40,1\n")
+    with pytest.raises(ValueError, match="4,40,1"):
+        delivery.impressions()
+
+
 def test_the_first_record_wins_when_a_file_is_read_in_many_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     lines = [feeds.DOCUMENTS.header, *[f"{n % 150},{-n},1" for n in range(1500)]]

@@ -142,6 +142,25 @@ def test_csv_files_are_ingested_and_quarantined_as_they_arrive(landing):
     assert [row.line for row in landing.stored("quarantine/view_lines").collect()] == ["a,1"]
 
 
+def test_arriving_files_are_each_read_by_their_own_header(landing):
+    inbox = landing.path / feeds.CLICKS.file_name
+    inbox.mkdir(parents=True)
+    landing.deliver(ad_impressions=[])
+    (inbox / "a.csv").write_text("display_id,ad_id\n1,10")
+    (inbox / "b [1] 50%.csv").write_text("ad_id,display_id\n20,2")
+    landing.run(serving.stream_rank_displays)
+    (inbox / "c.csv").write_text("clicked,ad_id,display_id\n0,30,3")
+    ranked = landing.run(serving.stream_rank_displays).select("display_id", "ad_id")
+    assert_same_rows(ranked.collect(), [(1, 10), (2, 20), (3, 30)])
+
+
+def test_jobs_can_share_an_output_folder(landing):
+    landing.deliver(**awkward_tables())
+    for job in (counts.stream_ad_ctr, serving.stream_rank_displays):
+        assert_matches_sql(landing.run(job), landing.folder, CASES[job][0])
+    assert_matches_sql(landing.run(serving.stream_daily_map), landing.folder, serving_sql.DAILY_MAP)
+
+
 def test_user_numbers_are_dense_and_never_change(landing, monkeypatch):
     tables = awkward_tables()
     events, lines = tables["display_events"][:12], tables["event_lines"]
