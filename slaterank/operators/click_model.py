@@ -14,15 +14,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slaterank.functions.rates import is_click, limit_probability
+from slaterank.functions.rates import limit_probability, rows_and_clicks, summed
 from slaterank.functions.sampling import is_drawn
 from slaterank.operators.joins import lookup
 from slaterank.operators.profiles import ATTRIBUTES, display_context
-from slaterank.parameters import SEED
+from slaterank.operators.splitting import Split
+from slaterank.parameters import SEED, check_share
 from slaterank.sources.scratch import materialize
 
-# Share of the training displays on which weights are fitted. The features come from the other
-# training displays; otherwise they would hold the very labels that they are to predict.
+# Share of the training displays on which weights are fitted. While they are, the features come from
+# the other training displays; otherwise they would hold the very labels that they are to predict.
 WEIGHING_SHARE = 0.25
 
 _LIFT_PRIOR_CLICKS = 3.0
@@ -45,19 +46,24 @@ class LogisticModel:
         return limit_probability(1 / (1 + F.exp(-self.log_odds())))
 
 
-def is_for_weighing(seed: int = SEED) -> Column:
-    return is_drawn(WEIGHING_SHARE, "weigh", seed)
+def is_for_weighing(share: float = WEIGHING_SHARE, seed: int = SEED) -> Column:
+    check_share("weighing_share", share)
+    return is_drawn(share, "weigh", seed)
 
 
-def fit_logistic(impressions: DataFrame, features: Sequence[str]) -> LogisticModel:
-    """Regress clicks on numeric columns. Without both labels the model is a constant."""
-    examples = materialize(impressions.select(*features, is_click().cast("double").alias("label")))
-    n_rows, n_clicks = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+def fit_logistic(counts: DataFrame, features: Sequence[str]) -> LogisticModel:
+    """Regress ``n_clicks`` of ``n_rows`` on numeric columns; a constant without both labels."""
+    counts = materialize(counts.select(*features, "n_rows", "n_clicks"))
+    n_rows, n_clicks = counts.agg(*summed("n_rows", "n_clicks")).first()
     if n_clicks in (0, n_rows):
         log_odds = math.log((n_clicks + 1) / (n_rows - n_clicks + 1))
         return LogisticModel(log_odds, dict.fromkeys(features, 0.0))
-    vectors = examples.select("label", array_to_vector(F.array(*features)).alias("features"))
-    fitted = LogisticRegression(regParam=0.001, tol=1e-5).fit(vectors)
+    examples = counts.select(
+        array_to_vector(F.array(*features)).alias("features"),
+        F.expr("stack(2, 1D, n_clicks, 0D, n_rows - n_clicks) AS (label, weight)"),
+    )
+    regression = LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-5)
+    fitted = regression.fit(examples.where("weight > 0"))
     weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
     return LogisticModel(fitted.intercept, weights)
 
@@ -69,16 +75,33 @@ def with_display_context(impressions: DataFrame, events: DataFrame) -> DataFrame
     return lookup(impressions, sizes.join(context, "display_id", "left"), "display_id")
 
 
-def click_probabilities(
-    train: DataFrame, targets: DataFrame, profiles: DataFrame, seed: int = SEED
-) -> DataFrame:
-    """Learn from ``train`` and add a click ``probability`` to ``targets``, which need no labels.
+def click_evidence(
+    impressions: DataFrame, split: Split, weighing_share: float = WEIGHING_SHARE
+) -> tuple[DataFrame, DataFrame]:
+    """Reduce a result of ``with_display_context`` in one pass, and materialize what is left.
 
-    Both come from ``with_display_context``; ``train`` is read several times.
+    Returns the training counts by ad, context, display size and whether they are for ``weighing``,
+    and each validation display's distinct ads, without their labels.
     """
-    history = train.where(~is_for_weighing(seed)).groupBy("ad_id", *_CONTEXT)
-    totals = history.agg(
-        F.count_if(is_click()).alias("n_clicks"), F.sum(1 / F.col("display_size")).alias("expected")
+    sets = {
+        "held_out": F.when(split.is_held_out(), F.col("display_id")),
+        "weighing": is_for_weighing(weighing_share, split.seed),
+    }
+    cases = ["ad_id", *_CONTEXT, "display_size"]
+    groups = impressions.withColumns(sets).groupBy(*sets, *cases)
+    counts = materialize(groups.agg(*rows_and_clicks()))
+    shown = counts.where("held_out IS NOT NULL").selectExpr("held_out AS display_id", *cases)
+    return counts.where("held_out IS NULL").drop("held_out"), shown
+
+
+def click_probabilities(train: DataFrame, targets: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Learn from ``train``, and add to ``targets`` their features and click ``probability``.
+
+    Both come from ``click_evidence``. The lifts that are served come from all training rows.
+    """
+    sums = {"n_clicks": "n_clicks", "expected": "n_rows / display_size"}
+    totals = train.groupBy("ad_id", *_CONTEXT, "weighing").agg(
+        *[F.expr(f"sum({term}) AS {name}") for name, term in sums.items()]
     )
     totals = materialize(totals.join(profiles, "ad_id", "full"))
     ad_lifts = {group: _lifts(totals, group) for group in _AD_GROUPS}
@@ -88,12 +111,12 @@ def click_probabilities(
     lifts = [_lift_name(group) for group in _AD_GROUPS + _CONTEXT_GROUPS]
     sizes = {"log_size": F.log("display_size"), "inverse_size": 1 / F.col("display_size")}
 
-    def with_features(rows: DataFrame) -> DataFrame:
+    def with_features(rows: DataFrame, use: str) -> DataFrame:
         lifted = _with_lifts(lookup(rows, ads, "ad_id"), context_lifts)
-        return lifted.fillna(0.0, lifts).withColumns(sizes)
+        return lifted.withColumns({name: F.zeroifnull(F.col(name)[use]) for name in lifts} | sizes)
 
-    model = fit_logistic(with_features(train.where(is_for_weighing(seed))), [*lifts, *sizes])
-    return with_features(targets).select(*targets.columns, model.probability().alias("probability"))
+    model = fit_logistic(with_features(train.where("weighing"), "weighed"), [*lifts, *sizes])
+    return with_features(targets, "served").withColumn("probability", model.probability())
 
 
 def _lift_name(group: Sequence[str]) -> str:
@@ -101,8 +124,17 @@ def _lift_name(group: Sequence[str]) -> str:
 
 
 def _lifts(totals: DataFrame, group: Sequence[str]) -> DataFrame:
-    ratio = (F.sum("n_clicks") + _LIFT_PRIOR_CLICKS) / (F.sum("expected") + _LIFT_PRIOR_CLICKS)
-    return totals.groupBy(*group).agg(F.log(ratio).alias(_lift_name(group)))
+    """Each group's lift, both as it is ``weighed`` and as it is ``served``."""
+
+    def lift(rows: str) -> str:
+        clicks, expected = (
+            f"(sum(if({rows}, {name}, 0)) + {_LIFT_PRIOR_CLICKS}D)"
+            for name in ("n_clicks", "expected")
+        )
+        return f"ln({clicks} / {expected})"
+
+    both = F.expr(f"({lift('NOT weighing')} AS weighed, {lift('true')} AS served)")
+    return totals.groupBy(*group).agg(both.alias(_lift_name(group)))
 
 
 def _with_lifts(rows: DataFrame, lifts: Mapping[Sequence[str], DataFrame]) -> DataFrame:

@@ -35,6 +35,19 @@ def ad_counts_without(impressions: DataFrame, part: DataFrame) -> DataFrame:
     )
 
 
+def counts_and_rows(impressions: DataFrame, keep: Column) -> tuple[DataFrame, DataFrame]:
+    """The ``ad_counts`` of the impressions that fail ``keep``, and the impressions that meet it.
+
+    This is for impressions that are costly to read. One pass materializes both results, and the
+    counted rows themselves are never written.
+    """
+    row = F.struct("display_id", "clicked", F.monotonically_increasing_id().alias("row_no"))
+    groups = impressions.withColumn("kept", F.when(keep, row)).groupBy("ad_id", "kept")
+    stored = materialize(groups.agg(*rows_and_clicks()))
+    kept = stored.where("kept IS NOT NULL").select("kept.display_id", "ad_id", "kept.clicked")
+    return stored.where("kept IS NULL").drop("kept"), kept
+
+
 def ad_counts_where(impressions: DataFrame, parts: Mapping[str, Column]) -> DataFrame:
     """Per ad, ``n_<part>_rows`` and ``n_<part>_clicks`` among the rows that meet each condition."""
     counts = []

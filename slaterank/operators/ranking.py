@@ -68,6 +68,23 @@ def rank_all_ads(candidates: DataFrame, *scores: str) -> DataFrame:
     return with_rank(materialize(candidates), ["display_id"], order)
 
 
+def ranked_items(scored: DataFrame, descending: bool = True) -> DataFrame:
+    """One row per display: all its ``(ad_id, clicked)`` pairs by score, and its ``first_hit``.
+
+    That is the first position, from 1, of an ad clicked in the display. Like ``nest_items``, this
+    is a format for people to read, in which a row is as large as its display.
+    """
+    order = (-F.col("score") if descending else F.col("score")).alias("order")
+    item = F.struct("ad_id", "clicked").alias("item")
+    entries = F.sort_array(F.collect_list(F.struct(order, item)))
+    best_clicked = "get(filter(ranked_items, item -> item.clicked = 1), 0).ad_id"
+    return (
+        scored.groupBy("display_id")
+        .agg(entries["item"].alias("ranked_items"))
+        .withColumn("first_hit", F.expr(f"array_position(ranked_items.ad_id, {best_clicked})"))
+    )
+
+
 def nest_items(impressions: DataFrame) -> DataFrame:
     """One row per display, holding all of its ``(ad_id, clicked)`` pairs in sorted ``items``.
 

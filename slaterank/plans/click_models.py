@@ -4,24 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slaterank.operators.choice import choice_strengths, contests
-from slaterank.operators.click_model import click_probabilities, with_display_context
+from slaterank.operators.click_model import (
+    WEIGHING_SHARE,
+    click_evidence,
+    click_probabilities,
+    with_display_context,
+)
 from slaterank.operators.ctr import ad_counts
 from slaterank.operators.prior import fit_beta_prior
 from slaterank.operators.ranking import rank_all_ads
-from slaterank.operators.splitting import Split, labelled_sets
+from slaterank.operators.splitting import Split
 from slaterank.operators.summaries import one_row
 from slaterank.plans.inputs import CLICK_COLUMNS, Tables
-from slaterank.sources.scratch import materialize
 
 
-def click_model_scores(spark: SparkSession, folder: str, *, split: Split = Split()) -> DataFrame:
-    """Rank held-out displays by click probabilities learned from ads, attributes and context."""
+def click_model_scores(
+    spark: SparkSession,
+    folder: str,
+    *,
+    split: Split = Split(),
+    weighing_share: float = WEIGHING_SHARE,
+) -> DataFrame:
+    """Rank held-out displays by click probabilities learned from ads, attributes and context.
+
+    The features' weights are fitted on ``weighing_share`` of the training displays, with features
+    from the others. The features are then recomputed from all training displays.
+    """
     tables = Tables(spark, folder)
     impressions = split.sample(tables.impressions()).select(*CLICK_COLUMNS)
     in_context = with_display_context(impressions, tables.events())
-    train, validation = labelled_sets(materialize(in_context.select("*", split.name())))
-    shown = validation.drop("clicked").distinct()
-    scored = click_probabilities(train, shown, tables.profiles(), split.seed)
+    train, shown = click_evidence(in_context, split, weighing_share)
+    scored = click_probabilities(train, shown, tables.profiles())
     return rank_all_ads(scored.select("display_id", "ad_id", "probability"), "probability")
 
 

@@ -19,7 +19,7 @@ class Console:
     def preview(self, title: str, rows: DataFrame) -> None:
         if not self._quiet:
             print(title)
-            rows.show(PREVIEW_ROWS, truncate=100)
+            rows.show(PREVIEW_ROWS, truncate=200)
 
     def report(self, title: str, result: DataFrame) -> DataFrame:
         """Print ``result`` and return it in a form that need not be computed again."""

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slaterank.operators.click_model import fit_logistic, is_for_weighing
-from slaterank.operators.ctr import ctr_scores, scores_from_counts
+from slaterank.functions.rates import is_click, summed
+from slaterank.operators.click_model import WEIGHING_SHARE, fit_logistic, is_for_weighing
+from slaterank.operators.ctr import ad_counts, scores_from_counts
 from slaterank.operators.factorization import (
     AlsSettings,
     completed_rating_means,
@@ -21,10 +22,10 @@ from slaterank.operators.metrics import (
     mean_average_precision,
 )
 from slaterank.operators.neighbours import with_borrowed_scores
-from slaterank.operators.ranking import ranked_lists, score_impressions, top_positions
+from slaterank.operators.ranking import ranked_items, score_impressions, top_positions
 from slaterank.operators.ratings import rating_counts
-from slaterank.operators.splitting import Split, keep_displays, labelled_sets
-from slaterank.operators.summaries import side_by_side
+from slaterank.operators.splitting import Split, keep_displays
+from slaterank.operators.summaries import labelled, side_by_side
 from slaterank.parameters import (
     CUTOFF,
     HOLDOUT,
@@ -37,7 +38,8 @@ from slaterank.parameters import (
 from slaterank.plans.console import PREVIEW_ROWS, Console
 from slaterank.plans.inputs import Delivery, Tables
 from slaterank.session import concurrently
-from slaterank.sources.scratch import materialize
+from slaterank.sources.scratch import materialize, output_folder
+from slaterank.sources.stored import publish
 
 _SCORERS = ("ctr", "neighbours", "als")
 
@@ -59,9 +61,9 @@ def evaluate_ctr(
     the scores know.
     """
     check_at_least("reg", reg, 0)
-    console = Console(quiet)
-    train, validation = _delivered_sets(Delivery(spark, folder), Split(fraction, holdout, seed))
-    scored = score_impressions(validation, ctr_scores(train, reg))
+    console, split = Console(quiet), Split(fraction, holdout, seed)
+    counts, validation = Delivery(spark, folder).counts_and_validation(split)
+    scored = score_impressions(validation, scores_from_counts(counts, reg))
     directions = {"highest_first": F.col("score"), "lowest_first": -F.col("score")}
     result = average_precision(scored, k, scorings=directions).agg(
         F.count("*").alias("n_displays"),
@@ -88,14 +90,8 @@ def evaluate_neighbours(
 
     ``map_no_fallback`` leaves cold ads at 0 instead, and ``mean_score`` is over validation rows.
     """
-    check_at_least("reg", reg, 0)
-    console, delivery = Console(quiet), Delivery(spark, folder)
-    (train, validation), profiles = concurrently(
-        spark,
-        partial(_delivered_sets, delivery, Split(fraction, holdout, seed)),
-        lambda: materialize(delivery.profiles()),
-    )
-    scored = materialize(_score_with_fallback(validation, ctr_scores(train, reg), profiles, n))
+    console, split = Console(quiet), Split(fraction, holdout, seed)
+    scored = _delivery_with_fallback(Delivery(spark, folder), split, reg, n)
     console.preview("Ranked displays", _first_rankings(scored, k, descending))
 
     scorings = {name: _directed(name, descending) for name in ("score", "plain_score")}
@@ -108,6 +104,24 @@ def evaluate_neighbours(
     return console.report("Click-through ranking with similar-ad fallback", result)
 
 
+def ranked_display_lists(
+    spark: SparkSession,
+    folder: str,
+    *,
+    split: Split = Split(holdout=0.01),
+    reg: float = REG,
+    n: int = NEIGHBOURS,
+    quiet: bool = False,
+) -> DataFrame:
+    """Every held-out display of ``evaluate_neighbours``: all its ads in order, with their labels.
+
+    ``first_hit`` is the position at which a clicked ad first appears; null without a click.
+    """
+    scored = _delivery_with_fallback(Delivery(spark, folder), split, reg, n)
+    Console(quiet).preview("Ranked displays", _first_rankings(scored, CUTOFF, descending=True))
+    return ranked_items(scored)
+
+
 def evaluate_als(
     spark: SparkSession,
     folder: str,
@@ -124,11 +138,14 @@ def evaluate_als(
 
     Also gives the number of training ratings and the model's error on them.
     """
-    console, delivery = Console(quiet), Delivery(spark, folder)
-    train, validation = _delivered_sets(delivery, Split(fraction, holdout, seed))
-    ratings = materialize(rating_counts(train, delivery.events()))
+    console, split = Console(quiet), Split(fraction, holdout, seed)
+    delivery = Delivery(spark, folder)
+    sampled = split.sample(delivery.impressions())
+    needed = materialize(sampled.where(is_click() | split.is_held_out()))
+    ratings = materialize(rating_counts(split.train(needed), delivery.events()))
     factors = fit_factors(ratings, als)
-    scored = score_impressions(validation, materialize(completed_rating_means(ratings, factors)))
+    scores = materialize(completed_rating_means(ratings, factors))
+    scored = score_impressions(split.validation(needed), scores)
     console.preview("Ranked displays", _first_rankings(scored, k, descending))
 
     precisions = average_precision(scored, k, scorings={"ap": _directed("score", descending)})
@@ -160,6 +177,46 @@ def evaluate_on_delivery(
     )
 
 
+def refresh_scores(
+    spark: SparkSession,
+    folder: str,
+    *,
+    delivery: str | None = None,
+    split: Split = Split(),
+    reg: float = REG,
+    k: int = CUTOFF,
+    output: str | None = None,
+) -> DataFrame:
+    """Retrain the click-through scores with a delivery, and serve them only if they rank better.
+
+    The ``current`` model learns from the log in ``folder``, and the ``candidate`` also from the
+    training displays of the click file in ``delivery``, or else in the same folder. The one with
+    the higher MAP on its held-out displays is published as ``serving_scores``; a tie changes
+    nothing.
+    """
+    history, (new_counts, validation) = concurrently(
+        spark,
+        lambda: materialize(ad_counts(Tables(spark, folder).impressions())),
+        partial(Delivery(spark, delivery or folder).counts_and_validation, split),
+    )
+    updated = stack([history, new_counts]).groupBy("ad_id").agg(*summed("n_rows", "n_clicks"))
+    models = {
+        "current": scores_from_counts(history, reg),
+        "candidate": materialize(scores_from_counts(updated, reg)),
+    }
+
+    def judge(scores: DataFrame) -> DataFrame:
+        precisions = average_precision(score_impressions(validation, scores), k)
+        size = scores.agg(F.count("*").alias("n_ads"))
+        return side_by_side(size, mean_average_precision(precisions, k))
+
+    results = materialize(labelled("model", {name: judge(models[name]) for name in models}))
+    maps = dict(results.select("model", F.zeroifnull(f"map_at_{k}")).collect())
+    winner = "candidate" if maps["candidate"] > maps["current"] + 1e-9 else "current"
+    publish(models[winner], output_folder(spark, output), "serving_scores")
+    return results.withColumn("in_service", F.col("model") == winner)
+
+
 def compare_ctr_and_neighbours(
     spark: SparkSession,
     folder: str,
@@ -215,8 +272,9 @@ def scorer_leaderboard(
     impressions for which a scorer has a score at all.
     """
     tables = Tables(spark, folder)
-    train, validation = _stored_sets(tables.impressions(), split)
-    scores = _scores_of_all_scorers(tables, train, validation, reg, n, als)
+    counts, validation = tables.counts_and_validation(split)
+    train = split.train(tables.impressions())
+    scores = _scores_of_all_scorers(tables, train, counts, validation, reg, n, als)
     scorings = {name: F.zeroifnull(name) for name in _SCORERS}
     quality = compare_scorings(lookup(validation, scores, "ad_id"), scorings, "scorer", k)
 
@@ -242,36 +300,47 @@ def blend_scorers(
     k: int = CUTOFF,
     n: int = NEIGHBOURS,
     als: AlsSettings = AlsSettings(),
+    weighing_share: float = WEIGHING_SHARE,
 ) -> DataFrame:
     """Learn a weighted sum of the three scorers, and set its held-out MAP against each of theirs.
 
-    The scorers learn from three quarters of the training displays, and a logistic regression on the
-    other quarter gives each its ``weight``. The row ``blend`` is the sum; it has no weight.
+    A logistic regression on ``weighing_share`` of the training displays gives each scorer its
+    ``weight``, with scores learned from the others. The scorers that are judged then learn from all
+    training displays. The row ``blend`` is their sum; it has no weight.
     """
-    tables = Tables(spark, folder)
-    train, validation = _stored_sets(tables.impressions(), split)
-    weighing = train.where(is_for_weighing(split.seed))
-    learning = train.where(~is_for_weighing(split.seed))
-    scores = _scores_of_all_scorers(tables, learning, weighing.unionByName(validation), reg, n, als)
+    tables, for_weighing = Tables(spark, folder), is_for_weighing(weighing_share, split.seed)
+    counts, validation = tables.counts_and_validation(split)
+    train = split.train(tables.impressions())
+    weighing, others = materialize(ad_counts(train.where(for_weighing))), train.where(~for_weighing)
 
-    def with_scores(impressions: DataFrame) -> DataFrame:
-        return lookup(impressions, scores, "ad_id").fillna(0.0, list(_SCORERS))
+    def with_scores(rows: DataFrame, learning: DataFrame, its_counts: DataFrame) -> DataFrame:
+        scores = _scores_of_all_scorers(tables, learning, its_counts, rows, reg, n, als)
+        return lookup(rows, scores, "ad_id").fillna(0.0, list(_SCORERS))
 
-    blend = fit_logistic(with_scores(weighing), _SCORERS)
+    examples, scored = concurrently(
+        spark,
+        partial(with_scores, weighing, others, ad_counts(others)),
+        partial(with_scores, validation, train, counts),
+    )
+    blend = fit_logistic(examples, _SCORERS)
     scorings = {**{name: F.col(name) for name in _SCORERS}, "blend": blend.log_odds()}
     weights = F.map_from_arrays(F.lit(list(blend.weights)), F.lit(list(blend.weights.values())))
-    return compare_scorings(with_scores(validation), scorings, "scorer", k).select(
+    return compare_scorings(scored, scorings, "scorer", k).select(
         "scorer", weights[F.col("scorer")].alias("weight"), "n_displays", f"map_at_{k}"
     )
 
 
-def _stored_sets(impressions: DataFrame, split: Split) -> tuple[DataFrame, DataFrame]:
-    """Parse and hash each impression once, for jobs that read both sets several times."""
-    return labelled_sets(materialize(split.label(impressions.drop("shown_at"))))
-
-
-def _delivered_sets(delivery: Delivery, split: Split) -> tuple[DataFrame, DataFrame]:
-    return _stored_sets(delivery.impressions(), split)
+def _delivery_with_fallback(delivery: Delivery, split: Split, reg: float, n: int) -> DataFrame:
+    """The materialized result of ``_score_with_fallback`` for a delivery's raw files."""
+    check_at_least("reg", reg, 0)
+    (counts, validation), profiles = concurrently(
+        delivery.spark,
+        partial(delivery.counts_and_validation, split),
+        lambda: materialize(delivery.profiles()),
+    )
+    return materialize(
+        _score_with_fallback(validation, scores_from_counts(counts, reg), profiles, n)
+    )
 
 
 def _directed(score: str, descending: bool) -> Column:
@@ -279,17 +348,17 @@ def _directed(score: str, descending: bool) -> Column:
 
 
 def _first_rankings(scored: DataFrame, k: int, descending: bool) -> DataFrame:
-    """The rankings of the displays with the lowest ids, without ranking the others."""
+    """The first ``k`` ads and labels of just the displays with the lowest ids."""
     first = scored.select("display_id").distinct().orderBy("display_id").limit(PREVIEW_ROWS)
     positions = top_positions(keep_displays(scored, first), k, descending=descending)
-    return ranked_lists(positions).orderBy("display_id")
+    return ranked_items(positions, descending).orderBy("display_id")
 
 
 def _score_with_fallback(
     validation: DataFrame, own_scores: DataFrame, profiles: DataFrame, n: int
 ) -> DataFrame:
     """Validation rows with their ``exact_score``, and ``score`` and ``plain_score`` to rank by."""
-    scores = with_borrowed_scores(materialize(own_scores), profiles, n, needed=validation)
+    scores = with_borrowed_scores(own_scores, profiles, n, needed=validation)
     comparable = F.round("score", SCORE_DECIMALS)
     variants = scores.select(
         "ad_id",
@@ -305,19 +374,29 @@ def _precisions_with_and_without_fallback(
 ) -> DataFrame:
     """Each held-out display's AP as ``plain`` and ``fallback``, and the ``gain`` between them."""
     counts, validation = tables.counts_and_validation(split)
-    scored = _score_with_fallback(validation, scores_from_counts(counts, reg), tables.profiles(), n)
+    own_scores = materialize(scores_from_counts(counts, reg))
+    scored = _score_with_fallback(validation, own_scores, tables.profiles(), n)
     scorings = {"plain": F.col("plain_score"), "fallback": F.col("score")}
     precisions = average_precision(scored, k, scorings=scorings)
     return precisions.withColumn("gain", F.col("fallback") - F.col("plain"))
 
 
 def _scores_of_all_scorers(
-    tables: Tables, train: DataFrame, needed: DataFrame, reg: float, n: int, als: AlsSettings
+    tables: Tables,
+    train: DataFrame,
+    counts: DataFrame,
+    needed: DataFrame,
+    reg: float,
+    n: int,
+    als: AlsSettings,
 ) -> DataFrame:
-    """One row per scored ad and a column per scorer, null where that scorer has no score."""
+    """One row per scored ad and a column per scorer, null where that scorer has no score.
+
+    ``counts`` are the ``ad_counts`` of ``train``, of which only the clicks are then read.
+    """
 
     def by_clicks() -> DataFrame:
-        own_scores = materialize(ctr_scores(train, reg))
+        own_scores = materialize(scores_from_counts(counts, reg))
         scores = with_borrowed_scores(own_scores, tables.profiles(), n, needed)
         own = F.when(F.col("n_neighbours") == 0, F.col("score"))
         borrowed = F.round("score", SCORE_DECIMALS)

@@ -7,7 +7,7 @@ _WITH_AND_WITHOUT_FALLBACK = f"""{sql.TRAIN_RATES}, {sql.CANDIDATES},
 borrowed AS (
     SELECT ad_id, avg(neighbour_ctr) AS lent FROM candidates WHERE rank_no <= 10 GROUP BY ad_id),
 scored AS (
-    SELECT variant, display_id, ad_id, click,
+    SELECT variant, display_id, ad_id, clicked, click,
            coalesce(if(variant = 'fallback', lent, NULL), ctr, 0) AS exact, round(exact, 9) AS score
     FROM (SELECT *, unnest(['plain', 'fallback']) AS variant FROM impressions WHERE held_out)
     LEFT JOIN rates USING (ad_id) LEFT JOIN borrowed USING (ad_id)),
@@ -26,10 +26,23 @@ MAP_IN_BOTH_DIRECTIONS = sql.statement(
        FROM precisions""",
 )
 
-MAP_WITH_FALLBACK = sql.statement(
+_DELIVERY_WITH_FALLBACK = (
     sql.impressions(sql.typed(feeds.CLICKS), held_out_below="028f5c28"),
     sql.profiles(sql.catalogue(feeds.ADS), sql.catalogue(feeds.DOCUMENTS)),
     _WITH_AND_WITHOUT_FALLBACK,
+)
+
+RANKED_ITEMS = sql.statement(
+    *_DELIVERY_WITH_FALLBACK,
+    """SELECT display_id,
+              list(struct_pack(ad_id, clicked) ORDER BY score DESC, ad_id, clicked NULLS FIRST)
+                  AS ranked_items,
+              min(p) FILTER (relevant) AS first_hit
+       FROM positions WHERE variant = 'fallback' GROUP BY display_id""",
+)
+
+MAP_WITH_FALLBACK = sql.statement(
+    *_DELIVERY_WITH_FALLBACK,
     """SELECT count(DISTINCT display_id) AS n_displays,
               avg(ap) FILTER (variant = 'fallback') AS map_at_12,
               avg(ap) FILTER (variant = 'plain') AS map_no_fallback,
@@ -51,6 +64,29 @@ MAP_ON_DELIVERY = sql.statement(
        FROM precisions""",
 )
 
+CURRENT_AND_CANDIDATE = sql.statement(
+    sql.impressions(
+        f"""(SELECT display_id, ad_id, clicked, false AS is_new FROM ad_impressions
+             UNION ALL SELECT display_id, ad_id, clicked, true FROM {sql.typed(feeds.CLICKS)})"""
+    ),
+    "variants AS (SELECT *, unnest(['current', 'candidate']) AS variant FROM impressions)",
+    """rates AS (
+        SELECT variant, ad_id, count(*) FILTER (click) / (count(*) + 10) AS ctr FROM variants
+        WHERE NOT is_new OR variant = 'candidate' AND NOT held_out GROUP BY ALL)""",
+    """scored AS (
+        SELECT variant, display_id, ad_id, click, coalesce(ctr, 0) AS score
+        FROM variants LEFT JOIN rates USING (variant, ad_id) WHERE is_new AND held_out)""",
+    sql.PRECISIONS,
+    """models AS (
+        SELECT model, (SELECT count(*) FROM rates WHERE variant = model AND ctr > 0) AS n_ads,
+               count(ap) AS n_displays, avg(ap) AS map_at_12
+        FROM (SELECT unnest(['current', 'candidate']) AS model)
+        LEFT JOIN precisions ON variant = model GROUP BY model)""",
+    """SELECT *, (model = 'candidate') = coalesce(
+           sum(if(model = 'candidate', 1, -1) * map_at_12) OVER () > 1e-9, false) AS in_service
+       FROM models""",
+)
+
 FALLBACK_GAINS = sql.statement(
     sql.IMPRESSIONS,
     sql.PROFILES,

@@ -4,7 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slaterank.operators.ctr import ad_counts_without, ctr_scores, scores_from_counts
+from slaterank.operators.ctr import (
+    ad_counts_without,
+    counts_and_rows,
+    ctr_scores,
+    scores_from_counts,
+)
 from slaterank.operators.profiles import ad_profiles, first_record_per_key
 from slaterank.operators.ranking import score_impressions
 from slaterank.operators.ratings import rating_counts
@@ -83,6 +88,10 @@ class Delivery:
     def events(self) -> DataFrame:
         return self.feed(feeds.EVENTS).typed(*VIEWER_COLUMNS)
 
+    def counts_and_validation(self, split: Split) -> tuple[DataFrame, DataFrame]:
+        """Each ad's training counts and the validation impressions, materialized by one pass."""
+        return counts_and_rows(split.sample(self.impressions()), split.is_held_out())
+
     def catalogue(self, feed: feeds.Feed) -> DataFrame:
         """An export with one record per key, which is the first of its declared columns."""
         records = self.feed(feed).typed(*feed.columns, with_line_no=True)

@@ -3,8 +3,10 @@ import math
 import numpy as np
 import pytest
 
+from slaterank.operators.click_model import click_probabilities
 from slaterank.operators.prior import HIGHEST, LOWEST, fit_beta_prior
 from slaterank.plans import click_models, evaluation, evaluation_sql, inputs_sql, steps_sql
+from slaterank.plans.inputs import Tables
 from tests.builders import awkward_tables, frame, write_tables
 from tests.compare import assert_ranked, assert_same_rows, query
 
@@ -41,6 +43,16 @@ def test_held_out_labels_do_not_affect_the_click_model(spark, awkward, tmp_path)
     assert_same_rows(after, before, tolerance=1e-6)
 
 
+def test_a_click_among_the_weighing_rows_raises_its_ads_served_lift(spark, empty):
+    cases = frame(spark, "ad_id bigint, n_clicks bigint", [(1, 1), (2, 0)]).selectExpr(
+        "*", "'mobile' AS platform", "'XA' AS country", "2 AS display_size", "2 AS n_rows"
+    )
+    train = cases.selectExpr("*", "true AS weighing")
+    served = click_probabilities(train, cases, Tables(spark, empty).profiles())
+    lifts = dict(served.select("ad_id", "lift_ad_id").collect())
+    assert lifts == pytest.approx({1: 0, 2: math.log(3 / 4)})
+
+
 def test_the_click_model_copes_without_any_training_click(spark, tmp_path):
     folder = write_tables(tmp_path, ad_impressions=[(display, 5, 0) for display in range(40)])
     rows = click_models.click_model_scores(spark, folder).collect()
@@ -80,6 +92,15 @@ def test_no_other_prior_is_more_likely(spark, counts):
     assert log_likelihood(counts, prior.alpha, prior.beta) >= best - 1e-6
 
 
+def test_the_prior_of_a_log_is_the_one_that_its_rates_were_drawn_from(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    rates = rng.beta(2, 6, 600)
+    rows = [(1, ad, int(rng.random() < rate)) for ad, rate in enumerate(rates) for _ in range(40)]
+    prior = click_models.fit_ctr_prior(spark, write_tables(tmp_path, ad_impressions=rows)).first()
+    assert prior.n_ads == 600 and prior.prior_mean == pytest.approx(0.25, abs=0.015)
+    assert prior.alpha + prior.beta == pytest.approx(8, rel=0.2)
+
+
 @pytest.mark.parametrize("clicked, n_ads", [([], 0), ([0, None], 2), ([1, 1], 2)])
 def test_there_is_no_prior_without_both_labels(spark, tmp_path, clicked, n_ads):
     rows = [(1, ad, label) for ad, label in enumerate(clicked)]

@@ -1,8 +1,10 @@
 """Jobs read only the columns and rows that they need, and parse a line only once."""
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
-from slaterank.plans import click_rates, diagnostics, rating_matrix, similarity, splits
+from slaterank.operators.splitting import Split
+from slaterank.plans import click_rates, diagnostics, evaluation, rating_matrix, similarity, splits
 from slaterank.plans.inputs import Delivery
 from tests.compare import executed_plan
 
@@ -41,3 +43,17 @@ def test_jobs_that_need_only_clicks_push_that_into_the_scan(spark, small, job):
 def test_filters_do_not_repeat_the_splitting_or_the_typing(spark, small):
     plan = executed_plan(Delivery(spark, small).impressions())
     assert (plan.count("split("), plan.count("try_cast(")) == (1, 3)
+
+
+def test_an_evaluation_stores_counts_instead_of_training_rows(spark, small, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        written.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    evaluation.evaluate_ctr(spark, small, quiet=True).collect()
+    impressions = Delivery(spark, small).impressions()
+    n_ads = impressions.select("ad_id").distinct().count()
+    assert 0 < sum(written) <= n_ads + Split().validation(impressions).count()
