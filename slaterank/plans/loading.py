@@ -1,5 +1,6 @@
 """Turning raw deliveries into stored tables. Every job can be stopped and run again."""
 
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from slaterank.functions.rates import smoothed_ctr, summed
 from slaterank.operators.ctr import ad_counts
-from slaterank.operators.joins import stack
-from slaterank.operators.profiles import upsert_catalogue
+from slaterank.operators.joins import lookup, stack
+from slaterank.operators.profiles import display_context, upsert_catalogue
 from slaterank.operators.summaries import side_by_side
 from slaterank.parameters import REG
 from slaterank.plans.inputs import CLICK_COLUMNS, VIEWER_COLUMNS, Delivery, Tables
@@ -17,10 +18,11 @@ from slaterank.session import concurrently
 from slaterank.sources import feeds, files
 from slaterank.sources.scratch import materialize, output_folder
 from slaterank.sources.stored import StoredTable, publish
+from slaterank.sources.tables import NARROW_TABLES
 
 
 def load_click_log(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
-    """Store the raw click file as the typed table ``ad_impressions``, and return its rows.
+    """Store the raw click file as the typed table ``click_log``, and return its rows.
 
     Every record stays, with null for a bad number. Malformed lines go to ``quarantine``.
     """
@@ -30,7 +32,7 @@ def load_click_log(spark: SparkSession, folder: str, *, output: str | None = Non
 def load_display_events(
     spark: SparkSession, folder: str, *, output: str | None = None
 ) -> DataFrame:
-    """Store who saw each display as the typed table ``display_events``, and return its rows.
+    """Store who saw each display as the typed table ``display_users``, and return its rows.
 
     User ids are kept exactly as written. Malformed lines go to ``quarantine``.
     """
@@ -48,15 +50,17 @@ def load_ad_profiles(spark: SparkSession, folder: str, *, output: str | None = N
 def load_delivery(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Store all five raw files as typed tables, and count the rows stored and quarantined.
 
-    The output folder can then be the input folder of any batch job that reads typed tables.
+    The output folder can then be the input folder of any batch job that reads typed tables. If the
+    click file has no times, each impression gets that of its display's earliest event.
     """
     delivery, output = Delivery(spark, folder), output_folder(spark, output)
 
     def load(feed: feeds.Feed) -> DataFrame:
         lines = delivery.feed(feed)
-        is_catalogue = feed in (feeds.ADS, feeds.DOCUMENTS)
-        rows = delivery.catalogue(feed) if is_catalogue else lines.typed()
-        stored, quarantined = _store(rows, lines, feed, output)
+        rows = delivery.catalogue(feed) if feed in (feeds.ADS, feeds.DOCUMENTS) else lines.typed()
+        if feed == feeds.CLICKS:
+            rows = _with_times(rows, delivery.feed(feeds.EVENTS))
+        stored, quarantined = _store(rows, feed.typed_table, lines, feed, output)
         counts = side_by_side(
             stored.agg(F.count("*").alias("n_stored")),
             quarantined.agg(F.count("*").alias("n_quarantined")),
@@ -70,13 +74,18 @@ def merge_ad_catalogue(spark: SparkSession, folder: str, *, output: str | None =
     """Upsert the raw ad export into the stored ``promoted_content``, and return it with outcomes.
 
     The stored catalogue starts as a copy of the typed one. ``outcome`` says what this merge did to
-    an ad: ``inserted``, ``updated``, ``unchanged``, or ``kept`` if the export omits it.
+    an ad: ``inserted``, ``updated``, ``unchanged``, or ``kept`` if the export omits it. If the last
+    merge was of the same export, its result stands, outcomes included.
     """
     catalogue = StoredTable(spark, files.join(output_folder(spark, output), "promoted_content"))
     if not catalogue.exists():
         catalogue.replace(Tables(spark, folder).ads())
-    export = Delivery(spark, folder).catalogue(feeds.ADS)
-    catalogue.replace(upsert_catalogue(catalogue.read(), export, "ad_id"))
+    export = materialize(Delivery(spark, folder).catalogue(feeds.ADS))
+    content = feeds.fingerprint(export)
+    if not catalogue.last_tag().startswith(content):
+        # The tag is unique, because an export may rightly come again after a different one.
+        merged = upsert_catalogue(catalogue.read(), export, "ad_id")
+        catalogue.replace(merged, tag=f"{content}.{uuid.uuid4().hex}")
     return catalogue.read()
 
 
@@ -115,17 +124,24 @@ def merge_ad_stats(
 def _load_columns(
     delivery: Delivery, feed: feeds.Feed, columns: Sequence[str], output: str | None
 ) -> DataFrame:
-    lines = delivery.feed(feed)
-    stored, _ = _store(lines.typed(*columns), lines, feed, output_folder(delivery.spark, output))
+    lines, output = delivery.feed(feed), output_folder(delivery.spark, output)
+    stored, _ = _store(lines.typed(*columns), NARROW_TABLES[feed.typed_table], lines, feed, output)
     return stored
 
 
+def _with_times(impressions: DataFrame, events: feeds.CsvLines) -> DataFrame:
+    if "shown_at" in impressions.columns or "shown_at" not in events.columns:
+        return impressions
+    times = display_context(events.typed("display_id", "shown_at"), "shown_at")
+    return lookup(impressions, times, "display_id")
+
+
 def _store(
-    rows: DataFrame, lines: feeds.CsvLines, feed: feeds.Feed, output: str
+    rows: DataFrame, name: str, lines: feeds.CsvLines, feed: feeds.Feed, output: str
 ) -> list[DataFrame]:
     """Publish a feed's rows and its malformed lines, and return both as stored."""
     return concurrently(
         rows.sparkSession,
-        partial(publish, rows, output, feed.typed_table),
+        partial(publish, rows, output, name),
         partial(publish, lines.malformed(), files.join(output, "quarantine"), feed.line_table),
     )

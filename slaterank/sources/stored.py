@@ -65,6 +65,10 @@ class StoredTable:
         """Whether a write with this tag has completed."""
         return bool(tag and self._tagged(tag))
 
+    def last_tag(self) -> str:
+        """The tag of the newest complete commit."""
+        return "".join(commit.tag for commit in self._current_commits()[-1:])
+
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the table's whole content."""
         if not self.has(tag):

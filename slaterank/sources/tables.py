@@ -5,6 +5,7 @@ may be null and any row may come twice. The first column of each catalogue is it
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from slaterank.sources import files
 from slaterank.sources.stored import StoredTable
@@ -24,16 +25,22 @@ SCHEMAS = {
     "documents_meta": "document_id bigint, source_id bigint, publisher_id bigint",
 }
 
+# Where loads of only a table's first columns are stored, so that they never replace a whole load.
+NARROW_TABLES = {"ad_impressions": "click_log", "display_events": "display_users"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``, or else the table that a loading job stored under ``name``."""
-    path = files.join(folder, files.first_present(spark, folder, f"{name}.parquet", name))
-    if path.endswith(".parquet"):
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
-    stored = StoredTable(spark, path, schema=SCHEMAS[name])
-    if not stored.exists():
-        raise FileNotFoundError(f"no load of {path} has completed")
-    return stored.read()
+    """Read ``<name>.parquet``, or else the whole or the narrow table that a loading job stored.
+
+    A column that was never stored is not there, so a job that needs it fails instead of seeing
+    nulls.
+    """
+    names = f"{name}.parquet", name, NARROW_TABLES.get(name, name)
+    path = files.join(folder, files.first_present(spark, folder, *names))
+    is_plain = path.endswith(".parquet")
+    rows = spark.read.parquet(path) if is_plain else StoredTable(spark, path).read()
+    stored = [field for field in StructType.fromDDL(SCHEMAS[name]) if field.name in rows.columns]
+    return rows.to(StructType(stored))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:

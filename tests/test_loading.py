@@ -1,11 +1,16 @@
 """Reruns and stops of the jobs that write tables."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from slaterank.plans import (
     click_rates,
+    estimates,
+    evaluation,
+    experiments,
     loading,
     loading_sql,
     quality,
@@ -16,7 +21,7 @@ from slaterank.plans import (
 )
 from slaterank.sources import feeds
 from slaterank.sources.stored import StoredTable
-from tests.builders import numbered, write_tables
+from tests.builders import HUGE_DISPLAY, numbered, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, query
 from tests.crashes import Crash, crash_after_each_write
 
@@ -42,10 +47,76 @@ def test_loaded_tables_feed_the_other_jobs(spark, awkward, tmp_path):
     assert {(row.table_name, row.n_rows) for row in profile} == {row[:2] for row in stored}
 
 
-def test_merging_an_export_again_changes_no_attribute(spark, awkward, tmp_path):
-    first, second = (loading.merge_ad_catalogue(spark, awkward, output=str(tmp_path)) for _ in "12")
-    assert_same_rows(second.drop("outcome").collect(), first.drop("outcome").collect())
-    assert {row.outcome for row in second.collect()} == {"kept", "unchanged"}
+@pytest.fixture
+def csv_delivery(tmp_path):
+    """Over three days, a made-up user always picks ad 8 over ad 7, and once visits its document."""
+    days = [f"2024-03-1{display} 10:00:00.000" for display in range(3)]
+    records = [
+        [f"{display},{ad},{int(ad == 8)}" for display in range(3) for ad in (7, 8)],
+        [f"{display},ann,1,{day},mobile,XA" for display, day in [*enumerate(days), (0, days[2])]],
+        ["ann,80,2024-03-10 12:00:00.000,mobile,"],
+        ["7,70,1,1", "8,80,2,2"],
+        ["70,1,1", "80,2,2"],
+    ]
+    for feed, lines in zip(feeds.FEEDS, records):
+        (tmp_path / feed.file_name).write_text("\n".join([feed.header, *lines]))
+    return str(tmp_path)
+
+
+def test_jobs_that_need_times_run_on_a_loaded_delivery(spark, csv_delivery):
+    tables = f"{csv_delivery}/tables"
+    for load in (loading.load_delivery, loading.load_display_events, loading.load_click_log):
+        load(spark, csv_delivery, output=tables)
+
+    def check(job, columns, expected, **options):
+        assert_same_rows(job(spark, tables, **options).select(*columns.split()).collect(), expected)
+
+    earlier = [(display, ad, display, display * (ad == 8)) for display in range(3) for ad in (7, 8)]
+    check(click_rates.point_in_time_ctr, "display_id ad_id prior_rows prior_clicks", earlier)
+    check(
+        click_rates.prior_view_ctr,
+        "familiarity n_rows n_clicks",
+        [("document", 2, 2), ("none", 4, 1)],
+    )
+    check(click_rates.ad_fatigue, "n_rows n_clicks", [(2, 1)] * 3)
+    days = [date(2024, 3, day) for day in (10, 11, 12)]
+    check(experiments.daily_backtest, "shown_day map_at_12", zip(days, [0.5, 1.0, 1.0]))
+    reach = estimates.approx_advertiser_reach(spark, tables).collect()
+    assert len(reach) == 2 * (len(days) + 1) and {row[-1] for row in reach} == {1}
+    swept = experiments.recency_sweep(spark, tables, last_days=1).collect()
+    assert {(row.n_displays, row.map_at_12) for row in swept} == {(1, 1.0)}
+    assert ("mobile", "XA") in [row[:2] for row in click_rates.context_ctr(spark, tables).collect()]
+
+
+def test_a_column_that_was_never_stored_is_an_error(spark, csv_delivery):
+    tables = f"{csv_delivery}/tables"
+    loading.load_click_log(spark, csv_delivery, output=tables)
+    assert click_rates.ad_ctr_scores(spark, tables).collect() == [(8, 3, 3, 3 / 13, 1.0)]
+    with pytest.raises(AnalysisException, match="shown_at"):
+        click_rates.point_in_time_ctr(spark, tables)
+
+
+def test_merging_an_export_again_changes_nothing_unless_another_came_between(
+    spark, awkward, csv_delivery
+):
+    first, second, _, third = (
+        loading.merge_ad_catalogue(spark, folder, output=f"{csv_delivery}/out").collect()
+        for folder in (awkward, awkward, csv_delivery, awkward)
+    )
+    assert_same_rows(second, first)
+    assert {row.outcome for row in second} >= {"inserted", "updated"}
+    assert_same_rows([row[:4] for row in third], [row[:4] for row in first])
+
+
+@pytest.mark.parametrize("new_winner, served", [(7, {7: 1 / 11}), (8, {7: 1 / 13, 8: 2 / 12})])
+def test_refreshed_scores_are_served_only_if_they_rank_better(spark, tmp_path, new_winner, served):
+    lines = [f"{d},{ad},{int(ad == new_winner)}" for d in (1, 2, HUGE_DISPLAY) for ad in (7, 8)]
+    folder = write_tables(tmp_path, ad_impressions=[(0, 7, 1)], click_lines=clicks(*lines))
+    first, second = (
+        evaluation.refresh_scores(spark, folder, output=folder).collect() for _ in "12"
+    )
+    assert_same_rows(second, first)
+    assert dict(StoredTable(spark, f"{folder}/serving_scores").read().collect()) == served
 
 
 def test_a_delivery_counts_once_through_stops_and_repeats(spark, awkward, tmp_path, monkeypatch):
