@@ -3,28 +3,20 @@
 ``ratings`` always means a materialized result of ``ratings.rating_counts``.
 """
 
-import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slaterank.functions.rates import summed
 from slaterank.functions.vectors import dot, outer_product_sum, solve_ridge, unit_vector, vector_sum
 from slaterank.operators.joins import lookup, stack
-from slaterank.operators.ordering import with_dense_index
 from slaterank.parameters import SEED, check_at_least
-from slaterank.session import concurrently
 from slaterank.sources.scratch import materialize
 
-# Spark's ALS keeps a block of ratings in one task's memory, and never divides a user or an ad.
-RATINGS_PER_BLOCK = 5_000_000
-_MIN_RATINGS_PER_BLOCK = 30_000
-_MAX_BLOCKS = 1000  # each of its tasks keeps a buffer per pair of blocks
-_MAX_INDEX = 2**31 - 1
+# The steps between two writes form one plan, in which they share their shuffles of the ratings.
+_ITERATIONS_PER_WRITE = 3
 
 # How strongly repeated clicks on one ad speak for it, as implicit feedback.
 _CLICK_STRENGTH = "log2(1 + n_ratings)"
@@ -81,36 +73,25 @@ class Factors:
         return cls(users, ads, rank)
 
 
-def fit_factors(
-    ratings: DataFrame,
-    settings: AlsSettings = AlsSettings(),
-    ratings_per_block: int = RATINGS_PER_BLOCK,
-) -> Factors:
+def fit_factors(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> Factors:
     """Fit user and ad vectors. The users' are solved last, so they are optimal given the ads'.
 
-    Spark's ALS does the work where it can. It cannot if one user or ad has more ratings than a
-    block holds, or if the matrix outgrows its blocks or its 32-bit ids. Then the same iteration
-    runs as joins and aggregations, which is slower but spreads a dominant ad over all tasks.
+    The fit starts from hashes of the user ids, so the model depends on the ratings and the seed
+    alone. Spark's own ALS is not used: its result changes with its number of blocks, it takes only
+    32-bit ids, and it keeps all ratings of a dominant ad or user in one task.
     """
-    spark = ratings.sparkSession
-    (users, user_sizes), (ads, ad_sizes) = concurrently(
-        spark, partial(_index, ratings, "uuid"), partial(_index, ratings, "ad_id")
-    )
-    total = user_sizes.n_ratings
-    n_blocks = math.ceil(max(total / ratings_per_block, min(total / _MIN_RATINGS_PER_BLOCK, 8)))
-    fits_in_blocks = n_blocks <= _MAX_BLOCKS and all(
-        side.largest <= ratings_per_block and side.n <= _MAX_INDEX
-        for side in (user_sizes, ad_sizes)
-    )
-    if not total:
-        no_factors = F.lit(None).cast("array<double>")
-        vectors = [side.withColumn("factors", no_factors) for side in (users, ads)]
-    elif fits_in_blocks:
-        vectors = _fit_in_blocks(ratings, users, ads, settings, n_blocks)
-    else:
-        vectors = _fit_by_joins(ratings, users, settings)
-    stored = concurrently(spark, *[partial(materialize, side.drop("id")) for side in vectors])
-    return Factors(*stored, settings.rank)
+    draws = [f"xxhash64({settings.factor_seed}, {i}, uuid) / 1e18" for i in range(settings.rank)]
+    users = ratings.select("uuid").distinct().selectExpr("uuid", f"array({', '.join(draws)}) draws")
+    users = users.select("uuid", unit_vector("draws", settings.rank).alias("factors"))
+    for iterations_left in reversed(range(settings.iterations)):
+        # Vectors that are read twice are written: the last ones, and all of the implicit model.
+        ads = solve_vectors(ratings, users, "ad_id", settings)
+        if settings.implicit or iterations_left == 0:
+            ads = materialize(ads)
+        users = solve_vectors(ratings, ads, "uuid", settings)
+        if settings.implicit or iterations_left % _ITERATIONS_PER_WRITE == 0:
+            users = materialize(users)
+    return Factors(users, ads, settings.rank)
 
 
 def solve_vectors(
@@ -188,49 +169,3 @@ def completed_rating_means(ratings: DataFrame, factors: Factors) -> DataFrame:
         .select("ad_id", "n_ratings", "n_predicted", predicted_sum.alias("predicted_sum"))
         .withColumn("score", F.expr("(n_ratings + predicted_sum) / (n_ratings + n_predicted)"))
     )
-
-
-def _index(ratings: DataFrame, key: str) -> tuple[DataFrame, Row]:
-    """The users or ads, with their ``n_ratings`` and a dense ``id``, and the sizes of that side."""
-    totals = ratings.groupBy(key).agg(*summed("n_ratings"))
-    indexed = materialize(with_dense_index(totals, key, "id"))
-    largest = F.zeroifnull(F.max("n_ratings")).alias("largest")
-    return indexed, indexed.agg(F.count("*").alias("n"), largest, *summed("n_ratings")).first()
-
-
-def _fit_in_blocks(
-    ratings: DataFrame, users: DataFrame, ads: DataFrame, settings: AlsSettings, n_blocks: int
-) -> list[DataFrame]:
-    matrix = lookup(ratings, users.selectExpr("uuid", "int(id) AS user_no"), "uuid")
-    matrix = lookup(matrix, ads.selectExpr("ad_id", "int(id) AS ad_no"), "ad_id")
-    # The explicit model has no weights: a repeated rating must be a repeated row.
-    rating = _CLICK_STRENGTH if settings.implicit else "explode(array_repeat(1F, int(n_ratings)))"
-    model = ALS(
-        userCol="user_no",
-        itemCol="ad_no",
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.reg_param,
-        implicitPrefs=settings.implicit,
-        alpha=settings.alpha,
-        seed=settings.factor_seed,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-    ).fit(matrix.selectExpr("user_no", "ad_no", f"{rating} AS rating"))
-    return [
-        side.join(fitted.selectExpr("id", "cast(features AS array<double>) AS factors"), "id")
-        for side, fitted in ((users, model.userFactors), (ads, model.itemFactors))
-    ]
-
-
-def _fit_by_joins(ratings: DataFrame, users: DataFrame, settings: AlsSettings) -> list[DataFrame]:
-    draws = [
-        F.xxhash64(F.lit(settings.factor_seed), F.lit(i), "uuid") / float(2**63)
-        for i in range(settings.rank)
-    ]
-    users = users.withColumn("draws", F.array(*draws))
-    users = users.select("uuid", unit_vector("draws", settings.rank).alias("factors"))
-    for _ in range(settings.iterations):
-        ads = materialize(solve_vectors(ratings, users, "ad_id", settings))
-        users = materialize(solve_vectors(ratings, ads, "uuid", settings))
-    return [users, ads]

@@ -7,9 +7,10 @@ import pytest
 
 from slaterank.operators import factorization
 from slaterank.operators.factorization import AlsSettings
-from slaterank.plans import evaluation, factor_models, inputs_sql, steps, steps_sql
+from slaterank.plans import evaluation, factor_models, inputs_sql, loading, steps, steps_sql
 from slaterank.plans.inputs import Tables
 from slaterank.sources import feeds
+from slaterank.sources.scratch import materialize
 from slaterank.sources.stored import StoredTable
 from tests.builders import awkward_tables, write_tables
 from tests.compare import assert_ranked, assert_same_rows, query, share_of_pairs_won
@@ -44,12 +45,11 @@ def trained(spark, awkward):
     return rating_counts(awkward, inputs_sql.TRAIN_RATINGS), *vectors(steps.als_fit(spark, awkward))
 
 
-@pytest.mark.parametrize("ratings_per_block", [10, 1_000_000], ids=["by joins", "in blocks"])
 @pytest.mark.parametrize("implicit", [False, True], ids=["explicit", "implicit"])
-def test_user_vectors_minimize_their_loss(spark, awkward, implicit, ratings_per_block):
+def test_user_vectors_minimize_their_loss(spark, awkward, implicit):
     settings = AlsSettings(rank=3, iterations=2, reg_param=0.05, implicit=implicit, alpha=4.0)
     ratings = Tables(spark, awkward).ratings()
-    fitted = factorization.fit_factors(ratings, settings, ratings_per_block)
+    fitted = factorization.fit_factors(ratings, settings)
     counts, (users, ads) = rating_counts(awkward), vectors(fitted.as_table())
     assert (set(users), set(ads)) == tuple(map(set, zip(*counts)))
     matrix = np.array(list(ads.values()))
@@ -62,10 +62,22 @@ def test_user_vectors_minimize_their_loss(spark, awkward, implicit, ratings_per_
         assert vector == pytest.approx(best, abs=1e-4)
 
 
-def test_fitting_by_joins_reaches_a_low_error(spark, small):
-    fitted = factorization.fit_factors(Tables(spark, small).ratings(), ratings_per_block=10)
+def test_the_fit_has_a_low_error_and_ignores_partitioning(spark, small, configure):
+    ratings = Tables(spark, small).ratings()
+    fitted = factorization.fit_factors(ratings)
     assert rmse(rating_counts(small), *vectors(fitted.as_table())) < 0.1
 
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "3",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
+    refitted = factorization.fit_factors(materialize(ratings.repartition(5)))
+    scores = (factorization.completed_rating_means(ratings, one) for one in (fitted, refitted))
+    assert_same_rows(*(table.collect() for table in scores))
+
 
 def test_published_vectors_fit_the_ratings(spark, awkward):
     table, counts = factor_models.als_factors(spark, awkward), rating_counts(awkward)
@@ -135,17 +147,22 @@ def test_the_stages_complete_the_ratings_with_the_same_model(spark, awkward, tra
     assert scores == pytest.approx(grid_means(*trained), abs=1e-4)
 
 
-def test_parameter_search_measures_the_ranking_of_each_model(spark, awkward, trained):
-    values = ", ".join(f"({ad}, {score}::DOUBLE)" for ad, score in grid_means(*trained).items())
+def held_out_map(folder, scores, impressions=inputs_sql.IMPRESSIONS):
+    """The number of validation displays, and their MAP under these scores."""
+    values = ", ".join(f"({ad}, {score}::DOUBLE)" for ad, score in scores.items())
     statement = inputs_sql.statement(
-        inputs_sql.IMPRESSIONS,
+        impressions,
         f"means(ad_id, mean) AS (VALUES {values})",
         """scored AS (SELECT 0 AS variant, *, coalesce(mean, 0) AS score
                       FROM impressions LEFT JOIN means USING (ad_id) WHERE held_out)""",
         inputs_sql.PRECISIONS,
         "SELECT count(*), avg(ap) FROM precisions",
     )
-    ((n_displays, expected_map),) = query(awkward, statement)
+    return query(folder, statement)[0]
+
+
+def test_parameter_search_measures_the_ranking_of_each_model(spark, awkward, trained):
+    n_displays, expected_map = held_out_map(awkward, grid_means(*trained))
     rows = factor_models.als_parameter_search(spark, awkward).collect()
     results = {row[:2]: row[2:] for row in rows}
     assert set(results) == {(5, 0.01), (5, 0.1), (10, 0.01), (10, 0.1)}
@@ -162,8 +179,23 @@ def test_the_whole_job_learns_from_the_raw_training_clicks(spark, awkward, capsy
     )
     result = evaluation.evaluate_als(spark, awkward).first()
     assert [(result.n_displays, result.n_ratings)] == query(awkward, statement)
-    assert result.train_rmse < 0.1 and 0 < result.map_at_12 < 1
-    assert capsys.readouterr().out.count("]|") == 10
+    assert result.train_rmse < 0.1
+    assert capsys.readouterr().out.count("}]|") == 10
+
+
+def test_the_whole_job_measures_its_models_ranking_in_both_directions(spark, awkward, tmp_path):
+    for load in (loading.load_click_log, loading.load_display_events):
+        load(spark, awkward, output=str(tmp_path))
+    rated = steps.user_ad_clicks(spark, str(tmp_path)).collect()
+    model = Counter({row[:2]: row[2] for row in rated}), *vectors(
+        steps.als_fit(spark, str(tmp_path))
+    )
+    delivered = inputs_sql.impressions(inputs_sql.typed(feeds.CLICKS))
+    for sign in (1, -1):
+        scores = {ad: sign * mean for ad, mean in grid_means(*model).items()}
+        result = evaluation.evaluate_als(spark, awkward, descending=sign > 0, quiet=True).first()
+        assert result.map_at_12 == pytest.approx(held_out_map(awkward, scores, delivered)[1])
+        assert result.train_rmse == pytest.approx(rmse(*model))
 
 
 def checked_personal_scores(spark, folder):
