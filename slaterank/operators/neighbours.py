@@ -22,16 +22,6 @@ _SET_KEY = ["set_hash", "attribute_set", *ATTRIBUTES]
 _SIZES = range(1, len(ATTRIBUTES) + 1)
 
 
-def with_matches(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add ``n_matches`` to given pairs of ``ad_id`` and ``neighbour_id``; 0 for an unlisted ad."""
-    theirs = profiles.select(
-        F.col("ad_id").alias("neighbour_id"), F.struct(*ATTRIBUTES).alias("theirs")
-    )
-    both = lookup(lookup(pairs, profiles, "ad_id"), theirs, "neighbour_id")
-    n_matches = " + ".join(f"if({name} = theirs.{name}, 1, 0)" for name in ATTRIBUTES)
-    return both.select(*pairs.columns, F.expr(n_matches).alias("n_matches"))
-
-
 def nearest_ads(targets: DataFrame, candidates: DataFrame, n: int = NEIGHBOURS) -> DataFrame:
     """For each target profile, the ``n`` other candidates with most matches, at least one.
 

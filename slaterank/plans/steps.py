@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from slaterank.operators import ctr, metrics, neighbours, profiling, ranking, ratings, splitting
 from slaterank.operators.factorization import (
     AlsSettings,
+    Factors,
     completed_rating_means,
     fit_factors,
     predict,
 )
-from slaterank.operators.joins import lookup
 from slaterank.operators.splitting import Split
 from slaterank.parameters import CUTOFF, NEIGHBOURS, REG
 from slaterank.plans.inputs import CLICK_COLUMNS, VIEWER_COLUMNS, Delivery, Tables
@@ -147,18 +147,10 @@ def ad_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).profiles()
 
 
-def ad_similarity(spark: SparkSession, folder: str) -> DataFrame:
-    """How many attributes each ad shares with the ads that won the displays it was in.
-
-    The winner, ``neighbour_id``, is a display's clicked ad, or the lowest of several.
-    """
-    tables = Tables(spark, folder)
-    impressions = tables.impressions()
-    clicks = ctr.clicked_rows(impressions).groupBy("display_id")
-    winners = clicks.agg(F.min("ad_id").alias("neighbour_id"))
-    beaten = lookup(impressions, winners, "display_id", "inner").where("ad_id != neighbour_id")
-    pairs = beaten.select("ad_id", "neighbour_id").distinct()
-    return neighbours.with_matches(pairs, tables.profiles())
+def ad_similarity(spark: SparkSession, folder: str, *, n: int = NEIGHBOURS) -> DataFrame:
+    """For every catalogue ad, the ``n`` others that share most of its attributes, and how many."""
+    profiles = ad_profiles(spark, folder)
+    return neighbours.nearest_ads(profiles, profiles, n)
 
 
 def neighbour_mean_ctr(
@@ -203,8 +195,15 @@ def user_ad_grid(spark: SparkSession, folder: str, *, split: Split = Split()) ->
     return ratings.grid_runs(encoded, ads, dictionary.count())
 
 
-def unobserved_pairs(spark: SparkSession, folder: str, *, split: Split = Split()) -> DataFrame:
-    """The pairs of a user and an ad that training displays showed, but that have no rating."""
+def unobserved_pairs(
+    spark: SparkSession, folder: str, *, split: Split = Split(), shown_only: bool = False
+) -> DataFrame:
+    """Every cell of ``user_ad_grid`` that has no rating, with each run of users as one row.
+
+    ``shown_only`` lists just those that training displays showed, as pairs of ``uuid`` and ad.
+    """
+    if not shown_only:
+        return user_ad_grid(spark, folder, split=split).where("n_ratings = 0").drop("n_ratings")
     tables = Tables(spark, folder)
     shown = ratings.shown_pairs(split.train(tables.impressions()), tables.events())
     return ratings.unobserved(shown, user_ad_clicks(spark, folder, split=split))
@@ -220,10 +219,9 @@ def als_fit(
 def als_predict(
     spark: SparkSession, folder: str, *, split: Split = Split(), als: AlsSettings = AlsSettings()
 ) -> DataFrame:
-    """The predicted rating of each of the ``unobserved_pairs`` that the model can score."""
+    """The predicted rating of each shown but unrated training pair that the model can score."""
     factors = fit_factors(Tables(spark, folder).ratings(split), als)
-    predicted = predict(unobserved_pairs(spark, folder, split=split), factors)
-    return predicted.select("uuid", "ad_id", "prediction")
+    return _shown_predictions(spark, folder, split, factors)
 
 
 def completed_ratings(
@@ -241,9 +239,27 @@ def completed_ratings(
 def mean_rating_per_ad(
     spark: SparkSession, folder: str, *, split: Split = Split(), als: AlsSettings = AlsSettings()
 ) -> DataFrame:
-    """Each ad's mean of ``completed_ratings``: its rating among the users who were shown it."""
-    by_ad = completed_ratings(spark, folder, split=split, als=als).groupBy("ad_id")
-    return by_ad.agg(F.count("*").alias("n_completed"), F.avg("rating").alias("score"))
+    """Each ad's mean of its ratings and its predictions for all other users who have a vector.
+
+    ``score`` is that mean, of ``n_completed`` values. ``shown_score`` is the mean of just the
+    ``n_shown`` values that ``completed_ratings`` lists.
+    """
+    rated = Tables(spark, folder).ratings(split)
+    factors = fit_factors(rated, als)
+    shown = _shown_predictions(spark, folder, split, factors).groupBy("ad_id")
+    sums = shown.agg(F.count("*").alias("n"), F.sum("prediction").alias("total"))
+    both = completed_rating_means(rated, factors).join(sums, "ad_id", "left").fillna(0)
+    return both.selectExpr(
+        *("ad_id", "n_ratings + n_predicted AS n_completed", "score"),
+        *("n_ratings + n AS n_shown", "(n_ratings + total) / (n_ratings + n) AS shown_score"),
+    )
+
+
+def _shown_predictions(
+    spark: SparkSession, folder: str, split: Split, factors: Factors
+) -> DataFrame:
+    pairs = unobserved_pairs(spark, folder, split=split, shown_only=True)
+    return predict(pairs, factors).select("uuid", "ad_id", "prediction")
 
 
 def als_scores(

@@ -42,16 +42,16 @@ WARM_AD_COUNTS = sql.statement(
 CTR_SCORES = sql.statement(_TRAIN_RATES, "SELECT ad_id, ctr AS score FROM rates WHERE n_clicks > 0")
 
 AD_PROFILES = sql.statement(sql.PROFILES, "SELECT * FROM profiles")
-MATCHES_WITH_WINNERS = sql.statement(
-    sql.IMPRESSIONS,
+CLOSEST_CATALOGUE_ADS = sql.statement(
     sql.PROFILES,
-    """pairs AS (
-        SELECT DISTINCT ad_id,
-               min(ad_id) FILTER (click) OVER (PARTITION BY display_id) AS neighbour_id
-        FROM impressions)""",
-    f"""SELECT p.ad_id, neighbour_id, {sql.MATCHES} AS n_matches
-        FROM pairs p LEFT JOIN profiles a ON a.ad_id = p.ad_id
-        LEFT JOIN profiles b ON b.ad_id = neighbour_id WHERE p.ad_id <> neighbour_id""",
+    f"""pairs AS (
+        SELECT a.ad_id, b.ad_id AS neighbour_id, {sql.MATCHES} AS n_matches
+        FROM profiles a, profiles b WHERE a.ad_id <> b.ad_id AND n_matches > 0)""",
+    """SELECT ad_id,
+              row_number() OVER (PARTITION BY ad_id ORDER BY n_matches DESC, neighbour_id)::INT
+                  AS rank_no,
+              neighbour_id, n_matches
+       FROM pairs QUALIFY rank_no <= 10""",
 )
 BORROWED_SCORES = sql.statement(
     _TRAIN_RATES,
@@ -83,6 +83,7 @@ GRID_RUNS = sql.statement(
     """SELECT ad_id, min(user_idx) AS first_user_idx, max(user_idx) AS last_user_idx, n AS n_ratings
        FROM cells GROUP BY ad_id, raters_so_far, n""",
 )
+UNRATED_RUNS = f"SELECT * EXCLUDE (n_ratings) FROM ({GRID_RUNS}) WHERE n_ratings = 0"
 SHOWN_BUT_UNRATED = sql.statement(
     sql.IMPRESSIONS,
     """SELECT uuid, ad_id FROM impressions JOIN display_events USING (display_id)

@@ -9,22 +9,31 @@ from slaterank.operators.metrics import average_precision, mean_average_precisio
 from slaterank.operators.profiles import ad_profiles
 from slaterank.operators.ranking import ranked_lists, score_impressions, top_positions
 from slaterank.operators.ratings import rating_counts
+from slaterank.operators.splitting import Split
+from slaterank.plans import steps
 from slaterank.sources.tables import SCHEMAS
-from tests.builders import frame
+from tests.builders import frame, write_tables
 from tests.compare import assert_same_rows
 
 # A star marks a click.
 TRAIN = {1: "10* 11 12", 2: "10* 11 12", 3: "10 11* 12", 4: "10 13*"}
 VALIDATION = {5: "10* 11 13", 6: "11 12 14*", 7: "10 15"}
+ADS = [(10, 100, 1, 7), (11, 101, 2, 7), (12, 101, 2, 8), (13, 102, 3, 9), (14, 103, 3, 9)]
+DOCUMENTS = [(100, 50, 60), (101, 51, 60)]
+VIEWERS = list(enumerate("aabc", 1))
+ALL_FOR_TRAINING = Split(holdout=0)
 
 
-def impressions(spark, displays):
-    rows = [
+def rows_of(displays):
+    return [
         (display, int(ad.rstrip("*")), int(ad.endswith("*")))
         for display, ads in displays.items()
         for ad in ads.split()
     ]
-    return frame(spark, "display_id bigint, ad_id bigint, clicked int", rows)
+
+
+def impressions(spark, displays):
+    return frame(spark, "display_id bigint, ad_id bigint, clicked int", rows_of(displays))
 
 
 def map_of(scores):
@@ -39,14 +48,18 @@ def train(spark):
 
 @pytest.fixture
 def profiles(spark):
-    ads = [(10, 100, 1, 7), (11, 101, 2, 7), (12, 101, 2, 8), (13, 102, 3, 9), (14, 103, 3, 9)]
-    documents = [(100, 50, 60), (101, 51, 60)]
     return ad_profiles(
-        frame(spark, SCHEMAS["promoted_content"], ads),
-        frame(spark, SCHEMAS["documents_meta"], documents),
+        frame(spark, SCHEMAS["promoted_content"], ADS),
+        frame(spark, SCHEMAS["documents_meta"], DOCUMENTS),
     )
 
 
+@pytest.fixture
+def folder(tmp_path):
+    logs = {"ad_impressions": rows_of(TRAIN), "display_events": VIEWERS}
+    return write_tables(tmp_path, promoted_content=ADS, documents_meta=DOCUMENTS, **logs)
+
+
 def test_only_clicked_ads_have_a_rate(train):
     expected = [(10, 4, 2, 2 / 8), (11, 3, 1, 1 / 7), (13, 1, 1, 1 / 5)]
     assert_same_rows(clicked_ad_rates(train, reg=4).collect(), expected)
@@ -77,7 +90,7 @@ def test_cold_ads_borrow_the_mean_of_their_neighbours(train, profiles):
 
 
 def test_completed_ratings_mix_clicks_and_predictions(spark, train):
-    events = frame(spark, "display_id bigint, uuid string", enumerate("aabc", 1))
+    events = frame(spark, "display_id bigint, uuid string", VIEWERS)
     users = [("a", [1, 0]), ("b", [0, 1]), ("c", [0.5, 0.5])]
     ads = [(10, [1, 0.5]), (11, [0.25, 1]), (13, [0.5, 0.5])]
     factors = Factors(
@@ -88,3 +101,24 @@ def test_completed_ratings_mix_clicks_and_predictions(spark, train):
     scores = completed_rating_means(rating_counts(train, events), factors).select("ad_id", "score")
     assert_same_rows(scores.collect(), [(10, 0.8125), (11, 0.625), (13, 2 / 3)])
     assert map_of(scores) == pytest.approx(4 / 9)
+
+
+def test_every_catalogue_ad_has_its_closest_ads(spark, folder):
+    expected = [(10, 1, 11, 2), (10, 2, 12, 1), (11, 1, 12, 4), (11, 2, 10, 2), (12, 1, 11, 4)]
+    expected += [(12, 2, 10, 1), (13, 1, 14, 2), (14, 1, 13, 2)]
+    assert_same_rows(steps.ad_similarity(spark, folder).collect(), expected)
+
+
+def test_nine_of_the_twelve_cells_are_unobserved(spark, folder):
+    runs = steps.unobserved_pairs(spark, folder, split=ALL_FOR_TRAINING).collect()
+    cells = [(ad, user) for ad, first, last in runs for user in range(first, last + 1)]
+    assert sorted(ad for ad, _ in set(cells)) == [10, 10, 11, 11, 12, 12, 12, 13, 13]
+    assert len(cells) == 9
+    shown = steps.unobserved_pairs(spark, folder, split=ALL_FOR_TRAINING, shown_only=True)
+    assert_same_rows(shown.collect(), [("a", 11), ("a", 12), ("b", 10), ("b", 12), ("c", 10)])
+
+
+def test_mean_ratings_count_every_user_and_every_repeated_click(spark, folder):
+    means = steps.mean_rating_per_ad(spark, folder, split=ALL_FOR_TRAINING)
+    sizes = means.select("ad_id", "n_completed", "n_shown").collect()
+    assert_same_rows(sizes, [(10, 4, 4), (11, 3, 2), (13, 3, 1)])
