@@ -4,12 +4,15 @@ A user's past is first reduced to one row per key that an impression can ask abo
 impression then meets at most one row per lookup, however active its user is.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slaterank.operators.ctr import clicked_rows
-from slaterank.operators.joins import lookup
+from slaterank.operators.joins import lookup, pair_up, stack
+from slaterank.operators.ordering import with_running
 from slaterank.operators.profiles import ATTRIBUTES, display_context
+from slaterank.operators.ratings import viewers
+from slaterank.sources.scratch import materialize
 
 
 def with_user(impressions: DataFrame, events: DataFrame) -> DataFrame:
@@ -62,3 +65,38 @@ def with_familiarity(
         .otherwise("none")
     )
     return rows.select(*impressions.columns, familiarity.alias("familiarity"))
+
+
+def landings(
+    impressions: DataFrame, events: DataFrame, page_views: DataFrame, ads: DataFrame, within_us: int
+) -> DataFrame:
+    """For each clicked ad of each display, whether one of its users reached the ad's document.
+
+    ``delay_us`` runs from the first click to the first view at or after it. The ``outcome`` is
+    ``landed`` if that is at most ``within_us``, ``unknown`` without a time, user or document, and
+    else ``not_seen``. Clicks and views are merged in order of time, never paired.
+    """
+    slot, visit = ["display_id", "ad_id"], ["uuid", "document_id"]
+    clicks = clicked_rows(impressions).groupBy(*slot).agg(F.min(_micros("shown_at")).alias("at"))
+    clicks = materialize(lookup(clicks, ads.select("ad_id", "document_id"), "ad_id"))
+    by_user = materialize(pair_up(clicks.dropna(), viewers(events).distinct(), ["display_id"]))
+
+    views = page_views.select(*visit, _micros("viewed_at").alias("at")).dropna()
+    moments = stack([by_user, views.withColumn("viewed", F.col("at"))]).groupBy(*visit, "at")
+    moments = moments.agg(F.min("viewed").alias("viewed")).withColumn("backwards", -F.col("at"))
+    next_views = with_running(moments, visit, "backwards", "min", "viewed")
+    delay = F.min(F.col("running") - F.col("at"))
+    checked = (
+        lookup(by_user, next_views, [*visit, "at"])
+        .groupBy(*slot)
+        .agg(
+            F.when(delay <= within_us, "landed").otherwise("not_seen").alias("outcome"),
+            F.when(delay <= within_us, delay).alias("delay_us"),
+        )
+    )
+    return clicks.select(*slot).join(checked, slot, "left").fillna({"outcome": "unknown"})
+
+
+def _micros(time: str) -> Column:
+    seconds = f"cast({time} - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6))"
+    return F.expr(f"bigint({seconds} * 1000000)")

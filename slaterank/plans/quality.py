@@ -1,19 +1,30 @@
 """What the inputs hold, and where they break the assumptions that the scorers make."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slaterank.functions.rates import rows_and_clicks, summed
 from slaterank.operators.ctr import clicked_rows
 from slaterank.operators.joins import lookup, stack
-from slaterank.operators.profiling import account_for_lines, count_values, profile_columns
+from slaterank.operators.personal import landings
+from slaterank.operators.profiling import account_for_lines, count_values, drift, profile_columns
 from slaterank.operators.summaries import labelled, named_figures
 from slaterank.plans.console import Console
 from slaterank.plans.inputs import Delivery, Tables
+from slaterank.session import concurrently
 from slaterank.sources import feeds
 from slaterank.sources.scratch import materialize
 from slaterank.sources.tables import SCHEMAS
 
+# For each log, its feed and the columns whose distribution the scorers depend on.
+WATCHED_COLUMNS = {
+    "clicks": (feeds.CLICKS, ("ad_id", "clicked")),
+    "events": (feeds.EVENTS, ("uuid", "document_id", "platform", "country")),
+    "views": (feeds.VIEWS, ("uuid", "document_id", "platform", "referrer")),
+}
+
 
 def profile_inputs(spark: SparkSession, folder: str, *, quiet: bool = False) -> DataFrame:
     """Count the views, users, displays and ads in the raw files.
@@ -55,6 +66,33 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return labelled("table_name", {name: profile_columns(tables.table(name)) for name in SCHEMAS})
 
 
+def delivery_drift(spark: SparkSession, folder: str, *, delivery: str | None = None) -> DataFrame:
+    """How far a delivery's ads, labels, users and contexts have moved from the logs in ``folder``.
+
+    The raw files lie in ``delivery``, or else in the same folder. Each column gets its numbers of
+    new and of gone values, the share of records with a new one, and a ``distance`` from 0 to 1.
+    """
+    tables, delivered = Tables(spark, folder), Delivery(spark, delivery or folder)
+    comparisons = [
+        partial(
+            drift, tables.table(feed.typed_table), delivered.feed(feed).typed(*columns), columns
+        )
+        for feed, columns in WATCHED_COLUMNS.values()
+    ]
+    return labelled("input_name", dict(zip(WATCHED_COLUMNS, concurrently(spark, *comparisons))))
+
+
+def click_landings(spark: SparkSession, folder: str, *, within_seconds: int = 3600) -> DataFrame:
+    """Check each clicked ad against the page views: did its user reach its document, and how soon?
+
+    The ``outcome`` is ``landed``, with ``delay_us``, ``not_seen``, or ``unknown`` for a click
+    without a time, a user or a document.
+    """
+    tables = Tables(spark, folder)
+    logs = tables.impressions(), tables.events(), tables.table("page_views")
+    return landings(*logs, tables.ads(), within_seconds * 1_000_000)
+
+
 def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count repeated rows, bad or conflicting labels, and ids that lead nowhere, over all rows."""
     tables = Tables(spark, folder)

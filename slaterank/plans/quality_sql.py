@@ -2,6 +2,7 @@
 
 from slaterank.functions.csv_text import is_integer_column
 from slaterank.plans import inputs_sql as sql
+from slaterank.plans.quality import WATCHED_COLUMNS
 from slaterank.sources import feeds
 from slaterank.sources.tables import SCHEMAS
 
@@ -93,3 +94,36 @@ USER_OVERLAP = sql.statement(
         WHERE uuid IS NOT NULL)""",
     "SELECT *, count(*) AS n_users FROM flags GROUP BY ALL",
 )
+
+VALUE_DRIFT = " UNION ALL ".join(
+    f"""SELECT '{name}' AS input_name, '{column}' AS column_name,
+               count(*) FILTER (n_old = 0) AS n_new_values,
+               count(*) FILTER (n_new = 0) AS n_gone_values,
+               sum(if(n_old = 0, n_new, 0)) / nullif(sum(n_new), 0) AS new_share,
+               sum(gap) / 2 AS distance
+        FROM (SELECT *, abs(n_old / nullif(sum(n_old) OVER (), 0)
+                            - n_new / nullif(sum(n_new) OVER (), 0)) AS gap
+              FROM (SELECT count(*) FILTER (NOT is_new) AS n_old, count(*) FILTER (is_new) AS n_new
+                    FROM (SELECT {column}, false AS is_new FROM {feed.typed_table}
+                          UNION ALL SELECT {column}, true FROM {sql.typed(feed)})
+                    GROUP BY nullif({column}::VARCHAR, '')))"""
+    for name, (feed, columns) in WATCHED_COLUMNS.items()
+    for column in columns
+)
+
+LANDINGS = sql.statement(
+    sql.IMPRESSIONS,
+    """clicks AS (
+        SELECT display_id, ad_id, min(shown_at) AS clicked_at
+        FROM impressions WHERE click GROUP BY ALL)""",
+    """SELECT c.display_id, c.ad_id,
+              CASE WHEN least(count(clicked_at), count(e.uuid), count(a.document_id)) = 0
+                   THEN 'unknown' WHEN count(viewed_at) > 0 THEN 'landed' ELSE 'not_seen'
+              END AS outcome,
+              min(epoch_us(viewed_at) - epoch_us(clicked_at)) AS delay_us
+       FROM clicks c LEFT JOIN display_events e USING (display_id)
+       LEFT JOIN promoted_content a USING (ad_id)
+       LEFT JOIN page_views v ON v.uuid = e.uuid AND v.document_id = a.document_id
+            AND viewed_at BETWEEN clicked_at AND clicked_at + INTERVAL 1 HOUR
+       GROUP BY c.display_id, c.ad_id""",
+)

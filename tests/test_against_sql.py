@@ -39,6 +39,8 @@ CASES = {
     evaluation.evaluate_neighbours: evaluation_sql.MAP_WITH_FALLBACK,
     evaluation.compare_ctr_and_neighbours: evaluation_sql.FALLBACK_WINS_AND_LOSSES,
     evaluation.evaluate_on_delivery: evaluation_sql.MAP_ON_DELIVERY,
+    evaluation.refresh_scores: evaluation_sql.CURRENT_AND_CANDIDATE,
+    evaluation.ranked_display_lists: evaluation_sql.RANKED_ITEMS,
     loading.load_click_log: loading_sql.TYPED_CLICKS,
     loading.load_display_events: loading_sql.TYPED_VIEWERS,
     loading.load_ad_profiles: loading_sql.DELIVERED_PROFILES,
@@ -47,6 +49,8 @@ CASES = {
     loading.merge_ad_stats: loading_sql.MERGED_AD_STATS,
     quality.csv_quality_report: quality_sql.LINE_ACCOUNTS,
     quality.column_profile: quality_sql.COLUMN_PROFILE,
+    quality.delivery_drift: quality_sql.VALUE_DRIFT,
+    quality.click_landings: quality_sql.LANDINGS,
     quality.integrity_report: quality_sql.INTEGRITY_BREACHES,
     quality.display_shapes: quality_sql.DISPLAY_SHAPES,
     quality.user_overlap: quality_sql.USER_OVERLAP,
@@ -109,12 +113,12 @@ CASES = {
     steps.ad_click_stats: steps_sql.WARM_AD_COUNTS,
     steps.smoothed_ctr: steps_sql.CTR_SCORES,
     steps.ad_profiles: steps_sql.AD_PROFILES,
-    steps.ad_similarity: steps_sql.MATCHES_WITH_WINNERS,
+    steps.ad_similarity: steps_sql.CLOSEST_CATALOGUE_ADS,
     steps.neighbour_mean_ctr: steps_sql.BORROWED_SCORES,
     steps.encode_users: steps_sql.ENCODED_EVENTS,
     steps.user_ad_clicks: steps_sql.TRAINING_RATING_COUNTS,
     steps.user_ad_grid: steps_sql.GRID_RUNS,
-    steps.unobserved_pairs: steps_sql.SHOWN_BUT_UNRATED,
+    steps.unobserved_pairs: steps_sql.UNRATED_RUNS,
     steps.score_impressions: steps_sql.SCORED_IMPRESSIONS,
     steps.top_k_per_display: steps_sql.RANKED_LISTS,
     steps.average_precision: steps_sql.AVERAGE_PRECISION,
@@ -131,3 +135,9 @@ def test_job_matches_its_statement(spark, small, awkward, empty, job):
             assert unwanted not in executed_plan(result)
 
     concurrently(spark, *[partial(check, folder) for folder in (small, awkward, empty)])
+
+
+@pytest.mark.parametrize("job", [evaluation.evaluate_neighbours, rankings.rank_displays])
+def test_rankings_can_put_the_lowest_score_first(spark, awkward, job):
+    reversed_order = CASES[job].replace("ORDER BY score DESC", "ORDER BY score")
+    assert_matches_sql(job(spark, awkward, descending=False), awkward, reversed_order)
