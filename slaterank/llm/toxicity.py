@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slaterank.llm.batches import flat_bytes, map_texts, offsets_of, owners_of, per_worker, slices
+from slaterank.llm.documents import whole_text
 from slaterank.llm.optimizer import adam
 from slaterank.llm.words import ODD_MULTIPLIER, Words, distinct_by_owner
 from slaterank.parameters import SEED, check_at_least
@@ -36,8 +37,9 @@ _BUCKET_BITS = 22
 _MIN_EVIDENCE = 15.1  # the G statistic that chance exceeds once in 10,000 times
 _PADDING = 300  # zero vectors added to every bag, so that one word cannot decide a tiny text
 _DIMENSIONS = 16
-_STEPS = 1500
+_STEPS = 1000
 _BATCH_SIZE = 512
+_MOST_THINNING = 0.5  # a misspelt word keeps about this share of its subwords
 _LEARNING_RATE = 0.02
 _WEIGHT_DECAY = 3e-4
 _VECTOR_SCALE = 1000  # a subword is a tiny share of a bag, so its vector has to be long
@@ -69,7 +71,10 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_subwords: int = MAX_SUBWORDS
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    max_subwords: int = MAX_SUBWORDS,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
@@ -82,15 +87,15 @@ def fit_toxicity(
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    examples = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    examples = examples.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    examples = examples.groupBy("doc_id", "toxic").agg(F.min(whole_text()).alias("text"))
     examples = materialize(examples.repartition(task_count(docs.sparkSession)))
 
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     prior = np.log([n_examples - n_toxic + 1, n_toxic + 0.5], dtype=np.float32)
     subwords = _telling_subwords(examples, n_examples, n_toxic, max_subwords)
     if not len(subwords):
-        return ToxicityModel(subwords, np.zeros((0, _DIMENSIONS)), np.zeros((_DIMENSIONS, 2)), prior)
+        return ToxicityModel(subwords, np.zeros((0, 0)), np.zeros((0, 2)), prior)
 
     bags = map_texts(lambda texts: _bags(texts, subwords), "array<struct<slot: int, share: float>>")
     table = examples.select("doc_id", "toxic", bags.alias("bag")).toArrow().sort_by("doc_id")
@@ -143,11 +148,13 @@ def _subwords(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return buckets.astype(np.int32), np.concatenate(owners)
 
 
-def _per_text(words: Words, values: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _per_text(
+    words: Words, values: np.ndarray, owners: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Repeat the values that belong to each word wherever it occurs, with the texts' offsets."""
     sizes = np.bincount(owners, minlength=len(words.vocabulary))
-    per_word = pa.LargeListArray.from_arrays(offsets_of(sizes), values[owners.argsort(kind="stable")])
-    occurrences = per_word.take(words.codes)
+    by_word = values[owners.argsort(kind="stable")]
+    occurrences = pa.LargeListArray.from_arrays(offsets_of(sizes), by_word).take(words.codes)
     return occurrences.flatten().to_numpy(), offsets_of(sizes[words.codes])[words.offsets]
 
 
@@ -160,12 +167,14 @@ def _count_texts_per_subword(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         np.add.at(counts[0], buckets[~is_toxic], np.int32(1))
         np.add.at(counts[1], buckets[is_toxic], np.int32(1))
     seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch({"bucket": seen, "in_clean": counts[0, seen], "in_toxic": counts[1, seen]})
+    yield pa.record_batch([seen, *counts[:, seen]], ["bucket", "in_clean", "in_toxic"])
 
 
 def _telling_subwords(examples: DataFrame, n_examples: int, n_toxic: int, limit: int) -> np.ndarray:
     """The buckets whose presence in a text depends most clearly on its label, by the G-test."""
-    counts = examples.mapInArrow(_count_texts_per_subword, "bucket bigint, in_clean int, in_toxic int")
+    counts = examples.mapInArrow(
+        _count_texts_per_subword, "bucket bigint, in_clean int, in_toxic int"
+    )
     toxic, clean, n_clean = F.sum("in_toxic"), F.sum("in_clean"), n_examples - n_toxic
 
     def x_log_x(*values: Column | int) -> Column:
@@ -189,11 +198,12 @@ def _bags(texts: pa.Array, subwords: np.ndarray) -> pa.Array:
     text, slot = np.divmod(cells, len(subwords))
     shares = counts / (n_subwords[text] + _PADDING)
     entries = pa.record_batch({"slot": slot.astype(np.int32), "share": shares.astype(np.float32)})
-    return pa.ListArray.from_arrays(text.searchsorted(np.arange(len(offsets))), entries.to_struct_array())
+    bag_offsets = text.searchsorted(np.arange(len(offsets)))
+    return pa.ListArray.from_arrays(bag_offsets, entries.to_struct_array())
 
 
 def _train(shares: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The vectors, softmax weights and bias that minimize the cross-entropy."""
+    """The vectors, softmax weights and bias that minimize the cross-entropy on thinned bags."""
     random = np.random.default_rng(SEED)
     vectors = np.zeros((shares.shape[1], _DIMENSIONS), np.float32)
     weights = random.normal(0, 1 / _DIMENSIONS, (_DIMENSIONS, 2)).astype(np.float32)
@@ -201,7 +211,8 @@ def _train(shares: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> tuple[n
 
     def gradients() -> list[np.ndarray]:
         batch = random.integers(len(labels), size=_BATCH_SIZE)
-        bags = _VECTOR_SCALE * shares[batch]
+        thinning = random.uniform(_MOST_THINNING, 1, (_BATCH_SIZE, 1)).astype(np.float32)
+        bags = _VECTOR_SCALE * thinning * shares[batch]
         means = bags @ vectors
         logits = means @ weights + bias
         errors = np.exp(logits - np.logaddexp(logits[:, :1], logits[:, 1:]))
