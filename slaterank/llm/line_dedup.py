@@ -46,7 +46,8 @@ def drop_repeated_lines(
     docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
 ) -> DataFrame:
     """As ``dedup_lines``, but with just the given columns, and without the rows that it emptied."""
-    cut = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("row")), min_lines, min_chars)
+    others = F.struct(*[name for name in docs.columns if name != "text"]).alias("row")
+    cut = dedup_lines(docs.select("doc_id", "text", others), min_lines, min_chars)
     left = cut.where(r"n_removed_lines = 0 OR text RLIKE '\\S'")
     restored = [name if name == "text" else F.col("row")[name].alias(name) for name in docs.columns]
     return with_text(left.select(*restored), F.col("text"))
@@ -111,8 +112,8 @@ def _stretches(docs: DataFrame) -> DataFrame:
         .withColumn("stretch", F.col("position") - F.row_number().over(in_order))
         .withColumn("end", F.sum("width").over(in_order))
     )
-    line = F.expr("(line_no, symbol, end - width AS start, end)")
-    grouped = numbered.groupBy("doc", "stretch").agg(F.sort_array(F.collect_list(line)).alias("lines"))
+    listed = F.expr("sort_array(collect_list((line_no, symbol, end - width AS start, end)))")
+    grouped = numbered.groupBy("doc", "stretch").agg(listed.alias("lines"))
     return grouped.selectExpr(
         *("doc", "unhex(md5(string(lines.symbol))) AS sequence", "lines.symbol AS symbols"),
         *("lines.line_no AS line_nos", "lines.start AS starts", "lines.end AS ends"),
@@ -130,11 +131,12 @@ def _distinct_sequences(stretches: DataFrame) -> DataFrame:
 def _repeats(sequences: DataFrame, min_lines: int) -> DataFrame:
     """For each ``sequence``, the array of the ``repeats`` that start in it.
 
-    Intervals nested more than ``min_lines`` deep are not listed, since the shallower ones that start
-    at each of their lines already cover them.
+    Intervals nested more than ``min_lines`` deep are not listed, since the shallower ones that
+    start at each of their lines already cover them. Two levels are needed in any case, to span
+    blank lines.
     """
     suffixes = sort_suffixes(sequences)
-    intervals = lcp_intervals(materialize(lcp_array(suffixes, sequences)), min_lines)
+    intervals = lcp_intervals(materialize(lcp_array(suffixes, sequences)), max(min_lines, 2))
     origins = sequences.selectExpr(
         "sequence", "n_copies", "earliest.doc", "posexplode(earliest.line_nos) AS (offset, line_no)"
     )

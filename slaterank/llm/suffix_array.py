@@ -4,17 +4,13 @@ A suffix ends with its sequence. Its ``rank`` is the number of suffixes that sor
 it, so equal suffixes share a rank and are counted rather than brought together.
 """
 
-from collections.abc import Callable, Sequence
-from operator import add
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slaterank.operators.joins import lookup, stack
+from slaterank.operators.ordering import with_running
 from slaterank.sources.scratch import materialize
 
-_SLICE_BITS = 16
-
 
 def sort_suffixes(sequences: DataFrame) -> DataFrame:
     """Rank the suffixes of ``symbols``, an array for each ``sequence``, by prefix doubling.
@@ -23,8 +19,8 @@ def sort_suffixes(sequences: DataFrame) -> DataFrame:
     prefix shared with the next smaller suffix has at least ``depth`` symbols and, unless that is 0,
     fewer than twice as many. A sequence leaves the loop once none of its suffixes is tied.
     """
-    suffixes = sequences.select(
-        "sequence", F.size("symbols").alias("size"), F.posexplode("symbols").alias("offset", "symbol")
+    suffixes = sequences.selectExpr(
+        "sequence", "size(symbols) AS size", "posexplode(symbols) AS (offset, symbol)"
     ).selectExpr(
         *("sequence", "offset", "size - offset AS length", "symbol"),
         *("0L AS rank", "0 AS depth", "true AS tied", "symbol AS next_rank"),
@@ -42,7 +38,7 @@ def _double(suffixes: DataFrame, depth: int) -> DataFrame:
     """Split the suffixes that agree on ``depth`` symbols by the rank of what follows those."""
     doubled = max(2 * depth, 1)
     groups = suffixes.where("tied").groupBy("rank", "next_rank").agg(F.count("*").alias("size"))
-    groups = _with_running(groups, ["rank"], "next_rank", F.sum, "size", add)
+    groups = with_running(groups, ["rank"], "next_rank", "sum", "size")
     smaller = F.zeroifnull(F.col("running") - F.col("size"))
     refined = lookup(suffixes, groups, ["rank", "next_rank"]).withColumns(
         {
@@ -75,58 +71,34 @@ def lcp_array(suffixes: DataFrame, sequences: DataFrame) -> DataFrame:
     both_advanced = F.expr("(place.offset + 1, previous.sequence, previous.offset + 1)")
     both = F.expr("(place.offset + 0, previous.sequence, previous.offset + 0)")
     follows = F.lag(both_advanced).over(along_sequence).eqNullSafe(both)
-    deep = materialize(entries.where("depth > 1").join(previous, "rank").withColumn("follows", follows))
+    deep = entries.where("depth > 1").join(previous, "rank")
+    deep = materialize(deep.withColumn("follows", follows))
 
     sides = deep.where("NOT follows").selectExpr("rank", "depth", "inline(array(place, previous))")
+    agreement = "zip_with(two[0], two[1], (a, b) -> a <=> b)"
     compared = (
         lookup(sides, sequences.select("sequence", "symbols"), "sequence", "inner")
         .selectExpr("rank", "slice(symbols, offset + 1, 2 * depth) AS prefix")
         .groupBy("rank")
         .agg(F.collect_list("prefix").alias("two"))
-        .selectExpr("rank", "array_position(zip_with(two[0], two[1], (a, b) -> a <=> b), false) AS at")
+        .selectExpr("rank", f"array_position({agreement}, false) AS at")
     )
     mismatch = F.last(F.expr("place.offset + at - 1"), ignorenulls=True).over(along_sequence)
-    lcp = (mismatch - F.col("place.offset")).cast("int")
+    lcp = (mismatch - F.col("place.offset")).cast("int").alias("lcp")
     shallow = suffixes.where("depth <= 1").selectExpr("rank", "symbol", "length", "depth AS lcp")
-    measured = deep.join(compared, "rank", "left").select("rank", "symbol", "length", lcp.alias("lcp"))
+    measured = deep.join(compared, "rank", "left").select("rank", "symbol", "length", lcp)
     return measured.unionByName(shallow.distinct())
 
 
 def lcp_intervals(lcps: DataFrame, levels: int) -> DataFrame:
-    """Cut the suffix array wherever the ``lcp`` is below a ``level``, for each from 1 to ``levels``.
+    """For each ``level`` up to ``levels``, cut the suffix array where the ``lcp`` is below it.
 
-    Returns each ``rank`` and ``level`` with the ``first_rank`` of its interval. The least ``shared``
-    in an interval is the length of the longest prefix common to all its suffixes.
+    Returns each ``rank`` and ``level`` with the ``first_rank`` of its interval. The least
+    ``shared`` in an interval is the length of the longest prefix common to all its suffixes.
     """
     entries = lcps.withColumn("level", F.explode(F.expr(f"sequence(1, least(length, {levels}))")))
     entries = entries.withColumn("opening", F.expr("if(lcp < level, rank, 0)"))
-    labelled = _with_running(entries, ["level", "symbol"], "rank", F.max, "opening", F.greatest)
+    labelled = with_running(entries, ["level", "symbol"], "rank", "max", "opening")
     return labelled.selectExpr(
         "rank", "level", "running AS first_rank", "if(lcp < level, length, lcp) AS shared"
     )
-
-
-def _with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    aggregate: Callable[[str], Column],
-    value: str,
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """Add ``running``: the aggregate of a non-negative ``value`` over the group, up to each row.
-
-    Positions are distinct integers within a group. One window runs within slices of 65,536
-    positions and one over the slices' totals, so no task sees much of even the largest group.
-    """
-    sliced = rows.withColumn("slice", F.shiftright(position, _SLICE_BITS))
-    earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*keys, "slice")
-        .agg(aggregate(value).alias("total"))
-        .select(*keys, "slice", aggregate("total").over(earlier).alias("carried"))
-        .where("carried > 0")
-    )
-    within = aggregate(value).over(Window.partitionBy(*keys, "slice").orderBy(position))
-    running = combine(within, F.zeroifnull("carried"))
-    return sliced.join(carried, [*keys, "slice"], "left").select(*rows.columns, running.alias("running"))
