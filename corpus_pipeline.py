@@ -9,7 +9,6 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the f
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slaterank.llm.documents import read_documents
 from slaterank.llm.jobs import document_pieces, toxicity_model
@@ -58,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, writing each one's result to a new ``<output>/<stage>``."""
+    """Apply the stages to ``documents``, writing each result to a new ``<output>/<stage>``."""
     output = output_folder(spark, output)
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
@@ -75,4 +74,4 @@ if __name__ == "__main__":
     parser.add_argument("output", help="the folder for the stages' results")
     arguments = parser.parse_args()
     pieces = run(build_session(), arguments.tables, arguments.output)
-    pieces.agg(F.count_distinct("sequence_id").alias("sequences"), F.sum("length").alias("tokens")).show()
+    pieces.selectExpr("count_if(offset = 0) AS n_sequences", "sum(length) AS n_tokens").show()

@@ -6,5 +6,6 @@ input columns never affect a result. They are passed on by the operators that re
 where a result column replaces an input column of the same name. Each operator says how it treats
 rows that repeat or lack a ``doc_id``.
 
-``jobs`` applies each operator to the tables in a folder. Nothing outside this package depends on it.
+``jobs`` applies each operator to the tables in a folder. Nothing outside this package depends on
+it.
 """

@@ -34,7 +34,7 @@ def best_fit_decreasing(lengths: Iterable[int], capacity: int) -> list[Bin]:
 
 
 def improve(bins: list[Bin], capacity: int) -> list[Bin]:
-    """Exchange between underfull bins until no exchange raises the squared fill; drop empty bins."""
+    """Exchange between underfull bins until the squared fill cannot rise; drop empty bins."""
     while _Sweep([items for items in bins if 0 < sum(items) < capacity], capacity).run():
         pass
     return [items for items in bins if items]
@@ -44,11 +44,12 @@ def _bundles(items: Bin) -> dict[int, Bundle]:
     """A bundle for each total that one can have."""
     distinct = sorted(set(items))
     twins = [(item, item) for item in distinct if items.count(item) > 1]
-    return {sum(bundle): bundle for bundle in [*combinations(distinct, 2), *twins, *zip(distinct), ()]}
+    bundles = [*combinations(distinct, 2), *twins, *zip(distinct), ()]
+    return {sum(bundle): bundle for bundle in bundles}
 
 
 class _Sweep:
-    """Tops up each bin, fullest first, from the emptier ones, whose bundles are indexed by total."""
+    """Tops up each bin, fullest first, from an index of the emptier ones' bundles."""
 
     def __init__(self, bins: list[Bin], capacity: int):
         self._donors, self._capacity = sorted(bins, key=sum), capacity
@@ -88,7 +89,8 @@ class _Sweep:
     def _exchange(self, receiver: Bin) -> bool:
         """Make the exchange that fills the receiver most, if there is one."""
         room, own = self._capacity - sum(receiver), _bundles(receiver)
-        options = [(given, *offer) for given in own if (offer := self._best_offer(given, given + room))]
+        offers = {given: self._best_offer(given, given + room) for given in own}
+        options = [(given, *offer) for given, offer in offers.items() if offer]
         if not options:
             return False
         given, taken, donor = min(options, key=lambda option: (option[0] - option[1], option[2]))

@@ -53,7 +53,7 @@ class BytePairCodec:
         if len(self._ranks) - len(self._halves) != 256:
             raise ValueError("the ranks must include each of the 256 bytes")
         self._automaton.make_automaton()
-        self._shorter = {rank: self._longest_prefix(spelling) for spelling, rank in self._ranks.items()}
+        self._shorter = {rank: self._longest_prefix(text) for text, rank in self._ranks.items()}
 
     def _find_halves(self, spelling: str) -> tuple[int, int]:
         """The two tokens of lower rank whose merge makes this one."""
@@ -68,7 +68,7 @@ class BytePairCodec:
         return next((self._ranks[prefix] for prefix in prefixes if prefix in self._ranks), _NONE)
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        """Undo the merges at the seam, latest first, to see if one across it would have come sooner.
+        """Undo the merges at the seam, latest first, to see if one across it comes sooner.
 
         Among merges of equal rank the leftmost comes first.
         """
@@ -113,11 +113,12 @@ class BytePairCodec:
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes of each list of ids; none for a null list. An unknown id is an error."""
         data, token_offsets = flat_bytes(self._bytes.take(ids.flatten()))
-        return binary_array(data, token_offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
+        list_offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+        return binary_array(data, token_offsets[list_offsets])
 
 
 def encode_texts(docs: DataFrame, rank_file: bytes, round_trip: bool = False) -> DataFrame:
-    """Add ``ids`` to every row: its text's tokens, without special ones. Other columns play no part.
+    """Add ``ids`` to every row: the tokens of its text, without any special ones.
 
     With ``round_trip``, the same task also decodes the ids, into the binary column ``decoded``.
     """
@@ -128,7 +129,8 @@ def encode_texts(docs: DataFrame, rank_file: bytes, round_trip: bool = False) ->
         codec, encoder = load()
         flat, offsets = encoder.encode(texts)
         ids = pa.ListArray.from_arrays(offsets, flat.view(np.int32))
-        return pa.StructArray.from_arrays([ids, codec.decode(ids)] if round_trip else [ids], list(types))
+        columns = [ids, codec.decode(ids)] if round_trip else [ids]
+        return pa.StructArray.from_arrays(columns, list(types))
 
     encoded = docs.withColumn("ids", map_texts(encode, ", ".join(map(" ".join, types.items()))))
     return encoded.withColumns({name: F.col("ids")[name] for name in types})
@@ -145,7 +147,9 @@ def decode_ids(rows: DataFrame, rank_file: bytes) -> DataFrame:
     return rows.withColumn("decoded", F.arrow_udf(decode, "binary")("ids"))
 
 
-def _loader(rows: DataFrame, rank_file: bytes) -> Callable[[], tuple[BytePairCodec, CachingEncoder]]:
+def _loader(
+    rows: DataFrame, rank_file: bytes
+) -> Callable[[], tuple[BytePairCodec, CachingEncoder]]:
     def build(ranks: bytes) -> tuple[BytePairCodec, CachingEncoder]:
         codec = BytePairCodec(ranks)
         return codec, CachingEncoder(codec.encode_chunks)

@@ -51,7 +51,7 @@ def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
 
 
 def frequent_winners(digests: DataFrame, counters: int) -> DataFrame:
-    """``keep_id`` and ``group_size`` of each repeated digest with over one row in ``counters + 1``."""
+    """``keep_id`` and ``group_size`` of repeated digests with over one row in ``counters + 1``."""
     check_at_least("counters", counters, 1)
     summaries = digests.select("digest").mapInArrow(
         partial(misra_gries, counters=counters), "digest binary, weight bigint"

@@ -32,8 +32,7 @@ _FOLDS = 5
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of lines that came before, and how many lines it lost."""
-    deduplicated = dedup_lines(read_documents(spark, folder))
-    return deduplicated.withColumn("n_removed_runs", F.size("removed_runs")).drop("removed_runs")
+    return dedup_lines(read_documents(spark, folder)).drop("removed_runs")
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,26 +74,29 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity ``score``, from a model that never saw the ``held_out`` labels."""
     scored = score_toxicity(read_documents(spark, folder), toxicity_model(spark, folder))
-    predicted = (F.col("score") >= THRESHOLD).cast("int")
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """A model learned from the folder's ``labels``, leaving out a fixed fifth of the ids."""
-    return fit_toxicity(read_documents(spark, folder), read_labels(spark, folder).where(~_is_held_out()))
+    labels = read_labels(spark, folder).where(~_is_held_out())
+    return fit_toxicity(read_documents(spark, folder), labels)
 
 
 def token_files(
     spark: SparkSession, folder: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write the corpus's token ids to ``<output>/tokens``, and report on each document read back."""
+    """Write all token ids to ``<output>/tokens``, and report on each document read back."""
     dataset = files.join(output_folder(spark, output), "tokens")
     tokenizer = read_vocabulary("word_bpe_49k.json", tokenizer_dir)
     write_token_files(read_documents(spark, folder), dataset, tokenizer, END_ID)
     return _with_checksum(read_token_files(spark, dataset)).drop("ids")
 
 
-def sequence_packing(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def sequence_packing(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 1,024 tokens."""
     return pack_pieces(document_pieces(read_documents(spark, folder), tokenizer_dir).drop("ids"))
 
@@ -121,7 +123,8 @@ def _with_checksum(rows: DataFrame) -> DataFrame:
 
 def _span_report(docs: DataFrame, spans: Column, base: Column, kinds: Iterable[str]) -> DataFrame:
     def listed(some: Column) -> Column:
-        return F.array_join(F.transform(some, lambda it: F.concat_ws(":", it.kind, it.start, it.end)), ",")
+        written = F.transform(some, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     def count_of(kind: str) -> Column:
         return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint")

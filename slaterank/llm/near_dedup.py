@@ -34,6 +34,8 @@ from slaterank.sources.scratch import materialize
 _MAX_PIVOTS = 1000
 _FIRST_PIVOTS = 32
 
+_DESCRIPTION = "n_shingles bigint, fingerprint binary, registers binary"
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -54,7 +56,7 @@ class Resemblance:
         check_share("percent / 100", self.percent / 100)
 
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted distinct 64-bit shingle hashes of all texts, and each text's offset in them."""
+        """The sorted distinct 64-bit shingle hashes of all texts, and the texts' offsets."""
         words = Words.of(pc.ascii_lower(texts))
         hashes, counted = words.windows(self.words)
         counted[words.offsets[:-1][words.counts > 0]] = True
@@ -107,12 +109,15 @@ def near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -
     texts, and repeated rows get the same result.
     """
     return _grouped(docs, resemblance).selectExpr(
-        "doc.doc_id", "n_shingles", "leader.doc_id AS component_id", "doc.doc_id <=> leader.doc_id AS kept"
+        "doc.doc_id",
+        "n_shingles",
+        "leader.doc_id AS component_id",
+        "doc.doc_id <=> leader.doc_id AS kept",
     )
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """One row of ``docs`` for each group: that with the smallest id, once even if it is repeated."""
+    """One row of ``docs`` for each group: that with the smallest id, once even if repeated."""
     leaders = _grouped(docs, resemblance).where("doc = leader").select("doc").distinct()
     keyed = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
     single = top_k(keyed, ["doc"], ["doc"], 1)
@@ -122,8 +127,8 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
 def _grouped(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     """For every row, its key ``doc``, ``n_shingles``, and the key of its group's ``leader``."""
     keyed = docs.select(document_key().alias("doc"), "text")
-    description = map_texts(resemblance.describe, "n_shingles bigint, fingerprint binary, registers binary")
-    sketches = materialize(keyed.select("doc", description.alias("set")).select("doc", "set.*"))
+    described = keyed.select("doc", map_texts(resemblance.describe, _DESCRIPTION).alias("set"))
+    sketches = materialize(described.select("doc", "set.*"))
     nodes = materialize(
         sketches.where("n_shingles > 0")
         .groupBy("fingerprint", "n_shingles")
@@ -140,10 +145,12 @@ def _grouped(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     crowd = materialize(involved.join(unsettled, "node", "left_semi"))
     labels = _link_exactly(labels, crowd, resemblance)
 
-    labelled = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = nodes.join(labels, "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     leaders = labelled.groupBy("component").agg(F.min("doc").alias("leader"))
     led = lookup(labelled, leaders, "component").select("fingerprint", "leader")
-    return lookup(sketches, led, "fingerprint").selectExpr("doc", "n_shingles", "coalesce(leader, doc) AS leader")
+    rows = lookup(sketches, led, "fingerprint")
+    return rows.selectExpr("doc", "n_shingles", "coalesce(leader, doc) AS leader")
 
 
 def _shared_buckets(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -166,7 +173,9 @@ def _central_pairs(members: DataFrame) -> DataFrame:
     return best.selectExpr("node AS a", "centre.node AS b").where("a != b")
 
 
-def _link(labels: DataFrame, pairs: DataFrame, nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
+def _link(
+    labels: DataFrame, pairs: DataFrame, nodes: DataFrame, resemblance: Resemblance
+) -> DataFrame:
     """Merge the components of those pairs that pass the estimate and then the exact comparison."""
     tests = {"struct(registers, n_shingles)": resemblance.plausible, "text": resemblance.linked}
     for evidence, test in tests.items():
@@ -211,11 +220,11 @@ def _link_exactly(labels: DataFrame, crowd: DataFrame, resemblance: Resemblance)
 
 
 def _rare_shingles(crowd: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Put each ``node`` in the ``bucket`` of each shingle that can be the rarest it has in common
-    with a linked node.
+    """Put each ``node`` in the ``bucket`` of each shingle that can be the rarest one of a link.
 
-    All else that the two share is then more frequent, which limits their overlap and so the other
-    set's size, to ``reach``. This is the prefix and position filter of Xiao, Wang, Lin and Yu (2008).
+    All else that the two nodes share is then more frequent, which limits their overlap and so the
+    other set's size, to ``reach``. This is the prefix and position filter of Xiao, Wang, Lin and Yu
+    (2008).
     """
     shingles = F.explode(map_texts(resemblance.list_shingles, "array<bigint>"))
     postings = crowd.select("node", "n_shingles", shingles.alias("bucket"))

@@ -18,17 +18,20 @@ CAPACITY = 1024
 PIECES_PER_SHARD = 20_000
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer: bytes, end_id: int, capacity: int = CAPACITY) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, tokenizer: bytes, end_id: int, capacity: int = CAPACITY
+) -> DataFrame:
     """Tokenize every row, append ``end_id``, and cut it only if it is longer than ``capacity``.
 
     Returns ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length``, and its
-    ``ids`` as little-endian unsigned 32-bit integers. Only a first piece can be short. An empty text
-    is one piece of just the end id. Rows with a null or repeated id are cut like any other.
+    ``ids`` as little-endian unsigned 32-bit integers. Only a first piece can be short. An empty
+    text is one piece of just the end id. Rows with a null or repeated id are cut like any other.
     """
     check_at_least("capacity", capacity, 1)
     encoder = library_encoder(docs.sparkSession, tokenizer)
     ids = map_texts(lambda texts: binary_array(*encoder().encode(texts, end_id)), "binary")
-    n_tokens = f"length(ids) DIV {ID_TYPE.itemsize}"
+    width = ID_TYPE.itemsize
+    n_tokens = f"length(ids) DIV {width}"
     ends = f"posexplode(sequence(({n_tokens} - 1) % {capacity} + 1, {n_tokens}, {capacity}))"
     return (
         docs.select("doc_id", ids.alias("ids"))
@@ -36,7 +39,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: bytes, end_id: int, capacity: in
         .withColumn("start", F.expr(f"greatest(stop - {capacity}, 0)"))
         .selectExpr(
             *("doc_id", "piece", "start", "stop - start AS length"),
-            f"substring(ids, {ID_TYPE.itemsize} * start + 1, {ID_TYPE.itemsize} * (stop - start)) AS ids",
+            f"substring(ids, {width} * start + 1, {width} * (stop - start)) AS ids",
         )
     )
 
@@ -57,18 +60,20 @@ def pack_pieces(
     is_full = F.col("length").eqNullSafe(capacity)
     short = pieces.where(~is_full)
     n_shards = short.count() // pieces_per_shard + 1
+    shard = F.pmod(F.xxhash64("sequence_id"), n_shards).alias("shard")
     packed = (
-        short.select(F.pmod(F.xxhash64("sequence_id"), n_shards).alias("shard"), F.struct("*").alias("row"))
+        short.select(shard, F.struct("*").alias("row"))
         .repartition(shuffle_partitions(pieces.sparkSession), "shard")
         .groupBy("shard")
-        .applyInArrow(lambda shard: _pack_shard(shard, capacity), pieces.schema)
+        .applyInArrow(lambda rows: _pack_shard(rows, capacity), pieces.schema)
     )
     return pieces.where(is_full).unionByName(packed)
 
 
 def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
     """Each bin takes the ``sequence_id`` that its first piece had alone."""
-    pieces = pa.Table.from_struct_array(shard["row"]).sort_by([("length", "ascending"), ("sequence_id", "ascending")])
+    pieces = pa.Table.from_struct_array(shard["row"])
+    pieces = pieces.sort_by([("length", "ascending"), ("sequence_id", "ascending")])
     lengths = pieces["length"].to_numpy()
     if not np.all((lengths >= 1) & (lengths <= capacity)):
         raise ValueError(f"lengths must lie between 1 and {capacity}")
@@ -80,12 +85,14 @@ def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
     bin_offsets = offsets_of([len(items) for items in bins])
     first_slot = bin_offsets[owners_of(bin_offsets)]
     before = offsets_of(slots)[:-1]
-    layout = {"sequence_id": placed["sequence_id"].take(first_slot), "offset": before - before[first_slot]}
+    layout = {
+        "sequence_id": placed["sequence_id"].take(first_slot), "offset": before - before[first_slot]
+    }
     return pa.table({name: layout.get(name, placed[name]) for name in placed.column_names})
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its joined ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(parts.alias("parts")).selectExpr(
         "sequence_id",

@@ -6,13 +6,16 @@ reliable each labeler is, and with that how likely each combination is to mark p
 probabilities are the labels from which a logistic classifier of spans learns. No text is shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from slaterank.llm.batches import map_texts
 from slaterank.llm.documents import with_text
@@ -25,10 +28,8 @@ from slaterank.sources.scratch import materialize
 
 MAX_EXAMPLES = 50_000
 
-_SPAN_TYPE = "array<struct<kind: string, start: int, end: int, base: boolean, score: double>>"
-_SPAN_FIELDS = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_()), ("score", pa.float64())]
-_BALLOT_TYPE = "array<struct<kind: string, votes: array<int>, features: array<int>>>"
-_BALLOT_FIELDS = [("kind", pa.string()), ("votes", pa.list_(pa.int32())), ("features", pa.list_(pa.int32()))]
+_SPANS = "array<struct<kind: string, start: int, end: int, base: boolean, score: double>>"
+_BALLOTS = "array<struct<kind: string, votes: array<int>, features: array<int>>>"
 
 # What is believed before any votes are seen, and how many candidates that belief is worth.
 _PRIOR_RELIABILITY = 0.85
@@ -69,16 +70,17 @@ def fit_pii(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> PiiModel:
     each combination of kind and votes: one, or as many as ``max_examples`` in all allows.
     """
     check_at_least("max_examples", max_examples, 1)
-    ballots = materialize(docs.select(F.inline(map_texts(_ballots, _BALLOT_TYPE))))
+    ballots = materialize(docs.select(F.inline(_lists_per_text(_ballots, _BALLOTS))))
     # One labeler has three possible votes and the others two, so a kind has at most 384 rows.
     tallies = sorted(ballots.groupBy("kind", "votes").count().collect())
     kinds = np.array([KINDS.index(row.kind) for row in tallies], int)
     votes = np.array([row.votes for row in tallies]).reshape(-1, len(LABELERS))
-    reliabilities, posteriors = estimate_reliabilities(kinds, votes, np.array([row["count"] for row in tallies]))
+    counts = np.array([row["count"] for row in tallies])
+    reliabilities, posteriors = estimate_reliabilities(kinds, votes, counts)
 
     quota = int(np.clip(max_examples // max(len(tallies), 1), 1, _MAX_EXAMPLES_PER_COMBINATION))
     examples = top_k(ballots, ["kind", "votes"], [F.xxhash64("features")], quota).toArrow()
-    posterior_of = {(row.kind, *row.votes): posterior for row, posterior in zip(tallies, posteriors)}
+    posterior_of = dict(zip([(row.kind, *row.votes) for row in tallies], posteriors))
     combinations = zip(examples["kind"].to_pylist(), examples["votes"].to_pylist())
     targets = np.array([posterior_of[kind, *cast] for kind, cast in combinations])
     weights = _fit_classifier(examples["features"], targets)
@@ -91,8 +93,7 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     Spans count code points and exclude their end. The ``base`` ones are well-formed e-mail and IPv4
     addresses, card numbers and international phone numbers, and are listed whatever their score.
     """
-    span_lists = pa.list_(pa.struct(_SPAN_FIELDS))
-    return docs.withColumn("pii", map_texts(lambda texts: pa.array(model.spans(texts), span_lists), _SPAN_TYPE))
+    return docs.withColumn("pii", _lists_per_text(model.spans, _SPANS))
 
 
 def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
@@ -102,8 +103,9 @@ def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """
 
     def redact(texts: pa.Array) -> pa.Array:
-        changed = zip(texts, model.spans(texts))
-        return pa.array([_tagged(text.as_py(), spans) if spans else None for text, spans in changed], pa.string())
+        found = zip(texts, model.spans(texts))
+        changed = [_tagged(text.as_py(), spans) if spans else None for text, spans in found]
+        return pa.array(changed, pa.string())
 
     return with_text(docs, F.coalesce(map_texts(redact, "string"), "text"))
 
@@ -111,7 +113,7 @@ def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 def estimate_reliabilities(
     kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each labeler's reliability, and the chance that each counted row of votes marks personal data.
+    """Each labeler's reliability, and the chance that each row of votes marks personal data.
 
     Labelers err independently, and each kind has its own share of true candidates.
     """
@@ -122,9 +124,9 @@ def estimate_reliabilities(
         posteriors = _sigmoid(_logit(shares)[kinds] + votes @ _logit(reliabilities))
         n_true, n_false = counts * posteriors, counts * (1 - posteriors)
         n_right = n_true @ (votes > 0) + n_false @ (votes < 0)
-        reliabilities = np.clip(_smoothed(n_right, n_votes, _PRIOR_RELIABILITY), *_RELIABILITY_RANGE)
+        reliabilities = _smoothed(n_right, n_votes, _PRIOR_RELIABILITY).clip(*_RELIABILITY_RANGE)
         n_true_of_kind = np.bincount(kinds, n_true, len(KINDS))
-        shares = np.clip(_smoothed(n_true_of_kind, n_of_kind, _PRIOR_SHARE), *_SHARE_RANGE)
+        shares = _smoothed(n_true_of_kind, n_of_kind, _PRIOR_SHARE).clip(*_SHARE_RANGE)
     return reliabilities, posteriors
 
 
@@ -142,12 +144,17 @@ def _fit_classifier(feature_lists: pa.ChunkedArray, targets: np.ndarray) -> np.n
     return weights
 
 
-def _ballots(texts: pa.Array) -> pa.Array:
+def _lists_per_text(function: Callable[[pa.Array], list[list[tuple]]], result_type: str) -> Column:
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+    return map_texts(lambda texts: pa.array(function(texts), arrow_type), result_type)
+
+
+def _ballots(texts: pa.Array) -> list[list[tuple]]:
     found = [[] for _ in range(len(texts))]
     for owner, _, line, candidate in find_candidates(texts):
         votes = vote(mention := Mention.of(line, candidate))
         found[owner].append((candidate.kind, votes, features(mention, votes)))
-    return pa.array(found, pa.list_(pa.struct(_BALLOT_FIELDS)))
+    return found
 
 
 def _tagged(text: str, spans: list[tuple]) -> str:

@@ -79,27 +79,38 @@ _SPELLED_DOT = r"(?:\.| ?[\[(](?:dot|DOT)[\])] ?)"
 _STREET = "(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Court|Way|Place)"
 
 # (*SKIP) changes no match. It keeps a long run that fails from being tried again at each place.
+_EMAIL = r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+_IPV4 = r"[0-9]++(*SKIP)\.[0-9]+\.[0-9]+\.[0-9]+"
+_LONG_NUMBER = "[0-9](?:[ -]?[0-9]){15,}+"
+_INTERNATIONAL_PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
+
+_SPELLED_EMAIL = rf"[\w.+-]++(*SKIP){_SPELLED_AT}[\w-]++(?:{_SPELLED_DOT}[\w-]++)+"
+_IPV6 = r"\b[0-9a-fA-F]{1,4}(?::{1,2}[0-9a-fA-F]{1,4}){2,7}\b"
+_CARD = r"\b(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})\b"
+_AMERICAN_PHONE = r"(?:\+[0-9]{1,3} )?(?:\([0-9]{3}\) ?|\b[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b"
+_EUROPEAN_PHONE = r"\b0[0-9]{1,4}(?:[ /-][0-9]{2,8}){1,4}\b"
+_NATIONAL_ID = r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"
+_IBAN = r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"
+_DATE = r"\b(?:[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2})\b"
+_ADDRESS = rf"\b[0-9]{{1,5}}(?: {_CAPITALISED}){{1,3}} {_STREET}\b"
+# A look-ahead, so that both pairs among three capitalised words are found.
+_TWO_CAPITALISED = rf"\b{_CAPITALISED} (?=({_CAPITALISED})\b)"
+
 _FINDERS = [
-    _Finder("email", "@", r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", bool, True),
-    _Finder("ip", _DIGIT, r"[0-9]++(*SKIP)\.[0-9]+\.[0-9]+\.[0-9]+", _is_ipv4, True),
-    _Finder("card", _DIGIT, "[0-9](?:[ -]?[0-9]){15,}+", _is_card(16), True),
-    _Finder("phone", _DIGIT, r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, True),
-    _Finder(
-        "email",
-        r"[\[(](?:at|AT)[\])]",
-        rf"[\w.+-]++(*SKIP){_SPELLED_AT}[\w-]++(?:{_SPELLED_DOT}[\w-]++)+",
-        bool,
-    ),
-    _Finder("ip", _DIGIT, r"\b[0-9a-fA-F]{1,4}(?::{1,2}[0-9a-fA-F]{1,4}){2,7}\b", _is_ipv6),
-    _Finder("card", _DIGIT, r"\b(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})\b", _is_card(13)),
-    _Finder("phone", _DIGIT, r"(?:\+[0-9]{1,3} )?(?:\([0-9]{3}\) ?|\b[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b", _is_phone),
-    _Finder("phone", _DIGIT, r"\b0[0-9]{1,4}(?:[ /-][0-9]{2,8}){1,4}\b"),
-    _Finder("national_id", _DIGIT, r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", _is_national_id),
-    _Finder("iban", _DIGIT, r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _is_iban),
-    _Finder("birth_date", _DIGIT, r"\b(?:[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2})\b"),
-    _Finder("address", _DIGIT, rf"\b[0-9]{{1,5}}(?: {_CAPITALISED}){{1,3}} {_STREET}\b", bool),
-    # A look-ahead, so that both pairs among three capitalised words are found.
-    _Finder("name", r"\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}", rf"\b{_CAPITALISED} (?=({_CAPITALISED})\b)"),
+    _Finder("email", "@", _EMAIL, bool, base=True),
+    _Finder("ip", _DIGIT, _IPV4, _is_ipv4, base=True),
+    _Finder("card", _DIGIT, _LONG_NUMBER, _is_card(16), base=True),
+    _Finder("phone", _DIGIT, _INTERNATIONAL_PHONE, _is_phone, base=True),
+    _Finder("email", r"[\[(](?:at|AT)[\])]", _SPELLED_EMAIL, bool),
+    _Finder("ip", _DIGIT, _IPV6, _is_ipv6),
+    _Finder("card", _DIGIT, _CARD, _is_card(13)),
+    _Finder("phone", _DIGIT, _AMERICAN_PHONE, _is_phone),
+    _Finder("phone", _DIGIT, _EUROPEAN_PHONE),
+    _Finder("national_id", _DIGIT, _NATIONAL_ID, _is_national_id),
+    _Finder("iban", _DIGIT, _IBAN, _is_iban),
+    _Finder("birth_date", _DIGIT, _DATE),
+    _Finder("address", _DIGIT, _ADDRESS, bool),
+    _Finder("name", r"\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}", _TWO_CAPITALISED),
 ]
 
 

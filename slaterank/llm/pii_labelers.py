@@ -21,10 +21,10 @@ def _words(listing: str) -> frozenset[str]:
 _GIVEN_NAMES = _words("""
     alice ana andrea andrew anna anne antonio barbara camille carlos carmen catherine charles
     christine claire daniel david elena elizabeth emily emma francisco george hans isabel james jane
-    javier jean jennifer jessica john jorge jose joseph josé juan julia julie karen klaus laura linda
-    lisa louis lucas luis manuel maria marie martin mary maría matthew michael michel miguel monika
-    nathalie nicolas olivia patricia paul pedro peter philippe pierre richard robert sabine sarah
-    sophie stefan steven susan thomas ursula william wolfgang
+    javier jean jennifer jessica john jorge jose joseph josé juan julia julie karen klaus laura
+    linda lisa louis lucas luis manuel maria marie martin mary maría matthew michael michel miguel
+    monika nathalie nicolas olivia patricia paul pedro peter philippe pierre richard robert sabine
+    sarah sophie stefan steven susan thomas ursula william wolfgang
 """)
 _SURNAMES = _words("""
     anderson becker bernard brown chen clark davis dubois dupont durand fernandez fernández fischer
@@ -57,7 +57,9 @@ _CUES = {
     "iban": _words("account bank compte cuenta iban konto transfer"),
     "birth_date": _words("birth birthday born dob geboren nacida nacido né née"),
     "address": _words("address deliver home live lives resides ship"),
-    "name": _words("contact dear dr frau herr madame miss mme monsieur mr mrs ms name named sr sra"),
+    "name": _words(
+        "contact dear dr frau herr madame miss mme monsieur mr mrs ms name named sr sra"
+    ),
 }
 _COUNTER_CUES = _words("""
     build chapter invoice isbn order part published release released revision section serial sku
@@ -94,7 +96,8 @@ def _format(mention: Mention) -> int:
 
 def _fragment(mention: Mention) -> int:
     """The span is cut out of a longer code or path."""
-    return -bool(re.search(r"(\w[./_-]?|#)$", mention.before) or re.match(r"[./_-]?\w", mention.after))
+    continues_left = re.search(r"(\w[./_-]?|#)$", mention.before)
+    return -bool(continues_left or re.match(r"[./_-]?\w", mention.after))
 
 
 def _placeholder(mention: Mention) -> int:

@@ -36,7 +36,7 @@ _MEASURES = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A line goes if over ``max_line_docs`` and over ``max_line_share`` of a host's documents have it."""
+    """A line goes if the number of its host's documents that have it is above both line limits."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -78,9 +78,10 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     measured = materialize(measured.select("doc", "m.*"))
     documents = measured.select("doc", "lines").distinct()
     lines = documents.select("doc", "doc.host", F.inline("lines"))
-    host_sizes = measured.select("doc").distinct().groupBy("doc.host").agg(F.count("*").alias("host_docs"))
+    by_host = measured.select("doc").distinct().groupBy("doc.host")
+    host_sizes = by_host.agg(F.count("*").alias("host_docs"))
     spread = (
-        documents.select("doc.host", F.explode(F.array_distinct("lines.line_hash")).alias("line_hash"))
+        documents.selectExpr("doc.host", "explode(array_distinct(lines.line_hash)) AS line_hash")
         .groupBy("host", "line_hash")
         .count()
         .where(F.col("count") > rules.max_line_docs)
@@ -91,13 +92,17 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     removals = (
         lookup(lines, boilerplate, ["host", "line_hash"], "left_semi")
         .groupBy("doc")
-        .agg(F.sort_array(F.collect_list("line_no")).alias("removed"), F.sum("line_words").alias("lost"))
+        .agg(
+            F.sort_array(F.collect_list("line_no")).alias("removed"),
+            F.sum("line_words").alias("lost"),
+        )
     )
 
     n_words, lost = F.col("n_words"), F.zeroifnull("lost")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | repetitive
-    depleted = (n_words - lost < rules.min_words) | (100 * lost > rules.max_removed_percent * n_words)
+    mostly_removed = 100 * lost > rules.max_removed_percent * n_words
+    depleted = mostly_removed | (n_words - lost < rules.min_words)
     return lookup(measured, removals, "doc").select(
         *("doc", "doc.doc_id", *STATISTICS),
         base_failed.alias("base_failed"),
@@ -113,38 +118,40 @@ def measure(texts: pa.Array) -> pa.Array:
     lines, line_offsets = split.flatten(), offsets_of(split.value_lengths().to_numpy())
     by_line = Words.of(lines)
     words = Words(by_line.vocabulary, by_line.codes, by_line.offsets[line_offsets])
-    text_of_line = owners_of(line_offsets)
-
-    def count_per_text(owners: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, minlength=len(texts))
-
-    worded = (text_of_line * len(lines) + lines.dictionary_encode().indices.to_numpy())[by_line.counts > 0]
-    worded.sort()
     data, text_offsets = flat_bytes(texts)
     symbols = np.flatnonzero(np.logical_or.reduce([data == symbol for symbol in SYMBOLS]))
     word_lengths = pc.utf8_length(words.vocabulary).to_numpy()[words.codes]
-
-    lowered = pc.utf8_lower(lines).cast(pa.large_binary()).to_pylist()
-    normalised = [line.translate(_DIGITS_TO_ZERO, _IGNORED) for line in lowered]
-    content = np.flatnonzero([bool(line) for line in normalised])
-    described = {
-        "line_no": (np.arange(len(lines)) - line_offsets[text_of_line]).astype(np.int32),
-        "line_hash": np.fromiter(map(xxh3_64_intdigest, normalised), np.uint64).view(np.int64),
-        "line_words": by_line.counts,
-    }
     fields = {
         "n_words": words.counts,
         "word_chars": words.totals(word_lengths).astype(np.int64),
         "n_symbols": np.diff(symbols.searchsorted(text_offsets)),
-        "n_dup_lines": count_per_text(worded[1:][worded[1:] == worded[:-1]] // len(lines)),
+        "n_dup_lines": _count_duplicate_lines(lines, line_offsets, by_line.counts),
         "n_repeat_words": np.diff(_repeated_words(words).searchsorted(words.offsets)),
-        "lines": pa.ListArray.from_arrays(
-            content.searchsorted(line_offsets), pa.record_batch(described).take(content).to_struct_array()
-        ),
+        "lines": _describe_lines(lines, line_offsets, by_line.counts),
     }
     return pa.record_batch(fields).to_struct_array()
 
 
+def _count_duplicate_lines(lines: pa.Array, offsets: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    worded = np.flatnonzero(n_words)
+    codes, offsets = lines.dictionary_encode().indices.to_numpy(), worded.searchsorted(offsets)
+    _, distinct_offsets = distinct_by_owner(codes[worded], offsets)
+    return np.diff(offsets - distinct_offsets)
+
+
+def _describe_lines(lines: pa.Array, offsets: np.ndarray, n_words: np.ndarray) -> pa.Array:
+    lowered = pc.utf8_lower(lines).cast(pa.large_binary()).to_pylist()
+    normalised = [line.translate(_DIGITS_TO_ZERO, _IGNORED) for line in lowered]
+    content = np.flatnonzero([bool(line) for line in normalised])
+    fields = {
+        "line_no": (np.arange(len(lines)) - offsets[owners_of(offsets)]).astype(np.int32),
+        "line_hash": np.fromiter(map(xxh3_64_intdigest, normalised), np.uint64).view(np.int64),
+        "line_words": n_words,
+    }
+    described = pa.record_batch(fields).take(content).to_struct_array()
+    return pa.ListArray.from_arrays(content.searchsorted(offsets), described)
+
+
 def _repeated_words(words: Words) -> np.ndarray:
     """The sorted places of the words that lie in a window which their text has twice or more."""
     hashes, full = words.windows(_REPEAT_WINDOW)
@@ -152,4 +159,5 @@ def _repeated_words(words: Words) -> np.ndarray:
     keys = (hashes * ODD_MULTIPLIER + owners_of(words.offsets).astype(np.uint64))[starts]
     ordered = np.sort(keys)
     repeated = pc.is_in(keys, pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
-    return np.unique(starts[repeated.to_numpy(zero_copy_only=False), None] + np.arange(_REPEAT_WINDOW))
+    starts = starts[repeated.to_numpy(zero_copy_only=False)]
+    return np.unique(starts[:, None] + np.arange(_REPEAT_WINDOW))

@@ -12,6 +12,7 @@ for longer keys. Only a histogram of p-values is shuffled.
 
 import math
 import re
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +24,8 @@ from slaterank.parameters import check_share
 FALSE_DISCOVERY_RATE = 0.05
 
 # The well-known forms: a value assigned to a telling name, a cloud access key, a hex digest.
-_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_TELLING_NAMES = "password|passwd|secret|token|api_?key"
+_ASSIGNMENT = rf"""(?i)({_TELLING_NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 _MIN_ASSIGNED_CHARS = 12
 PATTERNS = {"assign": _ASSIGNMENT, "access": "AKIA[A-Z0-9]{14,}", "hex": "[0-9a-f]{16,}"}
 KINDS = [*PATTERNS, "random"]
@@ -84,7 +86,8 @@ def _passing_grades(docs: DataFrame, false_discovery_rate: float) -> Column:
     assessed = F.transform(_matches(_TOKEN), assess)
     histogram = docs.select(F.inline(assessed)).groupBy("stratum", "grade").count()
     stratum = Window.partitionBy("stratum")
-    share_as_good = F.sum("count").over(stratum.orderBy(F.desc("grade"))) / F.sum("count").over(stratum)
+    n_as_good = F.sum("count").over(stratum.orderBy(F.desc("grade")))
+    share_as_good = n_as_good / F.sum("count").over(stratum)
     p_value = F.pow(10, -F.col("grade") / _GRADES_PER_DECADE)
     passing = (
         histogram.where("stratum IS NOT NULL")
@@ -134,7 +137,8 @@ def randomness_tests(token: Column, alphabet: Column) -> Column:
     n, size = F.length(token).cast("double"), F.length(alphabet).cast("double")
 
     def count_of(characters: Column, within: Column) -> Column:
-        return F.length(within) - F.length(F.call_function("translate", within, characters, F.lit("")))
+        others = F.call_function("translate", within, characters, F.lit(""))
+        return F.length(within) - F.length(others)
 
     def pearson(cells: Column) -> Column:
         def term(cell: Column) -> Column:
@@ -158,7 +162,8 @@ def randomness_tests(token: Column, alphabet: Column) -> Column:
     def neighbour_products(values: Column) -> Column:
         return F.transform(values, lambda value, i: value * F.zeroifnull(F.get(values, i + 1)))
 
-    centred = F.transform(F.split(token, ""), lambda symbol: F.instr(alphabet, symbol) - (size + 1) / 2)
+    middle = (size + 1) / 2
+    centred = F.transform(F.split(token, ""), lambda symbol: F.instr(alphabet, symbol) - middle)
     return let(let(centred, neighbour_products), from_neighbours)
 
 
@@ -187,7 +192,7 @@ def _matches(pattern: str) -> Column:
     return F.regexp_extract_all(whole_text(), F.lit(pattern), 0)
 
 
-def _spans(kind: str, pattern: str, condition) -> Column:
+def _spans(kind: str, pattern: str, condition: Callable[[Column], Column]) -> Column:
     """The spans of the pattern's leftmost non-overlapping matches that meet the condition."""
 
     def span(match: Column, end: Column) -> Column:
@@ -220,6 +225,7 @@ def _running_totals(values: Column) -> Column:
         return F.transform(sums, lambda value, i: value + F.zeroifnull(F.get(sums, i - distance)))
 
     def scan(values: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(values)))), values, add_earlier)
+        powers = F.sequence(F.lit(0), F.floor(F.log2(F.size(values))))
+        return F.aggregate(powers, values, add_earlier)
 
     return let(values, scan)

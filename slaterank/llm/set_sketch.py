@@ -46,7 +46,9 @@ def merge(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 class JointEstimate:
     """What the rows of two arrays of sketches, and the sets' sizes, say about their similarity."""
 
-    def __init__(self, first: np.ndarray, second: np.ndarray, sizes: np.ndarray, others: np.ndarray):
+    def __init__(
+        self, first: np.ndarray, second: np.ndarray, sizes: np.ndarray, others: np.ndarray
+    ):
         self._above, self._below = (first > second).sum(axis=1), (first < second).sum(axis=1)
         self._share = sizes / (sizes + others)
         self._ceiling = np.minimum(sizes, others) / np.maximum(sizes, others)
@@ -58,7 +60,8 @@ class JointEstimate:
 
         above, below = chance(self._share), chance(1 - self._share)
         equal = REGISTERS - self._above - self._below
-        return self._above * np.log(above) + self._below * np.log(below) + equal * np.log1p(-above - below)
+        of_unequal = self._above * np.log(above) + self._below * np.log(below)
+        return of_unequal + equal * np.log1p(-above - below)
 
     def similarity(self) -> np.ndarray:
         """The likeliest Jaccard similarity, by ternary search of the concave log-likelihood."""
@@ -72,5 +75,6 @@ class JointEstimate:
     def may_reach(self, threshold: float, sigmas: float = 5) -> np.ndarray:
         """False where the sizes, or a likelihood-ratio test this strict, rule the threshold out."""
         best = self.similarity()
-        deviance = 2 * (self.log_likelihood(best) - self.log_likelihood(np.maximum(best, threshold)))
+        best_allowed = np.maximum(best, threshold)
+        deviance = 2 * (self.log_likelihood(best) - self.log_likelihood(best_allowed))
         return (self._ceiling >= threshold) & (deviance <= sigmas**2)

@@ -39,12 +39,14 @@ class PackedIds:
     def of(cls, ids: np.ndarray, escape: int | None = None) -> "PackedIds":
         """Pack unsigned 32-bit ids, by default with the escape that suits the first blocks best."""
         if escape is None:
-            escape = min(_ESCAPES_TO_TRY, key=lambda value: cls.of(ids[:_TRIAL_VALUES], value).n_words)
+            trial = ids[:_TRIAL_VALUES]
+            escape = min(_ESCAPES_TO_TRY, key=lambda value: cls.of(trial, value).n_words)
         escaped = np.flatnonzero(ids >= escape)
         capped = np.minimum(ids, min(escape, NO_ESCAPE - 1))
         words, block_offsets = pack(capped)
         escapes_before = escaped.searchsorted(np.arange(len(block_offsets)) * BLOCK_VALUES)
-        return cls(escape, words, block_offsets, *pack(ids[escaped] - capped[escaped]), escapes_before)
+        excess = ids[escaped] - capped[escaped]
+        return cls(escape, words, block_offsets, *pack(excess), escapes_before)
 
     @property
     def n_words(self) -> int:

@@ -82,7 +82,10 @@ def _uri(spark: SparkSession, folder: str) -> str:
 
 
 def _write_file(
-    folder: str, encoder: Callable[[], CachingEncoder], end_id: int, batches: Iterable[pa.RecordBatch]
+    folder: str,
+    encoder: Callable[[], CachingEncoder],
+    end_id: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     frames = (batch[rows] for batch in batches for rows in slices(batch["text"]))
     if (first := next(frames, None)) is None:
@@ -129,6 +132,6 @@ def read_frames(uri: str) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
             raise ValueError(f"{uri} is not a token file")
         while stream.tell() < stream.size():
             known, counts, escape, *rest = (read_array() for _ in range(_ARRAYS_PER_FRAME))
-            doc_ids = [pa.nulls(len(counts) - len(known), pa.int64()), pa.array(known.astype(np.int64))]
-            ids = PackedIds(escape.item(), *rest).decode()
-            yield pa.concat_arrays(doc_ids), counts.astype(np.int64), ids
+            missing = pa.nulls(len(counts) - len(known), pa.int64())
+            doc_ids = pa.concat_arrays([missing, pa.array(known.astype(np.int64))])
+            yield doc_ids, counts.astype(np.int64), PackedIds(escape.item(), *rest).decode()

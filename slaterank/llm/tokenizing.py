@@ -19,7 +19,7 @@ from slaterank.llm.batches import binary_array, flat_bytes, per_worker
 ID_TYPE = np.dtype("<u4")
 
 _MAX_CACHED_CHUNKS = 800_000
-_MAX_CACHED_CHUNK_BYTES = 32
+_MAX_CACHED_BYTES = 32
 _CHUNKS_PER_CALL = 128
 
 # The first bytes of the UTF-8 forms of all characters that some library takes for white space.
@@ -51,7 +51,8 @@ class CachingEncoder:
 
         chunks = binary_array(data, cuts).dictionary_encode()
         distinct = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        packed, chunk_offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(chunks.indices))
+        in_order = pa.array(distinct, pa.large_binary()).take(chunks.indices)
+        packed, chunk_offsets = flat_bytes(in_order)
         ids = packed.view(ID_TYPE)
         offsets = chunk_offsets[cuts.searchsorted(text_offsets)] // ID_TYPE.itemsize
         if end_id is None:
@@ -60,17 +61,18 @@ class CachingEncoder:
 
     def _look_up(self, chunks: list[bytes]) -> list[bytes]:
         cached = list(map(self._cache.get, chunks))
-        fresh = dict(self._encode_chunks([chunk for chunk, ids in zip(chunks, cached) if ids is None]))
+        missing = [chunk for chunk, ids in zip(chunks, cached) if ids is None]
+        fresh = dict(self._encode_chunks(missing))
         if len(self._cache) > _MAX_CACHED_CHUNKS:
             # Frequent words tend to have come first, so the newest entries make room.
             while len(self._cache) > _MAX_CACHED_CHUNKS * 3 // 4:
                 self._cache.popitem()
-        self._cache.update(item for item in fresh.items() if len(item[0]) <= _MAX_CACHED_CHUNK_BYTES)
+        self._cache.update(item for item in fresh.items() if len(item[0]) <= _MAX_CACHED_BYTES)
         return [fresh[chunk] if ids is None else ids for chunk, ids in zip(chunks, cached)]
 
 
 class LibraryTokenizer:
-    """A tokenizer of the ``tokenizers`` library. Special tokens' strings are ordinary text to it."""
+    """A tokenizer of the ``tokenizers`` library. Special tokens' strings are ordinary text."""
 
     def __init__(self, definition: bytes):
         # Spark already runs a task on every core.
@@ -89,7 +91,8 @@ class LibraryTokenizer:
     def encode_chunks(self, chunks: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """A call costs more than a word, so words go in together, with a separator after each."""
         singly = [chunk for chunk in chunks if not chunk.startswith(b" ")]
-        for group in batched((chunk for chunk in chunks if chunk.startswith(b" ")), _CHUNKS_PER_CALL):
+        words = [chunk for chunk in chunks if chunk.startswith(b" ")]
+        for group in batched(words, _CHUNKS_PER_CALL):
             ids = np.array(self._ids(_SEPARATOR.encode().join([*group, b""]).decode()), ID_TYPE)
             ends = (np.flatnonzero(ids == ids[-1:]) * ID_TYPE.itemsize).tolist()
             if len(self._separator_ids) == 1 and len(ends) == len(group):

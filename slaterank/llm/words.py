@@ -25,7 +25,8 @@ class Words:
         codes, offsets = encoded.indices.to_numpy(), offsets_of(split.value_lengths().to_numpy())
         # White space at either end of a text leaves an empty word there.
         empty = np.flatnonzero(codes == encoded.dictionary.index("").as_py())
-        return cls(encoded.dictionary, np.delete(codes, empty), offsets - empty.searchsorted(offsets))
+        offsets -= empty.searchsorted(offsets)
+        return cls(encoded.dictionary, np.delete(codes, empty), offsets)
 
     @property
     def counts(self) -> np.ndarray:
