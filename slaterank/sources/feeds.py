@@ -200,8 +200,9 @@ def stream_feed(spark: SparkSession, folder: str, feed: Feed, files_per_batch: i
         return ArrivingFeed(lines, lambda batch: CsvLines(batch, feed.header))
 
     def read_files(batch: DataFrame) -> CsvLines:
-        paths = [files.literal_pattern(row.path) for row in batch.collect()]
-        return read_csv(spark, paths, feed.header)
+        # Spark repeats a batch's files if one of their names looks like a glob.
+        paths = {files.literal_pattern(row.path) for row in batch.collect()}
+        return read_csv(spark, sorted(paths), feed.header)
 
     listing = "path string, modificationTime timestamp, length bigint, content binary"
     arrivals = reader.format("binaryFile").schema(listing).load(arriving)
