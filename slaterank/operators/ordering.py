@@ -67,7 +67,7 @@ def with_running(
         .where("_carried IS NOT NULL")
     )
     within = aggregate(value).over(Window.partitionBy(*keys, "_slice").orderBy(position))
-    running = F.coalesce(combine(within, F.col("_carried")), within).alias("running")
+    running = F.coalesce(combine(within, F.col("_carried")), within, "_carried").alias("running")
     return sliced.join(carried, [*keys, "_slice"], "left").select(*rows.columns, running)
 
 
