@@ -41,11 +41,14 @@ def counts_and_rows(impressions: DataFrame, keep: Column) -> tuple[DataFrame, Da
     This is for impressions that are costly to read. One pass materializes both results, and the
     counted rows themselves are never written.
     """
-    row = F.struct("display_id", "clicked", F.monotonically_increasing_id().alias("row_no"))
+    # Copies of a kept row are counted task by task, which bounds the array that restores them.
+    row = F.struct("display_id", "clicked", F.spark_partition_id().alias("task"))
     groups = impressions.withColumn("kept", F.when(keep, row)).groupBy("ad_id", "kept")
     stored = materialize(groups.agg(*rows_and_clicks()))
-    kept = stored.where("kept IS NOT NULL").select("kept.display_id", "ad_id", "kept.clicked")
-    return stored.where("kept IS NULL").drop("kept"), kept
+    copies = F.explode(F.array_repeat("kept", F.col("n_rows").cast("int")))
+    kept = stored.where("kept IS NOT NULL").withColumn("kept", copies)
+    counts = stored.where("kept IS NULL").drop("kept")
+    return counts, kept.select("kept.display_id", "ad_id", "kept.clicked")
 
 
 def ad_counts_where(impressions: DataFrame, parts: Mapping[str, Column]) -> DataFrame:
