@@ -18,11 +18,11 @@ _PASSES_PER_ORDER = 4
 
 # The groups through which ads are linked, and their signs: adding the first two counts an ad
 # that shares both twice, and the third takes it out again.
-_LINK_GROUPS = """inline(filter(array(
-    struct(document_id, NULL AS campaign_id, 1 AS sign, document_id IS NOT NULL AS known),
-    struct(NULL AS document_id, campaign_id, 1 AS sign, campaign_id IS NOT NULL AS known),
-    struct(document_id, campaign_id, -1 AS sign,
-        document_id IS NOT NULL AND campaign_id IS NOT NULL AS known)), link -> link.known))"""
+_LINK_GROUPS = """stack(3,
+    document_id IS NOT NULL, array(document_id, NULL), 1,
+    campaign_id IS NOT NULL, array(NULL, campaign_id), 1,
+    document_id IS NOT NULL AND campaign_id IS NOT NULL, array(document_id, campaign_id), -1
+) AS (known, link, sign)"""
 
 
 def ad_components(ads: DataFrame) -> DataFrame:
@@ -75,28 +75,28 @@ def propagate_scores(scores: DataFrame, ads: DataFrame) -> DataFrame:
     it newly reaches. Ads that no chain leads to are thus never matched or written again.
     """
     scores = materialize(scores.select("ad_id", "score"))
-    links = ads.selectExpr("ad_id", _LINK_GROUPS).selectExpr(
-        "ad_id", "struct(document_id, campaign_id) AS link", "sign"
-    )
-    links = materialize(links.join(scores, "ad_id", "left"))
-    waiting = links.where("score IS NULL").drop("score")
+    identity = ["ad_id", "document_id", "campaign_id"]
+    listed = materialize(ads.select(*identity).join(scores, "ad_id", "left"))
+    unscored = _by_link_group(listed.where("score IS NULL"))
 
-    reached, frontier = [scores.withColumn("hops", F.lit(0))], links.where("score IS NOT NULL")
+    reached, frontier = [scores.withColumn("hops", F.lit(0))], listed.where("score IS NOT NULL")
     for hops in count(1):
-        offers = frontier.groupBy("link").agg(
-            F.sum("score").alias("total"), F.count("*").alias("n")
-        )
+        groups = _by_link_group(frontier).groupBy("link")
+        offers = groups.agg(F.sum("score").alias("total"), F.count("*").alias("n"))
         # An ad linked to the frontier is new unless one of the last two hops has reached it.
-        newcomers = materialize(
-            lookup(waiting, offers, "link", "inner")
-            .groupBy("ad_id")
+        frontier = materialize(
+            lookup(unscored, offers, "link", "inner")
+            .groupBy(*identity)
             .agg(F.expr("sum(sign * total) / sum(sign * n) AS score"))
             .join(stack(reached[-2:]), "ad_id", "left_anti")
         )
-        if newcomers.isEmpty():
-            return stack(reached).select("ad_id", "hops", "score")
-        reached.append(newcomers.withColumn("hops", F.lit(hops)))
-        frontier = waiting.join(newcomers, "ad_id")
+        if frontier.isEmpty():
+            return stack(part.select("ad_id", "hops", "score") for part in reached)
+        reached.append(frontier.withColumn("hops", F.lit(hops)))
+
+
+def _by_link_group(ads: DataFrame) -> DataFrame:
+    return ads.selectExpr("*", _LINK_GROUPS).where("known")
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
