@@ -1,5 +1,7 @@
 """Intermediate results, kept on shared storage so that losing an executor loses none of them."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -22,17 +24,26 @@ _current_subfolder = ContextVar("scratch subfolder", default=_unique_name("slate
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only local mode can do without one."""
+    """The folder named in ``spark.checkpoint.dir``.
+
+    Only local mode can do without one. It then makes a temporary folder, which goes on exit.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder and not is_local(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     if not context.getCheckpointDir():
         # Spark's own iterative algorithms look here.
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="slaterank-"))
+        context.setCheckpointDir(folder or _folder_for_this_process())
     return folder or context.getCheckpointDir()
 
 
+def _folder_for_this_process() -> str:
+    folder = tempfile.mkdtemp(prefix="slaterank-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path under the shared folder."""
     return files.join(shared_folder(spark), _current_subfolder.get(), _unique_name(label))
