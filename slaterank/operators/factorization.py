@@ -16,7 +16,7 @@ from slaterank.parameters import SEED, check_at_least
 from slaterank.sources.scratch import materialize
 
 # The steps between two writes form one plan, in which they share their shuffles of the ratings.
-_ITERATIONS_PER_WRITE = 3
+_ITERATIONS_PER_WRITE = 2
 
 # How strongly repeated clicks on one ad speak for it, as implicit feedback.
 _CLICK_STRENGTH = "log2(1 + n_ratings)"

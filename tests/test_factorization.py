@@ -141,7 +141,11 @@ def test_the_stages_complete_the_ratings_with_the_same_model(spark, awkward, tra
     ]
     assert_same_rows(steps.completed_ratings(spark, awkward).collect(), completed, 1e-4)
     by_ad = {ad: [row[2] for row in completed if row[1] == ad] for ad in ads}
-    means = [(ad, len(values), float(np.mean(values))) for ad, values in by_ad.items()]
+    sizes = {ad: sum(counts[user, ad] or 1 for user in users) for ad in ads}
+    means = [
+        (ad, sizes[ad], float(mean), len(by_ad[ad]), float(np.mean(by_ad[ad])))
+        for ad, mean in grid_means(*trained).items()
+    ]
     assert_same_rows(steps.mean_rating_per_ad(spark, awkward).collect(), means, 1e-4)
     scores = dict(steps.als_scores(spark, awkward).collect())
     assert scores == pytest.approx(grid_means(*trained), abs=1e-4)

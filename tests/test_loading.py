@@ -85,7 +85,8 @@ def test_jobs_that_need_times_run_on_a_loaded_delivery(spark, csv_delivery):
     assert len(reach) == 2 * (len(days) + 1) and {row[-1] for row in reach} == {1}
     swept = experiments.recency_sweep(spark, tables, last_days=1).collect()
     assert {(row.n_displays, row.map_at_12) for row in swept} == {(1, 1.0)}
-    assert ("mobile", "XA") in [row[:2] for row in click_rates.context_ctr(spark, tables).collect()]
+    contexts = click_rates.context_ctr(spark, tables).select("platform", "country")
+    assert ("mobile", "XA") in contexts.collect()
 
 
 def test_a_column_that_was_never_stored_is_an_error(spark, csv_delivery):

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -50,3 +52,22 @@ def test_search_finds_the_same_scores_as_trying_every_item(spark, monkeypatch, k
         assert [r.score for r in own] == pytest.approx(sorted(allowed, reverse=True)[:K])
         assert [r.score for r in own] == pytest.approx([row[r.item_id] for r in own])
         assert len({(query, r.item_id) for r in own} - excluded) == len(own)
+
+
+def test_a_query_visits_hardly_more_chunks_of_a_far_larger_catalogue(spark, monkeypatch):
+    n_visits, visit = Counter(), vector_search._visit
+
+    def count_and_visit(visits, *rest):
+        n_visits[n_items] += visits.count()
+        return visit(visits, *rest)
+
+    monkeypatch.setattr(vector_search, "_visit", count_and_visit)
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(100, RANK))
+    queries = frame(spark, "query_id bigint, vector array<double>", enumerate(vectors))
+    excluded = frame(spark, "query_id bigint, item_id bigint", [])
+    for n_items in (2000, 32_000):
+        vectors = unit(rng.normal(size=(n_items, RANK)))
+        items = frame(spark, "item_id bigint, vector array<double>", enumerate(vectors))
+        vector_search.top_products(queries, items, excluded, K, RANK)
+    assert n_visits[32_000] < 1.5 * n_visits[2000]
