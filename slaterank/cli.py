@@ -1,6 +1,6 @@
 """The command line: ``python -m slaterank JOB FOLDER [options]``.
 
-Every public function of the job modules is a command, and its keyword arguments are the options.
+Every job of the job modules is a command, and its keyword arguments are the options.
 """
 
 import argparse
@@ -8,6 +8,7 @@ import dataclasses
 import inspect
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,19 +75,25 @@ _OPTION_HELP = {
 }
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
+    """The modules' public functions that make a DataFrame from a session and a folder."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+        if "folder" in member.__annotations__ and member.__annotations__["return"] is DataFrame
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("slaterank", description="Rank ads and measure the rankings.")
+def build_parser(
+    program: str = "slaterank",
+    purpose: str = "Rank ads and measure the rankings.",
+    modules: Sequence[ModuleType] = _JOB_MODULES,
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(program, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.partition("\n")[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -130,8 +137,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(50, truncate=100)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    parser = parser or build_parser()
     arguments = parser.parse_args(argv)
     settings = dict(setting.partition("=")[::2] for setting in arguments.conf)
     with build_session(arguments.master, settings) as spark, temporary_scratch(spark):
