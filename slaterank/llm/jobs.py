@@ -60,7 +60,9 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.withColumn("n_removed_lines", F.size("removed_lines")).drop("removed_lines")
 
 
-def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, folder: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of byte-level tokens, with checksums of the ids and their decoding."""
     ranks = read_vocabulary("byte_bpe_50k.tiktoken", tokenizer_dir)
     return encode_texts(read_documents(spark, folder), ranks, round_trip=True).select(
@@ -79,13 +81,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
-    """A model learned from the folder's ``labels``, leaving out a fixed fifth of the ids."""
+    """A model learned from the folder's ``labels``, leaving out null ids and a fixed fifth."""
     labels = read_labels(spark, folder).where(~_is_held_out())
     return fit_toxicity(read_documents(spark, folder), labels)
 
 
 def token_files(
-    spark: SparkSession, folder: str, output: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession, folder: str, *, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all token ids to ``<output>/tokens``, and report on each document read back."""
     dataset = files.join(output_folder(spark, output), "tokens")
@@ -95,7 +97,7 @@ def token_files(
 
 
 def sequence_packing(
-    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+    spark: SparkSession, folder: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 1,024 tokens."""
     return pack_pieces(document_pieces(read_documents(spark, folder), tokenizer_dir).drop("ids"))

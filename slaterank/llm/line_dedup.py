@@ -46,7 +46,7 @@ def drop_repeated_lines(
     docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
 ) -> DataFrame:
     """As ``dedup_lines``, but with just the given columns, and without the rows that it emptied."""
-    others = F.struct(*[name for name in docs.columns if name != "text"]).alias("row")
+    others = F.struct("*").dropFields("text").alias("row")
     cut = dedup_lines(docs.select("doc_id", "text", others), min_lines, min_chars)
     left = cut.where(r"n_removed_lines = 0 OR text RLIKE '\\S'")
     restored = [name if name == "text" else F.col("row")[name].alias(name) for name in docs.columns]

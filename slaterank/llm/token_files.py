@@ -41,7 +41,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: in
     """Write every row's ids, followed by ``end_id``, as a new dataset, and return its manifest.
 
     ``tokenizer`` is a JSON definition for the ``tokenizers`` library. Rows that share an id are all
-    written, in the order of their texts. There is a file for each shuffle partition with rows.
+    written, ordered by a hash of their texts. There is a file for each shuffle partition with rows.
     """
     spark = docs.sparkSession
     manifest = files.join(folder, "manifest")
@@ -52,8 +52,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: in
 
     ordered = (
         docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-        .repartitionByRange(shuffle_partitions(spark), "doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        .withColumn("text_hash", F.xxhash64("text"))
+        .repartitionByRange(shuffle_partitions(spark), "doc_id", "text_hash")
+        .sortWithinPartitions("doc_id", "text_hash")
     )
     write = partial(_write_file, _uri(spark, folder), library_encoder(spark, tokenizer), end_id)
     written = materialize(ordered.mapInArrow(write, _FILE_COLUMNS))

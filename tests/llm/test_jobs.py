@@ -4,6 +4,7 @@ from functools import partial
 
 import pytest
 
+from slaterank import cli
 from slaterank.llm import jobs, jobs_sql
 from slaterank.session import concurrently
 from tests.compare import assert_matches_sql
@@ -14,16 +15,13 @@ STATEMENTS = {
     jobs.near_dedup: jobs_sql.SHINGLE_COMPONENTS,
     jobs.line_dedup: jobs_sql.TEXTS_WITHOUT_REPEATED_LINES,
 }
-JOBS = [
-    *STATEMENTS,
-    jobs.personal_data,
-    jobs.secret_scan,
-    jobs.quality_rules,
-    jobs.bpe_round_trip,
-    jobs.toxicity_scores,
-    jobs.token_files,
-    jobs.sequence_packing,
-]
+JOBS = list(cli.jobs([jobs]).values())
+
+
+def test_each_operator_has_a_command(spark, small, capsys):
+    assert len(JOBS) == 10
+    cli.run(spark, cli.build_parser(modules=[jobs]).parse_args(["exact_dedup", small]))
+    assert "group_size" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)

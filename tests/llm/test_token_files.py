@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from slaterank.llm import jobs, simple8b
 from slaterank.llm.simple8b import BLOCK_VALUES, NO_ESCAPE, PackedIds
@@ -67,9 +68,9 @@ def test_odd_ids_stray_files_and_damage(spark, library_ids, tmp_path):
     (tmp_path / "tokens-000000-failed-attempt.s8b").write_bytes(b"half a file")
     rows = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
     assert [row.doc_id for row in rows] == [None, -1, 7, 7, 7]
-    assert [np.frombuffer(row.ids, "<u4").tolist() for row in rows] == library_ids(
-        VOCABULARY, ["c", "", *"aab"]
-    )
+    in_order = [row.text or "" for row in docs.orderBy("doc_id", F.xxhash64("text")).collect()]
+    stored = [np.frombuffer(row.ids, "<u4").tolist() for row in rows]
+    assert stored == library_ids(VOCABULARY, in_order)
 
     with pytest.raises(FileExistsError):
         write_token_files(*arguments)
