@@ -84,23 +84,27 @@ class BytePairCodec:
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """The ids that merging the piece's bytes in the order of their ranks would give."""
-        # Places count from the end. Longer matches are reported first, and so are stored last.
-        longest = dict(reversed(list(self._automaton.iter(piece[::-1].decode("latin-1")))))
+        # Places count from the end. Of the matches at one place, the longest is reported first.
+        longest = [_NONE] * (len(piece) + 1)
+        for place, token in self._automaton.iter(piece[::-1].decode("latin-1")):
+            if longest[place] == _NONE:
+                longest[place] = token
+
         spellings, shorter, compatible = self._spellings, self._shorter, self._compatible
-        tokens, dead_ends, place = [], set(), len(piece) - 1
-        token = longest.get(place)
+        tokens, is_dead_end, place = [], bytearray(len(longest)), len(piece) - 1
+        token = longest[place]
         while place >= 0:
             if token == _NONE:
-                dead_ends.add(place)
+                is_dead_end[place] = True
                 undone = tokens.pop()
                 place, token = place + len(spellings[undone]), shorter[undone]
                 continue
             beyond = place - len(spellings[token])
-            if beyond in dead_ends or (tokens and not compatible(tokens[-1], token)):
+            if is_dead_end[beyond] or (tokens and not compatible(tokens[-1], token)):
                 token = shorter[token]
             else:
                 tokens.append(token)
-                place, token = beyond, longest.get(beyond)
+                place, token = beyond, longest[beyond]
         return tokens
 
     def encode_chunks(self, chunks: list[bytes]) -> Iterator[tuple[bytes, bytes]]:

@@ -2,8 +2,8 @@
 
 Misra-Gries summaries name the digests that may be frequent, and an exact count verifies them and
 finds their winners. Those few rows are broadcast, which settles the copies of frequent texts where
-they are read. Only the other digests are shuffled, and each of them has at most one row in
-``counters + 1``.
+they are read. Only the other digests are shuffled, and each of them has at most about one row in
+``counters``.
 """
 
 from collections.abc import Iterable, Iterator
@@ -56,9 +56,9 @@ def frequent_winners(digests: DataFrame, counters: int) -> DataFrame:
     summaries = digests.select("digest").mapInArrow(
         partial(misra_gries, counters=counters), "digest binary, weight bigint"
     )
-    # Summaries merge by adding them up and keeping the largest counters.
+    # Summaries merge by adding them up and keeping the largest counters. Most are mere leftovers.
     merged = summaries.groupBy("digest").agg(F.sum("weight").alias("weight"))
-    candidates = merged.orderBy(F.desc("weight"), "digest").limit(counters)
+    candidates = merged.where("weight > 1").orderBy(F.desc("weight"), "digest").limit(counters)
     verified = (
         digests.join(F.broadcast(candidates), "digest", "left_semi")
         .groupBy("digest")

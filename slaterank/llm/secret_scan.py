@@ -136,24 +136,24 @@ def randomness_tests(token: Column, alphabet: Column) -> Column:
     """
     n, size = F.length(token).cast("double"), F.length(alphabet).cast("double")
 
-    def count_of(characters: Column, within: Column) -> Column:
-        others = F.call_function("translate", within, characters, F.lit(""))
-        return F.length(within) - F.length(others)
+    def count_in(text: Column, characters: Column) -> Column:
+        return F.length(text) - F.length(F.call_function("translate", text, characters, F.lit("")))
 
-    def pearson(cells: Column) -> Column:
-        def term(cell: Column) -> Column:
-            expected = n * count_of(cell, alphabet) / size
-            return F.pow(count_of(cell, token) - expected, 2) / expected
+    def symbol_term(symbol: Column) -> Column:
+        return F.pow(n - F.length(F.replace(token, symbol)) - n / size, 2) / (n / size)
 
-        return _total(F.transform(cells, term))
+    def class_term(characters: Column) -> Column:
+        expected = n * count_in(alphabet, characters) / size
+        return F.pow(count_in(token, characters) - expected, 2) / expected
 
     def from_neighbours(products: Column) -> Column:
         changes = F.size(F.filter(products, lambda product: product < 0))
         variance = (size * size - 1) / 12
-        classes = F.filter(F.lit(_CHARACTER_CLASSES), lambda cell: count_of(cell, alphabet) > 0)
+        classes = F.filter(F.lit(_CHARACTER_CLASSES), lambda some: count_in(alphabet, some) > 0)
+        of_symbols = _total(F.transform(F.split(alphabet, ""), symbol_term))
         return F.struct(
-            F.pow(_normal_score(pearson(F.split(alphabet, "")), size - 1), 2).alias("symbols"),
-            pearson(classes).alias("classes"),
+            F.pow(_normal_score(of_symbols, size - 1), 2).alias("symbols"),
+            _total(F.transform(classes, class_term)).alias("classes"),
             (F.pow(2 * changes - (n - 1), 2) / (n - 1)).alias("runs"),
             (F.pow(_total(products) / variance, 2) / (n - 1)).alias("serial"),
             (F.size(classes) + 2).alias("freedom"),
