@@ -22,6 +22,10 @@ from slaterank.sources.scratch import materialize
 
 _SCORE_SLICES = 4096
 
+# Of the displays with more rows than this, the largest so many are cut before they are shuffled.
+_ROWS_OF_A_LARGE_DISPLAY = 256
+_MAX_LARGE_DISPLAYS = 16384
+
 
 def number_hits(positions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Reduce ``top_positions`` to the rows that metrics need, with ``hit_no``: j at the j-th hit.
@@ -49,19 +53,16 @@ def average_precision(
     null for displays whose score is null.
 
     Each scoring is ranked in a lane of its own, and one more lane holds just the clicked rows.
-    Cutting that lane at ``k`` yields the divisor. So the input is read once, and no display keeps
-    more than ``k`` rows per lane.
+    Cutting that lane at ``k`` yields the divisor. One or two scorings are cut and shuffled lane by
+    lane. More would multiply the shuffle, so they go through it once, side by side.
     """
     scorings = scorings or {"ap": F.col("score")}
     lanes = F.array(*[score.cast("double") for score in scorings.values()], F.when(is_click(), 0.0))
-    rows = scored.select(
-        "display_id",
-        *keep,
-        "ad_id",
-        is_click().alias("click"),
-        F.posexplode(lanes).alias("lane", "score"),
-    ).where(F.col("score").isNotNull())
-    positions = number_hits(top_positions(rows, k, by=["lane"]), by=["lane"])
+    click = is_click().alias("click")
+    rows = scored.select("display_id", *keep, "ad_id", click, lanes.alias("lanes"))
+    if len(scorings) > 2:
+        rows = _by_display(rows, k)
+    positions = number_hits(_top_of_each_lane(rows, k).drop("lanes"), by=["lane"])
 
     divisor = f"greatest(count_if(lane = {len(scorings)}), 1)"
     return positions.groupBy("display_id", *keep).agg(
@@ -72,6 +73,22 @@ def average_precision(
     )
 
 
+def _top_of_each_lane(rows: DataFrame, k: int) -> DataFrame:
+    in_lanes = rows.select("*", F.posexplode("lanes").alias("lane", "score"))
+    return top_positions(in_lanes.where("score IS NOT NULL"), k, by=["lane"])
+
+
+def _by_display(rows: DataFrame, k: int) -> DataFrame:
+    """Bring each display's rows together, those of a large display cut to ``k`` per lane first."""
+    rows = materialize(rows)
+    sizes = rows.groupBy("display_id").count().where(F.col("count") > _ROWS_OF_A_LARGE_DISPLAY)
+    largest = F.broadcast(sizes.orderBy(F.desc("count"), "display_id").limit(_MAX_LARGE_DISPLAYS))
+    only_own_lane = F.expr("transform(lanes, (value, i) -> if(i = lane, value, NULL))")
+    cut = _top_of_each_lane(rows.join(largest, "display_id", "left_semi"), k)
+    cut = cut.withColumn("lanes", only_own_lane).select(*rows.columns)
+    return rows.join(largest, "display_id", "left_anti").unionByName(cut).repartition("display_id")
+
+
 def mean_average_precision(
     precisions: DataFrame, k: int = CUTOFF, by: Sequence[str] = ()
 ) -> DataFrame:
