@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from slaterank.llm.documents import whole_text
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:

@@ -20,7 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slaterank.llm.batches import flat_bytes, map_texts, offsets_of, owners_of, per_worker, slices
+from slaterank.llm.batches import (
+    binary_array,
+    flat_bytes,
+    map_texts,
+    offsets_of,
+    owners_of,
+    per_worker,
+    slices,
+)
 from slaterank.llm.documents import whole_text
 from slaterank.llm.optimizer import adam
 from slaterank.llm.words import ODD_MULTIPLIER, Words, distinct_by_owner
@@ -43,6 +51,7 @@ _MOST_THINNING = 0.5  # a misspelt word keeps about this share of its subwords
 _LEARNING_RATE = 0.02
 _WEIGHT_DECAY = 3e-4
 _VECTOR_SCALE = 1000  # a subword is a tiny share of a bag, so its vector has to be long
+_SHARE_TYPE = np.dtype("<f2")
 
 
 @dataclass(frozen=True)
@@ -78,7 +87,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    At most ``max_examples`` are used, chosen by a hash of the id, and training holds a number for
+    At most ``max_examples`` are used, chosen by a hash of the id, and training holds two bytes for
     each of them and each of ``max_subwords``. An id with both labels is toxic, repeated rows count
     once, and null ids match nothing. Without examples of both classes, all texts score alike: below
     one half, unless all examples are toxic.
@@ -97,12 +106,13 @@ def fit_toxicity(
     if not len(subwords):
         return ToxicityModel(subwords, np.zeros((0, 0)), np.zeros((0, 2)), prior)
 
-    bags = map_texts(lambda texts: _bags(texts, subwords), "array<struct<slot: int, share: float>>")
-    table = examples.select("doc_id", "toxic", bags.alias("bag")).toArrow().sort_by("doc_id")
-    entries = pc.list_flatten(table["bag"]).combine_chunks()
-    shares = np.zeros((len(table), len(subwords)), np.float32)
-    shares[pc.list_parent_indices(table["bag"]), entries.field("slot")] = entries.field("share")
-    return ToxicityModel(subwords, *_train(shares, table["toxic"].to_numpy().astype(int), prior))
+    bag = map_texts(lambda texts: _bags(texts, subwords), "binary").alias("bag")
+    rows = materialize(examples.select("doc_id", "toxic", bag)).toLocalIterator()
+    ids, classes = np.empty((2, n_examples), np.int64)
+    bags = np.empty((n_examples, len(subwords)), _SHARE_TYPE)
+    for i, row in enumerate(rows):
+        ids[i], classes[i], bags[i] = row.doc_id, row.toxic, np.frombuffer(row.bag, _SHARE_TYPE)
+    return ToxicityModel(subwords, *_train(bags, classes, ids.argsort(), prior))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -188,31 +198,34 @@ def _telling_subwords(examples: DataFrame, n_examples: int, n_toxic: int, limit:
 
 
 def _bags(texts: pa.Array, subwords: np.ndarray) -> pa.Array:
-    """For each text, the places in ``subwords`` of those it has, and their shares of its bag."""
+    """For each text, the scaled share of each of the ``subwords`` in its bag."""
     words = _plain_words(texts)
     buckets, owners = _subwords(words)
     n_subwords = words.totals(np.bincount(owners, minlength=len(words.vocabulary))[words.codes])
     telling = np.isin(buckets, subwords)
     slots, offsets = _per_text(words, subwords.searchsorted(buckets[telling]), owners[telling])
-    cells, counts = np.unique(owners_of(offsets) * len(subwords) + slots, return_counts=True)
-    text, slot = np.divmod(cells, len(subwords))
-    shares = counts / (n_subwords[text] + _PADDING)
-    entries = pa.record_batch({"slot": slot.astype(np.int32), "share": shares.astype(np.float32)})
-    bag_offsets = text.searchsorted(np.arange(len(offsets)))
-    return pa.ListArray.from_arrays(bag_offsets, entries.to_struct_array())
+    cells = owners_of(offsets) * len(subwords) + slots
+    counts = np.bincount(cells, minlength=len(texts) * len(subwords)).reshape(len(texts), -1)
+    shares = (_VECTOR_SCALE / (n_subwords[:, None] + _PADDING) * counts).astype(_SHARE_TYPE)
+    return binary_array(shares.ravel(), np.arange(len(offsets)) * len(subwords))
 
 
-def _train(shares: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The vectors, softmax weights and bias that minimize the cross-entropy on thinned bags."""
+def _train(
+    shares: np.ndarray, labels: np.ndarray, order: np.ndarray, prior: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The vectors, softmax weights and bias that minimize the cross-entropy on thinned bags.
+
+    Examples are drawn through ``order``, so that the order in which they arrived does not matter.
+    """
     random = np.random.default_rng(SEED)
     vectors = np.zeros((shares.shape[1], _DIMENSIONS), np.float32)
     weights = random.normal(0, 1 / _DIMENSIONS, (_DIMENSIONS, 2)).astype(np.float32)
     bias = prior.copy()
 
     def gradients() -> list[np.ndarray]:
-        batch = random.integers(len(labels), size=_BATCH_SIZE)
+        batch = random.choice(order, _BATCH_SIZE)
         thinning = random.uniform(_MOST_THINNING, 1, (_BATCH_SIZE, 1)).astype(np.float32)
-        bags = _VECTOR_SCALE * thinning * shares[batch]
+        bags = thinning * shares[batch]
         means = bags @ vectors
         logits = means @ weights + bias
         errors = np.exp(logits - np.logaddexp(logits[:, :1], logits[:, 1:]))
