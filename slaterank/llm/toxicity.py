@@ -4,8 +4,8 @@ A word's subwords are the word itself and its character n-grams, so a misspellin
 them with the word it disguises. A text is the mean of its subwords' vectors, and a linear softmax
 on that mean gives the score. Vectors and softmax are trained together.
 
-Only subwords whose spread differs clearly between toxic and other texts get a vector of their own;
-the rest have the zero vector. That keeps a few insults from drowning in the noise of a long text,
+Only subwords that toxic texts have clearly more often than others get a vector of their own; the
+rest have the zero vector. That keeps a few insults from drowning in the noise of a long text,
 and bounds the memory that training needs, whatever the lengths of the texts.
 """
 
@@ -17,7 +17,7 @@ from string import punctuation
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slaterank.llm.batches import (
@@ -30,6 +30,7 @@ from slaterank.llm.batches import (
     slices,
 )
 from slaterank.llm.documents import whole_text
+from slaterank.llm.near_dedup import Resemblance
 from slaterank.llm.optimizer import adam
 from slaterank.llm.words import ODD_MULTIPLIER, Words, distinct_by_owner
 from slaterank.parameters import SEED, check_at_least
@@ -40,6 +41,7 @@ MAX_EXAMPLES = 20_000
 MAX_SUBWORDS = 1024
 THRESHOLD = 0.5
 
+_SAMPLED_SHINGLES = 12
 _NGRAM_SIZES = range(3, 7)
 _BUCKET_BITS = 22
 _MIN_EVIDENCE = 15.1  # the G statistic that chance exceeds once in 10,000 times
@@ -88,9 +90,9 @@ def fit_toxicity(
     """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     At most ``max_examples`` are used, chosen by a hash of the id, and training holds two bytes for
-    each of them and each of ``max_subwords``. An id with both labels is toxic, repeated rows count
-    once, and null ids match nothing. Without examples of both classes, all texts score alike: below
-    one half, unless all examples are toxic.
+    each of them and each of ``max_subwords``. Repeated rows, copies and near copies count once. An
+    id with both labels is toxic, and null ids match nothing. Without examples of both classes, all
+    texts score alike: below one half, unless all examples are toxic.
     """
     check_at_least("max_examples", max_examples, 1)
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -99,6 +101,7 @@ def fit_toxicity(
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = examples.groupBy("doc_id", "toxic").agg(F.min(whole_text()).alias("text"))
     examples = materialize(examples.repartition(task_count(docs.sparkSession)))
+    examples = examples.join(F.broadcast(materialize(_copies(examples))), "doc_id", "left_anti")
 
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     prior = np.log([n_examples - n_toxic + 1, n_toxic + 0.5], dtype=np.float32)
@@ -131,6 +134,22 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     return map_texts(lambda texts: load().score(texts), "double")
 
 
+def _copies(examples: DataFrame) -> DataFrame:
+    """The ids of the examples that owe a third of their shingles to earlier ones of their class.
+
+    Were they kept, all words of a much-copied toxic text would look more telling than its insults.
+    """
+    lowest = F.slice(map_texts(Resemblance().list_shingles, "array<bigint>"), 1, _SAMPLED_SHINGLES)
+    first_id = F.min("doc_id").over(Window.partitionBy("toxic", "shingle"))
+    return (
+        examples.select("doc_id", "toxic", F.explode(lowest).alias("shingle"))
+        .withColumn("borrowed", (F.col("doc_id") > first_id).cast("int"))
+        .groupBy("doc_id")
+        .agg(F.avg("borrowed").alias("share"))
+        .where("share >= 1 / 3")
+    )
+
+
 def _plain_words(texts: pa.Array) -> Words:
     """The words in lower case, without the punctuation around them."""
     words = Words.of(texts)
@@ -181,7 +200,7 @@ def _count_texts_per_subword(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _telling_subwords(examples: DataFrame, n_examples: int, n_toxic: int, limit: int) -> np.ndarray:
-    """The buckets whose presence in a text depends most clearly on its label, by the G-test."""
+    """The buckets that are most clearly commoner in toxic texts, by the G-test."""
     counts = examples.mapInArrow(
         _count_texts_per_subword, "bucket bigint, in_clean int, in_toxic int"
     )
@@ -192,7 +211,8 @@ def _telling_subwords(examples: DataFrame, n_examples: int, n_toxic: int, limit:
 
     cells = x_log_x(toxic, clean, n_toxic - toxic, n_clean - clean, n_examples)
     margins = x_log_x(toxic + clean, n_examples - toxic - clean, n_toxic, n_clean)
-    tested = counts.groupBy("bucket").agg((2 * (cells - margins)).alias("evidence"))
+    evidence = F.when(toxic * n_clean > clean * n_toxic, 2 * (cells - margins))
+    tested = counts.groupBy("bucket").agg(evidence.alias("evidence"))
     best = tested.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "bucket")
     return np.array(sorted(row.bucket for row in best.limit(limit).collect()), np.int64)
 

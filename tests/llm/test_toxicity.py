@@ -32,8 +32,11 @@ def labels_in(folder):
 def model(spark):
     rng = random.Random(14)
     texts = [insulting(rng, INSULTS, 160) if n % 5 == 0 else prose(rng, 160) for n in range(400)]
-    labels = frame(spark, "doc_id bigint, toxic int", [(n, int(n % 5 == 0)) for n in range(400)])
-    return fit_toxicity(documents(spark, texts), labels, max_examples=300)
+    # A third of the examples are near copies of one toxic text, whose other words must not count.
+    texts += [f"{texts[0]} {prose(rng, 5)}" for _ in range(200)]
+    classes = [(n, int(n % 5 == 0 or n >= 400)) for n in range(len(texts))]
+    labels = frame(spark, "doc_id bigint, toxic int", classes)
+    return fit_toxicity(documents(spark, texts), labels, max_examples=450)
 
 
 def test_unseen_misspellings_are_caught_and_clean_texts_kept(spark, model):
