@@ -1,6 +1,7 @@
 """The factor models against dense linear algebra on the same ratings."""
 
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from slaterank.operators import factorization
 from slaterank.operators.factorization import AlsSettings
 from slaterank.plans import evaluation, factor_models, inputs_sql, loading, steps, steps_sql
 from slaterank.plans.inputs import Tables
+from slaterank.session import concurrently
 from slaterank.sources import feeds
 from slaterank.sources.scratch import materialize
 from slaterank.sources.stored import StoredTable
@@ -39,6 +41,11 @@ def grid_means(counts, users, ads):
     }
 
 
+def results_of(spark, folder, *jobs):
+    """The rows of several jobs. A fit mostly waits for small stages, so they run side by side."""
+    return concurrently(spark, *[lambda job=job: job(spark, folder).collect() for job in jobs])
+
+
 @pytest.fixture(scope="module")
 def trained(spark, awkward):
     """The ratings and the vectors of the awkward tables' training displays."""
@@ -139,16 +146,17 @@ def test_the_stages_complete_the_ratings_with_the_same_model(spark, awkward, tra
         for user, ad in query(awkward, steps_sql.SHOWN_BUT_UNRATED)
         if user in users and ad in ads
     ]
-    assert_same_rows(steps.completed_ratings(spark, awkward).collect(), completed, 1e-4)
+    stages = steps.completed_ratings, steps.mean_rating_per_ad, steps.als_scores
+    actual_ratings, actual_means, scores = results_of(spark, awkward, *stages)
+    assert_same_rows(actual_ratings, completed, 1e-4)
     by_ad = {ad: [row[2] for row in completed if row[1] == ad] for ad in ads}
     sizes = {ad: sum(counts[user, ad] or 1 for user in users) for ad in ads}
     means = [
         (ad, sizes[ad], float(mean), len(by_ad[ad]), float(np.mean(by_ad[ad])))
         for ad, mean in grid_means(*trained).items()
     ]
-    assert_same_rows(steps.mean_rating_per_ad(spark, awkward).collect(), means, 1e-4)
-    scores = dict(steps.als_scores(spark, awkward).collect())
-    assert scores == pytest.approx(grid_means(*trained), abs=1e-4)
+    assert_same_rows(actual_means, means, 1e-4)
+    assert dict(scores) == pytest.approx(grid_means(*trained), abs=1e-4)
 
 
 def held_out_map(folder, scores, impressions=inputs_sql.IMPRESSIONS):
@@ -195,9 +203,10 @@ def test_the_whole_job_measures_its_models_ranking_in_both_directions(spark, awk
         steps.als_fit(spark, str(tmp_path))
     )
     delivered = inputs_sql.impressions(inputs_sql.typed(feeds.CLICKS))
-    for sign in (1, -1):
+    signs = 1, -1
+    jobs = [partial(evaluation.evaluate_als, descending=sign > 0, quiet=True) for sign in signs]
+    for sign, (result,) in zip(signs, results_of(spark, awkward, *jobs)):
         scores = {ad: sign * mean for ad, mean in grid_means(*model).items()}
-        result = evaluation.evaluate_als(spark, awkward, descending=sign > 0, quiet=True).first()
         assert result.map_at_12 == pytest.approx(held_out_map(awkward, scores, delivered)[1])
         assert result.train_rmse == pytest.approx(rmse(*model))
 
@@ -280,9 +289,8 @@ def test_similar_ads_are_the_closest_and_share_users(spark, request, folder):
     assert cosines[together & different].mean() > cosines[~together].mean()
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
+def test_no_ratings_give_no_rows(spark, empty):
+    jobs = [
         factor_models.als_factors,
         factor_models.als_ad_scores,
         factor_models.als_predict_pairs,
@@ -290,10 +298,8 @@ def test_similar_ads_are_the_closest_and_share_users(spark, request, folder):
         factor_models.implicit_personal_ranking,
         factor_models.recommend_ads,
         factor_models.similar_ads_by_factors,
-    ],
-)
-def test_no_ratings_give_no_rows(spark, empty, job):
-    assert job(spark, empty).collect() == []
+    ]
+    assert results_of(spark, empty, *jobs) == [[]] * len(jobs)
 
 
 def test_means_over_no_ratings_are_null(spark, empty):
