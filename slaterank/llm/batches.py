@@ -13,6 +13,8 @@ from slaterank.llm.documents import whole_text
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of rows, each with at most ``SLICE_BYTES`` besides its last text."""
@@ -23,7 +25,14 @@ def slices(texts: pa.Array) -> Iterator[slice]:
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """The column that ``function`` computes from the texts, which it gets a slice at a time."""
+    """The column that ``function`` computes from the texts, which it gets a slice at a time.
+
+    The JVM and Python each hold copies of a whole Arrow batch, so unless the session sets a limit
+    for those, it gets one of a few slices.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 8 * SLICE_BYTES)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

@@ -11,7 +11,7 @@ and bounds the memory that training needs, whatever the lengths of the texts.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from string import punctuation
 
 import numpy as np
@@ -89,7 +89,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    At most ``max_examples`` are used, chosen by a hash of the id, and training holds two bytes for
+    At most ``max_examples`` are used, chosen by a hash of the id, and one task holds two bytes for
     each of them and each of ``max_subwords``. Repeated rows, copies and near copies count once. An
     id with both labels is toxic, and null ids match nothing. Without examples of both classes, all
     texts score alike: below one half, unless all examples are toxic.
@@ -110,12 +110,10 @@ def fit_toxicity(
         return ToxicityModel(subwords, np.zeros((0, 0)), np.zeros((0, 2)), prior)
 
     bag = map_texts(lambda texts: _bags(texts, subwords), "binary").alias("bag")
-    rows = materialize(examples.select("doc_id", "toxic", bag)).toLocalIterator()
-    ids, classes = np.empty((2, n_examples), np.int64)
-    bags = np.empty((n_examples, len(subwords)), _SHARE_TYPE)
-    for i, row in enumerate(rows):
-        ids[i], classes[i], bags[i] = row.doc_id, row.toxic, np.frombuffer(row.bag, _SHARE_TYPE)
-    return ToxicityModel(subwords, *_train(bags, classes, ids.argsort(), prior))
+    bags = examples.select("doc_id", "toxic", bag).repartition(1).sortWithinPartitions("doc_id")
+    fitted = bags.mapInArrow(partial(_train_on_batches, prior), "numbers array<float>").collect()
+    vectors, weights, bias = (np.array(row.numbers) for row in fitted)
+    return ToxicityModel(subwords, vectors.reshape(-1, _DIMENSIONS), weights.reshape(-1, 2), bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -230,20 +228,25 @@ def _bags(texts: pa.Array, subwords: np.ndarray) -> pa.Array:
     return binary_array(shares.ravel(), np.arange(len(offsets)) * len(subwords))
 
 
-def _train(
-    shares: np.ndarray, labels: np.ndarray, order: np.ndarray, prior: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """The vectors, softmax weights and bias that minimize the cross-entropy on thinned bags.
+def _train_on_batches(
+    prior: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One row of ``numbers`` for each of the results of ``_train``."""
+    examples = pa.concat_batches(list(batches))
+    shares = flat_bytes(examples["bag"])[0].view(_SHARE_TYPE).reshape(len(examples), -1)
+    parameters = _train(shares, examples["toxic"].to_numpy(), prior)
+    yield pa.record_batch({"numbers": [values.ravel() for values in parameters]})
 
-    Examples are drawn through ``order``, so that the order in which they arrived does not matter.
-    """
+
+def _train(shares: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The vectors, softmax weights and bias that minimize the cross-entropy on thinned bags."""
     random = np.random.default_rng(SEED)
     vectors = np.zeros((shares.shape[1], _DIMENSIONS), np.float32)
     weights = random.normal(0, 1 / _DIMENSIONS, (_DIMENSIONS, 2)).astype(np.float32)
     bias = prior.copy()
 
     def gradients() -> list[np.ndarray]:
-        batch = random.choice(order, _BATCH_SIZE)
+        batch = random.integers(len(labels), size=_BATCH_SIZE)
         thinning = random.uniform(_MOST_THINNING, 1, (_BATCH_SIZE, 1)).astype(np.float32)
         bags = thinning * shares[batch]
         means = bags @ vectors
