@@ -45,7 +45,7 @@ _SAMPLED_SHINGLES = 12
 _NGRAM_SIZES = range(3, 7)
 _BUCKET_BITS = 22
 _MIN_EVIDENCE = 15.1  # the G statistic that chance exceeds once in 10,000 times
-_PADDING = 300  # zero vectors added to every bag, so that one word cannot decide a tiny text
+_PADDING = 1200  # zero vectors added to every bag, so that a stray n-gram cannot decide a tiny text
 _DIMENSIONS = 16
 _STEPS = 1000
 _BATCH_SIZE = 512
