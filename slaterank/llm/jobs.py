@@ -93,7 +93,7 @@ def token_files(
     dataset = files.join(output_folder(spark, output), "tokens")
     tokenizer = read_vocabulary("word_bpe_49k.json", tokenizer_dir)
     write_token_files(read_documents(spark, folder), dataset, tokenizer, END_ID)
-    return _with_checksum(read_token_files(spark, dataset)).drop("ids")
+    return _with_crc32(read_token_files(spark, dataset)).drop("ids")
 
 
 def sequence_packing(
@@ -106,7 +106,7 @@ def sequence_packing(
 def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as pieces of byte-level tokens, with their ``ids`` and a checksum of those."""
     tokenizer = read_vocabulary("byte_bpe_50k.json", tokenizer_dir)
-    return _with_checksum(cut_into_pieces(docs, tokenizer, END_ID))
+    return _with_crc32(cut_into_pieces(docs, tokenizer, END_ID))
 
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +119,7 @@ def _is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0, F.lit(True))
 
 
-def _with_checksum(rows: DataFrame) -> DataFrame:
+def _with_crc32(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids"))
 
 
