@@ -10,8 +10,8 @@ from collections.abc import Iterable
 from heapq import heappop, heappush
 from itertools import combinations
 
-type Bin = list[int]
-type Bundle = tuple[int, ...]
+Bin = list[int]
+Bundle = tuple[int, ...]
 
 
 def best_fit_decreasing(lengths: Iterable[int], capacity: int) -> list[Bin]:
