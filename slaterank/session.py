@@ -3,9 +3,13 @@
 import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
+from functools import cache, partial
 from typing import Any
 
+from py4j.java_gateway import JavaGateway
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
@@ -71,6 +75,30 @@ def task_count(spark: SparkSession) -> int:
     return min(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
 
 
+def release_native_memory(spark: SparkSession) -> None:
+    """Have the session's JVM hand the native memory that it has freed back to the system.
+
+    The C allocator keeps what the JVM used for compiling Spark's planner. In a job of many steps
+    that comes to some 200 MB beside the heap, which count against a container's limit. Nothing
+    happens on a JVM that lacks the command ``System.trim_native_heap``.
+    """
+    with suppress(Py4JError):
+        _trim_command(spark.sparkContext._gateway)()
+
+
+@cache
+def _trim_command(gateway: JavaGateway) -> Callable[[], str]:
+    jvm = gateway.jvm
+    arguments = gateway.new_array(jvm.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    beans = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+    # Py4J cannot call that object directly, because only its interface is public.
+    methods = jvm.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    return partial(invoke.invoke, beans, arguments)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, and return their results in order.
 

@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slaterank.session import is_local
+from slaterank.session import is_local, release_native_memory
 from slaterank.sources import files
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -65,6 +65,7 @@ def materialize(df: DataFrame, session: SparkSession | None = None) -> DataFrame
     path = scratch_path(session, "step")
     with _freeing_shuffles(df.sparkSession):
         df.write.parquet(path)
+    release_native_memory(session)
     return session.read.schema(df.schema).parquet(path)
 
 

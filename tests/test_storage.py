@@ -4,8 +4,10 @@ from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
+from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 
+from slaterank import session
 from slaterank.session import concurrently
 from slaterank.sources import scratch, stored
 from slaterank.sources.stored import StoredTable
@@ -100,6 +102,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in result.inputFiles())
 
 
+def test_the_jvm_takes_the_command_to_release_native_memory(spark):
+    command = session._trim_command(spark.sparkContext._gateway)
+    assert command().startswith(("Trim native heap", "Not available"))
+
+
+def test_each_step_releases_native_memory_and_survives_a_jvm_that_cannot(spark, monkeypatch):
+    command = Mock(side_effect=Py4JError("no such operation"))
+    monkeypatch.setattr(session, "_trim_command", lambda gateway: command)
+    assert scratch.materialize(spark.range(10)).count() == 10
+    command.assert_called_once()
+
+
 def test_temporary_scratch_removes_its_own_results_only(spark):
     def on_disk(result):
         return any(Path(urlparse(path).path).exists() for path in result.inputFiles())
