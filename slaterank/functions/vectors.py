@@ -41,17 +41,25 @@ def solve_ridge(
 
     @F.arrow_udf("array<double>")
     def solve(triangles: pa.Array, right_sides: pa.Array, ridges: pa.Array) -> pa.Array:
-        rows, columns = np.triu_indices(rank)
-        entries = as_matrix(triangles, len(rows)) + shared_triangle
-        matrices = np.empty((len(entries), rank, rank))
-        matrices[:, rows, columns] = matrices[:, columns, rows] = entries
-        matrices += ridges.to_numpy()[:, None, None] * np.eye(rank)
-        solutions = np.linalg.solve(matrices, as_matrix(right_sides, rank)[:, :, None])
+        entries = as_matrix(triangles, rank * (rank + 1) // 2) + shared_triangle
+        solutions = ridge_solutions(entries, as_matrix(right_sides, rank), ridges.to_numpy())
         return as_lists(solutions.ravel(), np.full(len(entries), rank))
 
     return solve(triangle, right_side, ridge)
 
 
+def ridge_solutions(
+    triangles: np.ndarray, right_sides: np.ndarray, ridges: np.ndarray
+) -> np.ndarray:
+    """Row by row, the x with ``(A + ridge * I) x = right_side``, from the upper triangle of A."""
+    n_rows, rank = right_sides.shape
+    rows, columns = np.triu_indices(rank)
+    matrices = np.empty((n_rows, rank, rank))
+    matrices[:, rows, columns] = matrices[:, columns, rows] = triangles
+    matrices += ridges[:, None, None] * np.eye(rank)
+    return np.linalg.solve(matrices, right_sides[:, :, None])[:, :, 0]
+
+
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """An Arrow column of equally long vectors as a matrix with one row each."""
     return vectors.flatten().to_numpy().reshape(len(vectors), width)

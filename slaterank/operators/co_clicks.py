@@ -8,6 +8,9 @@ they can be close to another ad, and an ad reads its users' lists only as far as
    neighbours, and with the last of them a cosine to beat.
 2. It reads on in a longer list only while an upper bound on the cosine can still beat that.
 
+Pages travel whole to the ads that read them. Pairs are formed and counted there, and only those
+that may be among an ad's closest leave the task.
+
 Users whose lists were not read to the end still count in full, through bit sets. Ads with equal
 sets of clickers search only once. The work is quadratic only where the bound cannot tell ads apart:
 among ads whose clickers are mostly very active users, each ad with another mix of them.
@@ -19,9 +22,11 @@ from pyspark.sql import functions as F
 from slaterank.operators.joins import lookup
 from slaterank.operators.ordering import top_k, with_rank
 from slaterank.parameters import NEIGHBOURS, SCORE_DECIMALS, check_at_least
+from slaterank.session import ROWS_PER_TASK, task_count
 from slaterank.sources.scratch import materialize
 
 PAGE = 256  # ads of a user's list that are read together
+_CLICKERS_PER_LANE = 10_000
 
 
 def co_click_neighbours(
@@ -35,6 +40,8 @@ def co_click_neighbours(
     check_at_least("min_shared", min_shared, 1)
     check_at_least("page", page, 1)
     wanted = n + 1  # an ad also finds itself
+    numbered = materialize(_numbered_users(clickers, page))
+    clickers = lookup(clickers.select("uuid", "ad_id"), numbered, "uuid")
     ads = materialize(_clicker_sets(clickers).where(F.col("n_clickers") >= min_shared))
     lists = materialize(_user_lists(clickers, top_k(ads, ["clicker_set"], ["ad_id"], wanted), page))
     bit_sets = materialize(_bit_sets(lists))
@@ -43,11 +50,18 @@ def co_click_neighbours(
         qualifying = pairs.where(F.col("n_shared") >= min_shared)
         return top_k(qualifying, ["clicker_set"], _closest_first(), wanted)
 
-    readers = lists.where("searches")
-    first_pages = _candidates(readers.withColumn("n_pages", F.lit(1)), lists)
-    best = materialize(closest(_with_all_shared(first_pages, bit_sets)))
-    readers = _reading_on(lists, bit_sets, best, wanted, min_shared)
-    further = _candidates(readers, lists, first_page=1)
+    def candidates(readers: DataFrame, first_page: int, n_pairs: int | None) -> DataFrame:
+        # An ad with fewer numbered users meets all its neighbours through its other users.
+        useful = F.col("user_no").isNull() | (F.col("n_numbered") >= min_shared)
+        met = _meetings(readers.where(useful), lists.where(useful), first_page, n_pairs or 0)
+        return _contenders(met, wanted, min_shared)
+
+    readers = lists.where("searches").withColumn("n_pages", F.lit(1))
+    (n_pairs,) = lists.agg(2 * F.sum(F.least("place", F.lit(page)))).first()
+    best = materialize(closest(_with_all_shared(candidates(readers, 0, n_pairs), bit_sets)))
+    readers = materialize(_reading_on(lists, bit_sets, best, wanted, min_shared))
+    (n_pairs,) = readers.agg(F.sum(F.col("n_pages") - 1) * page).first()
+    further = candidates(readers, 1, n_pairs)
     # A pair that is found twice may lack its users with short lists the second time.
     both = (
         _with_all_shared(further, bit_sets)
@@ -61,27 +75,33 @@ def co_click_neighbours(
     )
 
 
+def _numbered_users(clickers: DataFrame, page: int) -> DataFrame:
+    """The users who clicked more than a page of ads, with a ``user_no`` from the most active on."""
+    active = clickers.groupBy("uuid").count().where(F.col("count") > page)
+    users = active.orderBy(F.desc("count"), "uuid")
+    return users.select("uuid", F.monotonically_increasing_id().alias("user_no"))
+
+
 def _clicker_sets(clickers: DataFrame) -> DataFrame:
-    """Each ad's ``n_clickers``, and a 128-bit fingerprint of who they are."""
+    """Each ad's ``n_clickers``, ``n_numbered`` of them, and a 128-bit fingerprint of them all."""
     halves = [f"bit_xor(xxhash64({half}, uuid)) AS half_{half}" for half in range(2)]
     return clickers.groupBy("ad_id").agg(
-        F.count("*").alias("n_clickers"), F.expr(f"({', '.join(halves)}) AS clicker_set")
+        F.count("*").alias("n_clickers"),
+        F.count("user_no").alias("n_numbered"),
+        F.expr(f"({', '.join(halves)}) AS clicker_set"),
     )
 
 
 def _user_lists(clickers: DataFrame, ads: DataFrame, page: int) -> DataFrame:
-    """Each user's ads with their ``page``. The first ad of each clicker set ``searches`` for all.
+    """Each user's ads with their ``place`` and ``page``.
 
-    Users with more than one page have a ``user_no``, lowest for the most active.
+    The first ad of each clicker set ``searches`` for all.
     """
-    entries = lookup(clickers.select("uuid", "ad_id"), ads, "ad_id", "inner")
+    entries = lookup(clickers, ads, "ad_id", "inner")
     entries = materialize(entries.withColumn("searches", F.col("rank_no") == 1).drop("rank_no"))
-    long_lists = entries.groupBy("uuid").count().where(F.col("count") > page)
-    users = long_lists.orderBy(F.desc("count"), "uuid")
-    numbered = materialize(users.select("uuid", F.monotonically_increasing_id().alias("user_no")))
     placed = with_rank(entries, ["uuid"], [F.col("n_clickers"), F.col("ad_id")])
-    paged = placed.withColumn("page", F.expr(f"(rank_no - 1) DIV {page}")).drop("rank_no")
-    return lookup(paged, numbered, "uuid")
+    placed = placed.withColumnRenamed("rank_no", "place")
+    return placed.withColumn("page", F.expr(f"(place - 1) DIV {page}"))
 
 
 def _bit_sets(lists: DataFrame) -> DataFrame:
@@ -90,19 +110,45 @@ def _bit_sets(lists: DataFrame) -> DataFrame:
     return words.agg(F.expr("bit_or(shiftleft(1L, int(user_no % 64))) AS bits"))
 
 
-def _candidates(readers: DataFrame, lists: DataFrame, first_page: int = 0) -> DataFrame:
-    """The ads that each reader finds on the pages below its ``n_pages``.
+def _meetings(readers: DataFrame, lists: DataFrame, first_page: int, n_pairs: int) -> DataFrame:
+    """The ads that each reader finds on the pages below its ``n_pages``, ``n_met`` times.
 
-    ``n_shared`` counts only the users with a single page.
+    ``n_shared`` leaves out the numbered users. ``n_pairs`` is about how many finds there will be.
+    The finds of a popular ad are dealt into lanes for different tasks.
     """
     pages = readers.withColumn("page", F.expr(f"explode(sequence({first_page}, n_pages - 1))"))
-    listed = lists.selectExpr("uuid", "page", "ad_id AS neighbour_id", "n_clickers AS n_theirs")
-    scale = F.expr("sqrt(double(n_clickers) * n_theirs) AS scale")
+    entry = "struct(ad_id AS neighbour_id, n_clickers AS n_theirs, n_numbered AS their_numbered)"
+    listed = lists.where(F.col("page") >= first_page).groupBy("uuid", "page")
+    listed = listed.agg(F.expr(f"collect_list({entry}) AS entries"))
+    own = ["clicker_set", "ad_id", "n_clickers", "n_numbered"]
+    n_lanes = f"ceil(n_clickers / {_CLICKERS_PER_LANE}D)"
+    parts = f"if({n_lanes} = 1, array(entries), transform(entries, entry -> array(entry)))"
     # Spark's size estimate misses the growth in the join, so it must not choose a broadcast.
     return (
         lookup(pages, listed.hint("merge"), ["uuid", "page"], "inner")
-        .groupBy("clicker_set", "ad_id", "neighbour_id", scale)
-        .agg(F.count_if(F.col("user_no").isNull()).alias("n_shared"))
+        .selectExpr(*own, "user_no IS NULL AS counts", f"explode({parts}) AS part")
+        .withColumn("lane", F.expr(f"pmod(xxhash64(part[0].neighbour_id), {n_lanes})"))
+        .repartition(max(task_count(lists.sparkSession), n_pairs // ROWS_PER_TASK), "ad_id", "lane")
+        .select(*own, "lane", "counts", F.inline("part"))
+        .groupBy(*own, "lane", "neighbour_id", "n_theirs", "their_numbered")
+        .agg(F.count("*").alias("n_met"), F.count_if("counts").alias("n_shared"))
+    )
+
+
+def _contenders(met: DataFrame, wanted: int, min_shared: int) -> DataFrame:
+    """The pairs that ``wanted`` others do not beat for sure, whatever numbered users they share."""
+    bounded = met.selectExpr(
+        "*",
+        "sqrt(double(n_clickers) * n_theirs) AS scale",
+        "n_shared + least(n_numbered, their_numbered) AS at_most",
+    ).where(F.col("at_most") >= min_shared)
+    surest_first = Window.partitionBy("ad_id", "lane").orderBy(F.desc("sure"))
+    so_far = surest_first.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        bounded.withColumn("sure", F.expr(f"if(n_met >= {min_shared}, n_met / scale, 0)"))
+        .withColumn("to_beat", F.zeroifnull(F.nth_value("sure", wanted).over(so_far)))
+        .where(F.expr("at_most / scale") >= F.col("to_beat") - 2 * 10**-SCORE_DECIMALS)
+        .select("clicker_set", "ad_id", "neighbour_id", "scale", "n_shared")
     )
 
 
@@ -155,7 +201,7 @@ def _reading_on(
         lookup(lookup(readers, to_beat, "clicker_set"), heads, "uuid", "inner")
         .withColumns(at_best)
         .where(F.col("to_beat").isNull() | (F.struct(*_closest_first()) < F.col("to_beat")))
-        .groupBy("uuid", "user_no", "ad_id", "clicker_set", "n_clickers")
+        .groupBy("uuid", "user_no", "ad_id", "clicker_set", "n_clickers", "n_numbered")
         .agg((2 * F.max("head.page")).alias("n_pages"))
     )
 

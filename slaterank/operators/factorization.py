@@ -3,7 +3,9 @@
 ``ratings`` always means a materialized result of ``ratings.rating_counts``.
 """
 
+from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,11 +14,13 @@ from pyspark.sql import functions as F
 from slaterank.functions.rates import summed
 from slaterank.functions.vectors import dot, outer_product_sum, solve_ridge, unit_vector, vector_sum
 from slaterank.operators.joins import lookup, stack
+from slaterank.operators.rating_blocks import Equations, Side, in_blocks
 from slaterank.parameters import SEED, check_at_least
+from slaterank.session import concurrently
 from slaterank.sources.scratch import materialize
 
-# The steps between two writes form one plan, in which they share their shuffles of the ratings.
-_ITERATIONS_PER_WRITE = 2
+# The steps between two writes form one plan, whose shuffle files stay on disk until it ends.
+_ITERATIONS_PER_WRITE = 5
 
 # How strongly repeated clicks on one ad speak for it, as implicit feedback.
 _CLICK_STRENGTH = "log2(1 + n_ratings)"
@@ -73,25 +77,43 @@ class Factors:
         return cls(users, ads, rank)
 
 
-def fit_factors(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> Factors:
+def fit_factors(
+    ratings: DataFrame,
+    settings: AlsSettings = AlsSettings(),
+    blocks: tuple[Side, Side] | None = None,
+) -> Factors:
     """Fit user and ad vectors. The users' are solved last, so they are optimal given the ads'.
 
     The fit starts from hashes of the user ids, so the model depends on the ratings and the seed
     alone. Spark's own ALS is not used: its result changes with its number of blocks, it takes only
     32-bit ids, and it keeps all ratings of a dominant ad or user in one task.
+
+    Several fits can share their ``blocks``: the result of ``in_blocks`` for these ratings.
     """
     draws = [f"xxhash64({settings.factor_seed}, {i}, uuid) / 1e18" for i in range(settings.rank)]
-    users = ratings.select("uuid").distinct().selectExpr("uuid", f"array({', '.join(draws)}) draws")
-    users = users.select("uuid", unit_vector("draws", settings.rank).alias("factors"))
-    for iterations_left in reversed(range(settings.iterations)):
-        # Vectors that are read twice are written: the last ones, and all of the implicit model.
-        ads = solve_vectors(ratings, users, "ad_id", settings)
-        if settings.implicit or iterations_left == 0:
-            ads = materialize(ads)
-        users = solve_vectors(ratings, ads, "uuid", settings)
-        if settings.implicit or iterations_left % _ITERATIONS_PER_WRITE == 0:
-            users = materialize(users)
-    return Factors(users, ads, settings.rank)
+    equations = Equations(settings.rank, partial(_weights, settings), settings.implicit)
+    with nullcontext(blocks) if blocks else in_blocks(ratings, settings.rank) as (users, ads):
+        start = users.members.withColumn("draws", F.expr(f"array({', '.join(draws)})"))
+        start = start.withColumn("factors", unit_vector("draws", settings.rank))
+        to_ads = users.send(start, equations)
+        for iterations_left in reversed(range(settings.iterations)):
+            if iterations_left % _ITERATIONS_PER_WRITE == 0:
+                ad_vectors = materialize(ads.solve(to_ads, equations))
+                to_users = ads.send(ad_vectors, equations)
+            else:
+                to_users = ads.answer(to_ads, equations)
+            to_ads = users.answer(to_users, equations)
+        fitted = users.under_ids(users.solve(to_users, equations)), ads.under_ids(ad_vectors)
+        written = concurrently(ratings.sparkSession, *[partial(materialize, f) for f in fitted])
+    return Factors(*written, settings.rank)
+
+
+def _weights(settings: AlsSettings, n_ratings: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What a rated pair weighs in the matrix, the right side and the ridge of ``solve_vectors``."""
+    if not settings.implicit:
+        return n_ratings, n_ratings, settings.reg_param * n_ratings
+    weight = settings.alpha * np.log2(1 + n_ratings)
+    return weight, 1 + weight, np.full(len(n_ratings), settings.reg_param)
 
 
 def solve_vectors(
@@ -132,7 +154,9 @@ def with_prediction(pairs: DataFrame, factors: Factors, how: str = "left") -> Da
     """Add ``user_factors``, ``ad_factors`` and ``prediction``; null where a vector is missing."""
     users = factors.users.selectExpr("uuid", "factors AS user_factors")
     ads = factors.ads.selectExpr("ad_id", "factors AS ad_factors")
-    both = lookup(lookup(pairs, users, "uuid", how), ads, "ad_id", how)
+    # The first vector is shuffled with its pair. Those of ads repeat more, so they compress better.
+    both = lookup(lookup(pairs, ads, "ad_id", how), users, "uuid", how)
+    both = both.select(*pairs.columns, "user_factors", "ad_factors")
     return both.withColumn("prediction", dot("user_factors", "ad_factors", factors.rank))
 
 

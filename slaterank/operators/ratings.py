@@ -13,6 +13,9 @@ from slaterank.operators.joins import lookup, pair_up, stack
 from slaterank.operators.ordering import with_dense_index, with_rank
 from slaterank.sources.scratch import materialize
 
+# Up to this many events of a display may each be joined to every one of its impressions.
+_FEW_EVENTS = 8
+
 
 def viewers(events: DataFrame) -> DataFrame:
     """``display_id`` and ``uuid`` of the events that have both."""
@@ -40,25 +43,36 @@ def attribute_clicks(impressions: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def rating_counts(impressions: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per rated pair of ``uuid`` and ``ad_id``, with its ``n_ratings``.
-
-    Repeated rows are counted before the join, so they multiply numbers rather than rows.
-    """
-    clicks = clicked_rows(impressions).groupBy("display_id", "ad_id")
-    seen_by = viewers(events).groupBy("display_id", "uuid")
-    matched = pair_up(
-        clicks.agg(F.count("*").alias("n_clicks")),
-        seen_by.agg(F.count("*").alias("n_events")),
-        ["display_id"],
-    )
-    return matched.groupBy("uuid", "ad_id").agg(F.expr("sum(n_clicks * n_events) AS n_ratings"))
+    """One row per rated pair of ``uuid`` and ``ad_id``, with its ``n_ratings``."""
+    matched = _showings(clicked_rows(impressions), events)
+    return matched.groupBy("uuid", "ad_id").agg(F.sum("n").alias("n_ratings"))
 
 
 def shown_pairs(impressions: DataFrame, events: DataFrame) -> DataFrame:
     """The distinct pairs of a user and an ad that was shown to that user."""
-    shown = impressions.select("display_id", "ad_id").distinct()
-    matched = pair_up(viewers(events).distinct(), shown, ["display_id"])
-    return matched.select("uuid", "ad_id").distinct()
+    return _showings(impressions, events).select("uuid", "ad_id").distinct()
+
+
+def _showings(impressions: DataFrame, events: DataFrame) -> DataFrame:
+    """Rows of ``uuid`` and ``ad_id``, each for ``n`` pairs of an impression and an event.
+
+    Most displays have few events and are joined as they are, in one shuffle. In the others,
+    repeated rows are counted before the join, so they multiply numbers rather than rows.
+    """
+    shown, seen_by = impressions.select("display_id", "ad_id"), viewers(events)
+    sizes = seen_by.groupBy("display_id").count()
+    crowded = materialize(sizes.where(F.col("count") > _FEW_EVENTS).drop("count"))
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        repeats = lookup(rows, crowded, "display_id", "left_semi").groupBy(*rows.columns)
+        return repeats.agg(F.count("*").alias(name))
+
+    few = lookup(shown, lookup(seen_by, crowded, "display_id", "left_anti"), "display_id", "inner")
+    few = few.selectExpr("uuid", "ad_id", "1L AS n")
+    if crowded.isEmpty():
+        return few
+    many = pair_up(counted(seen_by, "n_events"), counted(shown, "n_rows"), ["display_id"])
+    return few.unionByName(many.selectExpr("uuid", "ad_id", "n_rows * n_events AS n"))
 
 
 def unobserved(pairs: DataFrame, ratings: DataFrame) -> DataFrame:

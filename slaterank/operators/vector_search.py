@@ -165,6 +165,8 @@ def _visit(visits: DataFrame, items: DataFrame, rank: int) -> DataFrame:
     """For each visit, the chunk's ``wanted`` best items, as far as they score above the floor."""
     chunk = ["cell", "chunk"]
     lanes = visits.groupBy(*chunk).agg(F.ceil(F.count("*") / _VISITS_PER_LANE).alias("n_lanes"))
+    # Unless Spark knows how small this table is, it shuffles every visit just to look up its lanes.
+    lanes = materialize(lanes)
     own_lane = F.pmod(F.xxhash64("query_id"), F.col("n_lanes")).alias("lane")
     every_lane = F.expr("explode(sequence(0L, n_lanes - 1))").alias("lane")
     requests = ["query_id", "vector", "wanted", "floor"]

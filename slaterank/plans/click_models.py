@@ -15,7 +15,7 @@ from slaterank.operators.prior import fit_beta_prior
 from slaterank.operators.ranking import rank_all_ads
 from slaterank.operators.splitting import Split
 from slaterank.operators.summaries import one_row
-from slaterank.plans.inputs import CLICK_COLUMNS, Tables
+from slaterank.plans.inputs import CLICK_COLUMNS, Tables, in_small_tasks
 
 
 def click_model_scores(
@@ -38,6 +38,7 @@ def click_model_scores(
     return rank_all_ads(scored.select("display_id", "ad_id", "probability"), "probability")
 
 
+@in_small_tasks
 def ad_choice_strengths(spark: SparkSession, folder: str, *, iterations: int = 10) -> DataFrame:
     """Score ads by how often they win a display, given how many and how strong their rivals are."""
     return choice_strengths(contests(Tables(spark, folder).impressions()), iterations)

@@ -17,7 +17,7 @@ from slaterank.operators.ranking import score_impressions
 from slaterank.operators.splitting import Split, labelled_sets, with_display_day
 from slaterank.operators.summaries import aggregate_cases
 from slaterank.parameters import CUTOFF, HOLDOUT, REG, SCORE_DECIMALS, SEED, check_at_least
-from slaterank.plans.inputs import CLICK_COLUMNS, Tables
+from slaterank.plans.inputs import CLICK_COLUMNS, Tables, in_small_tasks
 from slaterank.sources.scratch import materialize
 
 
@@ -105,6 +105,7 @@ def cross_validate_ctr(
     return mean_average_precision(average_precision(scored, k, keep=["fold"]), k, by=["fold"])
 
 
+@in_small_tasks
 def daily_backtest(
     spark: SparkSession, folder: str, *, reg: float = REG, k: int = CUTOFF
 ) -> DataFrame:
@@ -130,6 +131,7 @@ def daily_backtest(
     return mean_average_precision(precisions, k, by=["shown_day"]).join(cold, "shown_day")
 
 
+@in_small_tasks
 def recency_sweep(
     spark: SparkSession,
     folder: str,

@@ -23,6 +23,7 @@ from slaterank.operators.joins import lookup, stack
 from slaterank.operators.metrics import average_precision, mean_average_precision
 from slaterank.operators.profiles import display_context
 from slaterank.operators.ranking import rank_all_ads, score_impressions
+from slaterank.operators.rating_blocks import Side, in_blocks
 from slaterank.operators.ratings import rating_counts, shown_pairs, unobserved
 from slaterank.operators.splitting import Split
 from slaterank.operators.summaries import side_by_side
@@ -105,16 +106,17 @@ def als_parameter_search(
         partial(materialize, split.validation(tables.impressions()).select(*CLICK_COLUMNS)),
     )
 
-    def trial(rank: int, reg_param: float) -> DataFrame:
-        factors = fit_factors(ratings, AlsSettings(rank, iterations, reg_param))
+    def trial(blocks: tuple[Side, Side], rank: int, reg_param: float) -> DataFrame:
+        factors = fit_factors(ratings, AlsSettings(rank, iterations, reg_param), blocks)
         scored = score_impressions(validation, completed_rating_means(ratings, factors))
         quality = mean_average_precision(average_precision(scored, k), k)
         figures = side_by_side(quality, training_error(ratings, factors))
         tried = [F.lit(rank).alias("n_factors"), F.lit(reg_param).alias("reg_param")]
         return materialize(figures.select(*tried, "n_displays", "train_rmse", f"map_at_{k}"))
 
-    trials = [partial(trial, *settings) for settings in product(ranks, reg_params)]
-    return stack(concurrently(spark, *trials))
+    with in_blocks(ratings, max(ranks)) as blocks:
+        trials = [partial(trial, blocks, *settings) for settings in product(ranks, reg_params)]
+        return stack(concurrently(spark, *trials))
 
 
 def implicit_personal_ranking(

@@ -1,6 +1,8 @@
 """The inputs that jobs find in their folder, in the shapes in which they use them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,7 @@ from slaterank.operators.profiles import ad_profiles, first_record_per_key
 from slaterank.operators.ranking import score_impressions
 from slaterank.operators.ratings import rating_counts
 from slaterank.operators.splitting import Split, usable_impressions
+from slaterank.session import sized_session
 from slaterank.sources import feeds
 from slaterank.sources.scratch import materialize
 from slaterank.sources.stored import StoredTable
@@ -23,6 +26,21 @@ CLICK_COLUMNS = ("display_id", "ad_id", "clicked")
 VIEWER_COLUMNS = ("display_id", "uuid")
 
 
+def in_small_tasks(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Give a job that groups or sorts the whole click log more tasks, not larger ones, as it grows.
+
+    The result belongs to the caller's session either way.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, folder: str, **options: object) -> DataFrame:
+        session = sized_session(spark, read_table(spark, folder, "ad_impressions").count())
+        result = job(session, folder, **options)
+        return result if session is spark else materialize(result, spark)
+
+    return run
+
+
 @dataclass(frozen=True)
 class Tables:
     """The typed logs and catalogues."""

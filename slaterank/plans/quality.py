@@ -12,7 +12,7 @@ from slaterank.operators.personal import landings
 from slaterank.operators.profiling import account_for_lines, count_values, drift, profile_columns
 from slaterank.operators.summaries import labelled, named_figures
 from slaterank.plans.console import Console
-from slaterank.plans.inputs import Delivery, Tables
+from slaterank.plans.inputs import Delivery, Tables, in_small_tasks
 from slaterank.session import concurrently
 from slaterank.sources import feeds
 from slaterank.sources.scratch import materialize
@@ -135,6 +135,7 @@ def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     return stack(named_figures(summary, "check_name") for summary in summaries)
 
 
+@in_small_tasks
 def display_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """Count displays by their numbers of rows and clicks, which bound what rankings can reach."""
     impressions = Tables(spark, folder).impressions()

@@ -17,7 +17,7 @@ from slaterank.operators.factorization import (
 )
 from slaterank.operators.splitting import Split
 from slaterank.parameters import CUTOFF, NEIGHBOURS, REG
-from slaterank.plans.inputs import CLICK_COLUMNS, VIEWER_COLUMNS, Delivery, Tables
+from slaterank.plans.inputs import CLICK_COLUMNS, VIEWER_COLUMNS, Delivery, Tables, in_small_tasks
 from slaterank.sources import feeds
 from slaterank.sources.scratch import materialize
 
@@ -216,14 +216,17 @@ def als_fit(
     return fit_factors(Tables(spark, folder).ratings(split), als).as_table()
 
 
+@in_small_tasks
 def als_predict(
     spark: SparkSession, folder: str, *, split: Split = Split(), als: AlsSettings = AlsSettings()
 ) -> DataFrame:
     """The predicted rating of each shown but unrated training pair that the model can score."""
-    factors = fit_factors(Tables(spark, folder).ratings(split), als)
-    return _shown_predictions(spark, folder, split, factors)
+    tables = Tables(spark, folder)
+    rated = tables.ratings(split)
+    return _shown_predictions(tables, split, rated, fit_factors(rated, als))
 
 
+@in_small_tasks
 def completed_ratings(
     spark: SparkSession, folder: str, *, split: Split = Split(), als: AlsSettings = AlsSettings()
 ) -> DataFrame:
@@ -236,6 +239,7 @@ def completed_ratings(
     )
 
 
+@in_small_tasks
 def mean_rating_per_ad(
     spark: SparkSession, folder: str, *, split: Split = Split(), als: AlsSettings = AlsSettings()
 ) -> DataFrame:
@@ -244,9 +248,10 @@ def mean_rating_per_ad(
     ``score`` is that mean, of ``n_completed`` values. ``shown_score`` is the mean of just the
     ``n_shown`` values that ``completed_ratings`` lists.
     """
-    rated = Tables(spark, folder).ratings(split)
+    tables = Tables(spark, folder)
+    rated = tables.ratings(split)
     factors = fit_factors(rated, als)
-    shown = _shown_predictions(spark, folder, split, factors).groupBy("ad_id")
+    shown = _shown_predictions(tables, split, rated, factors).groupBy("ad_id")
     sums = shown.agg(F.count("*").alias("n"), F.sum("prediction").alias("total"))
     both = completed_rating_means(rated, factors).join(sums, "ad_id", "left").fillna(0)
     return both.selectExpr(
@@ -256,10 +261,10 @@ def mean_rating_per_ad(
 
 
 def _shown_predictions(
-    spark: SparkSession, folder: str, split: Split, factors: Factors
+    tables: Tables, split: Split, rated: DataFrame, factors: Factors
 ) -> DataFrame:
-    pairs = unobserved_pairs(spark, folder, split=split, shown_only=True)
-    return predict(pairs, factors).select("uuid", "ad_id", "prediction")
+    shown = ratings.shown_pairs(split.train(tables.impressions()), tables.events())
+    return predict(ratings.unobserved(shown, rated), factors).select("uuid", "ad_id", "prediction")
 
 
 def als_scores(

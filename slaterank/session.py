@@ -1,5 +1,6 @@
 """Starting a Spark session, and running independent actions on it side by side."""
 
+import math
 import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -45,6 +46,14 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# A log row takes about 6 bytes in a file and 12 in a shuffle, but 200 in hash tables and sorts.
+ROWS_PER_TASK = 2_000_000
+_BYTES_PER_ROW = {
+    "spark.sql.files.maxPartitionBytes": 8,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 12,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 16,
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -75,6 +84,31 @@ def task_count(spark: SparkSession) -> int:
     return min(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
 
 
+def sized_session(spark: SparkSession, n_rows: int) -> SparkSession:
+    """A session in which a task gets about ``ROWS_PER_TASK`` of ``n_rows`` narrow rows at most.
+
+    That is ``spark`` itself if it divides them finely enough, and otherwise a copy of it with
+    smaller tasks. The settings of ``spark``, which other jobs may be using, stay as they are.
+    """
+    n_tasks, context = math.ceil(n_rows / ROWS_PER_TASK), spark.sparkContext
+    if n_tasks <= min(shuffle_partitions(spark), context.defaultParallelism):
+        return spark
+    as_bytes = context._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    changes = {
+        key: str(size * ROWS_PER_TASK)
+        for key, size in _BYTES_PER_ROW.items()
+        if as_bytes(spark.conf.get(key)) > size * ROWS_PER_TASK
+    }
+    if n_tasks > shuffle_partitions(spark):
+        changes["spark.sql.shuffle.partitions"] = str(n_tasks)
+    if not changes:
+        return spark
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | changes).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def release_native_memory(spark: SparkSession) -> None:
     """Have the session's JVM hand the native memory that it has freed back to the system.
 

@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slaterank.session import is_local, release_native_memory
+from slaterank.session import is_local, release_native_memory, sized_session
 from slaterank.sources import files
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -54,18 +54,22 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or scratch_path(spark, "output")
 
 
-def materialize(df: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def materialize(
+    df: DataFrame, session: SparkSession | None = None, *, sized: bool = False
+) -> DataFrame:
     """Compute ``df`` once, for a result that several steps read or that a loop builds on.
 
     The rows are written as Parquet and read back, in ``session`` if one is given. That cuts the
     lineage as a checkpoint does, and also lets later steps prune columns and plan their joins from
-    the table's true size.
+    the table's true size. With ``sized``, they are read in a ``sized_session`` for their number.
     """
     session = session or df.sparkSession
     path = scratch_path(session, "step")
     with _freeing_shuffles(df.sparkSession):
         df.write.parquet(path)
     release_native_memory(session)
+    if sized:
+        session = sized_session(session, session.read.schema(df.schema).parquet(path).count())
     return session.read.schema(df.schema).parquet(path)
 
 

@@ -10,7 +10,7 @@ is. The commit takes the place of those numbered ``first`` and above.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from slaterank.operators.joins import lookup
 from slaterank.sources import files
+from slaterank.sources.scratch import materialize
 
 COMMITS_PER_MERGE = 16
 
@@ -84,6 +85,22 @@ class StoredTable:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         return self._combine(self._current_commits())
 
+    def read_in_full(self) -> DataFrame:
+        """The rows of ``read``, for a caller that needs them all.
+
+        It first finds the keys that were written more than once, and shuffles only their rows.
+        """
+        commits = self._current_commits()
+        rows = self._scan(commits)
+        if len(commits) < 2 or not commits[-1].key or "commit" not in rows.columns:
+            return rows.drop("commit")
+        key = commits[-1].key
+        spans = rows.groupBy(*key).agg((F.min("commit") < F.max("commit")).alias("_rewritten"))
+        rewritten = materialize(spans.where("_rewritten").select(F.struct(*key).alias("_key")))
+        same_key = F.struct(*key) == F.col("_key")
+        newest = self._combine(commits, lambda some: some.join(rewritten, same_key, "left_semi"))
+        return rows.join(rewritten, same_key, "left_anti").drop("commit").unionByName(newest)
+
     def read_tag(self, tag: str) -> DataFrame:
         """The rows of the write with this tag."""
         return self._combine(self._tagged(tag))
@@ -94,12 +111,18 @@ class StoredTable:
         The range of the first of these columns is pushed into the scan. Where its values rise over
         time, a batch therefore reads recent files only, however long the table's history is.
         """
-        on, stored = list(on or self.key), self.read()
-        if not self.exists():
-            return stored
+        on, commits = list(on or self.key), self._current_commits()
+        if not commits:
+            return self._combine(commits)
         lowest, highest = rows.agg(F.min(on[0]), F.max(on[0])).first()
-        nearby = stored.where(F.col(on[0]).between(lowest, highest))
-        return lookup(nearby, rows.select(*on).distinct(), on, "left_semi")
+
+        def matching(stored: DataFrame) -> DataFrame:
+            nearby = stored.where(F.col(on[0]).between(lowest, highest))
+            return lookup(nearby, rows.select(*on).distinct(), on, "left_semi")
+
+        if set(on) <= set(commits[-1].key):
+            return self._combine(commits, matching)
+        return matching(self._combine(commits))
 
     def _merge_recent_commits(self) -> None:
         """Merge the newest commits whenever enough of them stand for about as many writes each.
@@ -114,12 +137,15 @@ class StoredTable:
             in_key_order = merged.repartitionByRange(*self.key) if self.key else merged
             self._write(in_key_order, tag="", first=recent[0].first)
 
-    def _combine(self, commits: list[_Commit]) -> DataFrame:
+    def _combine(
+        self, commits: list[_Commit], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The newest rows of each key. ``narrow`` may drop whole keys before they are compared."""
         if len(commits) < 2 or not commits[-1].key:
-            return self._scan(commits).drop("commit")
+            return narrow(self._scan(commits)).drop("commit")
         # The oldest commit is usually the bulk of the table, so it stays out of the window.
-        key, changes = commits[-1].key, self._scan(commits[1:])
-        untouched = self._scan(commits[:1]).join(changes.select(*key), key, "left_anti")
+        key, changes = commits[-1].key, narrow(self._scan(commits[1:]))
+        untouched = narrow(self._scan(commits[:1])).join(changes.select(*key), key, "left_anti")
         if len(commits) > 2:
             age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("commit")))
             changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -52,7 +52,7 @@ def run_batches(
         # Handlers read a batch several times, and in the caller's session, because the stream's
         # own may have adaptive execution switched off.
         with temporary_scratch(stream.sparkSession):
-            handle(Batch(materialize(prepare(rows), stream.sparkSession), number))
+            handle(Batch(materialize(prepare(rows), stream.sparkSession, sized=True), number))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (

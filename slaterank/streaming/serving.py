@@ -142,23 +142,22 @@ def stream_refit_and_rank(
         scores = completed_rating_means(ratings, fit_factors(ratings, als))
         models.add(scores.selectExpr(f"{batch.number} AS model_no", "ad_id", "score"), batch.tag)
 
-    def with_model_no(shown: DataFrame) -> DataFrame:
-        newest = models.read().agg(F.max("model_no")).first()[0] or 0
-        met = rankings.read_matching(shown).where("rank_no = 1").select("display_id", "model_no")
-        return materialize(lookup(shown, met, "display_id").fillna({"model_no": newest}))
-
     def serve(batch: Batch) -> None:
         refit_is_due = batch.number > 0 and (batch.number - 1) % refit_every == 0
         if refit_is_due and not models.has(batch.tag):
             refit(batch)
-        shown = with_model_no(usable_impressions(batch.rows))
-        oldest_in_use = shown.agg(F.min("model_no")).first()[0]
+        shown = usable_impressions(batch.rows)
+        met = rankings.read_matching(shown).where("rank_no = 1").select("display_id", "model_no")
+        met = materialize(met)
+        newest = models.read().agg(F.max("model_no")).first()[0] or 0
+        oldest_in_use = met.agg(F.coalesce(F.min("model_no"), F.lit(newest))).first()[0]
         scores = models.read().where(F.col("model_no") >= oldest_in_use)
-        _revise(rankings, score_impressions(shown, scores, on=["model_no", "ad_id"]), k, batch)
+        shown = lookup(shown, met, "display_id").fillna({"model_no": newest})
+        _revise(rankings, score_impressions(shown, scores, on=["model_no", "ad_id"]), k, batch, met)
         log.add(stack([clicked_rows(batch.rows), viewers(batch.rows)]), batch.tag)
 
     run_batches("refitted_rankings", both, serve, output, pace)
-    return rankings.read().select(*_POSITION, "model_no")
+    return rankings.read_in_full().select(*_POSITION, "model_no")
 
 
 def _freeze(scores: DataFrame, output: str, name: str) -> DataFrame:
@@ -173,11 +172,16 @@ def _ranking_table(spark: SparkSession, output: str, name: str, *more_columns: s
     return StoredTable(spark, files.join(output, name), key=["display_id"], schema=schema)
 
 
-def _revise(rankings: StoredTable, scored: DataFrame, k: int, batch: Batch) -> None:
-    """Replace the stored rankings of the displays that the batch has new rows for."""
-    stored = rankings.read_matching(batch.rows).drop("rank_no")
+def _revise(
+    rankings: StoredTable, scored: DataFrame, k: int, batch: Batch, met: DataFrame | None = None
+) -> None:
+    """Replace the stored rankings of the displays that the batch has new rows for.
+
+    ``met`` lists those of them that have a stored ranking, if the caller knows.
+    """
+    stored = rankings.read_matching(batch.rows if met is None else met).drop("rank_no")
     new = with_click_flag(scored).select(*stored.columns)
-    rankings.add(top_positions(stored.unionByName(new), k), batch.tag)
+    rankings.add(top_positions(new.unionByName(stored), k), batch.tag)
 
 
 def _precisions(new_rows: DataFrame, known: DataFrame, positions: DataFrame, k: int) -> DataFrame:

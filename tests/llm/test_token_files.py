@@ -54,7 +54,8 @@ def test_the_files_hold_the_librarys_ids_in_order(spark, mixed, library_ids, tmp
     for doc_id, ids in zip(texts, library_ids(VOCABULARY, texts.values())):
         expected.append((doc_id, len(stream), len(ids), crc32(np.array(ids, "<u4"))))
         stream += ids
-    assert_same_rows(jobs.token_files(spark, mixed, str(tmp_path / "a b")).collect(), expected)
+    written = jobs.token_files(spark, mixed, output=str(tmp_path / "a b"))
+    assert_same_rows(written.collect(), expected)
 
     paths = sorted(tmp_path.glob("a b/tokens/*.s8b"))
     assert [id_ for path in paths for *_, ids in read_frames(str(path)) for id_ in ids] == stream

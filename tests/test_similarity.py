@@ -101,6 +101,23 @@ def test_a_hundred_overlapping_robots_add_a_bounded_number_of_candidates(spark,
     assert sum(counted) <= n_ads * 5 * page
 
 
+def test_pairs_without_a_chance_are_dropped_in_every_lane(spark, monkeypatch):
+    counted, complete = [], co_clicks._with_all_shared
+
+    def count_and_complete(pairs, bit_sets):
+        counted.append(pairs.count())
+        return complete(pairs, bit_sets)
+
+    monkeypatch.setattr(co_clicks, "_with_all_shared", count_and_complete)
+    monkeypatch.setattr(co_clicks, "_CLICKERS_PER_LANE", 15)
+    rng, n_ads = random.Random(4), 400
+    # An ad meets some 200 others.
+    rows = [(f"user{user}", ad) for user in range(300) for ad in rng.sample(range(n_ads), 20)]
+    actual = co_clicks.co_click_neighbours(frame(spark, CLICK, rows), n=3)
+    assert_same_rows(actual.collect(), co_clicks_by_all_pairs(rows, 3, 2))
+    assert sum(counted) <= n_ads * 12
+
+
 def test_two_users_who_click_everything_are_not_paired_up(spark):
     clicks = spark.range(50_000).selectExpr("explode(array('one', 'other')) AS uuid", "id AS ad_id")
     counts = co_clicks.co_click_neighbours(clicks, n=2).groupBy("neighbour_id").count()

@@ -12,7 +12,7 @@ from slaterank.session import concurrently
 from slaterank.sources import scratch, stored
 from slaterank.sources.stored import StoredTable
 from tests.builders import frame
-from tests.compare import assert_same_rows, executed_plan
+from tests.compare import assert_same_rows, executed_plan, shuffled_bytes
 
 SCHEMA = "id bigint, value string"
 
@@ -136,3 +136,16 @@ def test_local_mode_makes_do_with_a_temporary_folder():
     context = Mock(master="local[2]", **{"getCheckpointDir.return_value": None})
     scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     assert Path(context.setCheckpointDir.call_args.args[0]).is_dir()
+
+
+def test_a_full_read_shuffles_only_the_rows_of_rewritten_keys(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    table = table_at(spark, tmp_path, key=["id"])
+    for write in range(3):
+        rows = spark.range(write * 20_000, (write + 1) * 20_000 + 100)
+        value = f"md5(concat(id, '-', {write})) AS value"
+        table.add(rows.selectExpr("nullif(id DIV 100, 200) AS id", value), f"write_{write}")
+    before = shuffled_bytes(spark)
+    in_full = table.read_in_full().toArrow().sort_by("value")
+    assert shuffled_bytes(spark) - before < in_full.nbytes / 10
+    assert in_full == table.read().toArrow().sort_by("value")

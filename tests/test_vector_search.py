@@ -5,6 +5,7 @@ import pytest
 
 from slaterank.operators import vector_search
 from tests.builders import frame
+from tests.compare import executed_plan
 
 RANK, K = 4, 5
 
@@ -71,3 +72,12 @@ def test_a_query_visits_hardly_more_chunks_of_a_far_larger_catalogue(spark, monk
         items = frame(spark, "item_id bigint, vector array<double>", enumerate(vectors))
         vector_search.top_products(queries, items, excluded, K, RANK)
     assert n_visits[32_000] < 1.5 * n_visits[2000]
+
+
+def test_visits_find_their_lanes_without_a_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    place = "int(id % 5) AS cell", "0 AS chunk", "array(double(id)) AS vector"
+    visits = spark.range(50_000).selectExpr(*place, "id AS query_id", "1 AS wanted", "0D AS floor")
+    items = spark.range(50).selectExpr(*place, "id AS item_id")
+    plan = executed_plan(vector_search._visit(visits, items, rank=1))
+    assert plan.count("Exchange hashpartitioning") == 2
