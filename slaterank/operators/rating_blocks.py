@@ -214,8 +214,21 @@ def _pack_tile(ratings: pa.Table) -> pa.Table:
 
 def _row(address: dict[str, pa.Scalar], arrays: dict[str, np.ndarray]) -> pa.Table:
     columns = {name: pa.repeat(value, 1) for name, value in address.items()}
-    return pa.table(columns | {name: [array.tobytes()] for name, array in arrays.items()})
+    return pa.table(columns | {name: [_compressed(array)] for name, array in arrays.items()})
+
+
+def _compressed(array: np.ndarray) -> bytes:
+    """The first bytes of all entries, then their second bytes and so on, compressed without loss.
+
+    Signs, exponents and high bytes vary little, but a compressor sees that only side by side.
+    """
+    planes = np.frombuffer(array.tobytes(), np.uint8).reshape(-1, array.itemsize).T
+    return b"".join(pa.compress(plane.copy(), "zstd", asbytes=True) for plane in planes)
 
 
 def _arrays(column: pa.ChunkedArray, dtype: np.dtype | str = "<f8") -> list[np.ndarray]:
-    return [np.frombuffer(value.as_buffer(), dtype) for value in column]
+    """The arrays that ``_row`` put into a column, flattened."""
+    width = np.dtype(dtype).itemsize
+    streams = (pa.input_stream(value.as_buffer(), "zstd") for value in column)
+    planes = (np.frombuffer(stream.read(), np.uint8).reshape(width, -1) for stream in streams)
+    return [one.T.ravel().view(dtype) for one in planes]

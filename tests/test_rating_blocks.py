@@ -51,3 +51,12 @@ def test_a_fit_shuffles_less_than_a_vector_per_rating_and_half_step(spark, confi
     before = shuffled_bytes(spark)
     fit_factors(ratings, AlsSettings(rank=10, iterations=3))
     assert shuffled_bytes(spark) - before < 40_000 * 80 * 6
+
+
+def test_a_message_is_smaller_than_its_vectors_and_loses_no_bit_of_them():
+    vectors = np.random.default_rng(4).normal(size=(5000, 5))
+    vectors[0] = np.nan, np.inf, -0.0, 5e-324, 1e308
+    message = rating_blocks._row({}, {"vectors": vectors, "sums": np.zeros((0, 21))})
+    assert message.nbytes < 0.92 * vectors.nbytes
+    assert rating_blocks._arrays(message["vectors"])[0].tobytes() == vectors.tobytes()
+    assert rating_blocks._arrays(message["sums"])[0].size == 0
