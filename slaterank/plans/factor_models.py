@@ -127,9 +127,10 @@ def implicit_personal_ranking(
     ``known`` says whether the user and the ad both have a training click; if not, the score is 0.
     """
     tables = Tables(spark, folder)
-    impressions = tables.impressions()
-    users = materialize(display_context(tables.events(), "uuid"))
-    factors = fit_factors(materialize(rating_counts(split.train(impressions), users)), als)
+    impressions, events = tables.impressions(), tables.events()
+    raters = materialize(display_context(split.train(events), "uuid"))
+    factors = fit_factors(materialize(rating_counts(split.train(impressions), raters)), als)
+    users = display_context(split.validation(events), "uuid")
     shown = split.validation(impressions).select("display_id", "ad_id").distinct()
     scored = with_prediction(lookup(shown, users, "display_id"), factors).select(
         "display_id",

@@ -2,12 +2,14 @@
 
 from collections import Counter, defaultdict
 from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from slaterank.operators import factorization
 from slaterank.operators.factorization import AlsSettings
+from slaterank.operators.splitting import Split
 from slaterank.plans import evaluation, factor_models, inputs_sql, loading, steps, steps_sql
 from slaterank.plans.inputs import Tables
 from slaterank.session import concurrently
@@ -236,6 +238,14 @@ def test_personal_rankings_cover_every_held_out_ad_once(spark, awkward):
     assert checked_personal_scores(spark, awkward)
 
 
+def test_personal_rankings_keep_held_out_events_out_of_training(spark, awkward, monkeypatch):
+    monkeypatch.setattr(factor_models, "rating_counts", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        factor_models.implicit_personal_ranking(spark, awkward)
+    _, events = factor_models.rating_counts.call_args.args
+    assert events.count() == Split().train(events).count() > 0
+
+
 def test_personal_scores_favour_the_ads_that_get_clicked(spark, medium):
     assert share_of_pairs_won(checked_personal_scores(spark, medium)) > 0.55
 
