@@ -1,6 +1,6 @@
 """Putting tables together, in ways that stay balanced when one key dominates."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from slaterank.sources.scratch import materialize
 
 ROWS_PER_LANE = 256
+_SIEVE_WORDS = 2**19  # of 64 bits; bounds what every executor receives
 
 
 def lookup(
@@ -47,6 +48,26 @@ def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
     return lookup(dealt, copied, [*keys, "_lane"], "inner").drop("_lane")
 
 
+def sieve(keys: DataFrame) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
+    """A function that parts rows into those that may have one of ``keys`` and those that do not.
+
+    It shuffles none of the rows, even when ``keys`` are too many to broadcast: only a bit set of
+    their hashes travels. More keys let more other rows into the first part, but rows with equal
+    keys always stay together. The rows need the columns of ``keys``, with the same types.
+    """
+    digest = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.expr("1L"), digest.bitwiseAND(63).cast("int"))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    words = F.broadcast(materialize(words))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+
+    def sift(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return rows.join(words, is_set, "left_semi"), rows.join(words, is_set, "left_anti")
+
+    return sift
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. Columns that a frame lacks are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slaterank.operators.joins import lookup
+from slaterank.operators.joins import lookup, sieve
 from slaterank.sources import files
-from slaterank.sources.scratch import materialize
 
 COMMITS_PER_MERGE = 16
 
@@ -88,7 +87,7 @@ class StoredTable:
     def read_in_full(self) -> DataFrame:
         """The rows of ``read``, for a caller that needs them all.
 
-        It first finds the keys that were written more than once, and shuffles only their rows.
+        It first finds the keys that were written more than once, and shuffles hardly any others.
         """
         commits = self._current_commits()
         rows = self._scan(commits)
@@ -96,28 +95,33 @@ class StoredTable:
             return rows.drop("commit")
         key = commits[-1].key
         spans = rows.groupBy(*key).agg((F.min("commit") < F.max("commit")).alias("_rewritten"))
-        rewritten = materialize(spans.where("_rewritten").select(F.struct(*key).alias("_key")))
-        same_key = F.struct(*key) == F.col("_key")
-        newest = self._combine(commits, lambda some: some.join(rewritten, same_key, "left_semi"))
-        return rows.join(rewritten, same_key, "left_anti").drop("commit").unionByName(newest)
+        sift = sieve(spans.where("_rewritten").select(*key))
+        _, written_once = sift(rows.drop("commit"))
+        return written_once.unionByName(self._combine(commits, lambda some: sift(some)[0]))
 
     def read_tag(self, tag: str) -> DataFrame:
         """The rows of the write with this tag."""
         return self._combine(self._tagged(tag))
 
-    def read_matching(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    def read_matching(
+        self, rows: DataFrame, on: Sequence[str] = (), *, scattered: bool = False
+    ) -> DataFrame:
         """The stored rows whose key, or whose columns ``on``, also occur in ``rows``.
 
         The range of the first of these columns is pushed into the scan. Where its values rise over
         time, a batch therefore reads recent files only, however long the table's history is.
+        Where they are ``scattered`` over it, a ``sieve`` keeps most other rows out of the shuffle.
         """
         on, commits = list(on or self.key), self._current_commits()
         if not commits:
             return self._combine(commits)
         lowest, highest = rows.agg(F.min(on[0]), F.max(on[0])).first()
+        sift = sieve(rows.to(self._scan(commits).select(*on).schema)) if scattered else None
 
         def matching(stored: DataFrame) -> DataFrame:
             nearby = stored.where(F.col(on[0]).between(lowest, highest))
+            if sift:
+                nearby, _ = sift(nearby)
             return lookup(nearby, rows.select(*on).distinct(), on, "left_semi")
 
         if set(on) <= set(commits[-1].key):

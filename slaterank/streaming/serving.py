@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slaterank.functions.rates import is_click, summed
 from slaterank.operators.ctr import clicked_rows, ctr_scores
 from slaterank.operators.factorization import AlsSettings, completed_rating_means, fit_factors
-from slaterank.operators.joins import lookup, stack
+from slaterank.operators.joins import lookup, sieve, stack
 from slaterank.operators.metrics import number_hits
 from slaterank.operators.ranking import score_impressions, top_positions, with_click_flag
 from slaterank.operators.ratings import rating_counts, viewers
@@ -152,7 +152,8 @@ def stream_refit_and_rank(
         newest = models.read().agg(F.max("model_no")).first()[0] or 0
         oldest_in_use = met.agg(F.coalesce(F.min("model_no"), F.lit(newest))).first()[0]
         scores = models.read().where(F.col("model_no") >= oldest_in_use)
-        shown = lookup(shown, met, "display_id").fillna({"model_no": newest})
+        maybe_late, fresh = sieve(met.to(shown.select("display_id").schema))(shown)
+        shown = stack([lookup(maybe_late, met, "display_id"), fresh]).fillna({"model_no": newest})
         _revise(rankings, score_impressions(shown, scores, on=["model_no", "ad_id"]), k, batch, met)
         log.add(stack([clicked_rows(batch.rows), viewers(batch.rows)]), batch.tag)
 
@@ -179,7 +180,8 @@ def _revise(
 
     ``met`` lists those of them that have a stored ranking, if the caller knows.
     """
-    stored = rankings.read_matching(batch.rows if met is None else met).drop("rank_no")
+    displays = batch.rows if met is None else met
+    stored = rankings.read_matching(displays, scattered=met is not None).drop("rank_no")
     new = with_click_flag(scored).select(*stored.columns)
     rankings.add(top_positions(new.unionByName(stored), k), batch.tag)
 

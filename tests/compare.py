@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB statements and with plain Python rows."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import groupby
 from pathlib import Path
 
@@ -37,6 +39,19 @@ def shuffled_bytes(spark: SparkSession) -> int:
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that afterwards holds the number of rows that each stage of the block shuffled."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    earlier, counts = set(tracker.getJobIdsForGroup()), []
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    runs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = filter(tracker.getStageInfo, {stage for run in runs for stage in run.stageIds})
+    counts += [context.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in stages]
+
+
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     """Same column names, same scalar types, and the same rows in any order."""
     with connect(folder) as connection:

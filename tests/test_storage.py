@@ -12,7 +12,7 @@ from slaterank.session import concurrently
 from slaterank.sources import scratch, stored
 from slaterank.sources.stored import StoredTable
 from tests.builders import frame
-from tests.compare import assert_same_rows, executed_plan, shuffled_bytes
+from tests.compare import assert_same_rows, executed_plan, shuffled_bytes, shuffled_rows
 
 SCHEMA = "id bigint, value string"
 
@@ -149,3 +149,17 @@ def test_a_full_read_shuffles_only_the_rows_of_rewritten_keys(spark, tmp_path, c
     in_full = table.read_in_full().toArrow().sort_by("value")
     assert shuffled_bytes(spark) - before < in_full.nbytes / 10
     assert in_full == table.read().toArrow().sort_by("value")
+
+
+def test_scattered_keys_are_read_without_shuffling_the_other_rows(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = table_at(spark, tmp_path, key=["id"])
+    table.add(spark.range(20_000).selectExpr("id DIV 100 AS id", "'old' AS value"), "old")
+    table.add(frame(spark, SCHEMA, [(0, "new"), (199, "new")]), "new")
+    keys = frame(spark, "id int", [(0,), (7,), (199,), (None,)])
+    with shuffled_rows(spark) as counts:
+        matching = table.read_matching(keys, scattered=True).collect()
+        in_full = table.read_in_full().collect()
+    assert max(counts) < 1000
+    assert sorted(matching) == [(0, "new"), *[(7, "old")] * 100, (199, "new")]
+    assert sorted(in_full) == sorted(table.read().collect())
