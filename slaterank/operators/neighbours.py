@@ -16,10 +16,12 @@ from slaterank.operators.ordering import top_k
 from slaterank.operators.profiles import ATTRIBUTES
 from slaterank.parameters import NEIGHBOURS, check_at_least
 from slaterank.session import task_count
+from slaterank.sources.scratch import materialize
 
 # The hash only speeds up sorting, which mostly goes by the first column. The rest is exact.
 _SET_KEY = ["set_hash", "attribute_set", *ATTRIBUTES]
 _SIZES = range(1, len(ATTRIBUTES) + 1)
+_NARROWEST = ("document_id", "campaign_id")
 
 
 def nearest_ads(targets: DataFrame, candidates: DataFrame, n: int = NEIGHBOURS) -> DataFrame:
@@ -99,8 +101,22 @@ def with_borrowed_scores(
     cold, warm = cold_and_warm(profiles, scores)
     if needed is not None:
         cold = cold.join(needed.select("ad_id").distinct(), "ad_id", "left_semi")
+    cold = materialize(cold)
+    neighbours = nearest_ads(cold, _without_unmatched_values(warm, cold), n)
     own = scores.select("ad_id", "score", F.lit(0).alias("n_neighbours"))
-    return own.unionByName(mean_of_neighbours(nearest_ads(cold, warm, n), scores))
+    return own.unionByName(mean_of_neighbours(neighbours, scores))
+
+
+def _without_unmatched_values(candidates: DataFrame, targets: DataFrame) -> DataFrame:
+    """Blank the narrowest attributes where no target has their value.
+
+    Such a value adds to nobody's matches, and each one less halves a candidate's sets.
+    """
+    for name in _NARROWEST:
+        values = targets.select(name, F.col(name).alias("_matched")).distinct()
+        marked = lookup(candidates, values, name)
+        candidates = marked.withColumn(name, F.col("_matched")).drop("_matched")
+    return candidates
 
 
 def _attribute_sets(profiles: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """From a click log to the quality of each scorer: split, learn, rank and measure."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -273,8 +274,7 @@ def scorer_leaderboard(
     """
     tables = Tables(spark, folder)
     counts, validation = tables.counts_and_validation(split)
-    train = split.train(tables.impressions())
-    scores = _scores_of_all_scorers(tables, train, counts, validation, reg, n, als)
+    scores = _scores_of_all_scorers(tables, split.train, counts, validation, reg, n, als)
     scorings = {name: F.zeroifnull(name) for name in _SCORERS}
     quality = compare_scorings(lookup(validation, scores, "ad_id"), scorings, "scorer", k)
 
@@ -310,17 +310,19 @@ def blend_scorers(
     """
     tables, for_weighing = Tables(spark, folder), is_for_weighing(weighing_share, split.seed)
     counts, validation = tables.counts_and_validation(split)
-    train = split.train(tables.impressions())
-    weighing, others = materialize(ad_counts(train.where(for_weighing))), train.where(~for_weighing)
+    weighing = materialize(ad_counts(split.train(tables.impressions()).where(for_weighing)))
 
-    def with_scores(rows: DataFrame, learning: DataFrame, its_counts: DataFrame) -> DataFrame:
+    def others(log: DataFrame) -> DataFrame:
+        return split.train(log).where(~for_weighing)
+
+    def with_scores(rows: DataFrame, learning: Callable, its_counts: DataFrame) -> DataFrame:
         scores = _scores_of_all_scorers(tables, learning, its_counts, rows, reg, n, als)
         return lookup(rows, scores, "ad_id").fillna(0.0, list(_SCORERS))
 
     examples, scored = concurrently(
         spark,
-        partial(with_scores, weighing, others, ad_counts(others)),
-        partial(with_scores, validation, train, counts),
+        partial(with_scores, weighing, others, ad_counts(others(tables.impressions()))),
+        partial(with_scores, validation, split.train, counts),
     )
     blend = fit_logistic(examples, _SCORERS)
     scorings = {**{name: F.col(name) for name in _SCORERS}, "blend": blend.log_odds()}
@@ -383,7 +385,7 @@ def _precisions_with_and_without_fallback(
 
 def _scores_of_all_scorers(
     tables: Tables,
-    train: DataFrame,
+    train: Callable[[DataFrame], DataFrame],
     counts: DataFrame,
     needed: DataFrame,
     reg: float,
@@ -392,7 +394,8 @@ def _scores_of_all_scorers(
 ) -> DataFrame:
     """One row per scored ad and a column per scorer, null where that scorer has no score.
 
-    ``counts`` are the ``ad_counts`` of ``train``, of which only the clicks are then read.
+    ``train`` keeps a log's rows of the displays to learn from. ``counts`` are the ``ad_counts`` of
+    their impressions, of which only the clicks are then read.
     """
 
     def by_clicks() -> DataFrame:
@@ -403,7 +406,7 @@ def _scores_of_all_scorers(
         return materialize(scores.select("ad_id", own.alias("ctr"), borrowed.alias("neighbours")))
 
     def by_factors() -> DataFrame:
-        ratings = materialize(rating_counts(train, tables.events()))
+        ratings = materialize(rating_counts(train(tables.impressions()), train(tables.events())))
         means = completed_rating_means(ratings, fit_factors(ratings, als))
         return means.select("ad_id", F.col("score").alias("als"))
 
