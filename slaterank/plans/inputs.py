@@ -65,8 +65,8 @@ class Tables:
 
     def ratings(self, split: Split | None = None) -> DataFrame:
         """The materialized rating counts of the whole log, or of a split's training displays."""
-        impressions = split.train(self.impressions()) if split else self.impressions()
-        return materialize(rating_counts(impressions, self.events()))
+        logs = self.impressions(), self.events()
+        return materialize(rating_counts(*(map(split.train, logs) if split else logs)))
 
     def serving_scores(self, published: str | None, reg: float) -> DataFrame:
         """The score table at the path ``published``, or else the whole log's smoothed rates."""

@@ -4,7 +4,8 @@ from unittest.mock import Mock
 
 from slaterank.operators import ratings
 from slaterank.operators.factorization import AlsSettings
-from slaterank.plans import steps
+from slaterank.operators.splitting import Split
+from slaterank.plans import inputs, steps
 from slaterank.sources.scratch import materialize
 from tests.builders import frame
 from tests.compare import assert_same_rows, executed_plan
@@ -34,3 +35,12 @@ def test_predictions_reuse_the_ratings_of_their_fit(spark, awkward, monkeypatch)
     monkeypatch.setattr(ratings, "clicked_rows", Mock(wraps=ratings.clicked_rows))
     steps.als_predict(spark, awkward, als=AlsSettings(iterations=1))
     assert ratings.clicked_rows.call_count == 1
+
+
+def test_training_ratings_join_the_events_of_training_displays_only(spark, awkward, monkeypatch):
+    monkeypatch.setattr(inputs, "rating_counts", Mock(wraps=ratings.rating_counts))
+    tables, split = inputs.Tables(spark, awkward), Split()
+    actual = tables.ratings(split).collect()
+    impressions, events = inputs.rating_counts.call_args.args
+    assert events.count() == split.train(tables.events()).count()
+    assert_same_rows(actual, ratings.rating_counts(impressions, tables.events()).collect())
