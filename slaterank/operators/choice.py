@@ -15,6 +15,7 @@ from slaterank.parameters import check_at_least
 from slaterank.sources.scratch import materialize
 
 _ADS_PER_ROW = 32
+_FREQUENT_ADS = 65_536  # bounds the strengths that every executor receives
 
 
 def contests(impressions: DataFrame) -> DataFrame:
@@ -55,5 +56,18 @@ def choice_strengths(contested: DataFrame, iterations: int = 10) -> DataFrame:
         )
         updated = totals.withColumn("strength", F.expr("(n_wins + 1) / (exposure + 1)"))
         strengths = materialize(updated.drop("exposure"))
-        rated = lookup(entries, strengths.select("ad_id", "strength"), "ad_id")
+        rated = _with_strength(entries, strengths)
     return strengths
+
+
+def _with_strength(entries: DataFrame, strengths: DataFrame) -> DataFrame:
+    """Add each ad's ``strength``. The entries of the most frequent ads get it where they lie.
+
+    Adaptive execution goes by bytes, and a dominant ad's entries compress too well for it to
+    split them in time.
+    """
+    most_contests = strengths.orderBy(F.desc("n_contests"), "ad_id").limit(_FREQUENT_ADS)
+    frequent = F.broadcast(most_contests.select("ad_id", "strength"))
+    others = entries.join(frequent, "ad_id", "left_anti")
+    others = lookup(others, strengths.select("ad_id", "strength"), "ad_id")
+    return entries.join(frequent, "ad_id").unionByName(others)

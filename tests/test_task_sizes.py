@@ -3,6 +3,7 @@
 import pytest
 
 from slaterank import session
+from slaterank.operators import choice
 from slaterank.plans import (
     click_models,
     click_models_sql,
@@ -12,7 +13,7 @@ from slaterank.plans import (
     quality_sql,
 )
 from slaterank.sources.tables import read_table
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows, shuffled_rows
 
 N_TASKS = 9
 
@@ -47,3 +48,20 @@ def test_the_rows_decide_the_number_of_tasks(spark, small, configure, monkeypatc
     stages = [tracker.getStageInfo(stage) for run in runs for stage in run.stageIds]
     assert N_TASKS in {stage.numTasks for stage in stages if stage}
     assert result.sparkSession is spark and session.shuffle_partitions(spark) == 2
+
+
+def test_the_contests_of_dominant_ads_are_not_gathered_by_ad(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(choice, "_FREQUENT_ADS", 2)
+    n = 2000
+    contested = spark.range(n).selectExpr("id display_id", "id winner", "array(-2, -1, id) ads")
+    with shuffled_rows(spark) as counts:
+        actual = choice.choice_strengths(contested, iterations=2).collect()
+    assert max(counts) < 3 * n
+
+    loser = winner = 1
+    for _ in range(2):
+        field = 2 * loser + winner
+        loser, winner = 1 / (1 + n / field), 2 / (1 + 1 / field)
+    expected = [(ad, n, 0, loser) if ad < 0 else (ad, 1, 1, winner) for ad in range(-2, n)]
+    assert_same_rows(actual, expected)
