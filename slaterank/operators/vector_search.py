@@ -3,7 +3,8 @@
 Items are grouped into *cells* of similar direction and length. A cell's direction, angular spread
 and longest vector bound what any of its items can score against a query. Each query visits its most
 promising cells, and the k-th best score found there becomes its *floor*. It then visits only the
-other cells whose bound is above the floor.
+other cells whose bound is above the floor. The spreads of many cells overlap, so a cell must also
+pass a second bound, from its border with the cell that is closest to the query.
 
 A visit is a row, shuffled to the items of its cell. Large cells are divided into chunks and the
 visitors of a popular chunk into lanes, so a task's matrix product has a bounded size.
@@ -36,7 +37,9 @@ class _Cells(NamedTuple):
     """One array entry per cell."""
 
     directions: np.ndarray
+    lengths: np.ndarray
     spreads: np.ndarray
+    shortest: np.ndarray
     longest: np.ndarray
     n_items: np.ndarray
     n_chunks: np.ndarray
@@ -118,14 +121,15 @@ def _build_cells(items: DataFrame, rank: int) -> tuple[DataFrame, _Cells]:
 
     placed = items.select("item_id", "vector", place("vector").alias("place"))
     placed = materialize(placed.select("item_id", "vector", "place.*"))
-    summaries = np.zeros((len(lengths), 3))
-    extents = placed.groupBy("cell").agg(F.max("angle"), F.max("length"), F.count("*"))
-    for cell, *summary in extents.collect():
+    summaries = np.zeros((len(lengths), 4))
+    extents = F.max("angle"), F.min("length"), F.max("length"), F.count("*")
+    for cell, *summary in placed.groupBy("cell").agg(*extents).collect():
         summaries[cell] = summary
-    spreads, longest, sizes = summaries.T
+    spreads, shortest, longest, sizes = summaries.T
     chunk_size = min(8 * n_items // n_cells + 1, _MAX_ITEMS_PER_CHUNK)
     n_chunks = np.maximum(np.ceil(sizes / chunk_size), 1).astype(int)
-    return placed.drop("angle", "length"), _Cells(directions, spreads, longest, sizes, n_chunks)
+    cells = _Cells(directions, lengths, spreads, shortest, longest, sizes, n_chunks)
+    return placed.drop("angle", "length"), cells
 
 
 def _choose(cells: _Cells, rule: Callable[..., np.ndarray], parameter: str) -> Column:
@@ -155,10 +159,33 @@ def _most_promising(cells: _Cells, vectors: np.ndarray, wanted: np.ndarray) -> n
 
 def _above_floor(cells: _Cells, vectors: np.ndarray, floors: np.ndarray) -> np.ndarray:
     """The cells that may hold an item scoring above the floor."""
-    angles = _angles(_polar(vectors)[0] @ cells.directions.T)
-    best_cosines = np.cos(np.clip(angles - cells.spreads, 0, np.pi / 2))
-    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return lengths * cells.longest * (best_cosines - _TIE) > floors[:, None]
+    directions, lengths = _polar(vectors)[0], np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines, reach = directions @ cells.directions.T, lengths * cells.longest
+    chosen = reach * _best_cosines(_angles(cosines) - cells.spreads) > floors[:, None]
+    rows, far = np.nonzero(chosen & (cells.n_items > 0))
+    gaps = _angles_to_borders(cells, directions[rows], cosines.argmax(axis=1)[rows], far)
+    chosen[rows, far] = reach[rows, far] * _best_cosines(gaps) > floors[rows]
+    return chosen
+
+
+def _angles_to_borders(
+    cells: _Cells, directions: np.ndarray, near: np.ndarray, far: np.ndarray
+) -> np.ndarray:
+    """A lower bound on the angle between each direction and the items of its ``far`` cell.
+
+    Those items preferred that cell to the ``near`` one, so they lie beyond a plane between the two.
+    Their lengths shift that plane, most at either extreme. Cell 0 has no such borders.
+    """
+    normals, widths = _polar(cells.directions[near] - cells.directions[far])
+    extremes, centres = np.log([cells.shortest[far], cells.longest[far]]), np.log(cells.lengths)
+    shifts = np.max((extremes - centres[near]) ** 2 - (extremes - centres[far]) ** 2, axis=0) / 2
+    borders = _angles(np.clip(shifts + _TIE, -widths, widths) / widths)
+    gaps = borders - _angles(np.sum(directions * normals, axis=1))
+    return np.where((near > 0) & (far > 0), gaps, 0)
+
+
+def _best_cosines(least_angles: np.ndarray) -> np.ndarray:
+    return np.cos(np.clip(least_angles, 0, np.pi / 2)) - _TIE
 
 
 def _visit(visits: DataFrame, items: DataFrame, rank: int) -> DataFrame:

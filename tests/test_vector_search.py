@@ -1,4 +1,5 @@
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -81,3 +82,20 @@ def test_visits_find_their_lanes_without_a_shuffle(spark, configure):
     items = spark.range(50).selectExpr(*place, "id AS item_id")
     plan = executed_plan(vector_search._visit(visits, items, rank=1))
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_a_query_stays_out_of_cells_whose_border_is_too_far(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "_visit", Mock(wraps=vector_search._visit))
+    items = unit(np.random.default_rng(5).normal(size=(20_000, 5)))
+    queries = items[:200]
+    found = vector_search.top_products(
+        frame(spark, "query_id bigint, vector array<double>", enumerate(queries)),
+        frame(spark, "item_id bigint, vector array<double>", enumerate(items)),
+        frame(spark, "query_id bigint, item_id bigint", []),
+        K,
+        rank=5,
+    )
+    best = np.argsort(-queries @ items.T)[:, :K]
+    assert [row.item_id for row in found.sort("query_id", "rank_no").collect()] == list(best.flat)
+    n_visits = sum(call.args[0].count() for call in vector_search._visit.call_args_list)
+    assert n_visits < 8 * len(queries)
