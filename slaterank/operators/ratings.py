@@ -11,6 +11,7 @@ from slaterank.functions.rates import summed
 from slaterank.operators.ctr import clicked_rows
 from slaterank.operators.joins import lookup, pair_up, stack
 from slaterank.operators.ordering import with_dense_index, with_rank
+from slaterank.operators.user_blocks import UserBlocks
 from slaterank.sources.scratch import materialize
 
 # Up to this many events of a display may each be joined to every one of its impressions.
@@ -48,9 +49,12 @@ def rating_counts(impressions: DataFrame, events: DataFrame) -> DataFrame:
     return matched.groupBy("uuid", "ad_id").agg(F.sum("n").alias("n_ratings"))
 
 
-def shown_pairs(impressions: DataFrame, events: DataFrame) -> DataFrame:
-    """The distinct pairs of a user and an ad that was shown to that user."""
-    return _showings(impressions, events).select("uuid", "ad_id").distinct()
+def shown_pairs(
+    impressions: DataFrame, events: DataFrame, blocks: UserBlocks | None = None
+) -> DataFrame:
+    """The distinct pairs of a user and an ad that was shown to that user, in ``blocks`` if any."""
+    pairs = _showings(impressions, events).select("uuid", "ad_id")
+    return blocks.distinct(pairs) if blocks else pairs.distinct()
 
 
 def _showings(impressions: DataFrame, events: DataFrame) -> DataFrame:
@@ -75,9 +79,12 @@ def _showings(impressions: DataFrame, events: DataFrame) -> DataFrame:
     return few.unionByName(many.selectExpr("uuid", "ad_id", "n_rows * n_events AS n"))
 
 
-def unobserved(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The user-ad ``pairs`` that have no rating."""
-    return pairs.join(ratings.select("uuid", "ad_id"), ["uuid", "ad_id"], "left_anti")
+def unobserved(pairs: DataFrame, ratings: DataFrame, blocks: UserBlocks | None = None) -> DataFrame:
+    """The user-ad ``pairs`` that have no rating, in ``blocks`` if any."""
+    rated = ratings.select("uuid", "ad_id")
+    if blocks:
+        pairs, rated = blocks.deal(pairs), blocks.deal(rated)
+    return pairs.join(rated, rated.columns, "left_anti")
 
 
 def grid_runs(encoded_ratings: DataFrame, ads: DataFrame, n_users: int) -> DataFrame:

@@ -16,6 +16,7 @@ from slaterank.operators.factorization import (
     predict,
 )
 from slaterank.operators.splitting import Split
+from slaterank.operators.user_blocks import UserBlocks
 from slaterank.parameters import CUTOFF, NEIGHBOURS, REG
 from slaterank.plans.inputs import CLICK_COLUMNS, VIEWER_COLUMNS, Delivery, Tables, in_small_tasks
 from slaterank.sources import feeds
@@ -232,7 +233,8 @@ def completed_ratings(
 ) -> DataFrame:
     """The training ratings, repeats included, together with the predictions of ``als_predict``."""
     tables = Tables(spark, folder)
-    clicks = ratings.attribute_clicks(split.train(tables.impressions()), tables.events())
+    logs = tables.impressions(), tables.events()
+    clicks = ratings.attribute_clicks(*map(split.train, logs))
     predicted = als_predict(spark, folder, split=split, als=als)
     return clicks.selectExpr("uuid", "ad_id", "1D AS rating", "true AS observed").unionByName(
         predicted.selectExpr("uuid", "ad_id", "prediction AS rating", "false AS observed")
@@ -263,8 +265,11 @@ def mean_rating_per_ad(
 def _shown_predictions(
     tables: Tables, split: Split, rated: DataFrame, factors: Factors
 ) -> DataFrame:
-    shown = ratings.shown_pairs(split.train(tables.impressions()), tables.events())
-    return predict(ratings.unobserved(shown, rated), factors).select("uuid", "ad_id", "prediction")
+    logs = tables.impressions(), tables.events()
+    blocks = UserBlocks.for_log(*logs)
+    shown = ratings.shown_pairs(*map(split.train, logs), blocks)
+    predicted = predict(ratings.unobserved(shown, rated, blocks), factors)
+    return predicted.select("uuid", "ad_id", "prediction")
 
 
 def als_scores(
