@@ -15,6 +15,7 @@ from slaterank.functions.rates import summed
 from slaterank.functions.vectors import dot, outer_product_sum, solve_ridge, unit_vector, vector_sum
 from slaterank.operators.joins import lookup, stack
 from slaterank.operators.rating_blocks import Equations, Side, in_blocks
+from slaterank.operators.user_blocks import BLOCK, UserBlocks
 from slaterank.parameters import SEED, check_at_least
 from slaterank.session import concurrently
 from slaterank.sources.scratch import materialize
@@ -150,19 +151,25 @@ def by_component(vectors: DataFrame, key: str) -> DataFrame:
     return flat.select(key, (F.col("position") + 1).alias("component"), "weight", "n_ratings")
 
 
-def with_prediction(pairs: DataFrame, factors: Factors, how: str = "left") -> DataFrame:
-    """Add ``user_factors``, ``ad_factors`` and ``prediction``; null where a vector is missing."""
+def with_prediction(
+    pairs: DataFrame, factors: Factors, how: str = "left", blocks: UserBlocks | None = None
+) -> DataFrame:
+    """Add ``user_factors``, ``ad_factors`` and ``prediction``; null where a vector is missing.
+
+    With ``blocks``, the vectors travel to the pairs. Without, the pairs are shuffled twice.
+    """
     users = factors.users.selectExpr("uuid", "factors AS user_factors")
     ads = factors.ads.selectExpr("ad_id", "factors AS ad_factors")
+    join = blocks.lookup if blocks else lookup
     # The first vector is shuffled with its pair. Those of ads repeat more, so they compress better.
-    both = lookup(lookup(pairs, ads, "ad_id", how), users, "uuid", how)
-    both = both.select(*pairs.columns, "user_factors", "ad_factors")
+    both = join(join(pairs, ads, "ad_id", how), users, "uuid", how)
+    both = both.select(*pairs.columns, "user_factors", "ad_factors").drop(BLOCK)
     return both.withColumn("prediction", dot("user_factors", "ad_factors", factors.rank))
 
 
-def predict(pairs: DataFrame, factors: Factors) -> DataFrame:
+def predict(pairs: DataFrame, factors: Factors, blocks: UserBlocks | None = None) -> DataFrame:
     """The user-ad pairs that the model can score, with their vectors and ``prediction``."""
-    return with_prediction(pairs, factors, "inner")
+    return with_prediction(pairs, factors, "inner", blocks)
 
 
 def training_error(ratings: DataFrame, factors: Factors) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slaterank.operators.joins import lookup
 from slaterank.parameters import SEED
 from slaterank.session import ROWS_PER_TASK, shuffle_partitions
 
@@ -51,6 +52,20 @@ class UserBlocks:
         frequent = pairs.where(self._is_spread()).distinct()
         return self.deal(pairs.where(~self._is_spread()).union(frequent)).distinct()
 
+    def lookup(self, pairs: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+        """Join the dealt pairs to a table of users or of ads, whose rows come to their blocks.
+
+        An ad's row goes once to each block that asks for it, so ``pairs`` is then read twice.
+        """
+        pairs = self.deal(pairs)
+        if key == "uuid":
+            every_block = F.sequence(F.lit(0), F.lit(self.n_blocks - 1))
+            homes = F.when(self._is_spread(), every_block).otherwise(F.array(self._block(key)))
+            copies = table.withColumn(BLOCK, F.explode(homes))
+        else:
+            copies = lookup(pairs.select(key, BLOCK).distinct(), table, key, "inner")
+        return pairs.join(copies.repartitionById(self.n_blocks, BLOCK), [key, BLOCK], how)
+
     def _is_spread(self) -> Column:
         return F.xxhash64("uuid").isin(list(self.spread))
 

@@ -268,7 +268,7 @@ def _shown_predictions(
     logs = tables.impressions(), tables.events()
     blocks = UserBlocks.for_log(*logs)
     shown = ratings.shown_pairs(*map(split.train, logs), blocks)
-    predicted = predict(ratings.unobserved(shown, rated, blocks), factors)
+    predicted = predict(ratings.unobserved(shown, rated, blocks), factors, blocks)
     return predicted.select("uuid", "ad_id", "prediction")
 
 

@@ -6,10 +6,14 @@ from collections import defaultdict
 import pytest
 
 from slaterank.operators import ratings
+from slaterank.operators.factorization import AlsSettings
 from slaterank.operators.user_blocks import UserBlocks
+from slaterank.plans import steps
 from slaterank.plans.inputs import Tables
 from tests.builders import write_tables
-from tests.compare import assert_same_rows, shuffled_bytes
+from tests.compare import assert_same_rows, shuffled_bytes, shuffled_rows
+
+SHORT_FIT = AlsSettings(iterations=1)
 
 
 @pytest.fixture
@@ -44,3 +48,9 @@ def test_unrated_pairs_travel_by_user_and_a_dominant_user_is_spread(spark, table
         homes[user].add(block)
     assert len(homes.pop("robot")) == blocks.n_blocks
     assert {len(own) for own in homes.values()} == {1}
+
+
+def test_training_predictions_shuffle_the_impressions_and_the_pairs_once_each(spark, tables):
+    with shuffled_rows(spark) as counts:
+        n_pairs = len(steps.als_predict(spark, tables.folder, als=SHORT_FIT).toArrow())
+    assert sum(count >= n_pairs for count in counts) == 2
