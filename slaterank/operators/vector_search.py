@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ MAX_CELLS = 4096  # bounds the cell summaries that every task receives
 _MAX_LEADERS = 2048
 _MAX_ITEMS_PER_CHUNK = 50_000
 _VISITS_PER_LANE = 20_000
+_EXCLUSIONS_CARRIED = 256  # by a query on its visits
 _MATRIX_ENTRIES = 2**21  # of any one matrix in a task
 _TIE = 1e-9  # scores this close, relative to the vectors' lengths, count as tied
 
@@ -60,25 +62,35 @@ def top_products(
     items = items.withColumn("chunk", F.pmod(F.hash("item_id"), n_chunks))
     own_chunk = F.pmod(F.hash("query_id"), n_chunks)
 
-    def allowed(found: DataFrame) -> DataFrame:
-        return found.join(excluded, ["query_id", "item_id"], "left_anti")
-
     def best(found: DataFrame) -> DataFrame:
         return top_k(found, ["query_id"], [F.desc("score"), "item_id"], k)
 
     # A query asks for one more item per exclusion, so k are left once those are removed.
     queries = queries.join(excluded.groupBy("query_id").count(), "query_id", "left")
     queries = queries.select("query_id", "vector", (F.zeroifnull("count") + k).alias("wanted"))
+    carried = top_k(excluded, ["query_id"], ["item_id"], _EXCLUSIONS_CARRIED).groupBy("query_id")
+    carried = carried.agg(F.collect_list("item_id").alias("skipped"))
+    queries = queries.join(carried, "query_id", "left")
     queries = materialize(queries.withColumn("first", _choose(cells, _most_promising, "wanted")))
 
+    # Only the finds of a query with more exclusions than it carries have to be joined to them.
+    has_more = F.col("wanted") > k + _EXCLUSIONS_CARRIED
+    with_more = materialize(queries.where(has_more).select("query_id"))
+    more = materialize(lookup(excluded, with_more, "query_id", "left_semi"))
+
+    def allowed(found: DataFrame) -> DataFrame:
+        found = materialize(found)
+        checked = found.where(has_more).join(more, ["query_id", "item_id"], "left_anti")
+        return found.where(~has_more).unionByName(checked).drop("wanted")
+
     # First pass: one chunk of each promising cell.
     no_floor = F.lit(-math.inf)
     visits = queries.withColumn("cell", F.explode("first"))
     visits = visits.withColumns({"chunk": own_chunk, "floor": no_floor})
-    first_finds = materialize(best(allowed(_visit(visits, items, rank))))
+    first_finds = allowed(_visit(visits, items, rank))
 
     # Second pass: every other chunk that could still improve on the k-th find.
-    floors = first_finds.where(F.col("rank_no") == k).select("query_id", "score")
+    floors = best(first_finds).where(F.col("rank_no") == k).select("query_id", "score")
     queries = queries.join(floors, "query_id", "left")
     queries = queries.withColumn("floor", F.coalesce("score", no_floor))
     queries = materialize(queries.withColumn("rest", _choose(cells, _above_floor, "floor")))
@@ -87,7 +99,7 @@ def top_products(
         .withColumn("chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
         .where(~F.array_contains("first", F.col("cell")) | (F.col("chunk") != own_chunk))
     )
-    return best(first_finds.drop("rank_no").unionByName(allowed(_visit(visits, items, rank))))
+    return best(first_finds.unionByName(allowed(_visit(visits, items, rank))))
 
 
 def _build_cells(items: DataFrame, rank: int) -> tuple[DataFrame, _Cells]:
@@ -189,14 +201,18 @@ def _best_cosines(least_angles: np.ndarray) -> np.ndarray:
 
 
 def _visit(visits: DataFrame, items: DataFrame, rank: int) -> DataFrame:
-    """For each visit, the chunk's ``wanted`` best items, as far as they score above the floor."""
+    """For each visit, the chunk's ``wanted`` best items, as far as they score above the floor.
+
+    Those among them that the visit lists in ``skipped``, if it has that column, are left out.
+    """
     chunk = ["cell", "chunk"]
     lanes = visits.groupBy(*chunk).agg(F.ceil(F.count("*") / _VISITS_PER_LANE).alias("n_lanes"))
     # Unless Spark knows how small this table is, it shuffles every visit just to look up its lanes.
     lanes = materialize(lanes)
     own_lane = F.pmod(F.xxhash64("query_id"), F.col("n_lanes")).alias("lane")
     every_lane = F.expr("explode(sequence(0L, n_lanes - 1))").alias("lane")
-    requests = ["query_id", "vector", "wanted", "floor"]
+    skipped = F.col("skipped") if "skipped" in visits.columns else F.lit(None).cast("array<bigint>")
+    requests = ["query_id", "vector", "wanted", "floor", skipped.alias("skipped")]
     visitors = lookup(visits, lanes, chunk).select(*chunk, own_lane, *requests)
     hosts = lookup(items, lanes, chunk, "inner").select(*chunk, every_lane, "item_id", "vector")
 
@@ -208,13 +224,24 @@ def _visit(visits: DataFrame, items: DataFrame, rank: int) -> DataFrame:
         found = []
         for block in _blocks(len(left), len(right)):
             rows, columns, scores = _row_maxima(left[block] @ right.T, wanted[block], floors[block])
-            ids = queries["query_id"].take(rows + block.start), candidates["item_id"].take(columns)
-            found.append(pa.table([*ids, scores], ["query_id", "item_id", "score"]))
-        return pa.concat_tables(found)
+            ids = rows + block.start, candidates["item_id"].take(columns)
+            found.append(pa.table([*ids, scores], ["row", "item_id", "score"]))
+        kept = _without(pa.concat_tables(found), queries["skipped"].combine_chunks())
+        rows = kept["row"].to_numpy()
+        asked = {"query_id": queries["query_id"].take(rows), "wanted": wanted[rows].astype("i8")}
+        return pa.table(asked | {"item_id": kept["item_id"], "score": kept["score"]})
 
     id_type = visits.schema["query_id"].dataType.simpleString()
+    schema = f"query_id {id_type}, wanted bigint, item_id bigint, score double"
     meetings = visitors.groupBy(*chunk, "lane").cogroup(hosts.groupBy(*chunk, "lane"))
-    return meetings.applyInArrow(multiply, f"query_id {id_type}, item_id bigint, score double")
+    return meetings.applyInArrow(multiply, schema)
+
+
+def _without(found: pa.Table, skipped: pa.Array) -> pa.Table:
+    """The finds whose ``item_id`` is not in the list that ``skipped`` has for their ``row``."""
+    pairs = pa.table([pc.list_parent_indices(skipped), skipped.flatten()], ["row", "item_id"])
+    pairs = pairs.cast(found.select(pairs.column_names).schema)
+    return found.join(pairs, pairs.column_names, join_type="left anti", use_threads=False)
 
 
 def _row_maxima(

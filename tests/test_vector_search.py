@@ -6,7 +6,7 @@ import pytest
 
 from slaterank.operators import vector_search
 from tests.builders import frame
-from tests.compare import executed_plan
+from tests.compare import executed_plan, shuffled_rows
 
 RANK, K = 4, 5
 
@@ -99,3 +99,22 @@ def test_a_query_stays_out_of_cells_whose_border_is_too_far(spark, monkeypatch):
     assert [row.item_id for row in found.sort("query_id", "rank_no").collect()] == list(best.flat)
     n_visits = sum(call.args[0].count() for call in vector_search._visit.call_args_list)
     assert n_visits < 8 * len(queries)
+
+
+def test_spare_finds_are_dropped_before_they_are_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rng = np.random.default_rng(6)
+    items, queries = ITEMS["of very unequal length"](rng), rng.normal(size=(1000, RANK))
+    order = np.argsort(-queries @ items.T)
+    excluded = [(query, int(item)) for query, row in enumerate(order) for item in row[:4]]
+    with shuffled_rows(spark) as counts:
+        found = vector_search.top_products(
+            frame(spark, "query_id bigint, vector array<double>", enumerate(queries)),
+            frame(spark, "item_id bigint, vector array<double>", enumerate(items)),
+            frame(spark, "query_id bigint, item_id bigint", excluded),
+            K,
+            RANK,
+        ).collect()
+    found.sort(key=lambda row: (row.query_id, row.rank_no))
+    assert [row.item_id for row in found] == list(order[:, 4 : 4 + K].flat)
+    assert max(counts) < (K + 1) * len(queries)
