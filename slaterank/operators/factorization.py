@@ -178,19 +178,24 @@ def training_error(ratings: DataFrame, factors: Factors) -> DataFrame:
     return predict(ratings, factors).agg(*summed("n_ratings"), rmse.alias("train_rmse"))
 
 
-def completed_rating_means(ratings: DataFrame, factors: Factors) -> DataFrame:
+def completed_rating_means(
+    ratings: DataFrame, factors: Factors, blocks: UserBlocks | None = None
+) -> DataFrame:
     """Score each rated ad by the mean of its ratings and of its predictions for all other users.
 
     No user-by-ad grid is needed. Predictions are dot products, so their sum is the ad's vector
     times the sum of those users' vectors: that of all users less that of the ad's own raters.
+
+    A job that also predicts in ``blocks`` passes them, so that the users' vectors travel only once.
     """
     rank = factors.rank
     n_users, all_users = factors.users.agg(F.count("*"), vector_sum("factors", rank)).first()
-    raters = lookup(ratings, factors.users.select("uuid", "factors"), "uuid").groupBy("ad_id")
+    users = factors.users.selectExpr("uuid", "factors AS user_factors")
+    raters = (blocks.lookup if blocks else lookup)(ratings, users, "uuid").groupBy("ad_id")
     per_ad = raters.agg(
         *summed("n_ratings"),
-        (n_users - F.count("factors")).alias("n_predicted"),
-        vector_sum("factors", rank).alias("raters"),
+        (n_users - F.count("user_factors")).alias("n_predicted"),
+        vector_sum("user_factors", rank).alias("raters"),
     )
     others = F.array(*[total - F.col("raters")[i] for i, total in enumerate(all_users)])
     predicted_sum = F.when(F.col("n_predicted") > 0, dot("others", "factors", rank)).otherwise(0.0)

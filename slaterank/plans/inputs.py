@@ -16,6 +16,7 @@ from slaterank.operators.profiles import ad_profiles, first_record_per_key
 from slaterank.operators.ranking import score_impressions
 from slaterank.operators.ratings import rating_counts
 from slaterank.operators.splitting import Split, usable_impressions
+from slaterank.operators.user_blocks import UserBlocks
 from slaterank.session import sized_session
 from slaterank.sources import feeds
 from slaterank.sources.scratch import materialize
@@ -68,6 +69,9 @@ class Tables:
         logs = self.impressions(), self.events()
         return materialize(rating_counts(*(map(split.train, logs) if split else logs)))
 
+    def user_blocks(self) -> UserBlocks:
+        return UserBlocks.for_log(self.impressions(), self.events())
+
     def serving_scores(self, published: str | None, reg: float) -> DataFrame:
         """The score table at the path ``published``, or else the whole log's smoothed rates."""
         if published is None:

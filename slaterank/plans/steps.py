@@ -224,7 +224,7 @@ def als_predict(
     """The predicted rating of each shown but unrated training pair that the model can score."""
     tables = Tables(spark, folder)
     rated = tables.ratings(split)
-    return _shown_predictions(tables, split, rated, fit_factors(rated, als))
+    return _shown_predictions(tables, split, rated, fit_factors(rated, als), tables.user_blocks())
 
 
 @in_small_tasks
@@ -252,10 +252,10 @@ def mean_rating_per_ad(
     """
     tables = Tables(spark, folder)
     rated = tables.ratings(split)
-    factors = fit_factors(rated, als)
-    shown = _shown_predictions(tables, split, rated, factors).groupBy("ad_id")
+    factors, blocks = fit_factors(rated, als), tables.user_blocks()
+    shown = _shown_predictions(tables, split, rated, factors, blocks).groupBy("ad_id")
     sums = shown.agg(F.count("*").alias("n"), F.sum("prediction").alias("total"))
-    both = completed_rating_means(rated, factors).join(sums, "ad_id", "left").fillna(0)
+    both = completed_rating_means(rated, factors, blocks).join(sums, "ad_id", "left").fillna(0)
     return both.selectExpr(
         *("ad_id", "n_ratings + n_predicted AS n_completed", "score"),
         *("n_ratings + n AS n_shown", "(n_ratings + total) / (n_ratings + n) AS shown_score"),
@@ -263,10 +263,9 @@ def mean_rating_per_ad(
 
 
 def _shown_predictions(
-    tables: Tables, split: Split, rated: DataFrame, factors: Factors
+    tables: Tables, split: Split, rated: DataFrame, factors: Factors, blocks: UserBlocks
 ) -> DataFrame:
     logs = tables.impressions(), tables.events()
-    blocks = UserBlocks.for_log(*logs)
     shown = ratings.shown_pairs(*map(split.train, logs), blocks)
     predicted = predict(ratings.unobserved(shown, rated, blocks), factors, blocks)
     return predicted.select("uuid", "ad_id", "prediction")

@@ -7,6 +7,7 @@ import pytest
 
 from slaterank.operators import ratings
 from slaterank.operators.factorization import AlsSettings
+from slaterank.operators.splitting import Split
 from slaterank.operators.user_blocks import UserBlocks
 from slaterank.plans import steps
 from slaterank.plans.inputs import Tables
@@ -54,3 +55,12 @@ def test_training_predictions_shuffle_the_impressions_and_the_pairs_once_each(sp
     with shuffled_rows(spark) as counts:
         n_pairs = len(steps.als_predict(spark, tables.folder, als=SHORT_FIT).toArrow())
     assert sum(count >= n_pairs for count in counts) == 2
+
+
+def test_both_means_of_an_ad_share_one_shuffle_of_the_user_vectors(spark, tables):
+    means = steps.mean_rating_per_ad(spark, tables.folder, als=SHORT_FIT)
+    with shuffled_rows(spark) as counts:
+        means.collect()
+    n_users = ratings.distinct_users(tables.ratings(Split())).count()
+    n_copies_of_the_robot = tables.user_blocks().n_blocks - 1
+    assert sum(count in (n_users, n_users + n_copies_of_the_robot) for count in counts) == 1
