@@ -24,7 +24,7 @@ from slaterank.operators.metrics import average_precision, mean_average_precisio
 from slaterank.operators.profiles import display_context
 from slaterank.operators.ranking import rank_all_ads, score_impressions
 from slaterank.operators.rating_blocks import Side, in_blocks
-from slaterank.operators.ratings import rating_counts, shown_pairs, unobserved
+from slaterank.operators.ratings import rating_counts, shown_pairs, unobserved, viewers
 from slaterank.operators.splitting import Split
 from slaterank.operators.summaries import side_by_side
 from slaterank.operators.vector_search import top_products
@@ -82,9 +82,9 @@ def fold_in_new_users(
         factors = Factors.from_table(StoredTable(spark, model).read(), als.rank)
     else:
         factors = fit_factors(Tables(spark, folder).ratings(), als)
-    delivery = Delivery(spark, folder)
-    ratings = rating_counts(delivery.impressions(), delivery.events())
-    of_new_users = lookup(ratings, factors.users.select("uuid"), "uuid", "left_anti")
+    delivery, known = Delivery(spark, folder), factors.users.select("uuid")
+    events = materialize(lookup(viewers(delivery.events()), known, "uuid", "left_anti"))
+    of_new_users = rating_counts(delivery.impressions(), events)
     return by_component(solve_vectors(of_new_users, factors.ads, "uuid", als), "uuid")
 
 

@@ -5,8 +5,9 @@ from unittest.mock import Mock
 from slaterank.operators import ratings
 from slaterank.operators.factorization import AlsSettings
 from slaterank.operators.splitting import Split
-from slaterank.plans import inputs, steps
+from slaterank.plans import factor_models, inputs, steps
 from slaterank.sources.scratch import materialize
+from slaterank.sources.stored import publish
 from tests.builders import frame
 from tests.compare import assert_same_rows, executed_plan
 
@@ -44,3 +45,14 @@ def test_training_ratings_join_the_events_of_training_displays_only(spark, awkwa
     impressions, events = inputs.rating_counts.call_args.args
     assert events.count() == split.train(tables.events()).count()
     assert_same_rows(actual, ratings.rating_counts(impressions, tables.events()).collect())
+
+
+def test_folding_in_joins_no_events_of_known_users(spark, awkward, tmp_path, monkeypatch):
+    seen_by = ratings.viewers(inputs.Delivery(spark, awkward).events()).collect()
+    schema = "kind string, entity string, n_ratings bigint, factors array<double>"
+    known = seen_by[0].uuid
+    publish(frame(spark, schema, [("user", known, 1, [1.0] * 5)]), str(tmp_path), "model")
+    monkeypatch.setattr(factor_models, "rating_counts", Mock(wraps=ratings.rating_counts))
+    factor_models.fold_in_new_users(spark, awkward, model=str(tmp_path / "model"))
+    _, events = factor_models.rating_counts.call_args.args
+    assert_same_rows(events.collect(), [event for event in seen_by if event.uuid != known])
