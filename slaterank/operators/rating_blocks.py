@@ -7,6 +7,9 @@ per tile, so a vector travels once to each block that needs it, without its id o
 A *heavy* user or ad has so many ratings that it is cheaper not to fetch their vectors. The blocks
 that hold these vectors each add up their share of its normal equations, and send that. No task
 therefore sees all ratings of a dominant key.
+
+The ratings are shuffled as rows only once, into their tiles. Each tile then lists its users and its
+ads for their blocks, which answer with the slots.
 """
 
 import math
@@ -17,12 +20,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from slaterank.functions.rates import summed
 from slaterank.functions.vectors import as_lists, as_matrix, ridge_solutions
-from slaterank.operators.joins import lookup
+from slaterank.operators.joins import stack
 from slaterank.session import concurrently
 from slaterank.sources.scratch import materialize
 
@@ -31,12 +35,18 @@ _RATINGS_WORTH_A_TASK = 2_000
 _MATRIX_ENTRIES = 2**20  # of the equations that a task solves at a time
 
 _OTHER = {"uuid": "ad_id", "ad_id": "uuid"}
+_BLOCKS = [f"{key}_block" for key in _OTHER]
+_DRAFT = "uuid_block int, ad_id_block int, uuid binary, ad_id binary, ratings binary"
 _TILE = "side string, block int, peer int, wanted binary, own binary, for_peer binary"
 _MESSAGE = "block int, peer int, vectors binary, slots binary, sums binary, gram binary"
 
 # A rating adds the vector at ``source`` to the equations of ``slot``. Ratings are sorted by slot.
 _RATING = np.dtype([("slot", "<i4"), ("source", "<i4"), ("n_ratings", "<i8")])
 
+# In a tile's draft, a rating names its user and its ad by their positions in the tile's lists.
+_LISTED_RATING = np.dtype([("uuid", "<i4"), ("ad_id", "<i4"), ("n_ratings", "<i8")])
+_PLACE = np.dtype([("slot", "<i4"), ("heavy", "?")])
+
 Weights = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
@@ -159,15 +169,13 @@ def in_blocks(ratings: DataFrame, rank: int) -> Iterator[tuple[Side, Side]]:
     spark, n_ratings = ratings.sparkSession, ratings.count()
     n_tasks = min(spark.sparkContext.defaultParallelism // 2, n_ratings // _RATINGS_WORTH_A_TASK)
     n_blocks = max(math.ceil(n_ratings / RATINGS_PER_BLOCK), n_tasks, 1)
-    is_heavy = F.count("*") > n_blocks * (rank + 3)
-    members = concurrently(
-        spark, *[partial(_members, ratings, key, n_blocks, is_heavy) for key in _OTHER]
-    )
-    placed = ratings
-    for key, table in zip(_OTHER, members):
-        places = table.selectExpr(key, *[f"{c} AS {key}_{c}" for c in ("block", "slot", "heavy")])
-        placed = lookup(placed, places, key, "inner").drop(key)
-    tiles = placed.groupBy("uuid_block", "ad_id_block").applyInArrow(_pack_tile, _TILE)
+    blocks = [f"int(pmod(xxhash64({key}), {n_blocks})) AS {key}_block" for key in _OTHER]
+    dealt = ratings.dropna(subset=list(_OTHER)).selectExpr(*blocks, *_OTHER, "n_ratings")
+    drafts = materialize(dealt.groupBy(*_BLOCKS).applyInArrow(_draft_tile, _DRAFT))
+    numberings = [partial(_members, drafts, ratings.schema[key], n_blocks, rank) for key in _OTHER]
+    members, places = zip(*concurrently(spark, *numberings))
+    placed = stack([drafts.drop(*_OTHER), *places])
+    tiles = placed.groupBy(*_BLOCKS).applyInArrow(_pack_tile, _TILE)
     tiles, sides = materialize(tiles), []
     try:
         for key, table in zip(_OTHER, members):
@@ -182,30 +190,80 @@ def in_blocks(ratings: DataFrame, rank: int) -> Iterator[tuple[Side, Side]]:
             side.tiles.unpersist()
 
 
-def _members(ratings: DataFrame, key: str, n_blocks: int, is_heavy: Column) -> DataFrame:
-    counts = ratings.groupBy(key).agg(*summed("n_ratings"), is_heavy.alias("heavy"))
-    dealt = counts.withColumn("block", F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int"))
-    slot = F.row_number().over(Window.partitionBy("block").orderBy(key)) - 1
-    return materialize(dealt.repartitionById(n_blocks, "block").withColumn("slot", slot))
+def _draft_tile(ratings: pa.Table) -> pa.Table:
+    """A tile as one row: the lists of its users and of its ads, with counts, and its ratings."""
+    header, positions = {name: ratings[name][0] for name in _BLOCKS}, []
+    ratings = ratings.append_column("n_pairs", pa.repeat(1, len(ratings)))
+    for key in _OTHER:
+        listed, sink = _totals(ratings, key), pa.BufferOutputStream()
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        with pa.ipc.new_stream(sink, listed.schema, options=options) as stream:
+            stream.write_table(listed)
+        header[key] = pa.scalar(sink.getvalue().to_pybytes())
+        positions.append(pc.index_in(ratings[key], listed[key]).to_numpy())
+    packed = np.rec.fromarrays([*positions, ratings["n_ratings"].to_numpy()], dtype=_LISTED_RATING)
+    return _row(header, {"ratings": packed[np.argsort(packed["uuid"])]})
+
+
+def _totals(rows: pa.Table, key: str) -> pa.Table:
+    """``n_ratings`` and ``n_pairs`` of each key, in the order of the keys."""
+    names = ["n_ratings", "n_pairs"]
+    sums = rows.group_by(key, use_threads=False).aggregate([(name, "sum") for name in names])
+    return sums.rename_columns({f"{name}_sum": name for name in names}).sort_by(key)
+
+
+def _members(
+    drafts: DataFrame, field: StructField, n_blocks: int, rank: int
+) -> tuple[DataFrame, DataFrame]:
+    """A side's members, and for each tile the places of those that it lists."""
+    key, other = field.name, _OTHER[field.name]
+
+    def number(tiles: pa.Table) -> pa.Table:
+        lists = [pa.ipc.open_stream(value.as_buffer()).read_all() for value in tiles[key]]
+        listed, block = pa.concat_tables(lists), tiles["block"][0]
+        totals = _totals(listed, key)
+        slots = pc.index_in(listed[key], totals[key]).to_numpy()
+        heavy = totals["n_pairs"].to_numpy() > n_blocks * (rank + 3)
+        places = np.rec.fromarrays([slots, heavy[slots]], dtype=_PLACE)
+        by_tile = zip(tiles["peer"], np.split(places, np.cumsum([len(one) for one in lists])))
+        answers = [_row({"block": block, "peer": peer}, {"places": own}) for peer, own in by_tile]
+        members = totals.drop_columns("n_pairs")
+        members = members.append_column("block", pa.repeat(block, len(totals)))
+        members = members.append_column("slot", pa.array(np.arange(len(totals), dtype=np.int32)))
+        return pa.concat_tables([*answers, members], promote_options="default")
+
+    id_type = field.dataType.simpleString()
+    schema = f"block int, peer int, places binary, {key} {id_type}, n_ratings bigint, slot int"
+    asking = drafts.selectExpr(f"{key}_block AS block", f"{other}_block AS peer", key)
+    by_block = asking.repartitionById(n_blocks, "block").groupBy("block")
+    both = materialize(by_block.applyInArrow(number, schema))
+    places = [f"block AS {key}_block", f"peer AS {other}_block", f"places AS {key}_places"]
+    return (
+        both.where("peer IS NULL").select(key, "n_ratings", "block", "slot"),
+        both.where("peer IS NOT NULL").selectExpr(*places),
+    )
 
 
-def _pack_tile(ratings: pa.Table) -> pa.Table:
-    """A tile as one row for each of its two blocks.
+def _pack_tile(draft: pa.Table) -> pa.Table:
+    """A tile as one row for each of its two blocks, from its ratings and its members' places.
 
     ``own`` are the ratings that the block adds up for its own members and ``for_peer`` those for
     the peer's heavy ones. ``wanted`` are the slots of the vectors that the peer needs.
     """
-    columns = {name: ratings[name].to_numpy() for name in ratings.column_names}
+    (ratings,) = _arrays(draft["ratings"].drop_null(), _LISTED_RATING)
+    places = {
+        key: _arrays(draft[f"{key}_places"].drop_null(), _PLACE)[0][ratings[key]] for key in _OTHER
+    }
     parts = {key: dict.fromkeys(["wanted", "own", "for_peer"]) for key in _OTHER}
     for key, other in _OTHER.items():
-        slots, sources = columns[f"{key}_slot"], columns[f"{other}_slot"]
+        slots, sources = places[key]["slot"], places[other]["slot"]
         order = np.lexsort([sources, slots])
-        packed = np.rec.fromarrays([slots, sources, columns["n_ratings"]], dtype=_RATING)[order]
-        heavy = columns[f"{key}_heavy"][order]
+        packed = np.rec.fromarrays([slots, sources, ratings["n_ratings"]], dtype=_RATING)[order]
+        heavy = places[key]["heavy"][order]
         own = parts[key]["own"] = packed[~heavy]
         parts[other]["wanted"], own["source"] = np.unique(own["source"], return_inverse=True)
         parts[other]["for_peer"] = packed[heavy]
-    blocks = {key: ratings[f"{key}_block"][0] for key in _OTHER}
+    blocks = {key: draft[f"{key}_block"][0] for key in _OTHER}
     return pa.concat_tables(
         _row({"side": pa.scalar(key), "block": blocks[key], "peer": blocks[other]}, parts[key])
         for key, other in _OTHER.items()

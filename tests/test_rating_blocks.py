@@ -7,7 +7,9 @@ from slaterank.operators import rating_blocks
 from slaterank.operators.factorization import AlsSettings, fit_factors
 from slaterank.sources.scratch import materialize
 from tests.builders import frame
-from tests.compare import shuffled_bytes
+from tests.compare import shuffled_bytes, shuffled_rows
+
+N_USERS = 5000
 
 
 def dense_half_step(counts, known, settings):
@@ -60,3 +62,19 @@ def test_a_message_is_smaller_than_its_vectors_and_loses_no_bit_of_them():
     assert message.nbytes < 0.92 * vectors.nbytes
     assert rating_blocks._arrays(message["vectors"])[0].tobytes() == vectors.tobytes()
     assert rating_blocks._arrays(message["sums"])[0].size == 0
+
+
+@pytest.fixture
+def two_ads(spark, configure):
+    """Every user rates the same two ads, which are therefore heavy."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pairs = spark.range(2 * N_USERS).selectExpr("string(id DIV 2) AS uuid", "id % 2 AS ad_id")
+    return materialize(pairs.selectExpr("*", "3L AS n_ratings"))
+
+
+def test_the_ratings_reach_their_blocks_in_one_shuffle(spark, two_ads):
+    with shuffled_rows(spark) as counts, rating_blocks.in_blocks(two_ads, rank=5) as sides:
+        totals = [dict(side.members.select(side.key, "n_ratings").collect()) for side in sides]
+    assert totals[0] == {str(user): 6 for user in range(N_USERS)}
+    assert totals[1] == {0: 3 * N_USERS, 1: 3 * N_USERS}
+    assert sum(counts) < 1.1 * two_ads.count()
