@@ -17,7 +17,6 @@ from slaterank.operators.joins import lookup, stack
 from slaterank.operators.rating_blocks import Equations, Side, in_blocks
 from slaterank.operators.user_blocks import BLOCK, UserBlocks
 from slaterank.parameters import SEED, check_at_least
-from slaterank.session import concurrently
 from slaterank.sources.scratch import materialize
 
 # The steps between two writes form one plan, whose shuffle files stay on disk until it ends.
@@ -104,9 +103,8 @@ def fit_factors(
             else:
                 to_users = ads.answer(to_ads, equations)
             to_ads = users.answer(to_users, equations)
-        fitted = users.under_ids(users.solve(to_users, equations)), ads.under_ids(ad_vectors)
-        written = concurrently(ratings.sparkSession, *[partial(materialize, f) for f in fitted])
-    return Factors(*written, settings.rank)
+        user_vectors = materialize(users.solve(to_users, equations).drop("block", "slot"))
+    return Factors(user_vectors, ad_vectors.drop("block", "slot"), settings.rank)
 
 
 def _weights(settings: AlsSettings, n_ratings: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -138,21 +138,20 @@ class Side:
         return self._meet(messages, answer, _MESSAGE)
 
     def solve(self, messages: DataFrame, equations: Equations) -> DataFrame:
-        """The best ``factors`` for each ``block`` and ``slot``, given the other side's messages."""
+        """``members`` with their best ``factors``, given the other side's messages.
 
-        def solve(received: pa.Table, tiles: pa.Table) -> pa.Table:
-            vectors = equations.solve(received, tiles)
-            n_slots, rank = vectors.shape
-            places = pa.repeat(tiles["block"][0], n_slots), np.arange(n_slots, dtype=np.int32)
-            factors = as_lists(vectors.ravel(), np.full(n_slots, rank))
-            return pa.table([*places, factors], ["block", "slot", "factors"])
+        The ids come to the task that solves their vectors, as they are much smaller than those.
+        """
+        names = self.members.columns
 
-        return self._meet(messages, solve, "block int, slot int, factors array<double>")
+        def solve(rows: pa.Table, tiles: pa.Table) -> pa.Table:
+            vectors = equations.solve(rows.filter(rows["peer"].is_valid()), tiles)
+            factors = as_lists(vectors.ravel(), np.full(len(vectors), equations.rank))
+            members = rows.select(names).filter(rows["peer"].is_null())
+            return members.sort_by("slot").append_column("factors", factors)
 
-    def under_ids(self, vectors: DataFrame) -> DataFrame:
-        """A result of ``solve`` as ``key``, ``n_ratings`` and ``factors``."""
-        named = self.members.join(vectors.hint("merge"), ["block", "slot"])
-        return named.select(self.key, "n_ratings", "factors")
+        schema = f"{self.members.schema.toDDL()}, factors array<double>"
+        return self._meet(stack([messages, self.members]), solve, schema)
 
     def _meet(self, rows: DataFrame, step: Callable, schema: str) -> DataFrame:
         by_block = rows.repartitionById(self.n_blocks, "block").groupBy("block")

@@ -78,3 +78,11 @@ def test_the_ratings_reach_their_blocks_in_one_shuffle(spark, two_ads):
     assert totals[0] == {str(user): 6 for user in range(N_USERS)}
     assert totals[1] == {0: 3 * N_USERS, 1: 3 * N_USERS}
     assert sum(counts) < 1.1 * two_ads.count()
+
+
+def test_a_fit_shuffles_its_users_once_to_start_and_once_to_name_them(spark, two_ads):
+    with rating_blocks.in_blocks(two_ads, rank=5) as blocks, shuffled_rows(spark) as counts:
+        fitted = fit_factors(two_ads, AlsSettings(iterations=1), blocks)
+    assert fitted.users.columns == ["uuid", "n_ratings", "factors"]
+    assert fitted.ads.columns == ["ad_id", "n_ratings", "factors"]
+    assert sum(count >= N_USERS for count in counts) == 2
