@@ -65,9 +65,9 @@ def als_predict_pairs(
 ) -> DataFrame:
     """Predict the unrated user-ad pairs of the held-out displays, where the model knows both."""
     tables = Tables(spark, folder)
-    ratings = tables.ratings(split)
-    shown = shown_pairs(split.validation(tables.impressions()), split.validation(tables.events()))
-    return predict(unobserved(shown, ratings), fit_factors(ratings, als))
+    ratings, blocks = tables.ratings(split), tables.user_blocks()
+    shown = shown_pairs(*map(split.validation, (tables.impressions(), tables.events())), blocks)
+    return predict(unobserved(shown, ratings, blocks), fit_factors(ratings, als), blocks)
 
 
 def fold_in_new_users(

@@ -9,7 +9,7 @@ from slaterank.operators import ratings
 from slaterank.operators.factorization import AlsSettings
 from slaterank.operators.splitting import Split
 from slaterank.operators.user_blocks import UserBlocks
-from slaterank.plans import steps
+from slaterank.plans import factor_models, steps
 from slaterank.plans.inputs import Tables
 from tests.builders import write_tables
 from tests.compare import assert_same_rows, shuffled_bytes, shuffled_rows
@@ -64,3 +64,10 @@ def test_both_means_of_an_ad_share_one_shuffle_of_the_user_vectors(spark, tables
     n_users = ratings.distinct_users(tables.ratings(Split())).count()
     n_copies_of_the_robot = tables.user_blocks().n_blocks - 1
     assert sum(count in (n_users, n_users + n_copies_of_the_robot) for count in counts) == 1
+
+
+def test_held_out_predictions_shuffle_the_impressions_and_the_pairs_once_each(spark, tables):
+    with shuffled_rows(spark) as counts:
+        pairs = factor_models.als_predict_pairs(spark, tables.folder, als=SHORT_FIT).toArrow()
+    assert pairs.column_names == ["uuid", "ad_id", "user_factors", "ad_factors", "prediction"]
+    assert sum(count >= len(pairs) for count in counts) == 2
