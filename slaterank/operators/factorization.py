@@ -93,13 +93,13 @@ def fit_factors(
     draws = [f"xxhash64({settings.factor_seed}, {i}, uuid) / 1e18" for i in range(settings.rank)]
     equations = Equations(settings.rank, partial(_weights, settings), settings.implicit)
     with nullcontext(blocks) if blocks else in_blocks(ratings, settings.rank) as (users, ads):
-        start = users.members.withColumn("draws", F.expr(f"array({', '.join(draws)})"))
+        start = users.deal(users.members).withColumn("draws", F.expr(f"array({', '.join(draws)})"))
         start = start.withColumn("factors", unit_vector("draws", settings.rank))
         to_ads = users.send(start, equations)
         for iterations_left in reversed(range(settings.iterations)):
             if iterations_left % _ITERATIONS_PER_WRITE == 0:
                 ad_vectors = materialize(ads.solve(to_ads, equations))
-                to_users = ads.send(ad_vectors, equations)
+                to_users = ads.send(ads.deal(ad_vectors), equations)
             else:
                 to_users = ads.answer(to_ads, equations)
             to_ads = users.answer(to_users, equations)

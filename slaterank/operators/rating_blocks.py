@@ -120,8 +120,12 @@ class Side:
     tiles: DataFrame
     n_blocks: int
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """The rows in the tasks that hold the tiles of their ``block``."""
+        return rows.repartitionById(self.n_blocks, "block")
+
     def send(self, vectors: DataFrame, equations: Equations) -> DataFrame:
-        """The messages to the other side, from ``members`` that have been given ``factors``."""
+        """The messages to the other side, from dealt ``members`` that have ``factors``."""
 
         def send(rows: pa.Table, tiles: pa.Table) -> pa.Table:
             by_slot = rows.sort_by("slot")["factors"].combine_chunks()
@@ -135,7 +139,7 @@ class Side:
         def answer(received: pa.Table, tiles: pa.Table) -> pa.Table:
             return equations.send(equations.solve(received, tiles), tiles)
 
-        return self._meet(messages, answer, _MESSAGE)
+        return self._meet(self.deal(messages), answer, _MESSAGE)
 
     def solve(self, messages: DataFrame, equations: Equations) -> DataFrame:
         """``members`` with their best ``factors``, given the other side's messages.
@@ -151,10 +155,10 @@ class Side:
             return members.sort_by("slot").append_column("factors", factors)
 
         schema = f"{self.members.schema.toDDL()}, factors array<double>"
-        return self._meet(stack([messages, self.members]), solve, schema)
+        return self._meet(self.deal(stack([messages, self.members])), solve, schema)
 
-    def _meet(self, rows: DataFrame, step: Callable, schema: str) -> DataFrame:
-        by_block = rows.repartitionById(self.n_blocks, "block").groupBy("block")
+    def _meet(self, dealt: DataFrame, step: Callable, schema: str) -> DataFrame:
+        by_block = dealt.groupBy("block")
         return by_block.cogroup(self.tiles.groupBy("block")).applyInArrow(step, schema)
 
 

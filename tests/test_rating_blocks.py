@@ -86,3 +86,9 @@ def test_a_fit_shuffles_its_users_once_to_start_and_once_to_name_them(spark, two
     assert fitted.users.columns == ["uuid", "n_ratings", "factors"]
     assert fitted.ads.columns == ["ad_id", "n_ratings", "factors"]
     assert sum(count >= N_USERS for count in counts) == 2
+
+
+def test_no_vector_of_a_user_travels_when_all_ads_are_heavy(spark, two_ads):
+    before = shuffled_bytes(spark)
+    fit_factors(two_ads, AlsSettings(rank=20, iterations=1))
+    assert shuffled_bytes(spark) - before < N_USERS * 20 * 8
