@@ -9,7 +9,8 @@ they can be close to another ad, and an ad reads its users' lists only as far as
 2. It reads on in a longer list only while an upper bound on the cosine can still beat that.
 
 Pages travel whole to the ads that read them. Pairs are formed and counted there, and only those
-that may be among an ad's closest leave the task.
+that may be among an ad's closest leave the task. To judge that closely, each ad carries along which
+of the 64 most active users clicked it.
 
 Users whose lists were not read to the end still count in full, through bit sets. Ads with equal
 sets of clickers search only once. The work is quadratic only where the bound cannot tell ads apart:
@@ -28,6 +29,14 @@ from slaterank.sources.scratch import materialize
 PAGE = 256  # ads of a user's list that are read together
 _CLICKERS_PER_LANE = 10_000
 
+# What an ad carries along, and what each column is called for its neighbour.
+_CARRIED = {
+    "ad_id": "neighbour_id",
+    "n_clickers": "n_theirs",
+    "n_numbered": "their_numbered",
+    "first_word": "their_word",
+}
+
 
 def co_click_neighbours(
     clickers: DataFrame, n: int = NEIGHBOURS, min_shared: int = 2, page: int = PAGE
@@ -42,7 +51,7 @@ def co_click_neighbours(
     wanted = n + 1  # an ad also finds itself
     numbered = materialize(_numbered_users(clickers, page))
     clickers = lookup(clickers.select("uuid", "ad_id"), numbered, "uuid")
-    ads = materialize(_clicker_sets(clickers).where(F.col("n_clickers") >= min_shared))
+    ads = materialize(_clicker_sets(clickers, min_shared))
     lists = materialize(_user_lists(clickers, top_k(ads, ["clicker_set"], ["ad_id"], wanted), page))
     bit_sets = materialize(_bit_sets(lists))
 
@@ -82,14 +91,21 @@ def _numbered_users(clickers: DataFrame, page: int) -> DataFrame:
     return users.select("uuid", F.monotonically_increasing_id().alias("user_no"))
 
 
-def _clicker_sets(clickers: DataFrame) -> DataFrame:
-    """Each ad's ``n_clickers``, ``n_numbered`` of them, and a 128-bit fingerprint of them all."""
+def _clicker_sets(clickers: DataFrame, min_clickers: int) -> DataFrame:
+    """Each ad's ``n_clickers``, ``n_numbered`` of them, and the ``first_word`` of its bit set.
+
+    ``clicker_set`` is the lowest ad with the same clickers, going by a 128-bit fingerprint of them.
+    """
     halves = [f"bit_xor(xxhash64({half}, uuid)) AS half_{half}" for half in range(2)]
-    return clickers.groupBy("ad_id").agg(
+    ads = clickers.groupBy("ad_id").agg(
         F.count("*").alias("n_clickers"),
         F.count("user_no").alias("n_numbered"),
-        F.expr(f"({', '.join(halves)}) AS clicker_set"),
+        F.expr("bit_or(if(user_no < 64, shiftleft(1L, int(user_no % 64)), 0L)) AS first_word"),
+        F.expr(f"({', '.join(halves)}) AS fingerprint"),
     )
+    ads = materialize(ads.where(F.col("n_clickers") >= min_clickers))
+    sets = ads.groupBy("fingerprint").agg(F.min("ad_id").alias("clicker_set"))
+    return lookup(ads, sets, "fingerprint", "inner").drop("fingerprint")
 
 
 def _user_lists(clickers: DataFrame, ads: DataFrame, page: int) -> DataFrame:
@@ -117,10 +133,10 @@ def _meetings(readers: DataFrame, lists: DataFrame, first_page: int, n_pairs: in
     The finds of a popular ad are dealt into lanes for different tasks.
     """
     pages = readers.withColumn("page", F.expr(f"explode(sequence({first_page}, n_pages - 1))"))
-    entry = "struct(ad_id AS neighbour_id, n_clickers AS n_theirs, n_numbered AS their_numbered)"
+    entry = F.struct(*[F.col(name).alias(alias) for name, alias in _CARRIED.items()])
     listed = lists.where(F.col("page") >= first_page).groupBy("uuid", "page")
-    listed = listed.agg(F.expr(f"collect_list({entry}) AS entries"))
-    own = ["clicker_set", "ad_id", "n_clickers", "n_numbered"]
+    listed = listed.agg(F.collect_list(entry).alias("entries"))
+    own = ["clicker_set", *_CARRIED]
     n_lanes = f"ceil(n_clickers / {_CLICKERS_PER_LANE}D)"
     parts = f"if({n_lanes} = 1, array(entries), transform(entries, entry -> array(entry)))"
     # Spark's size estimate misses the growth in the join, so it must not choose a broadcast.
@@ -130,22 +146,25 @@ def _meetings(readers: DataFrame, lists: DataFrame, first_page: int, n_pairs: in
         .withColumn("lane", F.expr(f"pmod(xxhash64(part[0].neighbour_id), {n_lanes})"))
         .repartition(max(task_count(lists.sparkSession), n_pairs // ROWS_PER_TASK), "ad_id", "lane")
         .select(*own, "lane", "counts", F.inline("part"))
-        .groupBy(*own, "lane", "neighbour_id", "n_theirs", "their_numbered")
+        .groupBy(*own, "lane", *_CARRIED.values())
         .agg(F.count("*").alias("n_met"), F.count_if("counts").alias("n_shared"))
     )
 
 
 def _contenders(met: DataFrame, wanted: int, min_shared: int) -> DataFrame:
     """The pairs that ``wanted`` others do not beat for sure, whatever numbered users they share."""
+    known = "n_shared + bit_count(first_word & their_word)"
+    unknown = "least(n_numbered - bit_count(first_word), their_numbered - bit_count(their_word))"
     bounded = met.selectExpr(
         "*",
         "sqrt(double(n_clickers) * n_theirs) AS scale",
-        "n_shared + least(n_numbered, their_numbered) AS at_most",
+        f"greatest(n_met, {known}) AS at_least",
+        f"{known} + {unknown} AS at_most",
     ).where(F.col("at_most") >= min_shared)
     surest_first = Window.partitionBy("ad_id", "lane").orderBy(F.desc("sure"))
     so_far = surest_first.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        bounded.withColumn("sure", F.expr(f"if(n_met >= {min_shared}, n_met / scale, 0)"))
+        bounded.withColumn("sure", F.expr(f"if(at_least >= {min_shared}, at_least / scale, 0)"))
         .withColumn("to_beat", F.zeroifnull(F.nth_value("sure", wanted).over(so_far)))
         .where(F.expr("at_most / scale") >= F.col("to_beat") - 2 * 10**-SCORE_DECIMALS)
         .select("clicker_set", "ad_id", "neighbour_id", "scale", "n_shared")
@@ -201,7 +220,7 @@ def _reading_on(
         lookup(lookup(readers, to_beat, "clicker_set"), heads, "uuid", "inner")
         .withColumns(at_best)
         .where(F.col("to_beat").isNull() | (F.struct(*_closest_first()) < F.col("to_beat")))
-        .groupBy("uuid", "user_no", "ad_id", "clicker_set", "n_clickers", "n_numbered")
+        .groupBy("uuid", "user_no", "clicker_set", *_CARRIED)
         .agg((2 * F.max("head.page")).alias("n_pages"))
     )
 

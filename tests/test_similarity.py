@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
 
@@ -118,6 +119,18 @@ def test_pairs_without_a_chance_are_dropped_in_every_lane(spark, monkeypatch):
     assert sum(counted) <= n_ads * 12
 
 
+def test_a_user_who_clicks_everything_keeps_no_hopeless_pairs_alive(spark, monkeypatch):
+    complete = Mock(wraps=co_clicks._with_all_shared)
+    monkeypatch.setattr(co_clicks, "_with_all_shared", complete)
+    rng, n_ads = random.Random(5), 800
+    # An ad meets some 25 others once each, and shares the robot with all of them.
+    rows = [(f"user{user}", ad) for user in range(700) for ad in rng.sample(range(n_ads), 6)]
+    rows += [("robot", ad) for ad in range(n_ads)]
+    actual = co_clicks.co_click_neighbours(frame(spark, CLICK, rows), n=3, page=8)
+    assert_same_rows(actual.collect(), co_clicks_by_all_pairs(rows, 3, 2))
+    assert sum(call.args[0].count() for call in complete.call_args_list) <= n_ads * 8
+
+
 def test_two_users_who_click_everything_are_not_paired_up(spark):
     clicks = spark.range(50_000).selectExpr("explode(array('one', 'other')) AS uuid", "id AS ad_id")
     counts = co_clicks.co_click_neighbours(clicks, n=2).groupBy("neighbour_id").count()
