@@ -37,7 +37,7 @@ def in_small_tasks(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     def run(spark: SparkSession, folder: str, **options: object) -> DataFrame:
         session = sized_session(spark, read_table(spark, folder, "ad_impressions").count())
         result = job(session, folder, **options)
-        return result if session is spark else materialize(result, spark)
+        return result if session is spark else materialize(result, spark, compact=True)
 
     return run
 
@@ -67,7 +67,8 @@ class Tables:
     def ratings(self, split: Split | None = None) -> DataFrame:
         """The materialized rating counts of the whole log, or of a split's training displays."""
         logs = self.impressions(), self.events()
-        return materialize(rating_counts(*(map(split.train, logs) if split else logs)))
+        counts = rating_counts(*(map(split.train, logs) if split else logs))
+        return materialize(counts, compact=True)
 
     def user_blocks(self) -> UserBlocks:
         return UserBlocks.for_log(self.impressions(), self.events())

@@ -55,18 +55,24 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 
 def materialize(
-    df: DataFrame, session: SparkSession | None = None, *, sized: bool = False
+    df: DataFrame,
+    session: SparkSession | None = None,
+    *,
+    sized: bool = False,
+    compact: bool = False,
 ) -> DataFrame:
     """Compute ``df`` once, for a result that several steps read or that a loop builds on.
 
     The rows are written as Parquet and read back, in ``session`` if one is given. That cuts the
     lineage as a checkpoint does, and also lets later steps prune columns and plan their joins from
     the table's true size. With ``sized``, they are read in a ``sized_session`` for their number.
+    ``compact`` compresses them harder, which pays where random text ids make up most of a table.
     """
     session = session or df.sparkSession
     path = scratch_path(session, "step")
+    writer = df.write.option("compression", "zstd") if compact else df.write
     with _freeing_shuffles(df.sparkSession):
-        df.write.parquet(path)
+        writer.parquet(path)
     release_native_memory(session)
     if sized:
         session = sized_session(session, session.read.schema(df.schema).parquet(path).count())

@@ -1,5 +1,6 @@
 """Pairs of users and ads are exact in crowded displays, and found with few shuffles in others."""
 
+import random
 from unittest.mock import Mock
 
 from slaterank.operators import ratings
@@ -8,7 +9,7 @@ from slaterank.operators.splitting import Split
 from slaterank.plans import factor_models, inputs, steps
 from slaterank.sources.scratch import materialize
 from slaterank.sources.stored import publish
-from tests.builders import frame
+from tests.builders import frame, write_tables
 from tests.compare import assert_same_rows, executed_plan
 
 
@@ -56,3 +57,14 @@ def test_folding_in_joins_no_events_of_known_users(spark, awkward, tmp_path, mon
     factor_models.fold_in_new_users(spark, awkward, model=str(tmp_path / "model"))
     _, events = factor_models.rating_counts.call_args.args
     assert_same_rows(events.collect(), [event for event in seen_by if event.uuid != known])
+
+
+def test_stored_ratings_are_smaller_than_the_text_of_their_user_ids(spark, tmp_path):
+    rng, displays = random.Random(1), range(20_000)
+    events = [(display, rng.randbytes(16).hex()) for display in displays]  # made-up users
+    clicks = [(display, display % 9, 1) for display in displays]
+    folder = write_tables(tmp_path, ad_impressions=clicks, display_events=events)
+    stored = inputs.Tables(spark, folder).ratings()
+    assert_same_rows(stored.collect(), [(user, display % 9, 1) for display, user in events])
+    files = spark.read.format("binaryFile").load(stored.inputFiles()).select("length").collect()
+    assert sum(file.length for file in files) < 0.75 * 32 * len(events)
