@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slaterank.functions.rates import rows_and_clicks, summed
+from slaterank.functions.rates import is_click, summed
 from slaterank.operators.ctr import clicked_rows
 from slaterank.operators.joins import lookup, stack
 from slaterank.operators.personal import landings
@@ -139,14 +139,19 @@ def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
 def display_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """Count displays by their numbers of rows and clicks, which bound what rankings can reach."""
     impressions = Tables(spark, folder).impressions()
-    slots = impressions.groupBy("display_id", "ad_id").agg(*rows_and_clicks())
-    displays = slots.groupBy("display_id").agg(
-        *summed("n_rows", "n_clicks"), F.count("*").alias("n_ads")
+    # Displays are counted where their rows lie. Of the far more numerous pairs of a display and an
+    # ad, only the repeated ones go on, so no task holds a second table of that size.
+    repeats = impressions.groupBy("display_id", "ad_id").count().where("count > 1")
+    marked = stack([impressions.select("display_id", "ad_id", "clicked"), repeats.drop("ad_id")])
+    displays = marked.groupBy("display_id").agg(
+        F.count("ad_id").alias("n_rows"),
+        F.count_if(is_click()).alias("n_clicks"),
+        F.count("count").alias("n_repeated_ads"),
     )
     shapes = materialize(
         displays.groupBy("n_rows", "n_clicks").agg(
             F.count("*").alias("n_displays"),
-            F.count_if(F.col("n_ads") < F.col("n_rows")).alias("n_with_repeated_ad"),
+            F.count_if(F.col("n_repeated_ads") > 0).alias("n_with_repeated_ad"),
         )
     )
     all_displays = shapes.agg(F.sum("n_displays")).scalar()

@@ -1,5 +1,7 @@
 """Jobs over the whole click log get more tasks as it grows, whatever the session's settings."""
 
+from datetime import timedelta
+
 import pytest
 
 from slaterank import session
@@ -13,9 +15,11 @@ from slaterank.plans import (
     quality_sql,
 )
 from slaterank.sources.tables import read_table
+from tests.builders import START, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, shuffled_rows
 
 N_TASKS = 9
+N_ROWS = 24_000
 
 
 @pytest.mark.parametrize(
@@ -65,3 +69,26 @@ def test_the_contests_of_dominant_ads_are_not_gathered_by_ad(spark, configure, m
         loser, winner = 1 / (1 + n / field), 2 / (1 + 1 / field)
     expected = [(ad, n, 0, loser) if ad < 0 else (ad, 1, 1, winner) for ad in range(-2, n)]
     assert_same_rows(actual, expected)
+
+
+@pytest.fixture
+def house_ad_log(configure, tmp_path):
+    """Displays of six rows on three days. All show ad 0, and a few show it twice."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    rows = [
+        (i // 6, i % 2999 if i % 6 else 0, int(i % 7 == 0), START + timedelta(days=i // 6 % 3))
+        for i in range(N_ROWS)
+    ]
+    return write_tables(tmp_path, ad_impressions=rows)
+
+
+def test_shapes_gather_the_ads_of_the_displays_in_one_table_only(spark, house_ad_log):
+    with shuffled_rows(spark) as counts:
+        shapes = quality.display_shapes(spark, house_ad_log)
+    assert_matches_sql(shapes, house_ad_log, quality_sql.DISPLAY_SHAPES)
+    assert sum(count > N_ROWS / 4 for count in counts) == 1
