@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from slaterank.functions.rates import is_click, rows_and_clicks, smoothed_ctr
 from slaterank.functions.sampling import fold_number
 from slaterank.operators.ctr import ad_counts_where
-from slaterank.operators.joins import lookup
+from slaterank.operators.joins import lookup, stack
 from slaterank.operators.metrics import average_precision, compare_scorings, mean_average_precision
 from slaterank.operators.ranking import score_impressions
 from slaterank.operators.splitting import Split, labelled_sets, with_display_day
@@ -20,6 +20,8 @@ from slaterank.parameters import CUTOFF, HOLDOUT, REG, SCORE_DECIMALS, SEED, che
 from slaterank.plans.inputs import CLICK_COLUMNS, Tables, in_small_tasks
 from slaterank.sources.scratch import materialize
 
+_FREQUENT_SCORES = 4096  # bounds what every executor receives
+
 
 def ranking_baselines(
     spark: SparkSession, folder: str, *, split: Split = Split(), reg: float = REG, k: int = CUTOFF
@@ -124,7 +126,13 @@ def daily_backtest(
     score = smoothed_ctr(reg, "n_clicks_before", "n_rows_before")
     scores = materialize(counts.select("ad_id", "shown_day", "n_rows", score.alias("score")))
 
-    scored = score_impressions(dated, scores, on=["ad_id", "shown_day"])
+    # The scores with most rows go to those rows, so that no task sorts a dominant ad's whole day.
+    key = ["ad_id", "shown_day"]
+    frequent = F.broadcast(materialize(scores.orderBy(F.desc("n_rows")).limit(_FREQUENT_SCORES)))
+    scored = stack(
+        score_impressions(dated.join(frequent, key, how), its_scores, on=key)
+        for how, its_scores in (("left_semi", frequent), ("left_anti", scores))
+    )
     precisions = average_precision(scored, k, keep=["shown_day"])
     cold_share = F.expr("sum(if(score = 0, n_rows, 0)) / sum(n_rows) AS cold_share")
     cold = scores.groupBy("shown_day").agg(cold_share)

@@ -92,3 +92,11 @@ def test_shapes_gather_the_ads_of_the_displays_in_one_table_only(spark, house_ad
         shapes = quality.display_shapes(spark, house_ad_log)
     assert_matches_sql(shapes, house_ad_log, quality_sql.DISPLAY_SHAPES)
     assert sum(count > N_ROWS / 4 for count in counts) == 1
+
+
+def test_a_backtest_does_not_gather_the_rows_of_a_dominant_ad(spark, house_ad_log):
+    result = experiments.daily_backtest(spark, house_ad_log)
+    with shuffled_rows(spark) as counts:
+        assert_matches_sql(result, house_ad_log, experiments_sql.MAP_WITH_DAILY_RETRAINING)
+    # Only the ranking by display takes all rows.
+    assert sum(count > N_ROWS * 5 / 6 for count in counts) == 1
