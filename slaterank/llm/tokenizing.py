@@ -2,17 +2,24 @@
 
 Texts are cut before each space that is followed by something other than white space. The supported
 tokenizers start a new piece there anyway, so the chunks' ids put together are the text's ids.
+
+A tokenizer that ignores case and white space allows more: there a word is the same chunk wherever
+it stands in a line or a sentence, which leaves far fewer chunks to encode.
 """
 
+import json
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from itertools import batched, pairwise
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from slaterank.llm.batches import binary_array, flat_bytes, per_worker
 
@@ -28,6 +35,20 @@ _MAY_START_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc
 _SEPARATOR = " ~"
 _PROBE = ["It's", " a ", " small\n", " test,", " 12", " (déjà", " vu)."]
 
+# The steps of a tokenizer that hands its model lower-case words, digits and runs of punctuation.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_WORD_END = "</w>"
+_PLAIN_WORD = re.compile(rb" [a-z]+")
+
 
 def read_vocabulary(name: str, folder: str | None = None) -> bytes:
     """A tokenizer's file from ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -44,9 +65,8 @@ class CachingEncoder:
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id`` if given, and the texts' offsets."""
         data, text_offsets = flat_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = is_cut[text_offsets] = True
+        data, is_cut = self._cut(data)
+        is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
         chunks = binary_array(data, cuts).dictionary_encode()
@@ -59,6 +79,13 @@ class CachingEncoder:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
+    def _cut(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes to encode, and for each offset in them whether a chunk starts there."""
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = True
+        return data, is_cut
+
     def _look_up(self, chunks: list[bytes]) -> list[bytes]:
         cached = list(map(self._cache.get, chunks))
         missing = [chunk for chunk, ids in zip(chunks, cached) if ids is None]
@@ -71,6 +98,22 @@ class CachingEncoder:
         return [fresh[chunk] if ids is None else ids for chunk, ids in zip(chunks, cached)]
 
 
+class WordEncoder(CachingEncoder):
+    """For a ``WordTokenizer``: caches words without capitals, line breaks and following marks."""
+
+    def _cut(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        before_ascii = data[1:] < 0x80
+        is_capital = (data >= ord("A")) & (data <= ord("Z"))
+        is_letter = is_capital | ((data >= ord("a")) & (data <= ord("z")))
+        # Some accents combine with a small letter but not with its capital.
+        is_capital[:-1] &= before_ascii
+        data = data + is_capital * np.uint8(ord("a") - ord("A"))
+        data[(data >= ord("\t")) & (data <= ord("\r"))] = ord(" ")
+        is_cut = np.append(data == ord(" "), False)
+        is_cut[1:-1] |= is_letter[:-1] & before_ascii & ~is_letter[1:]
+        return data, is_cut
+
+
 class LibraryTokenizer:
     """A tokenizer of the ``tokenizers`` library. Special tokens' strings are ordinary text."""
 
@@ -104,8 +147,55 @@ class LibraryTokenizer:
             yield chunk, np.array(self._ids(chunk.decode()), ID_TYPE).tobytes()
 
 
+class WordTokenizer(LibraryTokenizer):
+    """A tokenizer that lower-cases, drops white space and marks the last token of each word.
+
+    Its normalizers and its pattern cost more than its model, and leave a word of the letters a to z
+    as it is. So the library gets such words without those steps, and all else with them.
+    """
+
+    def __init__(self, definition: bytes):
+        super().__init__(definition)
+        self._model_only = Tokenizer(self._tokenizer.model)
+        self._model_only.pre_tokenizer = WhitespaceSplit()
+        ids = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(ids.values()) + 1, bool)
+        self._ends_word[[id_ for token, id_ in ids.items() if token.endswith(_WORD_END)]] = True
+
+    @staticmethod
+    def fits(definition: bytes) -> bool:
+        parts = json.loads(definition)
+        model = parts["model"]
+        return (
+            (parts.get("normalizer") or {}).get("normalizers") == _WORD_NORMALIZERS
+            and (parts.get("pre_tokenizer") or {}).get("pretokenizers") == _WORD_SPLITTERS
+            and all(token["special"] for token in parts.get("added_tokens", []))
+            and model.get("end_of_word_suffix") == _WORD_END
+            and not model.get("continuing_subword_prefix")
+            and all(letter in model["vocab"] for letter in ascii_lowercase)
+            and all(letter + _WORD_END in model["vocab"] for letter in ascii_lowercase)
+        )
+
+    def encode_chunks(self, chunks: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        words, rest = [], []
+        for chunk in chunks:
+            (words if _PLAIN_WORD.fullmatch(chunk) else rest).append(chunk)
+        for group in batched(words, _CHUNKS_PER_CALL):
+            (encoded,) = self._model_only.encode_batch_fast([b"".join(group).decode()])
+            ids = np.array(encoded.ids, ID_TYPE)
+            ends = ((np.flatnonzero(self._ends_word[ids]) + 1) * ID_TYPE.itemsize).tolist()
+            packed = ids.tobytes()
+            yield from zip(group, [packed[start:end] for start, end in pairwise([0, *ends])])
+        yield from super().encode_chunks(rest)
+
+
+def build_encoder(definition: bytes) -> CachingEncoder:
+    """The fastest encoder that is exact for the JSON ``definition`` of a tokenizer."""
+    if WordTokenizer.fits(definition):
+        return WordEncoder(WordTokenizer(definition).encode_chunks)
+    return CachingEncoder(LibraryTokenizer(definition).encode_chunks)
+
+
 def library_encoder(spark: SparkSession, definition: bytes) -> Callable[[], CachingEncoder]:
     """Gives a task its process's encoder for the JSON ``definition`` of a tokenizer."""
-    return per_worker(
-        spark, lambda json: CachingEncoder(LibraryTokenizer(json).encode_chunks), definition
-    )
+    return per_worker(spark, build_encoder, definition)
