@@ -10,7 +10,8 @@ they can be close to another ad, and an ad reads its users' lists only as far as
 
 Pages travel whole to the ads that read them. Pairs are formed and counted there, and only those
 that may be among an ad's closest leave the task. To judge that closely, each ad carries along which
-of the 64 most active users clicked it.
+of the 64 most active users clicked it. The pages are the largest shuffle, and compression gains
+ever less on them as their copies scatter over more tasks, so they travel as packed decimals.
 
 Users whose lists were not read to the end still count in full, through bit sets. Ads with equal
 sets of clickers search only once. The work is quadratic only where the bound cannot tell ads apart:
@@ -20,7 +21,7 @@ among ads whose clickers are mostly very active users, each ad with another mix
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slaterank.operators.joins import lookup
+from slaterank.operators.joins import lookup, sieve, stack
 from slaterank.operators.ordering import top_k, with_rank
 from slaterank.parameters import NEIGHBOURS, SCORE_DECIMALS, check_at_least
 from slaterank.session import ROWS_PER_TASK, task_count
@@ -28,6 +29,7 @@ from slaterank.sources.scratch import materialize
 
 PAGE = 256  # ads of a user's list that are read together
 _CLICKERS_PER_LANE = 10_000
+_PAIRS_PER_TASK = ROWS_PER_TASK // 2  # a pair takes about twice the memory of a log row
 
 # What an ad carries along, and what each column is called for its neighbour.
 _CARRIED = {
@@ -43,34 +45,39 @@ def co_click_neighbours(
 ) -> DataFrame:
     """Each ad's ``n`` closest ads by the cosine of their sets of clickers.
 
-    ``clickers`` holds distinct pairs of ``uuid`` and ``ad_id`` and should be materialized. Ads need
-    ``min_shared`` common clickers to be neighbours. ``page`` affects the cost only.
+    ``clickers`` holds distinct pairs of ``uuid`` and integer ``ad_id`` and should be materialized.
+    Ads need ``min_shared`` common clickers to be neighbours. ``page`` affects the cost only.
     """
     check_at_least("min_shared", min_shared, 1)
     check_at_least("page", page, 1)
     wanted = n + 1  # an ad also finds itself
     numbered = materialize(_numbered_users(clickers, page))
-    clickers = lookup(clickers.select("uuid", "ad_id"), numbered, "uuid")
+    maybe_numbered, others = sieve(numbered.select("uuid"))(clickers.select("uuid", "ad_id"))
+    clickers = stack([lookup(maybe_numbered, numbered, "uuid"), others])
     ads = materialize(_clicker_sets(clickers, min_shared))
-    lists = materialize(_user_lists(clickers, top_k(ads, ["clicker_set"], ["ad_id"], wanted), page))
+    listed = top_k(ads, ["clicker_set"], ["ad_id"], wanted)
+    # The first ad of each clicker set searches for all.
+    listed = listed.withColumn("searches", F.col("rank_no") == 1).drop("rank_no")
+    short_lists = materialize(_short_lists(clickers.where("user_no IS NULL"), listed), compact=True)
+    lists = materialize(_long_lists(clickers.where("user_no IS NOT NULL"), listed, page))
     bit_sets = materialize(_bit_sets(lists))
 
     def closest(pairs: DataFrame) -> DataFrame:
         qualifying = pairs.where(F.col("n_shared") >= min_shared)
         return top_k(qualifying, ["clicker_set"], _closest_first(), wanted)
 
-    def candidates(readers: DataFrame, first_page: int, n_pairs: int | None) -> DataFrame:
-        # An ad with fewer numbered users meets all its neighbours through its other users.
-        useful = F.col("user_no").isNull() | (F.col("n_numbered") >= min_shared)
-        met = _meetings(readers.where(useful), lists.where(useful), first_page, n_pairs or 0)
-        return _contenders(met, wanted, min_shared)
+    def candidates(readings: DataFrame, n_pairs: int) -> DataFrame:
+        return materialize(_contenders(_meetings(readings, n_pairs), wanted, min_shared))
 
-    readers = lists.where("searches").withColumn("n_pages", F.lit(1))
-    (n_pairs,) = lists.agg(2 * F.sum(F.least("place", F.lit(page)))).first()
-    best = materialize(closest(_with_all_shared(candidates(readers, 0, n_pairs), bit_sets)))
+    # An ad with fewer numbered users meets all its neighbours through its other users.
+    useful = lists.where(F.col("n_numbered") >= min_shared)
+    readers = useful.where("searches").withColumn("n_pages", F.lit(1))
+    n_pairs = _total(short_lists, "n_searching * n_ads")
+    n_pairs += _total(readers, f"least(2L * place, {page})")
+    readings = _short_readings(short_lists).unionByName(_long_readings(readers, useful, 0))
+    best = materialize(closest(_with_all_shared(candidates(readings, n_pairs), bit_sets)))
     readers = materialize(_reading_on(lists, bit_sets, best, wanted, min_shared))
-    (n_pairs,) = readers.agg(F.sum(F.col("n_pages") - 1) * page).first()
-    further = candidates(readers, 1, n_pairs)
+    further = candidates(_long_readings(readers, useful, 1), _total(readers, "n_pages - 1") * page)
     # A pair that is found twice may lack its users with short lists the second time.
     both = (
         _with_all_shared(further, bit_sets)
@@ -108,13 +115,21 @@ def _clicker_sets(clickers: DataFrame, min_clickers: int) -> DataFrame:
     return lookup(ads, sets, "fingerprint", "inner").drop("fingerprint")
 
 
-def _user_lists(clickers: DataFrame, ads: DataFrame, page: int) -> DataFrame:
-    """Each user's ads with their ``place`` and ``page``.
+def _short_lists(clickers: DataFrame, ads: DataFrame) -> DataFrame:
+    """One row per user, with all ``n_ads`` as ``entries``, the ``n_searching`` ones first."""
+    entries = lookup(clickers, ads.select("ad_id", "searches", _entry()), "ad_id", "inner")
+    searching_first = F.sort_array(F.collect_list(F.struct("searches", "entry")), asc=False)
+    lists = entries.where("uuid IS NOT NULL").repartition("uuid").groupBy("uuid")
+    return lists.agg(
+        _packed(searching_first["entry"]).alias("entries"),
+        F.count("*").alias("n_ads"),
+        F.count_if("searches").alias("n_searching"),
+    ).drop("uuid")
 
-    The first ad of each clicker set ``searches`` for all.
-    """
-    entries = lookup(clickers, ads, "ad_id", "inner")
-    entries = materialize(entries.withColumn("searches", F.col("rank_no") == 1).drop("rank_no"))
+
+def _long_lists(clickers: DataFrame, ads: DataFrame, page: int) -> DataFrame:
+    """Each numbered user's ads with their ``place`` and ``page``."""
+    entries = materialize(lookup(clickers, ads, "ad_id", "inner"))
     placed = with_rank(entries, ["uuid"], [F.col("n_clickers"), F.col("ad_id")])
     placed = placed.withColumnRenamed("rank_no", "place")
     return placed.withColumn("page", F.expr(f"(place - 1) DIV {page}"))
@@ -122,37 +137,82 @@ def _user_lists(clickers: DataFrame, ads: DataFrame, page: int) -> DataFrame:
 
 def _bit_sets(lists: DataFrame) -> DataFrame:
     """Each ad's numbered users, as the ``bits`` of each ``word`` of 64 users that has any."""
-    words = lists.where("user_no IS NOT NULL").groupBy("ad_id", F.expr("user_no DIV 64 AS word"))
+    words = lists.groupBy("ad_id", F.expr("user_no DIV 64 AS word"))
     return words.agg(F.expr("bit_or(shiftleft(1L, int(user_no % 64))) AS bits"))
 
 
-def _meetings(readers: DataFrame, lists: DataFrame, first_page: int, n_pairs: int) -> DataFrame:
-    """The ads that each reader finds on the pages below its ``n_pages``, ``n_met`` times.
+def _entry() -> Column:
+    """What an ad carries, in hex digits: decimal numbers parted by A, with B for a minus sign.
 
-    ``n_shared`` leaves out the numbered users. ``n_pairs`` is about how many finds there will be.
-    The finds of a popular ad are dealt into lanes for different tasks.
+    The last two numbers are zero for most ads, and are then left out.
     """
+    numbers = "n_clickers, ad_id, first_word, n_numbered - bit_count(first_word)"
+    digits = F.expr(f"replace(concat_ws('A', {numbers}), '-', 'B')")
+    return F.regexp_replace(digits, "(A0)+$", "").alias("entry")
+
+
+def _carried_by(entry: str) -> dict[str, Column]:
+    """The columns that ``_entry`` wrote."""
+    digits = F.split(F.expr(f"replace({entry}, 'B', '-')"), "A")
+    numbers = [F.zeroifnull(F.get(digits, i).cast("bigint")) for i in range(len(_CARRIED))]
+    n_clickers, ad_id, word, n_beyond = numbers
+    n_numbered = n_beyond + F.bit_count(word)
+    return {"ad_id": ad_id, "n_clickers": n_clickers, "n_numbered": n_numbered, "first_word": word}
+
+
+def _packed(entries: Column) -> Column:
+    """An array of entries as one binary value, two digits to a byte."""
+    return F.unhex(F.array_join(entries, "F"))
+
+
+def _unpacked(entries: str) -> Column:
+    # An odd number of digits was padded with a zero, which no entry starts with.
+    return F.split(F.ltrim(F.hex(entries), F.lit("0")), "F")
+
+
+def _short_readings(short_lists: DataFrame) -> DataFrame:
+    """Each searching ad with the ``entries`` of each short list that it is in."""
+    readers = F.explode(F.slice(_unpacked("entries"), 1, F.col("n_searching").cast("int")))
+    readings = short_lists.select("entries", readers.alias("reader"), F.lit(True).alias("counts"))
+    return readings.withColumns(_carried_by("reader")).drop("reader")
+
+
+def _long_readings(readers: DataFrame, lists: DataFrame, first_page: int) -> DataFrame:
+    """Each reader with the ``entries`` of each page below its ``n_pages``."""
     pages = readers.withColumn("page", F.expr(f"explode(sequence({first_page}, n_pages - 1))"))
-    entry = F.struct(*[F.col(name).alias(alias) for name, alias in _CARRIED.items()])
     listed = lists.where(F.col("page") >= first_page).groupBy("uuid", "page")
-    listed = listed.agg(F.collect_list(entry).alias("entries"))
-    own = ["clicker_set", *_CARRIED]
-    n_lanes = f"ceil(n_clickers / {_CLICKERS_PER_LANE}D)"
-    parts = f"if({n_lanes} = 1, array(entries), transform(entries, entry -> array(entry)))"
+    listed = listed.agg(_packed(F.collect_list(_entry())).alias("entries"))
     # Spark's size estimate misses the growth in the join, so it must not choose a broadcast.
+    readings = lookup(pages, listed.hint("merge"), ["uuid", "page"], "inner")
+    return readings.select(*_CARRIED, "entries", F.lit(False).alias("counts"))
+
+
+def _meetings(readings: DataFrame, n_pairs: int) -> DataFrame:
+    """The ads that each reader finds in its ``entries``, ``n_met`` times.
+
+    ``n_shared`` leaves out the numbered users. ``n_pairs`` is about how many finds there will be.
+    The finds of a popular ad are dealt into lanes for different tasks.
+    """
+    n_lanes = F.expr(f"ceil(n_clickers / {_CLICKERS_PER_LANE}D)")
+    one_by_one = F.transform(_unpacked("entries"), F.unhex)
+    parts = F.when(n_lanes == 1, F.array("entries")).otherwise(one_by_one)
+    n_tasks = max(task_count(readings.sparkSession), n_pairs // _PAIRS_PER_TASK)
     return (
-        lookup(pages, listed.hint("merge"), ["uuid", "page"], "inner")
-        .selectExpr(*own, "user_no IS NULL AS counts", f"explode({parts}) AS part")
-        .withColumn("lane", F.expr(f"pmod(xxhash64(part[0].neighbour_id), {n_lanes})"))
-        .repartition(max(task_count(lists.sparkSession), n_pairs // ROWS_PER_TASK), "ad_id", "lane")
-        .select(*own, "lane", "counts", F.inline("part"))
-        .groupBy(*own, "lane", *_CARRIED.values())
+        readings.select(*_CARRIED, "counts", F.explode(parts).alias("part"))
+        .withColumn("lane", F.pmod(F.xxhash64("part"), n_lanes))
+        .repartition(n_tasks, "ad_id", "lane")
+        .select(*_CARRIED, "lane", "counts", F.explode(_unpacked("part")).alias("entry"))
+        .withColumns({_CARRIED[name]: value for name, value in _carried_by("entry").items()})
+        .groupBy(*_CARRIED, "lane", *_CARRIED.values())
         .agg(F.count("*").alias("n_met"), F.count_if("counts").alias("n_shared"))
     )
 
 
 def _contenders(met: DataFrame, wanted: int, min_shared: int) -> DataFrame:
-    """The pairs that ``wanted`` others do not beat for sure, whatever numbered users they share."""
+    """The pairs that ``wanted`` others do not beat for sure, whatever numbered users they share.
+
+    ``n_shared`` is ``complete`` where the first words settle it, and else lacks the numbered users.
+    """
     known = "n_shared + bit_count(first_word & their_word)"
     unknown = "least(n_numbered - bit_count(first_word), their_numbered - bit_count(their_word))"
     bounded = met.selectExpr(
@@ -160,6 +220,7 @@ def _contenders(met: DataFrame, wanted: int, min_shared: int) -> DataFrame:
         "sqrt(double(n_clickers) * n_theirs) AS scale",
         f"greatest(n_met, {known}) AS at_least",
         f"{known} + {unknown} AS at_most",
+        f"{unknown} = 0 AS complete",
     ).where(F.col("at_most") >= min_shared)
     surest_first = Window.partitionBy("ad_id", "lane").orderBy(F.desc("sure"))
     so_far = surest_first.rowsBetween(Window.unboundedPreceding, 0)
@@ -167,14 +228,18 @@ def _contenders(met: DataFrame, wanted: int, min_shared: int) -> DataFrame:
         bounded.withColumn("sure", F.expr(f"if(at_least >= {min_shared}, at_least / scale, 0)"))
         .withColumn("to_beat", F.zeroifnull(F.nth_value("sure", wanted).over(so_far)))
         .where(F.expr("at_most / scale") >= F.col("to_beat") - 2 * 10**-SCORE_DECIMALS)
-        .select("clicker_set", "ad_id", "neighbour_id", "scale", "n_shared")
+        .withColumn("n_shared", F.expr("if(complete, at_most, n_shared)"))
+        .select("ad_id", "neighbour_id", "scale", "n_shared", "complete")
     )
 
 
 def _with_all_shared(pairs: DataFrame, bit_sets: DataFrame) -> DataFrame:
-    """Add the numbered users to ``n_shared``, going through the words of the ad that has fewer."""
+    """Add the numbered users to ``n_shared``, going through the words of the ad that has fewer.
+
+    The searching ad gives its name to the ``clicker_set``.
+    """
     n_words = bit_sets.groupBy("ad_id").count()
-    sized = lookup(pairs, n_words.toDF("ad_id", "own_words"), "ad_id")
+    sized = lookup(pairs.where("NOT complete"), n_words.toDF("ad_id", "own_words"), "ad_id")
     sized = lookup(sized, n_words.toDF("neighbour_id", "their_words"), "neighbour_id")
     oriented = sized.selectExpr(
         *pairs.columns,
@@ -184,7 +249,9 @@ def _with_all_shared(pairs: DataFrame, bit_sets: DataFrame) -> DataFrame:
     words = lookup(oriented, bit_sets.toDF("one", "word", "bits"), "one")
     words = lookup(words, bit_sets.toDF("other", "word", "other_bits"), ["other", "word"])
     n_shared = F.expr("max(n_shared) + zeroifnull(sum(bit_count(bits & other_bits))) AS n_shared")
-    return words.groupBy("clicker_set", "neighbour_id", "scale").agg(n_shared)
+    counted = words.groupBy("ad_id", "neighbour_id", "scale").agg(n_shared)
+    all_pairs = counted.unionByName(pairs.where("complete").drop("complete"))
+    return all_pairs.withColumnRenamed("ad_id", "clicker_set")
 
 
 def _reading_on(
@@ -196,8 +263,7 @@ def _reading_on(
     of them, so it shares at most those that are as active. Lists are checked at pages 1, 2, 4 and
     so on, by the first ad there.
     """
-    entries = lists.where("user_no IS NOT NULL")
-    heads = entries.where("bit_count(page) = 1").groupBy("uuid", "page")
+    heads = lists.where("bit_count(page) = 1").groupBy("uuid", "page")
     heads = heads.agg(F.min(F.struct("n_clickers", "ad_id", "page")).alias("head")).drop("page")
     earlier = Window.partitionBy("ad_id").orderBy("word").rowsBetween(Window.unboundedPreceding, -1)
     words = bit_sets.withColumn("n_earlier", F.zeroifnull(F.sum(F.bit_count("bits")).over(earlier)))
@@ -206,7 +272,7 @@ def _reading_on(
     )
     at_most = F.expr("n_earlier + bit_count(shiftleft(bits, int(63 - user_no % 64)))")
     readers = (
-        entries.where("searches")
+        lists.where("searches")
         .withColumn("word", F.expr("user_no DIV 64"))
         .join(words, ["ad_id", "word"])
         .withColumn("n_shared", at_most)
@@ -225,6 +291,10 @@ def _reading_on(
     )
 
 
+def _total(rows: DataFrame, expression: str) -> int:
+    return rows.selectExpr(f"sum({expression})").first()[0] or 0
+
+
 def _closest_first() -> list[Column]:
     distance = -F.round(F.col("n_shared") / F.col("scale"), SCORE_DECIMALS)
     return [distance.alias("distance"), F.col("neighbour_id")]

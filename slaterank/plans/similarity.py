@@ -11,7 +11,7 @@ from slaterank.operators.ctr import ad_counts, clicked_rows, ctr_scores
 from slaterank.operators.joins import lookup
 from slaterank.operators.summaries import aggregate_cases
 from slaterank.parameters import NEIGHBOURS, REG
-from slaterank.plans.inputs import Tables
+from slaterank.plans.inputs import Tables, in_small_tasks
 from slaterank.sources.scratch import materialize, output_folder
 from slaterank.sources.stored import publish
 
@@ -79,6 +79,7 @@ def neighbour_count_sweep(
     return aggregate_cases(estimates.join(scores, "ad_id"), "n_neighbours", errors)
 
 
+@in_small_tasks
 def co_click_neighbours(
     spark: SparkSession, folder: str, *, n: int = NEIGHBOURS, min_shared: int = 2
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """Comparing Spark results with DuckDB statements and with plain Python rows."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from itertools import groupby
 from pathlib import Path
 
@@ -39,9 +39,18 @@ def shuffled_bytes(spark: SparkSession) -> int:
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
 
-@contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that afterwards holds the number of rows that each stage of the block shuffled."""
+    return _per_stage(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+def shuffled_bytes(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Like ``shuffled_rows``, for the compressed size of those rows."""
+    return _per_stage(spark, lambda stage: stage.shuffleWriteBytes())
+
+
+@contextmanager
+def _per_stage(spark: SparkSession, measure: Callable[..., int]) -> Iterator[list[int]]:
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
     earlier, counts = set(tracker.getJobIdsForGroup()), []
@@ -49,7 +58,7 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     context.listenerBus().waitUntilEmpty()
     runs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
     stages = filter(tracker.getStageInfo, {stage for run in runs for stage in run.stageIds})
-    counts += [context.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in stages]
+    counts += [measure(context.statusStore().lastStageAttempt(s)) for s in stages]
 
 
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:

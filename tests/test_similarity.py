@@ -10,7 +10,7 @@ import pytest
 from slaterank.operators import co_clicks, graph, neighbours
 from slaterank.operators.profiles import ATTRIBUTES
 from tests.builders import frame
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, shuffled_bytes
 
 PROFILE = ", ".join(f"{name} bigint" for name in ("ad_id", *ATTRIBUTES))
 CLICK = "uuid string, ad_id bigint"
@@ -131,6 +131,28 @@ def test_a_user_who_clicks_everything_keeps_no_hopeless_pairs_alive(spark, monke
     assert sum(call.args[0].count() for call in complete.call_args_list) <= n_ads * 8
 
 
+def test_a_click_costs_few_shuffled_bytes(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rng = random.Random(6)
+    ads = rng.sample(range(10**7), 1000)
+    rows = [(f"user{user}", ad) for user in range(1000) for ad in rng.sample(ads, 16)]
+    with shuffled_bytes(spark) as sizes:
+        actual = co_clicks.co_click_neighbours(frame(spark, CLICK, rows), n=3).collect()
+    assert_same_rows(actual, co_clicks_by_all_pairs(rows, 3, 2))
+    assert max(sizes) < 60 * len(rows)
+
+
+def test_co_clicks_keep_any_ids_and_count_more_active_users_than_fit_a_word(spark, monkeypatch):
+    monkeypatch.setattr(co_clicks, "_CLICKERS_PER_LANE", 20)
+    rng = random.Random(7)
+    ads = [-(2**63), 2**63 - 1, 2**32, 10**10, -100, 100, *range(-15, 15)]
+    sizes = [8] * 70 + [rng.randint(1, 5) for _ in range(60)]
+    rows = [(f"user{i}", ad) for i, size in enumerate(sizes) for ad in rng.sample(ads, size)]
+    rows += [(user, twin) for user, ad in rows if ad == 0 for twin in range(200, 206)]
+    actual = co_clicks.co_click_neighbours(frame(spark, CLICK, rows), n=3, page=5)
+    assert_same_rows(actual.collect(), co_clicks_by_all_pairs(rows, 3, 2))
+
+
 def test_two_users_who_click_everything_are_not_paired_up(spark):
     clicks = spark.range(50_000).selectExpr("explode(array('one', 'other')) AS uuid", "id AS ad_id")
     counts = co_clicks.co_click_neighbours(clicks, n=2).groupBy("neighbour_id").count()
