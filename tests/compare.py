@@ -44,7 +44,7 @@ def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     return _per_stage(spark, lambda stage: stage.shuffleWriteRecords())
 
 
-def shuffled_bytes(spark: SparkSession) -> AbstractContextManager[list[int]]:
+def shuffled_sizes(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """Like ``shuffled_rows``, for the compressed size of those rows."""
     return _per_stage(spark, lambda stage: stage.shuffleWriteBytes())
 

@@ -10,7 +10,7 @@ import pytest
 from slaterank.operators import co_clicks, graph, neighbours
 from slaterank.operators.profiles import ATTRIBUTES
 from tests.builders import frame
-from tests.compare import assert_same_rows, shuffled_bytes
+from tests.compare import assert_same_rows, shuffled_sizes
 
 PROFILE = ", ".join(f"{name} bigint" for name in ("ad_id", *ATTRIBUTES))
 CLICK = "uuid string, ad_id bigint"
@@ -131,12 +131,12 @@ def test_a_user_who_clicks_everything_keeps_no_hopeless_pairs_alive(spark, monke
     assert sum(call.args[0].count() for call in complete.call_args_list) <= n_ads * 8
 
 
-def test_a_click_costs_few_shuffled_bytes(spark, configure):
+def test_a_click_costs_few_shuffled_sizes(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rng = random.Random(6)
     ads = rng.sample(range(10**7), 1000)
     rows = [(f"user{user}", ad) for user in range(1000) for ad in rng.sample(ads, 16)]
-    with shuffled_bytes(spark) as sizes:
+    with shuffled_sizes(spark) as sizes:
         actual = co_clicks.co_click_neighbours(frame(spark, CLICK, rows), n=3).collect()
     assert_same_rows(actual, co_clicks_by_all_pairs(rows, 3, 2))
     assert max(sizes) < 60 * len(rows)
