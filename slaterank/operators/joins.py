user_affinity_ranking: shuffle ads to their user, not once per attribute

Symptom: Ranking 65 MB of input wrote 614 MB to shuffles and read 640 MB back.
Evidence: Shown and clicked ads were split into five attribute rows before they were shuffled (156 and 82 MB) and regrouped afterwards (65 MB), and both user lookups read all events.
Fix: Ads go to their user once and are split and matched inside that task. Users who may be too busy for one task keep the old lookups, which spread them. Each user lookup takes only the events of its own side of the split.
Effect: at 1 GB of input CPU 944 -> 776 s, shuffle 6.79 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.75 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 774 -> 504 MB; at 6 GB of input CPU 3662 -> 3527 s, shuffle 42.06 -> 18.75 GB, spill 3.38 -> 0.46 GB, read 7.17 -> 10.55 GB, longest task 36 -> 20 s, peak JVM execution memory of a task 1694 -> 1779 MB; with hot keys, at 1 GB of input CPU 701 -> 625 s, shuffle 4.96 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.57 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -3,13 +3,15 @@
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slaterank.sources.scratch import materialize
 
 ROWS_PER_LANE = 256
 _SIEVE_WORDS = 2**19  # of 64 bits; bounds what every executor receives
+_KEY_BUCKETS = 16384  # bounds the counts that are collected
+_CROWDED = 4  # times the rows of an average bucket
 
 
 def lookup(
@@ -68,6 +70,18 @@ def sieve(keys: DataFrame) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]
     return sift
 
 
+def may_dominate(rows: DataFrame, key: str) -> Column:
+    """A condition on ``key`` that holds where its ``rows`` may be too many for one task.
+
+    The rows are counted in hash buckets, so only those counts are shuffled. The condition holds
+    for all keys of a crowded bucket, and is never null.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(_KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = _CROWDED * sum(sizes.values()) / max(len(sizes), 1)
+    return bucket.isin([number for number, size in sizes.items() if size > limit])
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. Columns that a frame lacks are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -1,19 +1,23 @@
 """What a user's past says about an ad. The rows passed in carry their display's ``uuid``.
 
-A user's past is first reduced to one row per key that an impression can ask about. Each
+An ordinary user's rows and past can meet in one task, after one shuffle. The past of a user who may
+be too busy for that is reduced to one row per key that an impression can ask about. Each
 impression then meets at most one row per lookup, however active its user is.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slaterank.operators.ctr import clicked_rows
-from slaterank.operators.joins import lookup, pair_up, stack
+from slaterank.operators.joins import lookup, may_dominate, pair_up, stack
 from slaterank.operators.ordering import with_running
 from slaterank.operators.profiles import ATTRIBUTES, display_context
 from slaterank.operators.ratings import viewers
+from slaterank.session import shuffle_partitions
 from slaterank.sources.scratch import materialize
 
+_TASTE = ("uuid", "attribute", "value")
+
 
 def with_user(impressions: DataFrame, events: DataFrame) -> DataFrame:
     """Add the display's ``uuid``: the smallest among its events, or null."""
@@ -26,19 +30,44 @@ def affinities(candidates: DataFrame, history: DataFrame, profiles: DataFrame) -
     That equals the sum, over the ad's attribute values, of how many clicked ads have the value.
     ``candidates`` holds each pair of display and ad once. Only those two columns are kept.
     """
-
-    def by_attribute(rows: DataFrame) -> DataFrame:
-        values = F.posexplode(F.array(*ATTRIBUTES)).alias("attribute", "value")
-        return lookup(rows, profiles, "ad_id").select(*rows.columns, values)
-
-    taste = ["uuid", "attribute", "value"]
-    clicked_ads = clicked_rows(history).select("uuid", "ad_id").distinct()
-    tastes = by_attribute(clicked_ads).groupBy(*taste).count()
-    matched = lookup(by_attribute(candidates), tastes, taste)
+    clicked_ads = clicked_rows(history).select("uuid", "ad_id").dropna().distinct()
+    shown = candidates.select("display_id", "ad_id", "uuid", F.lit(False).alias("past"))
+    ads = materialize(stack([shown, clicked_ads.withColumn("past", F.lit(True))]), compact=True)
+    busy = may_dominate(ads, "uuid")
+    by_user = _affinities_by_user(lookup(ads.where(~busy), profiles, "ad_id"))
+    return by_user.unionByName(_affinities_by_value(lookup(ads.where(busy), profiles, "ad_id")))
+
+
+def _affinities_by_user(ads: DataFrame) -> DataFrame:
+    """Shuffle each ad once, to its user, and only there take it apart into its attribute values."""
+    clicked_value = F.when(F.col("past"), F.col("value"))
+    matches = F.count(clicked_value).over(Window.partitionBy(*_TASTE))
+    matched = _by_attribute(_gather_users(ads)).withColumn("count", matches).where("NOT past")
+    sums = matched.groupBy("uuid", "display_id", "ad_id").agg(F.sum("count").alias("affinity"))
+    return sums.drop("uuid")
+
+
+def _affinities_by_value(ads: DataFrame) -> DataFrame:
+    """Shuffle each attribute value on its own, which spreads one user's ads over all tasks."""
+    values = _by_attribute(ads)
+    tastes = values.where("past").groupBy(*_TASTE).count()
+    matched = lookup(values.where("NOT past"), tastes, _TASTE)
     affinity = F.zeroifnull(F.sum("count")).alias("affinity")
     return matched.groupBy("display_id", "ad_id").agg(affinity)
 
 
+def _by_attribute(ads: DataFrame) -> DataFrame:
+    return ads.select("*", F.posexplode(F.array(*ATTRIBUTES)).alias("attribute", "value"))
+
+
+def _gather_users(rows: DataFrame) -> DataFrame:
+    """Partition by user, so that windows and groups within a user need no further shuffle.
+
+    One sort then holds what a join would divide between two, hence twice the usual partitions.
+    """
+    return rows.repartition(2 * shuffle_partitions(rows.sparkSession), "uuid")
+
+
 def with_familiarity(
     impressions: DataFrame, page_views: DataFrame, profiles: DataFrame, documents: DataFrame
 ) -> DataFrame:

@@ -73,8 +73,8 @@ def user_affinity_ranking(
     """
     tables = Tables(spark, folder)
     (counts, validation), events = tables.counts_and_validation(split), tables.events()
-    shown = with_user(validation.select("display_id", "ad_id").distinct(), events)
-    history = with_user(split.train(clicked_rows(tables.impressions())), events)
+    shown = with_user(validation.select("display_id", "ad_id").distinct(), split.validation(events))
+    history = with_user(split.train(clicked_rows(tables.impressions())), split.train(events))
     candidates = affinities(shown, history, tables.profiles())
     scored = score_impressions(candidates, scores_from_counts(counts, reg))
     ordered = scored.select("display_id", "ad_id", "affinity", F.col("score").alias("ctr"))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from slaterank.operators.joins import lookup, pair_up
+from slaterank.operators.joins import lookup, may_dominate, pair_up
 from slaterank.operators.ordering import (
     top_k,
     with_dense_index,
@@ -64,6 +64,15 @@ def test_a_small_key_with_a_large_output_is_paired_up_in_lanes(rows):
     assert largest_share_of_a_task(pairs) < 0.2
 
 
+@pytest.mark.parametrize("key", ["key", "nullif(key, 0)"])
+def test_a_dominant_key_is_told_from_ordinary_ones(rows, key):
+    rows = rows.withColumn("key", F.expr(key))
+    dominant = may_dominate(rows, "key")
+    assert rows.where(~dominant).groupBy("key").count().agg(F.max("count")).first()[0] < 20
+    assert N_ROWS / 3 <= rows.where(dominant).count() < N_ROWS * 0.35
+    assert rows.where(dominant.isNull()).isEmpty()
+
+
 @pytest.mark.parametrize("function", ["sum", "min", "max"])
 def test_running_aggregates_equal_a_plain_window(rows, function):
     rows = rows.selectExpr("id", "key", "(id - 9000) * 100 AS at", "nullif(time, 7) AS value")
