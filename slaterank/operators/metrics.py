@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slaterank.functions.rates import is_click, log_loss, rows_and_clicks, summed
-from slaterank.operators.joins import lookup
+from slaterank.operators.joins import lookup, may_dominate
 from slaterank.operators.ordering import with_totals_before
 from slaterank.operators.ranking import ranking_order, top_positions
 from slaterank.operators.summaries import aggregate_cases, one_row
@@ -46,6 +46,7 @@ def average_precision(
     *,
     scorings: Mapping[str, Column] | None = None,
     keep: Sequence[str] = (),
+    unscored: DataFrame | None = None,
 ) -> DataFrame:
     """One row per display, with its AP in ``ap`` and the per-display columns named in ``keep``.
 
@@ -55,7 +56,14 @@ def average_precision(
     Each scoring is ranked in a lane of its own, and one more lane holds just the clicked rows.
     Cutting that lane at ``k`` yields the divisor. One or two scorings are cut and shuffled lane by
     lane. More would multiply the shuffle, so they go through it once, side by side.
+
+    If every row has a display and a ``score``, ``unscored`` may give the same rows as they were
+    before scoring. The divisor is then counted there, and the scored rows need no lanes.
     """
+    if unscored is not None:
+        if scorings:
+            raise ValueError("give either scorings or unscored, not both")
+        return _precision_without_lanes(scored, unscored, k, keep)
     scorings = scorings or {"ap": F.col("score")}
     lanes = F.array(*[score.cast("double") for score in scorings.values()], F.when(is_click(), 0.0))
     click = is_click().alias("click")
@@ -73,6 +81,25 @@ def average_precision(
     )
 
 
+def _precision_without_lanes(
+    scored: DataFrame, unscored: DataFrame, k: int, keep: Sequence[str]
+) -> DataFrame:
+    rows = scored.select("display_id", *keep, "ad_id", "score", is_click().alias("click"))
+    # Cutting a display before the shuffle takes a sort, which only the large ones are worth.
+    large = may_dominate(unscored, "display_id")
+    cut = top_positions(rows.where(large), k).drop("rank_no")
+    gathered = rows.where(~large).unionByName(cut).repartition("display_id")
+    positions = number_hits(top_positions(gathered, k))
+
+    # The positions are sorted by display: neither the sum nor the join shuffles or sorts them anew.
+    total = F.expr("sum(hit_no / rank_no)").over(Window.partitionBy("display_id"))
+    displays = positions.withColumn("_total", total).where("rank_no = 1")
+    clicks = unscored.where(is_click()).groupBy("display_id").agg(F.count("*").alias("_clicks"))
+    joined = displays.join(clicks.where("_clicks > 1"), "display_id", "left")
+    ap = F.expr(f"_total / least({k}, coalesce(_clicks, 1))")
+    return joined.select("display_id", *keep, ap.alias("ap"))
+
+
 def _top_of_each_lane(rows: DataFrame, k: int) -> DataFrame:
     in_lanes = rows.select("*", F.posexplode("lanes").alias("lane", "score"))
     return top_positions(in_lanes.where("score IS NOT NULL"), k, by=["lane"])

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slaterank.functions.rates import is_click, rows_and_clicks, smoothed_ctr
+from slaterank.functions.rates import is_click, rows_and_clicks, smoothed_ctr, summed
 from slaterank.functions.sampling import fold_number
 from slaterank.operators.ctr import ad_counts_where
 from slaterank.operators.joins import lookup, stack
@@ -21,6 +21,7 @@ from slaterank.plans.inputs import CLICK_COLUMNS, Tables, in_small_tasks
 from slaterank.sources.scratch import materialize
 
 _FREQUENT_SCORES = 4096  # bounds what every executor receives
+_FREQUENT_FOLD_SCORES = 65536  # likewise, for all folds together
 
 
 def ranking_baselines(
@@ -87,6 +88,7 @@ def sample_fraction_curve(
     return curve.withColumnRenamed("n_displays", "n_validation")
 
 
+@in_small_tasks
 def cross_validate_ctr(
     spark: SparkSession,
     folder: str,
@@ -102,9 +104,22 @@ def cross_validate_ctr(
     counts = impressions.groupBy("ad_id", "fold").agg(*rows_and_clicks())
     all_folds = Window.partitionBy("ad_id")
     elsewhere = {name: F.sum(name).over(all_folds) - F.col(name) for name in ("n_rows", "n_clicks")}
-    scores = counts.withColumns(elsewhere).withColumn("score", smoothed_ctr(reg))
-    scored = score_impressions(impressions, scores, on=["ad_id", "fold"])
-    return mean_average_precision(average_precision(scored, k, keep=["fold"]), k, by=["fold"])
+    warm = counts.withColumns(elsewhere).where("n_clicks > 0")
+    scores = materialize(warm.withColumn("score", smoothed_ctr(reg)))
+
+    # The scores of the most shown ads go to their rows, which then need no shuffle by ad.
+    most_shown = scores.groupBy("ad_id").agg(*summed("n_rows")).orderBy(F.desc("n_rows"), "ad_id")
+    frequent = F.broadcast(materialize(most_shown.limit(_FREQUENT_FOLD_SCORES // folds)))
+    frequent_scores = F.broadcast(scores.join(frequent, "ad_id", "left_semi"))
+    scored = stack(
+        score_impressions(impressions.join(frequent, "ad_id", how), part, on=["ad_id", "fold"])
+        for how, part in (("left_semi", frequent_scores), ("left_anti", scores))
+    )
+
+    # A display's fold follows from its id, so it need not travel with each of its rows.
+    precisions = average_precision(scored, k, unscored=impressions)
+    folded = precisions.withColumn("fold", fold_number(folds, seed))
+    return mean_average_precision(folded, k, by=["fold"])
 
 
 @in_small_tasks

@@ -52,6 +52,16 @@ def test_average_precision_and_first_hit(measured, case):
     assert (measured[case].ap, measured[case].first_hit) == (pytest.approx(ap), first_hit)
 
 
+def test_the_divisor_may_come_from_the_unscored_rows(spark):
+    rows = [(d, *item) for d, (items, _, _) in enumerate(CASES.values()) for item in items]
+    unscored = frame(spark, "display_id bigint, ad_id bigint, clicked int", rows).repartition(5)
+    scored = unscored.withColumn("score", 1 / F.col("ad_id"))
+    actual = dict(metrics.average_precision(scored, unscored=unscored).collect())
+    assert actual == pytest.approx({d: ap for d, (_, ap, _) in enumerate(CASES.values())})
+    with pytest.raises(ValueError):
+        metrics.average_precision(scored, scorings={"ap": F.col("score")}, unscored=unscored)
+
+
 @pytest.mark.parametrize("k", [1, 3, 40])
 def test_any_cutoff_matches_the_definition(spark, k):
     rng = random.Random(k)

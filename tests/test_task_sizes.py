@@ -29,6 +29,7 @@ N_ROWS = 24_000
         pytest.param(
             experiments.daily_backtest, experiments_sql.MAP_WITH_DAILY_RETRAINING, id="backtest"
         ),
+        pytest.param(experiments.cross_validate_ctr, experiments_sql.MAP_BY_FOLD, id="folds"),
         pytest.param(
             click_models.ad_choice_strengths, click_models_sql.CHOICE_STRENGTHS, id="strengths"
         ),
